@@ -15,6 +15,8 @@ READING_ORDER = ("timestamp", "id")
 
 DEFAULT_RANGE_MINUTES = 10
 
+_MAX_PARTITIONS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -54,6 +56,13 @@ def identified(readings: DataFrame) -> DataFrame:
     return having(readings, "sensor_id", "timestamp")
 
 
+def with_position_id(readings: DataFrame) -> DataFrame:
+    """The readings with an ``id``. Those that no database has numbered get their position in the topic."""
+    if "id" in readings.columns:
+        return readings
+    return readings.withColumn("id", F.col("topic_offset") * _MAX_PARTITIONS + F.col("topic_partition"))
+
+
 def list_sensors(readings: DataFrame) -> DataFrame:
     """Each distinct sensor with its ``position`` by ascending id; a null sensor comes last."""
     sensors = readings.select(F.isnull("sensor_id").alias("unnamed"), "sensor_id").distinct()

@@ -59,7 +59,7 @@ def follow_live_topic(
     output = output or run_folder(spark)
     topic, tables = FolderTopic(spark, f"{output}/topic"), ingest.parquet_tables(spark, output)
     settings = StreamSettings(f"{output}/checkpoint", every=timedelta(0))
-    messages = topic.stream_from_latest(bookmark=f"{output}/bookmark")
+    messages = topic.subscribe("latest", bookmark=f"{output}/bookmark")
     with ingest.ingesting(messages, tables, settings) as queries:
         deliveries.replay(deliveries.split_evenly(read_messages(spark, data_dir), batches), topic, queries)
     return consistency.tally_tables(tables.readings.read(), tables.windows.read())

@@ -109,12 +109,12 @@ class SlicedOrder:
         large = {group for group, times in times_drawn.items() if times > 1}
         cuts = [cut for group, *cut in drawn if group in large]
         self._in_large_group = group_hash.isin(sorted(large))
-        self._slice = F.when(self._in_large_group, _cuts_below(key, cuts)).otherwise(0) if cuts else F.lit(0)
+        self.slice = F.when(self._in_large_group, _cuts_below(key, cuts)).otherwise(0) if cuts else F.lit(0)
 
     def annotate(self, rows: DataFrame, **outputs: Adjacent | Running) -> DataFrame:
         """``rows`` with one more column for each output. The rows are shuffled once."""
         group = {_GROUP: F.struct(*self.by)} if self.by else {}
-        sliced = rows.withColumn(_SLICE, self._slice)
+        sliced = rows.withColumn(_SLICE, self.slice)
         within = {name: output.within([*self.by, _SLICE], self.order) for name, output in outputs.items()}
         completed = [
             output.complete(F.col(name), F.col(f"_carried_{name}")).alias(name)

@@ -20,6 +20,11 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ONE_MACHINE = {
+    "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings; results do not depend on them."""
@@ -27,6 +32,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on that many cores of this machine."""
+    sized = {"spark.sql.shuffle.partitions": str(cores)}
+    return build_session(f"local[{cores}]", _ONE_MACHINE | sized | (settings or {}))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -26,8 +26,8 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def stream(self, starting: str = "latest") -> DataFrame:
-        """The messages as a stream. ``starting`` counts only until a query has a checkpoint."""
+    def subscribe(self, starting: str = "latest", bookmark: str | None = None) -> DataFrame:
+        """The messages as a stream. Spark notes the start in a query's checkpoint, so no bookmark is needed."""
         reader = self.spark.readStream.format("kafka")
         return from_kafka(reader.load(**self._settings(subscribe=self.name, startingOffsets=starting)))
 
@@ -70,11 +70,11 @@ class FolderTopic:
         messages = self.spark.readStream.schema(self._SCHEMA).parquet(self._folder.path)
         return messages.where(F.col("delivery") > after).drop("delivery")
 
-    def stream_from_latest(self, bookmark: str) -> DataFrame:
-        """The messages delivered since the first call with this ``bookmark`` folder, as a stream."""
+    def subscribe(self, starting: str, bookmark: str) -> DataFrame:
+        """A stream from the earliest or latest position, as of the first call with that ``bookmark`` folder."""
         marks = Folder(self.spark, bookmark)
         if not marks.names("after="):
-            marks.create(f"after={self._last_delivery()}")
+            marks.create(f"after={self._last_delivery() if starting == 'latest' else 0}")
         return self.stream(after=int(marks.names("after=")[0].removeprefix("after=")))
 
     def read(self) -> DataFrame:
@@ -82,8 +82,8 @@ class FolderTopic:
         return self.spark.read.schema(self._SCHEMA).parquet(self._folder.path).drop("delivery")
 
     def publish(self, payloads: DataFrame) -> None:
-        """Deliver each row's ``value`` as a new message, at a position not used by an earlier call."""
-        first_offset = self._last_delivery() << _ROW_BITS
+        """Deliver each row's ``value`` as a new message, after all earlier ones."""
+        first_offset = self.read().agg(F.max("topic_offset") + 1).first()[0] or 0
         position = {
             "topic_partition": F.spark_partition_id(),
             "topic_offset": F.monotonically_increasing_id() % (1 << _ROW_BITS) + first_offset,
