@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import itertools
+import os
 import time
 import typing
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from sondeline.dashboard import Board, live_view, trend_view
 from sondeline.operators import codec, quality
 from sondeline.operators.selection import DEFAULT_RANGE_MINUTES, Selection, with_position_id
 from sondeline.plans.registry import Job, all_jobs
-from sondeline.session import build_session
+from sondeline.session import cluster_session, local_session
 from sondeline.sources.database import Database, readings_table, windows_table
 from sondeline.sources.topic import FolderTopic, KafkaTopic
 from sondeline.streaming import ingest
@@ -137,7 +138,11 @@ def _parameters(job: Job) -> dict[str, typing.Callable[[str], object]]:
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    """The running session, else one for the cluster that ``spark-submit`` names, else one on this machine."""
+    if active := SparkSession.getActiveSession():
+        return active
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return cluster_session() if submitted else local_session(os.cpu_count() or 1)
 
 
 def _topic(spark: SparkSession, options: argparse.Namespace) -> KafkaTopic | FolderTopic:

@@ -71,6 +71,11 @@ def summaries(totals: Totals) -> list[Column]:
     return [total.fold(total.value).alias(name) for name, total in totals.items()]
 
 
+def only_where(condition: Column, totals: Totals) -> dict[str, Total]:
+    """The same totals, to which only the rows that meet the condition contribute."""
+    return {name: replace(total, value=F.when(condition, total.value)) for name, total in totals.items()}
+
+
 def of_partials(totals: Totals) -> dict[str, Total]:
     """The same totals, taken over partial results held in columns of their names."""
     return {name: replace(total, value=F.col(name)) for name, total in totals.items()}

@@ -21,9 +21,11 @@ def repair_windows(readings: DataFrame, windows: DayTable) -> None:
 
     Other stored rows stay as they are. Only the days on which the readings fall are rewritten.
     """
+    # Joining on a struct lets the windows without a sensor match each other.
     key = F.struct(*WINDOW_KEY).alias("key")
     fresh = materialize(tumbling_windows(readings)).select("*", key)
     stored = windows.read_days_of(fresh).select("*", key)
     matched = stored.select("key", F.lit(REPLACED).alias("action")).distinct()
     kept = attach(stored, fresh.select("key"), ["key"], "left_anti").withColumn("action", F.lit(KEPT))
-    windows.replace_days(fresh.join(matched, "key", "left").fillna({"action": INSERTED}).unionByName(kept))
+    repaired = fresh.join(matched, "key", "left").fillna({"action": INSERTED}).unionByName(kept)
+    windows.replace_days(windows.gathered(repaired))

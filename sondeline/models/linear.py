@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sondeline.functions import ColumnOrName, as_column
+from sondeline.session import materialize
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,9 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.value()))
 
 
-def fit_least_squares(cases: DataFrame, features: Sequence[str], target: ColumnOrName) -> LinearModel:
+def fit_least_squares(cases: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
     """Ridge regression whose penalty fades as cases accumulate. Without cases it predicts zero."""
-    examples = _examples(cases, features, target)
+    examples = cases.select(_vector(features), target.alias("label"))
     count, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if low == high:
         return LinearModel(low or 0.0)
@@ -40,19 +40,26 @@ def fit_least_squares(cases: DataFrame, features: Sequence[str], target: ColumnO
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
-def fit_logistic(cases: DataFrame, features: Sequence[str], outcome: ColumnOrName) -> LinearModel:
+def fit_logistic(cases: DataFrame, features: Sequence[str], outcome: str, resolution: float) -> LinearModel:
     """Logistic regression whose penalty fades as cases accumulate.
 
-    If the cases lack one of the two outcomes, it predicts their smoothed base rate.
+    The optimizer passes over its input dozens of times. Features are therefore rounded to multiples of
+    ``resolution`` and equal cases become one weighted example: every case counts, but is read once.
+    If the cases lack one of the two outcomes, the model predicts their smoothed base rate.
     """
-    examples = _examples(cases, features, outcome)
-    count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    # Single precision drops the noise of summation order, which could move a case to another example.
+    rounded = ((F.rint(F.col(name).cast("float") / resolution) * resolution).alias(name) for name in features)
+    examples = materialize(
+        cases.groupBy(*rounded, F.col(outcome).cast("int").alias("label"))
+        .count()
+        .select(_vector(features), "label", "count")
+    )
+    count, positives = (n or 0 for n in examples.agg(F.sum("count"), F.sum(F.col("label") * F.col("count"))).first())
     if positives in (0, count):
         return LinearModel(math.log((positives + 1) / (count - positives + 1)))
-    fitted = LogisticRegression(regParam=1 / count, maxIter=50, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(weightCol="count", regParam=1 / count, maxIter=50, tol=1e-4).fit(examples)
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
-def _examples(cases: DataFrame, features: Sequence[str], label: ColumnOrName) -> DataFrame:
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
-    return cases.select(vector.alias("features"), as_column(label).cast("double").alias("label"))
+def _vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features")

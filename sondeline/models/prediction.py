@@ -33,6 +33,7 @@ def score_warnings(readings: DataFrame, cut: datetime) -> DataFrame:
     rows = (
         identified(readings)
         .where(has_status(NORMAL, WARNING) & is_finite(*_TYPICAL_MOVES))
+        .select("id", "sensor_id", "timestamp", *_TYPICAL_MOVES, has_status(WARNING).alias("is_warning"))
         .withColumn("window_start", floor_time("timestamp", MINUTE))
     )
 
@@ -50,11 +51,9 @@ def score_warnings(readings: DataFrame, cut: datetime) -> DataFrame:
         for span in (5, _MEMORY_MINUTES):
             move = F.coalesce((F.col(measure) - F.col(f"{measure}_{span}")) / typical, F.lit(0.0))
             features[f"{measure}_move_{span}"] = clamp(move, -0.5, 1.0)
-    cases = attach(rows, levels, ["sensor_id", "window_start"]).select(
-        "id", "sensor_id", "timestamp", has_status(WARNING).alias("is_warning"), *_named(features)
-    )
+    cases = attach(rows, levels, ["sensor_id", "window_start"]).withColumns(features)
     earlier, later = _split(cases, "timestamp", cut)
-    model = fit_logistic(earlier, list(features), "is_warning")
+    model = fit_logistic(earlier, list(features), "is_warning", resolution=1 / 8)
     return later.select("id", "sensor_id", "is_warning", model.probability().alias("score"))
 
 
@@ -86,9 +85,9 @@ def malfunction_risks(windows: DataFrame, cut: datetime) -> DataFrame:
             "usual_warnings": rate(F.col("warnings") > 0, _MEMORY_MINUTES),
         }
 
-    cases = having(_with_past(minutes, signs), "just_failed")
+    cases = materialize(having(_with_past(minutes, signs), "just_failed"))
     earlier, later = _split(cases, "window_start", cut)
-    model = fit_logistic(earlier, cases.drop(*minutes.columns).columns, "failed")
+    model = fit_logistic(earlier, cases.drop(*minutes.columns).columns, "failed", resolution=1 / 32)
     return later.select("sensor_id", "window_start", "failed", model.probability().alias("risk"))
 
 
@@ -121,7 +120,8 @@ def co2_forecasts(windows: DataFrame, cut: datetime) -> DataFrame:
         }
         return {"previous_co2": previous, **distances}
 
-    earlier, later = _split(having(_with_past(minutes, pulls), "previous_co2"), "window_start", cut)
+    cases = materialize(having(_with_past(minutes, pulls), "previous_co2"))
+    earlier, later = _split(cases, "window_start", cut)
     model = fit_least_squares(earlier, list(anchors), F.col("actual_co2") - F.col("previous_co2"))
     predicted = (F.col("previous_co2") + model.value()).alias("predicted_co2")
     return later.select("sensor_id", "window_start", "actual_co2", "previous_co2", predicted)
@@ -139,10 +139,6 @@ def _minute_before(window: WindowSpec) -> WindowSpec:
     return window.rangeBetween(-micros(MINUTE), -micros(MINUTE))
 
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def _split(cases: DataFrame, time: str, cut: datetime) -> tuple[DataFrame, DataFrame]:
-    cases, is_earlier = materialize(cases), F.col(time) < in_utc(cut)
+    is_earlier = F.col(time) < in_utc(cut)
     return cases.where(is_earlier), cases.where(~is_earlier)

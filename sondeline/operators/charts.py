@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from sondeline import schemas
@@ -12,6 +12,7 @@ from sondeline.functions.numeric import finite, is_finite
 from sondeline.functions.status import severity
 from sondeline.functions.times import MINUTE, floor_time, in_units, micros, micros_between
 from sondeline.operators.selection import READING_ORDER, having, identified
+from sondeline.primitives.joins import attach
 from sondeline.primitives.lookback import looking_back
 from sondeline.primitives.ordered import top_rows
 
@@ -39,12 +40,8 @@ def map_points(readings: DataFrame) -> DataFrame:
 
 
 def with_color(rows: DataFrame, colors: DataFrame, default: str = DEFAULT_COLOR) -> DataFrame:
-    """The rows with their sensor's ``color``, or the default for a sensor without one.
-
-    The join has no hint: Spark broadcasts the colors if their files are small, and otherwise shuffles
-    and splits the partitions of a dominant sensor.
-    """
-    colored = rows.join(colors, "sensor_id", "left")
+    """The rows with their sensor's ``color``, or the default for a sensor without one."""
+    colored = attach(rows, colors, ["sensor_id"], "left")
     return colored.select(*rows.columns, F.coalesce("color", F.lit(default)).alias("color"))
 
 
@@ -74,21 +71,21 @@ def downsample_lines(readings: DataFrame, bucket: timedelta = 10 * MINUTE) -> Da
     These four draw the same picture as all points do, spikes included (M4; Jugel et al., VLDB 2014).
     """
 
-    def outline(metric: str):
-        value = finite(metric)
-        in_order = F.when(value.isNotNull(), F.struct(*READING_ORDER))
-        lowest_first = F.when(value.isNotNull(), F.struct(value, "timestamp"))
-        highest_first = F.when(value.isNotNull(), F.struct(-value, "timestamp"))
+    def outline(metric: str) -> Column:
+        value, is_point = F.col(metric).alias("value"), is_finite(metric)
+        in_time = F.when(is_point, F.struct(*READING_ORDER, value))
+        lowest = F.min(F.when(is_point, F.struct(value, "timestamp")))
+        highest = F.min(F.when(is_point, F.struct((-F.col(metric)).alias("depth"), "timestamp")))
         return F.struct(
             F.lit(metric).alias("metric"),
             "bucket_start",
-            F.count(value).alias("points"),
-            F.min_by(value, in_order).alias("first_value"),
-            F.max_by(value, in_order).alias("last_value"),
-            F.min(value).alias("min_value"),
-            F.min_by("timestamp", lowest_first).alias("min_at"),
-            F.max(value).alias("max_value"),
-            F.min_by("timestamp", highest_first).alias("max_at"),
+            F.count_if(is_point).alias("points"),
+            F.min(in_time)["value"].alias("first_value"),
+            F.max(in_time)["value"].alias("last_value"),
+            lowest["value"].alias("min_value"),
+            lowest["timestamp"].alias("min_at"),
+            (-highest["depth"]).alias("max_value"),
+            highest["timestamp"].alias("max_at"),
         )
 
     return (
@@ -124,7 +121,7 @@ def interpolate_minutes(windows: DataFrame, longest_gap: int = 5) -> DataFrame:
     )
     known = having(long_form(minutes, ["sensor_id", "minute_start"], schemas.CLIMATE_MEANS), "value")
 
-    def from_previous(window: WindowSpec):
+    def from_previous(window: WindowSpec) -> dict[str, Column]:
         steps = in_units(micros_between(F.lag("minute_start").over(window), "minute_start"), MINUTE)
         return {
             "steps": F.when(steps <= longest_gap + 1, steps.cast("long")).otherwise(1),

@@ -11,10 +11,12 @@ from sondeline.functions.status import MALFUNCTION, NORMAL, WARNING, has_status
 from sondeline.functions.times import MINUTE, SECOND, floor_time, in_units, in_utc, micros, micros_between
 from sondeline.functions.totals import count_of, mean_from_parts, mean_parts
 from sondeline.operators.selection import READING_ORDER, identified
-from sondeline.primitives.ordered import SlicedOrder, along, next_row, previous_row
+from sondeline.primitives.ordered import along, along_slices, next_row, previous_row, row_number
 from sondeline.primitives.ranges import trailing_totals
 from sondeline.primitives.runs import find_runs
+from sondeline.primitives.slices import Slices
 from sondeline.primitives.smoothing import exponential_smoothing
+from sondeline.session import materialize
 
 # A sensor that sends nothing for longer than this is silent.
 SILENCE = 2 * MINUTE
@@ -25,14 +27,14 @@ _SENSOR = ("sensor_id",)
 def silences(readings: DataFrame, as_of: datetime, silence: timedelta = SILENCE) -> DataFrame:
     """Each period longer than ``silence`` without a reading of a sensor; open ones have no ``gap_end``."""
     # No gap fits inside a bucket that is as long as the limit, so only each bucket's ends matter.
-    timed = identified(readings).withColumn("bucket", floor_time("timestamp", silence))
-    buckets = timed.groupBy("sensor_id", "bucket").agg(
-        F.min("timestamp").alias("first_at"), F.max("timestamp").alias("gap_start")
+    buckets = (
+        identified(readings)
+        .groupBy("sensor_id", floor_time("timestamp", silence).alias("bucket"))
+        .agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("gap_start"))
     )
     length = micros_between("gap_start", F.coalesce("gap_end", F.lit(in_utc(as_of))))
     return (
-        SlicedOrder(timed, _SENSOR, ["bucket"])
-        .annotate(buckets, following=next_row("first_at"))
+        along(materialize(buckets), _SENSOR, ["bucket"], following=next_row("first_at"))
         .select("sensor_id", "gap_start", F.col("following.first_at").alias("gap_end"))
         .where(length > micros(silence))
         .withColumn("gap_seconds", in_units(length, SECOND))
@@ -42,16 +44,17 @@ def silences(readings: DataFrame, as_of: datetime, silence: timedelta = SILENCE)
 def episodes(readings: DataFrame) -> DataFrame:
     """Each unbroken run of a sensor's warnings or malfunctions, with the reading that ended it."""
     rows = identified(readings).select("sensor_id", *READING_ORDER, "status")
-    order = SlicedOrder(rows, _SENSOR, READING_ORDER)
-    return find_runs(rows, order, ["status"], wanted=has_status(WARNING, MALFUNCTION)).select(
+    slices = Slices(rows, _SENSOR, READING_ORDER)
+    runs = find_runs(rows, slices, [F.struct("status")], wanted=F.col("value.status").isin(WARNING, MALFUNCTION))
+    return along_slices(materialize(runs), slices, episode=row_number()).select(
         "sensor_id",
-        F.col("run").alias("episode"),
-        "status",
-        "started_at",
+        "episode",
+        "value.status",
+        F.col("timestamp").alias("started_at"),
         "last_at",
         F.col("length").alias("readings"),
-        F.col("following.timestamp").alias("ended_at"),
-        F.col("following.status").alias("next_status"),
+        F.col("next_at").alias("ended_at"),
+        F.col("next_value.status").alias("next_status"),
     )
 
 
@@ -104,22 +107,20 @@ def jumps(
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
-    """Runs of at least that many readings in which a probe sent exactly the same value."""
-
-    def per_probe(rows: DataFrame) -> DataFrame:
-        probes = F.posexplode(F.array(*schemas.AIR_MEASURES)).alias("probe", "stuck_value")
-        return rows.select("sensor_id", "timestamp", probes).where(is_finite("stuck_value"))
+    """Runs of at least that many readings in which a probe sent exactly the same value.
 
+    Replayed copies do not lengthen a run, and neither a missing value nor a silence breaks one.
+    """
     readings = identified(readings)
-    order = SlicedOrder(per_probe(readings), ["sensor_id", "probe"], ["timestamp"])
-    values = per_probe(_last_per_instant(readings, *schemas.AIR_MEASURES))
-    runs = find_runs(values, order, ["stuck_value"], lone_rows=min_readings <= 1)
-    return runs.where(F.col("length") >= min_readings).select(
+    slices = Slices(readings, _SENSOR, ["timestamp"])
+    probes = [finite(measure) for measure in schemas.AIR_MEASURES]
+    runs = find_runs(_last_per_instant(readings, *schemas.AIR_MEASURES), slices, probes, min_length=min_readings)
+    return runs.select(
         "sensor_id",
-        F.lit(list(schemas.AIR_MEASURES))[F.col("probe")].alias("metric"),
-        "started_at",
+        F.lit(list(schemas.AIR_MEASURES))[F.col("track")].alias("metric"),
+        F.col("timestamp").alias("started_at"),
         "last_at",
-        "stuck_value",
+        F.col("value").alias("stuck_value"),
         F.col("length").alias("readings"),
     )
 
@@ -127,28 +128,29 @@ def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
 def placements(readings: DataFrame) -> DataFrame:
     """Where each sensor stood from when to when, as numbered versions; the current one has no end."""
     placed = identified(readings).where(is_finite(*schemas.LOCATION))
-    order = SlicedOrder(placed, _SENSOR, ["timestamp"])
-    return find_runs(_last_per_instant(placed, *schemas.LOCATION), order, schemas.LOCATION).select(
+    slices = Slices(placed, _SENSOR, ["timestamp"])
+    runs = find_runs(_last_per_instant(placed, *schemas.LOCATION), slices, [F.struct(*schemas.LOCATION)])
+    return along_slices(materialize(runs), slices, version=row_number()).select(
         "sensor_id",
-        F.col("run").cast("int").alias("version"),
-        *schemas.LOCATION,
-        F.col("started_at").alias("valid_from"),
-        F.col("following.timestamp").alias("valid_to"),
+        F.col("version").cast("int"),
+        "value.*",
+        F.col("timestamp").alias("valid_from"),
+        F.col("next_at").alias("valid_to"),
         F.col("length").alias("readings"),
     )
 
 
 def trailing_means(readings: DataFrame, span: timedelta = 10 * MINUTE) -> DataFrame:
     """Each reading with the number, mean temperature and mean CO2 of its sensor's last ``span``."""
-    rows = identified(readings).select("id", "sensor_id", "timestamp", "temperature", "co2_level")
-    probes = rows.select("id", "sensor_id", "timestamp")
+    shown = ("id", "sensor_id", "timestamp")
+    rows = identified(readings).select(*shown, "temperature", "co2_level")
     totals = {
         "readings": count_of(),
         **mean_parts("temp_mean", finite("temperature")),
         **mean_parts("co2_mean", finite("co2_level")),
     }
-    framed = trailing_totals(probes, rows, _SENSOR, "timestamp", span, totals)
-    return framed.select(*probes.columns, "readings", *map(mean_from_parts, ("temp_mean", "co2_mean")))
+    framed = trailing_totals(rows, _SENSOR, "timestamp", span, totals)
+    return framed.select(*shown, "readings", *map(mean_from_parts, ("temp_mean", "co2_mean")))
 
 
 def smoothed_co2(readings: DataFrame, alpha: float = 0.1) -> DataFrame:

@@ -24,7 +24,7 @@ from sondeline.functions.totals import (
 from sondeline.operators.latest import describe_newest, fleet_order
 from sondeline.primitives.ranges import range_totals, totals_so_far
 
-_SCOPE = ("whole_fleet", "selected_sensor")
+_SCOPE = ("selected_sensor", "whole_fleet")
 
 
 def battery_answers(requests: DataFrame, readings: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def battery_answers(requests: DataFrame, readings: DataFrame) -> DataFrame:
         "battery_min": min_of(level),
         "battery_max": max_of(level),
     }
-    return _covered_totals(requests, readings, "timestamp", totals).select(
+    events = readings.select("timestamp", "sensor_id", "status", "battery_level")
+    return _covered_totals(requests, events, "timestamp", totals).select(
         "request_id",
         "cutoff",
         or_zero("readings"),

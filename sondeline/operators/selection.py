@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sondeline.functions.times import in_utc
 from sondeline.primitives.joins import attach
 from sondeline.primitives.ordered import along, row_number
+from sondeline.session import materialize
 
 # The order of one sensor's stored readings. The id settles equal times.
 READING_ORDER = ("timestamp", "id")
@@ -65,7 +66,7 @@ def with_position_id(readings: DataFrame) -> DataFrame:
 
 def list_sensors(readings: DataFrame) -> DataFrame:
     """Each distinct sensor with its ``position`` by ascending id; a null sensor comes last."""
-    sensors = readings.select(F.isnull("sensor_id").alias("unnamed"), "sensor_id").distinct()
+    sensors = materialize(readings.select("sensor_id").distinct()).withColumn("unnamed", F.isnull("sensor_id"))
     return along(sensors, [], ["unnamed", "sensor_id"], position=row_number()).drop("unnamed")
 
 
@@ -83,5 +84,5 @@ def in_time_order(readings: DataFrame) -> DataFrame:
 
 def in_steps(windows: DataFrame) -> DataFrame:
     """The windows with ``step``: 1 for those that end first, 2 for those with the next end, and on."""
-    steps = along(windows.select("window_end").distinct(), [], ["window_end"], step=row_number())
+    steps = along(materialize(windows.select("window_end").distinct()), [], ["window_end"], step=row_number())
     return attach(windows, steps, ["window_end"]).select(*windows.columns, "step")

@@ -71,6 +71,7 @@ def incidents(readings: DataFrame, radius: float = 1.0, gap: timedelta = MINUTE)
     warnings = (
         identified(readings)
         .where(has_status(WARNING) & is_finite(*schemas.LOCATION))
+        .select("id", "sensor_id", "timestamp", "co2_level", *schemas.LOCATION)
         .withColumnsRenamed({"location_x": "x", "location_y": "y"})
     )
     return (

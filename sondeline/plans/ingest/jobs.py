@@ -12,8 +12,9 @@ from sondeline.session import run_folder
 from sondeline.sources.dataset import read_messages, read_samples, stream_messages
 from sondeline.sources.tables import BatchTable
 from sondeline.sources.topic import FolderTopic, stream_line_files, write_line_files
-from sondeline.streaming import deliveries, derived, ingest
+from sondeline.streaming import derived, ingest
 from sondeline.streaming.control import CrashingSettings, StreamSettings
+from sondeline.streaming.deliveries import DEFAULT_BATCHES, replay
 
 
 def publish_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def run_ingest_service(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def follow_live_topic(
-    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, output: str | None = None
 ) -> DataFrame:
     """Follow a topic from its latest position while the messages are sent to it, and tally both tables.
 
@@ -61,7 +62,7 @@ def follow_live_topic(
     settings = StreamSettings(f"{output}/checkpoint", every=timedelta(0))
     messages = topic.subscribe("latest", bookmark=f"{output}/bookmark")
     with ingest.ingesting(messages, tables, settings) as queries:
-        deliveries.replay(deliveries.split_evenly(read_messages(spark, data_dir), batches), topic, queries)
+        replay(read_messages(spark, data_dir), batches, topic, queries)
     return consistency.tally_tables(tables.readings.read(), tables.windows.read())
 
 
@@ -71,11 +72,11 @@ def resume_readings_stream(
     """Crash the reading stream between storing a batch and recording it, restart it, and return its table."""
     output = output or run_folder(spark)
     topic, (tables, settings) = FolderTopic(spark, f"{output}/topic"), _service(spark, output)
-    before, after = deliveries.split_at(read_messages(spark, data_dir), interruption)
+    deliveries = topic.deliver_in_parts(read_messages(spark, data_dir), [interruption])
     crashing = CrashingSettings(settings.checkpoint)
-    topic.deliver(before)
+    next(deliveries)
     crashing.await_crash(ingest.start_readings(topic.stream(), tables.readings, tables.quarantine, crashing))
-    topic.deliver(after)
+    next(deliveries)
     ingest.start_readings(topic.stream(), tables.readings, tables.quarantine, settings).awaitTermination()
     return tables.readings.read()
 
@@ -87,8 +88,7 @@ def resume_windows_stream(
     output = output or run_folder(spark)
     topic, (tables, settings) = FolderTopic(spark, f"{output}/topic"), _service(spark, output)
     written = []
-    for delivery in deliveries.split_at(read_messages(spark, data_dir), interruption):
-        topic.deliver(delivery)
+    for _ in topic.deliver_in_parts(read_messages(spark, data_dir), [interruption]):
         ingest.start_windows(topic.stream(), tables.windows, settings).awaitTermination()
         written.append(tables.windows.batches())
     run = F.when(F.col("batch").isin(written[0]), 1).otherwise(2)
@@ -103,7 +103,7 @@ def replay_payload_files(
     write_line_files(read_messages(spark, data_dir), f"{output}/lines")
     readings = derived.archived_readings(stream_line_files(spark, f"{output}/lines", files_per_batch))
     table = BatchTable(spark, f"{output}/readings", schemas.READING)
-    StreamSettings(f"{output}/checkpoint").start(readings, table.append).awaitTermination()
+    StreamSettings(f"{output}/checkpoint").start_appending(readings, table).awaitTermination()
     return table.read()
 
 

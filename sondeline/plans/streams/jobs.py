@@ -11,14 +11,13 @@ from sondeline.session import run_folder
 from sondeline.sources.dataset import read_messages, read_readings, stream_messages
 from sondeline.sources.tables import BatchTable
 from sondeline.sources.topic import FolderTopic
-from sondeline.streaming import alerts, deliveries, derived, views
+from sondeline.streaming import alerts, derived, views
 from sondeline.streaming.control import StreamSettings, running
-
-_BATCHES = 3
+from sondeline.streaming.deliveries import DEFAULT_BATCHES, replay
 
 
 def live_feed_refresh_stream(
-    spark: SparkSession, data_dir: str, batches: int = _BATCHES, output: str | None = None
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, output: str | None = None
 ) -> DataFrame:
     """Refresh the trailing ten-minute view after each batch of messages, and return the last view."""
     output = output or run_folder(spark)
@@ -28,7 +27,7 @@ def live_feed_refresh_stream(
 
 
 def stream_warning_share(
-    spark: SparkSession, data_dir: str, batches: int = _BATCHES, output: str | None = None
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, output: str | None = None
 ) -> DataFrame:
     """Publish each sensor's running totals and warning share after each batch, and return the last ones."""
     output = output or run_folder(spark)
@@ -38,7 +37,7 @@ def stream_warning_share(
 
 
 def stream_status_changes(
-    spark: SparkSession, data_dir: str, batches: int = _BATCHES, output: str | None = None
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, output: str | None = None
 ) -> DataFrame:
     """Alert once when a sensor's status changes, rather than on every faulty reading."""
     output = output or run_folder(spark)
@@ -54,8 +53,7 @@ def stream_sensor_state(
     """Keep one current row per sensor through a stop and a restart of the stream, and return the rows."""
     output = output or run_folder(spark)
     topic, states = FolderTopic(spark, f"{output}/topic"), views.SensorStates(spark, f"{output}/states")
-    for delivery in deliveries.split_at(read_messages(spark, data_dir), interruption):
-        topic.deliver(delivery)
+    for _ in topic.deliver_in_parts(read_messages(spark, data_dir), [interruption]):
         states.follow(topic.stream(), StreamSettings(f"{output}/checkpoint")).awaitTermination()
     return states.read()
 
@@ -97,7 +95,7 @@ def stream_baseline_alerts(
 
 def _append_all(stream: DataFrame, output: str) -> DataFrame:
     table = BatchTable(stream.sparkSession, f"{output}/rows", stream.schema)
-    StreamSettings(f"{output}/checkpoint").start_stateful(stream, table.append).awaitTermination()
+    StreamSettings(f"{output}/checkpoint").start_appending(stream, table).awaitTermination()
     return table.read()
 
 
@@ -107,4 +105,4 @@ def _follow_in_batches(
     topic = FolderTopic(messages.sparkSession, f"{output}/topic")
     settings = StreamSettings(f"{output}/checkpoint", every=timedelta(0))
     with running(lambda: follow(topic.stream(), settings)) as queries:
-        deliveries.replay(deliveries.split_evenly(messages, batches), topic, queries)
+        replay(messages, batches, topic, queries)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline.session import materialize, shuffle_partitions
@@ -11,7 +11,8 @@ from sondeline.session import materialize, shuffle_partitions
 BROADCAST_ROWS_SETTING = "spark.sondeline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
-MAX_SALTS = 1_000
+# Over how many tasks a frequent key is spread. A key is frequent from one in that many rows on.
+MIN_SALTS, MAX_SALTS = 32, 1_000
 
 
 class Lookup:
@@ -22,24 +23,31 @@ class Lookup:
     """
 
     def __init__(self, entries: DataFrame, on: Sequence[str]):
-        limit = int(entries.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
         self._on = list(on)
         self._entries = materialize(entries)
-        self._is_small = self._entries.count() <= limit
+        self._is_small = self._entries.count() <= _broadcast_limit(entries.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the entries; ``how`` is inner, left, left_semi or left_anti."""
         if self._is_small:
             return rows.join(F.broadcast(self._entries), self._on, how)
-        salts = min(max(shuffle_partitions(rows.sparkSession), 10), MAX_SALTS)
+        salts = min(max(shuffle_partitions(rows.sparkSession), MIN_SALTS), MAX_SALTS)
         key_hash = F.xxhash64(*self._on)
         frequent = rows.select(key_hash.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
         copies = F.when(key_hash.isin(frequent), salts).otherwise(1)
         copied = self._entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
+        # Unlike a random salt, this one is the same when a lost task is run again.
+        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), copies))
         return salted.join(copied.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
 
 
 def attach(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``entries`` through a :class:`Lookup` that is used once."""
     return Lookup(entries, on).join(rows, how)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The most rows that may be broadcast; none in a session that has turned broadcast joins off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

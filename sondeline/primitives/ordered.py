@@ -1,28 +1,21 @@
 """Neighboring rows and running totals along an order, without putting a group into one task.
 
-``Window.partitionBy(key)`` sends all rows of a key to one task, and a window without a key sends all
-rows there. :class:`SlicedOrder` cuts each large group into consecutive slices, runs the window inside
-each slice, and completes its values with what the other slices carry in. Where the cuts fall affects
-only the balance of the work, never the result.
+A window function runs inside each slice of a group (see :mod:`sondeline.primitives.slices`). Its values
+are then completed with what the group's other slices carry in: the row at their end, or their totals.
+
+Each kind of output says how it is computed ``within`` a slice, what ``summary`` of a slice the other
+slices need, how those summaries travel ``across`` the slices, and how they ``complete`` a row's value.
 """
 
-import json
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from sondeline.functions import ColumnOrName
 from sondeline.functions.totals import Total, count_of
-from sondeline.session import shuffle_partitions
-
-SLICES_PER_TASK = 8
-MAX_SLICES = 16_384
-
-_GROUP, _SLICE = "_group", "_slice"
+from sondeline.primitives.slices import SLICE, Slices
 
 
 @dataclass(frozen=True)
@@ -90,65 +83,27 @@ def row_number() -> Running:
     return Running(count_of())
 
 
-class SlicedOrder:
-    """An ascending order, nulls first, within groups that are cut into slices of similar size.
+def along(rows: DataFrame, by: Sequence[str], order: Sequence[str], **outputs: Adjacent | Running) -> DataFrame:
+    """``rows`` with one more column for each output, taken along the ``order`` within each group ``by``."""
+    return along_slices(rows, Slices(rows, by, order), **outputs)
 
-    The columns ``by`` and ``order`` hold integers, booleans or timestamps. Together they should tell
-    rows apart, since equal rows are neither ordered nor separated.
 
-    Creating the object runs one aggregation over those columns of ``rows``, which brings at most
-    ``MAX_SLICES`` keys back as cut points. It then serves any table with the same columns.
-    """
-
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
-        self.by, self.order = list(by), list(order)
-        key = [_as_integer(rows, name).alias(f"k{i}") for i, name in enumerate(self.by + self.order)]
-        group_hash = F.xxhash64(F.lit(0), *key[: len(self.by)])
-        drawn = _draw_keys(rows.select(group_hash.alias("group"), *key))
-        times_drawn = Counter(group for group, *_ in drawn)
-        large = {group for group, times in times_drawn.items() if times > 1}
-        cuts = [cut for group, *cut in drawn if group in large]
-        self._in_large_group = group_hash.isin(sorted(large))
-        self.slice = F.when(self._in_large_group, _cuts_below(key, cuts)).otherwise(0) if cuts else F.lit(0)
-
-    def annotate(self, rows: DataFrame, **outputs: Adjacent | Running) -> DataFrame:
-        """``rows`` with one more column for each output. The rows are shuffled once."""
-        group = {_GROUP: F.struct(*self.by)} if self.by else {}
-        sliced = rows.withColumn(_SLICE, self.slice)
-        within = {name: output.within([*self.by, _SLICE], self.order) for name, output in outputs.items()}
-        completed = [
-            output.complete(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, output in outputs.items()
-        ]
-        # A group with n cuts has n + 1 slices, so fewer than 2 * MAX_SLICES rows are broadcast.
-        # Joining on a struct lets null keys match.
-        carried = F.broadcast(self._carried(sliced, outputs).withColumns(group).drop(*self.by))
-        return (
-            sliced.withColumns(within)
-            .withColumns(group)
-            .join(carried, [*group, _SLICE], "left")
-            .select(*rows.columns, *completed)
-        )
-
-    def _carried(self, sliced: DataFrame, outputs: dict[str, Adjacent | Running]) -> DataFrame:
-        """One row per slice of a large group, with what the group's other slices contribute to it."""
-        per_slice = (
-            sliced.where(self._in_large_group)
-            .groupBy(*self.by, _SLICE)
-            .agg(*(output.summary(self.order).alias(name) for name, output in outputs.items()))
-        )
-        carried = [
-            output.across(F.col(name), self.by, [_SLICE]).alias(f"_carried_{name}")
-            for name, output in outputs.items()
-        ]
-        return per_slice.select(*self.by, _SLICE, *carried)
-
-
-def along(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **outputs: Adjacent | Running
-) -> DataFrame:
-    """Annotate ``rows`` along a :class:`SlicedOrder` of their own."""
-    return SlicedOrder(rows, by, order).annotate(rows, **outputs)
+def along_slices(rows: DataFrame, slices: Slices, **outputs: Adjacent | Running) -> DataFrame:
+    """Like :func:`along`, with slices that have been chosen before. The rows are shuffled once."""
+    key, sliced = [*slices.by, SLICE], slices.assign(rows)
+    # With the shuffle spelled out, the arguments of the window functions are computed after it.
+    within = sliced.repartition(*key).withColumns(
+        {name: output.within(key, slices.order) for name, output in outputs.items()}
+    )
+    if not slices.has_cuts:
+        return within.drop(SLICE)
+    # A group with n cuts has n + 1 slices, so at most 2 * MAX_CUTS rows are broadcast.
+    carried = F.broadcast(_carried(sliced, slices, outputs).toDF(*map(_as_carried, [*key, *outputs])))
+    same_slice = [F.col(name).eqNullSafe(F.col(_as_carried(name))) for name in key]
+    completed = (
+        output.complete(F.col(name), F.col(_as_carried(name))).alias(name) for name, output in outputs.items()
+    )
+    return within.join(carried, same_slice, "left").select(*rows.columns, *completed)
 
 
 def top_rows(
@@ -163,33 +118,15 @@ def top_rows(
     return numbered.where(F.col(rank) <= count)
 
 
-def _as_integer(rows: DataFrame, name: str) -> Column:
-    is_time = isinstance(rows.schema[name].dataType, TimestampType)
-    return F.unix_micros(name) if is_time else F.col(name).cast("long")
-
-
-def _draw_keys(keys: DataFrame) -> list[tuple]:
-    """A fixed number of evenly drawn keys: of each hash class, the one with the lowest hash."""
-    classes = min(SLICES_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_SLICES)
-    drawn = (
-        keys.withColumn("lot", F.xxhash64(*keys.columns))
-        .groupBy(F.pmod("lot", F.lit(classes)))
-        .agg(*(F.min_by(name, "lot") for name in keys.columns))
-    )
-    return [row[1:] for row in drawn.collect()]
-
-
-def _cuts_below(key: list[Column], cuts: list[list[int | None]]) -> Column:
-    """How many cut points lie below the row's key, found by binary search."""
-    names = [f"k{i}" for i in range(len(key))]
-    ascending = sorted(cuts, key=lambda cut: [(part is not None, part or 0) for part in cut])
-    points = F.from_json(
-        F.lit(json.dumps([dict(zip(names, cut)) for cut in ascending])),
-        f"array<struct<{', '.join(f'{name} long' for name in names)}>>",
+def _carried(sliced: DataFrame, slices: Slices, outputs: Mapping[str, Adjacent | Running]) -> DataFrame:
+    """One row per slice of a cut group, with what the group's other slices contribute to each output."""
+    return (
+        sliced.where(slices.in_cut_group)
+        .groupBy(*slices.by, SLICE)
+        .agg(*(output.summary(slices.order).alias(name) for name, output in outputs.items()))
+        .select(*slices.by, SLICE, *(out.across(F.col(name), slices.by, [SLICE]) for name, out in outputs.items()))
     )
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.struct(*key) > F.get(points, passed + step - 1), passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def _as_carried(name: str) -> str:
+    return f"_carried_{name}"

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondeline.functions.times import floor_time, shift
-from sondeline.functions.totals import Total, Totals, contributions, merges, of_partials, summaries
+from sondeline.functions.totals import Totals, contributions, of_partials, only_where, summaries
+from sondeline.primitives.joins import attach
 from sondeline.primitives.ordered import Running, along
 from sondeline.session import materialize
 
@@ -23,49 +24,51 @@ _ENTERS, _PROBES, _LEAVES = 0, 1, 2
 _TIMELINE_ORDER = ("_at", "_role", "_tie")
 
 
-def totals_so_far(
-    probes: DataFrame, events: DataFrame, by: Sequence[str], time: str, totals: Totals
-) -> DataFrame:
+def totals_so_far(probes: DataFrame, events: DataFrame, by: Sequence[str], time: str, totals: Totals) -> DataFrame:
     """Each probe with the totals of its group's events at or before its time; null without any.
 
     Both tables have the columns ``by`` and ``time``. With the greatest of a struct that starts with
     the time, this is an as-of join.
     """
-    timeline = _timeline(probes, _entering(events, by, time, totals), time)
-    running = {name: Running(total) for name, total in _on_timeline(totals).items()}
+    parts = {f"_part_{name}": total for name, total in totals.items()}
+    entering = events.dropna(subset=time).select(*by, *_place(events, time, _ENTERS), *contributions(parts))
+    timeline = probes.select("*", *_place(probes, time, _PROBES)).unionByName(entering, allowMissingColumns=True)
+    running = dict(zip(totals, map(Running, of_partials(parts).values())))
     answered = along(timeline, by, _TIMELINE_ORDER, **running)
     return answered.where(F.col("_role") == _PROBES).select(*probes.columns, *totals)
 
 
 def trailing_totals(
-    probes: DataFrame, events: DataFrame, by: Sequence[str], time: str, span: timedelta, totals: Totals
+    rows: DataFrame, by: Sequence[str], time: str, span: timedelta, totals: Totals, is_probe: Column | None = None
 ) -> DataFrame:
     """Each probe with the totals of its group's events from ``span`` before its time up to its time.
 
-    Both ends are included, and totals are null without events. Time is cut into panes as long as the
-    span, so each range is the end of one pane plus the start of the next: a running total backwards
-    plus one forwards. Nothing is subtracted, so extremes work and an outlier spoils no later sum.
+    Every row is both a probe and an event, unless ``is_probe`` divides the rows into the two. Both ends
+    are included, and totals are null without events.
+
+    Time is cut into panes as long as the span, so each range is the end of one pane plus the start of
+    the next: a running total backwards plus one forwards. Nothing is subtracted, so extremes work and
+    an outlier spoils no later sum.
     """
     role = F.col("_role")
-    passing = (
-        _entering(events, by, time, totals)
-        .withColumn("_role", F.explode(F.lit([_ENTERS, _LEAVES])))
-        .withColumn("_at", F.when(role == _LEAVES, shift("_at", span)).otherwise(F.col("_at")))
+    roles = F.lit([_ENTERS, _PROBES, _LEAVES])
+    if is_probe is not None:
+        roles = F.when(is_probe, F.lit([_PROBES])).otherwise(F.lit([_ENTERS, _LEAVES]))
+    timeline = (
+        rows.dropna(subset=time)
+        .select("*", _tie(rows), F.explode(roles).alias("_role"))
+        .withColumn("_at", F.when(role == _LEAVES, shift(time, span)).otherwise(F.col(time)))
+        .withColumn("_pane", floor_time("_at", span))
     )
-    timeline = _timeline(probes, passing, time).withColumn("_pane", floor_time("_at", span))
-    entered, leaving = _on_timeline(totals, _ENTERS), _on_timeline(totals, _LEAVES)
     halves = along(
         timeline,
         [*by, "_pane"],
         _TIMELINE_ORDER,
-        **{f"_new_{name}": Running(total) for name, total in entered.items()},
-        **{f"_old_{name}": Running(total, ahead=True) for name, total in leaving.items()},
+        **{f"_new_{name}": Running(total) for name, total in only_where(role == _ENTERS, totals).items()},
+        **{f"_old_{name}": Running(total, ahead=True) for name, total in only_where(role == _LEAVES, totals).items()},
     )
-    whole = [
-        total.combine(F.col(f"_new_{name}"), F.col(f"_old_{name}")).alias(name)
-        for name, total in totals.items()
-    ]
-    return halves.where(role == _PROBES).select(*probes.columns, *whole)
+    whole = (total.combine(F.col(f"_new_{name}"), F.col(f"_old_{name}")).alias(name) for name, total in totals.items())
+    return halves.where(role == _PROBES).select(*rows.columns, *whole)
 
 
 def range_totals(
@@ -77,54 +80,51 @@ def range_totals(
     null without events. The whole seconds of a range are assembled from totals per hour, minute and
     second; the fraction of its last second is a running total within that second.
     """
-    in_second = [*by, "_second"]
     timed_probes, timed_events = (
         rows.withColumn("_second", F.unix_seconds(time)) for rows in (probes, events.dropna(subset=time))
     )
+    whole_seconds = _from_cells(timed_probes, timed_events, by, F.unix_seconds(start), totals)
+    last_second = _within_second(timed_probes, timed_events, by, time, totals)
+    columns = [*probes.columns, *totals]
+    parts = last_second.select(columns).union(whole_seconds.select(columns))
+    return parts.groupBy(probes.columns).agg(*summaries(only_where(F.col(start) <= F.col(time), of_partials(totals))))
+
+
+def _from_cells(probes: DataFrame, events: DataFrame, by: Sequence[str], first: Column, totals: Totals) -> DataFrame:
+    """Each probe once per cell with events that tiles the time from the ``first`` second up to its own."""
+    # The cell comes first because a sort is fastest when its first key settles most comparisons.
+    cell_key = ["_cell", "_width", *by]
     cells = (
-        timed_events.withColumn("_width", F.explode(F.lit(list(_CELL_WIDTHS))))
-        .groupBy(*by, "_width", F.floor(F.col("_second") / F.col("_width")).alias("_cell"))
+        events.withColumn("_width", F.explode(F.lit(list(_CELL_WIDTHS))))
+        .withColumn("_cell", F.floor(F.col("_second") / F.col("_width")))
+        .groupBy(cell_key)
         .agg(*summaries(totals))
     )
-    whole_seconds = (
-        timed_probes.select("*", F.inline(_cell_spans(F.unix_seconds(start), F.col("_second"))))
+    return (
+        probes.select("*", F.inline(_cell_spans(first, F.col("_second"))))
         .where(F.col("_first") < F.col("_stop"))
         .withColumn("_cell", F.explode(F.sequence("_first", F.col("_stop") - 1)))
-        .join(cells, [*by, "_width", "_cell"])
+        # Spark's size estimates ignore explode, so without the hint it might broadcast a large side.
+        .join(cells.hint("merge"), cell_key)
     )
-    instants = (
-        timed_events.join(timed_probes, in_second, "left_semi")
-        .groupBy(*in_second, time)
-        .agg(*summaries(totals))
-    )
-    last_second = totals_so_far(timed_probes, materialize(instants), in_second, time, of_partials(totals))
-    in_range = {name: F.when(F.col(start) <= F.col(time), F.col(name)) for name in totals}
-    columns = [*probes.columns, *totals]
-    parts = last_second.withColumns(in_range).select(columns).union(whole_seconds.select(columns))
-    return parts.groupBy(probes.columns).agg(*merges(totals))
-
-
-def _entering(events: DataFrame, by: Sequence[str], time: str, totals: Totals) -> DataFrame:
-    parts = {f"_part_{name}": total for name, total in totals.items()}
-    return events.dropna(subset=time).select(*by, *_place(events, time, _ENTERS), *contributions(parts))
 
 
-def _timeline(probes: DataFrame, placed_events: DataFrame, time: str) -> DataFrame:
-    placed_probes = probes.select("*", *_place(probes, time, _PROBES))
-    return placed_probes.unionByName(placed_events, allowMissingColumns=True)
+def _within_second(probes: DataFrame, events: DataFrame, by: Sequence[str], time: str, totals: Totals) -> DataFrame:
+    """Each probe with the totals from the start of its own second up to its time."""
+    in_second = ["_second", *by]
+    probed = attach(events, probes.select(in_second).distinct(), in_second, "left_semi")
+    instants = materialize(probed.groupBy(*in_second, time).agg(*summaries(totals)))
+    return totals_so_far(probes, instants, in_second, time, of_partials(totals))
 
 
 def _place(rows: DataFrame, time: str, role: int) -> list[Column]:
-    """A row's place on a timeline. The last part only lets a crowded instant be cut into slices."""
-    return [F.col(time).alias("_at"), F.lit(role).alias("_role"), F.hash(*rows.columns).alias("_tie")]
+    """A row's place on a timeline."""
+    return [F.col(time).alias("_at"), F.lit(role).alias("_role"), _tie(rows)]
 
 
-def _on_timeline(totals: Totals, role: int = _ENTERS) -> dict[str, Total]:
-    """The totals, taken over the rows of a timeline that have that role."""
-    return {
-        name: Total(F.when(F.col("_role") == role, F.col(f"_part_{name}")), total.fold, total.combine)
-        for name, total in totals.items()
-    }
+def _tie(rows: DataFrame) -> Column:
+    """An arbitrary order among the rows of one instant and role, which lets a crowded instant be cut."""
+    return F.hash(*rows.columns).alias("_tie")
 
 
 def _cell_spans(first_second: Column, stop_second: Column) -> Column:

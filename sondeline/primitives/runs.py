@@ -1,64 +1,110 @@
-"""Unbroken runs of equal values along an order."""
+"""Unbroken runs of equal values along an order.
+
+Each slice of a group finds its own pieces of runs. A piece inside a slice is a whole run. Only the
+first and the last piece of each slice go on to meet those of the other slices, so neither a long
+group nor a long run ends up in one task.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sondeline.functions.totals import count_of, max_of
-from sondeline.primitives.ordered import Running, SlicedOrder, next_row, previous_row, row_number
-from sondeline.session import materialize
+from sondeline.primitives.slices import SLICE, Slices
 
 
 def find_runs(
-    rows: DataFrame,
-    order: SlicedOrder,
-    values: Sequence[str],
-    wanted: Column | None = None,
-    lone_rows: bool = True,
+    rows: DataFrame, slices: Slices, tracks: Sequence[Column], wanted: Column | None = None, min_length: int = 1
 ) -> DataFrame:
-    """One row per longest series of a group's consecutive rows that are equal in ``values``.
+    """One row per longest series of a group's consecutive rows in which a track keeps its value.
+
+    Each of the ``tracks`` is followed separately, and skips the rows in which it is null. The first
+    column of the order is the time. ``wanted`` is a condition on ``value`` that picks the runs to report.
 
-    The first column of the order is the time. ``wanted`` is a condition on the values that picks the
-    runs to report; without ``lone_rows``, runs of one row are left out too.
+    The result has the group, the order columns of the run's first row, ``track`` (the index in
+    ``tracks``), ``value``, ``last_at``, ``length``, and ``next_at`` and ``next_value`` of the row after
+    the run, which are null if there is none.
+    """
+    reported = (F.col("length") >= min_length) & (F.lit(True) if wanted is None else wanted)
+    pieces = _pieces(_with_neighbors(rows, slices, tracks), slices, keep_lone_rows=min_length <= 1)
+    return _joined(pieces.where(F.col("_at_edge") | reported), slices).where(reported)
 
-    Besides the group and the values, the result has ``run`` (1, 2, 3 and on among the group's reported
-    runs), ``started_at``, ``last_at``, ``length`` and ``following``: the time and values of the row
-    after the run, or null.
 
-    Only the first and last row of each run outlive the first pass, so a run may have any length.
+def _with_neighbors(rows: DataFrame, slices: Slices, tracks: Sequence[Column]) -> DataFrame:
+    """One row per row and track with a value, with its number and its neighbors within the slice.
+
+    All tracks share one shuffle and one sort; the rows are multiplied only afterwards.
     """
-    time = order.order[0]
-
-    def differs(neighbor: str) -> Column:
-        theirs = F.struct(*(F.col(neighbor)[name].alias(name) for name in values))
-        return F.col(neighbor).isNull() | (theirs != F.struct(*values))
-
-    marked = order.annotate(
-        rows, _preceding=previous_row(*values), following=next_row(time, *values), _row=row_number()
-    ).select(
-        *order.by,
-        *order.order,
-        *values,
-        "following",
-        "_row",
-        differs("_preceding").alias("_opens"),
-        differs("following").alias("_closes"),
+    named = {f"_track_{i}": track for i, track in enumerate(tracks)}
+    in_slice = Window.partitionBy(*slices.by, SLICE).orderBy(*slices.order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def describe(index: int, name: str) -> Column:
+        return F.struct(
+            F.lit(index).alias("track"),
+            F.col(name).alias("value"),
+            F.count(name).over(so_far).alias("_number"),
+            F.expr(f"lag({name}) IGNORE NULLS").over(in_slice).alias("_previous_value"),
+            F.expr(f"lead({name}) IGNORE NULLS").over(in_slice).alias("next_value"),
+            F.expr(f"lead(nvl2({name}, {slices.order[0]}, NULL)) IGNORE NULLS").over(in_slice).alias("next_at"),
+        )
+
+    return (
+        slices.assign(rows)
+        .withColumns(named)
+        .withColumn("_tracks", F.array(*(describe(index, name) for index, name in enumerate(named))))
+        .select(*slices.by, SLICE, *slices.order, F.inline("_tracks"))
+        .where(F.isnotnull("value"))
     )
-    opens, closes = F.col("_opens"), F.col("_closes")
-    ends = marked.where(opens | closes if lone_rows else opens != closes)
-    paired = order.annotate(
-        materialize(ends if wanted is None else ends.where(wanted)),
-        run=Running(count_of(opens)),
-        started_at=Running(max_of(F.when(opens, F.col(time)))),
-        _first_row=Running(max_of(F.when(opens, F.col("_row")))),
+
+
+def _pieces(values: DataFrame, slices: Slices, keep_lone_rows: bool) -> DataFrame:
+    """One row per run within a slice, made of the row that opens it and the row that closes it."""
+    opens, closes = (~F.col("value").eqNullSafe(F.col(other)) for other in ("_previous_value", "next_value"))
+    first_in_slice, last_in_slice = F.isnull("_previous_value"), F.isnull("next_value")
+    needed = opens | closes if keep_lone_rows else (opens != closes) | first_in_slice | last_in_slice
+    own = F.struct(*slices.order, "_number", first_in_slice.alias("first_in_slice"))
+    in_track = Window.partitionBy(*slices.by, SLICE, "track").orderBy(*slices.order)
+    return (
+        values.where(needed)
+        .withColumn("opening", F.when(opens, own).otherwise(F.lag(own).over(in_track)))
+        .where(closes)
+        .select(
+            *slices.by,
+            SLICE,
+            "track",
+            "value",
+            *(f"opening.{name}" for name in slices.order),
+            F.col(slices.order[0]).alias("last_at"),
+            (F.col("_number") - F.col("opening._number") + 1).alias("length"),
+            "next_at",
+            "next_value",
+            (F.col("opening.first_in_slice") | last_in_slice).alias("_at_edge"),
+        )
     )
-    return paired.where(closes).select(
-        *order.by,
-        *values,
-        "run",
-        "started_at",
-        F.col(time).alias("last_at"),
-        (F.col("_row") - F.col("_first_row") + 1).alias("length"),
-        "following",
+
+
+def _joined(pieces: DataFrame, slices: Slices) -> DataFrame:
+    """The runs that result when each slice's last piece is joined to an equal first piece of the next."""
+    meeting = [*slices.by, "track", "_inside_of"]
+    in_order, start = Window.partitionBy(*meeting).orderBy(*slices.order), F.struct(*slices.order)
+    left_open = F.lag(F.when(F.isnull("next_value"), F.col("value"))).over(in_order)
+    completed = {
+        "_starts_run": ~F.col("value").eqNullSafe(left_open),
+        "next_at": F.coalesce("next_at", F.lead(slices.order[0]).over(in_order)),
+        "next_value": F.coalesce("next_value", F.lead("value").over(in_order)),
+    }
+    return (
+        pieces.withColumn("_inside_of", F.when(~F.col("_at_edge"), F.col(SLICE)))
+        .withColumns(completed)
+        .withColumn("_run", F.count_if("_starts_run").over(in_order))
+        .groupBy(*meeting, "_run", "value")
+        .agg(
+            F.min(start).alias("start"),
+            F.max("last_at").alias("last_at"),
+            F.sum("length").alias("length"),
+            F.max_by("next_at", start).alias("next_at"),
+            F.max_by("next_value", start).alias("next_value"),
+        )
+        .select(*slices.by, "start.*", "track", "value", "last_at", "length", "next_at", "next_value")
     )

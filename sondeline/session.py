@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -10,32 +10,48 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Spark drop a materialized table once nothing refers to it, so a service does not fill the disk.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and dashboards run the same plans again and again. These two keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+CLUSTER_SETTINGS = {
+    # The state of a large fleet's streams does not fit the heap. Each batch saves only its changes.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _ONE_MACHINE = {
     "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
+    # On a local disk, the default manager starts several processes for each file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the library's preferred settings; results do not depend on them."""
-    builder = SparkSession.builder.appName("sondeline").config(map=_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for ``spark-submit``. Results do not depend on the library's settings, only speed does."""
+    return _session({**_DEFAULTS, **CLUSTER_SETTINGS, **(settings or {})})
 
 
-def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on that many cores of this machine."""
-    sized = {"spark.sql.shuffle.partitions": str(cores)}
-    return build_session(f"local[{cores}]", _ONE_MACHINE | sized | (settings or {}))
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return _session({**_DEFAULTS, **_ONE_MACHINE, **sized, **(settings or {})})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,6 +84,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a ``with`` block; the part of a lost executor is computed again.
+
+    Work that recurs with every batch uses this rather than :func:`materialize`, as it leaves no files.
+    """
+    # Rows that are read only two or three times are not worth compressing.
+    with overriding(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -76,11 +107,20 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _session(settings: dict[str, str]) -> SparkSession:
+    return SparkSession.builder.appName("sondeline").config(map=settings).getOrCreate()

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructType
 from sondeline import schemas
 from sondeline.functions.numeric import finite_columns
 from sondeline.functions.status import STATUSES
-from sondeline.session import materialize
+from sondeline.session import cached
 from sondeline.sources.folders import conform
 
 SETTINGS_PREFIX = "spark.sondeline.jdbc."
@@ -163,15 +163,18 @@ class DatabaseTable:
             if not self.database.has_table(table):
                 self.database.execute(f"CREATE TABLE {table} ({body})")
 
+    def has(self, batch: str) -> bool:
+        """Whether a batch of that name is stored."""
+        return self.database.count(f"{self._ledger} WHERE batch = {_literal(batch)}") > 0
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows, NaN and infinities as null, unless a batch of that name is already stored."""
-        quoted = "'" + batch.replace("'", "''") + "'"
-        if self.database.count(f"{self._ledger} WHERE batch = {quoted}"):
+        if self.has(batch):
             return
         columns = ", ".join(f'"{name}"' for name in self._written.names)
-        with self._loaded(materialize(self._storable(rows))) as load:
+        with cached(self._storable(rows)) as storable, self._loaded(storable) as load:
             self.database.execute(
-                f"INSERT INTO {self._ledger} VALUES ({quoted})",
+                f"INSERT INTO {self._ledger} VALUES ({_literal(batch)})",
                 f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {load}",
             )
 
@@ -210,7 +213,7 @@ class DatabaseTable:
 
 def readings_table(database: Database, name: str = "sensor_data") -> DatabaseTable:
     """The readings table, which assigns ids and enforces the text widths and the known statuses."""
-    known = ", ".join(f"'{status}'" for status in STATUSES)
+    known = ", ".join(map(_literal, STATUSES))
     return DatabaseTable(
         database,
         name,
@@ -225,3 +228,7 @@ def readings_table(database: Database, name: str = "sensor_data") -> DatabaseTab
 def windows_table(database: Database, name: str = "sensor_data_agg") -> DatabaseTable:
     """The window table, which has no key and stores its counts as 32-bit integers."""
     return DatabaseTable(database, name, schemas.STORED_WINDOW, split_by="sensor_id")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"

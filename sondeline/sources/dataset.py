@@ -21,7 +21,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored range of the topic."""
-    return read_table(spark, data_dir, "topic_messages")
+    stored = read_table(spark, data_dir, "topic_messages")
+    return _for_parsing(stored, stored)
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +53,22 @@ def read_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored range of the topic as a stream whose first batch holds all of it."""
     # The file source takes a lone file only through a pattern; the braces make one that fits a folder too.
-    return spark.readStream.schema(schemas.MESSAGE).parquet(f"{data_dir}/{{topic_messages.parquet}}")
+    stream = spark.readStream.schema(schemas.MESSAGE).parquet(f"{data_dir}/{{topic_messages.parquet}}")
+    return _for_parsing(stream, read_table(spark, data_dir, "topic_messages"))
 
 
 def register_views(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Make the named tables, or all of them, available to ``spark.sql`` under their names."""
     for name in names or TABLES:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def _for_parsing(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The messages dealt out to all cores if their files would leave most of them idle, else as they are.
+
+    Spark sizes a scan's tasks by compressed bytes, but parsing a message costs far more than moving it.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() * 2 >= cores:
+        return messages
+    return messages.repartition(cores, *schemas.POSITION.names)

@@ -36,9 +36,17 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in found or [])
 
     def add(self, name: str, rows: DataFrame) -> None:
-        """Write the rows as Parquet under a name that readers skip, then rename them to ``name``."""
+        """Write the rows as a Parquet folder of that name, which appears only once it is complete."""
+        self.reveal(self.draft(rows), name)
+
+    def draft(self, rows: DataFrame, *partition_by: str) -> str:
+        """Write the rows as Parquet under a new name that Spark's readers skip, and return that name."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(self / draft)
+        rows.write.parquet(self / draft, partitionBy=list(partition_by) or None)
+        return draft
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a draft, or one partition of it, the name under which readers find it."""
         if self.has(name) or not self._files.rename(self._hadoop_path(draft), self._hadoop_path(name)):
             raise FileExistsError(f"{self / name} was written by someone else")
         self._added.append(name)

@@ -25,8 +25,11 @@ class Sink(Protocol):
     def create(self) -> None:
         """Make the table unless it exists."""
 
+    def has(self, batch: str) -> bool:
+        """Whether a batch of that name is stored."""
+
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Store the rows, unless a batch of that name is already stored."""
+        """Compute the rows once and store them, unless a batch of that name is already stored."""
 
 
 class BatchTable:
@@ -40,11 +43,14 @@ class BatchTable:
         """Make the table unless it exists."""
         self._folder.create()
 
+    def has(self, batch: str) -> bool:
+        """Whether a batch of that name is stored."""
+        return self._folder.has(f"batch={_checked(batch)}")
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows, unless a batch of that name is already stored."""
-        name = f"batch={_checked(batch)}"
-        if not self._folder.has(name):
-            self._folder.add(name, conform(rows, self.schema))
+        if not self.has(batch):
+            self._folder.add(f"batch={batch}", conform(rows, self.schema))
 
     def batches(self) -> list[str]:
         """The names of the stored batches."""
@@ -62,7 +68,8 @@ class BatchTable:
 class DayTable:
     """A history with a folder per UTC day, so that ranges and repairs touch only their own days.
 
-    Rows without a time have a folder of their own, whose ``event_date`` is null.
+    Rows without a time have a folder of their own, whose ``event_date`` is null. Each task writes a file
+    for every day that it holds, so rows of many days that a shuffle has mixed should be :meth:`gathered`.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
@@ -77,6 +84,10 @@ class DayTable:
         """Make the rows the whole content of the days they fall on; other days stay as they are."""
         self._write(rows, "overwrite")
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows rearranged by day. Adaptive execution splits a large day over as many tasks as it needs."""
+        return rows.withColumn("event_date", utc_date(self.time)).hint("rebalance", "event_date")
+
     def read_with_date(self) -> DataFrame:
         """All rows, each with its ``event_date``."""
         return _read(self._folder, schemas.schema(self.schema, event_date=DateType()))
@@ -107,12 +118,23 @@ class SnapshotTable:
 
     Readers never see a half-written version, and the next version can be computed from the current
     one. A version's label names the change that produced it, so that a job can tell whether it has
-    already made that change. With ``keep``, the object retires the older versions that it wrote itself.
+    already made that change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keep: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keep: int | None = None,
+        initial: DataFrame | None = None,
+    ):
+        """With ``keep``, the object retires all but that many of the versions that it wrote itself.
+
+        ``initial`` is the content before the first version: a copy of it that costs nothing to make.
+        """
         self.schema = schema
-        self._folder, self._keep = Folder(spark, path), keep
+        self._folder, self._keep, self._initial = Folder(spark, path), keep, initial
 
     def publish(self, rows: DataFrame, label: str = "refresh") -> None:
         """Make the rows the table's content."""
@@ -130,10 +152,9 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The current version."""
-        versions = self._versions()
-        if not versions:
-            return no_rows(self._folder.spark, self.schema)
-        return _read(self._folder, self.schema, versions[-1])
+        if versions := self._versions():
+            return _read(self._folder, self.schema, versions[-1])
+        return no_rows(self._folder.spark, self.schema) if self._initial is None else self._initial
 
     def _versions(self) -> list[str]:
         return self._folder.names("v[0-9]")

@@ -1,12 +1,14 @@
 """Topics of JSON messages: on a Kafka cluster, in a folder that stands for one, or as line files."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline import schemas
+from sondeline.functions.times import in_utc
 from sondeline.sources.folders import Folder, conform, no_rows
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
@@ -93,7 +95,22 @@ class FolderTopic:
 
     def deliver(self, messages: DataFrame) -> None:
         """Deliver messages that already have their positions and arrival times."""
-        self._folder.add(f"delivery={self._last_delivery() + 1}", conform(messages, schemas.MESSAGE))
+        self._folder.add(self._next_delivery(), conform(messages, schemas.MESSAGE))
+
+    def deliver_in_parts(self, messages: DataFrame, starts: Sequence[datetime]) -> Iterator[None]:
+        """Replay stored messages in the order of their arrival; each step of the iteration delivers a part.
+
+        A new part begins at each of the arrival times ``starts``. One pass over the messages prepares all.
+        """
+        part = sum(((F.col("broker_time") >= in_utc(start)).cast("int") for start in starts), F.lit(0))
+        draft = self._folder.draft(conform(messages, schemas.MESSAGE).withColumn("part", part), "part")
+        for number in range(len(starts) + 1):
+            if self._folder.has(f"{draft}/part={number}"):
+                self._folder.reveal(f"{draft}/part={number}", self._next_delivery())
+            yield
+
+    def _next_delivery(self) -> str:
+        return f"delivery={self._last_delivery() + 1}"
 
     def _last_delivery(self) -> int:
         return max(int(name.removeprefix("delivery=")) for name in self._folder.names("delivery="))

@@ -19,10 +19,10 @@ from sondeline.functions.times import MICROSECOND, MINUTE, floor_time, shift
 from sondeline.functions.totals import count_of, max_of, min_of
 from sondeline.operators import codec
 from sondeline.operators.selection import having, identified
-from sondeline.primitives.joins import Lookup
+from sondeline.primitives.joins import Lookup, attach
 from sondeline.primitives.ordered import Running, along
 from sondeline.primitives.ranges import trailing_totals
-from sondeline.session import materialize
+from sondeline.session import cached
 from sondeline.sources.tables import RECENT_VERSIONS, BatchTable, DayTable, Sink, SnapshotTable
 from sondeline.streaming.control import StreamSettings
 
@@ -66,8 +66,12 @@ class StatusChanges:
         """Report the changes in one batch, which arrived after all earlier batches."""
         if batch in self._accepted.labels():
             return
-        fresh = materialize(identified(codec.decode(messages, _EVENT.names)))
-        readings = self._accepted.read().withColumn("known", F.lit(True)).unionByName(fresh, True)
+        with cached(identified(codec.decode(messages, _EVENT.names))) as fresh:
+            known = self._accepted.read().withColumn("known", F.lit(True))
+            self._advance(known.unionByName(fresh, allowMissingColumns=True), batch)
+
+    def _advance(self, readings: DataFrame, batch: str) -> None:
+        """Append the changes and then save each sensor's last accepted reading, so that a crash loses none."""
         precedence = F.struct((-F.unix_micros("timestamp")).alias("age"), *schemas.ARRIVAL_ORDER, "status")
         in_force = Running(min_of(precedence), inclusive=False)
         old_status = F.coalesce("in_force.status", F.lit(NORMAL))
@@ -83,13 +87,18 @@ class StatusChanges:
         self._accepted.publish(readings.groupBy("sensor_id").agg(last).select("last.*"), batch)
 
 
-def match_escalations(malfunctions: DataFrame, warnings: DataFrame, within: timedelta) -> DataFrame:
-    """The malfunctions that warnings of their sensor precede, strictly but by at most ``within``."""
+def match_escalations(events: DataFrame, within: timedelta) -> DataFrame:
+    """The malfunctions that warnings of their sensor precede, strictly but by at most ``within``.
+
+    The events are distinct, and each is a warning or a malfunction.
+    """
+    is_malfunction = has_status(MALFUNCTION)
     # Moving the warnings one microsecond on turns "strictly earlier" into a closed range.
-    moved = warnings.withColumns({"warned_at": F.col("timestamp"), "timestamp": shift("timestamp", MICROSECOND)})
-    totals = {"warnings": count_of(), "first_warning_at": min_of("warned_at"), "last_warning_at": max_of("warned_at")}
-    probes = malfunctions.select(_WHO_AND_WHEN.names)
-    matched = trailing_totals(probes, moved, ["sensor_id"], "timestamp", within - MICROSECOND, totals)
+    moved = F.when(is_malfunction, F.col("timestamp")).otherwise(shift("timestamp", MICROSECOND))
+    totals = {"warnings": count_of(), "first_warning_at": min_of("timestamp"), "last_warning_at": max_of("timestamp")}
+    matched = trailing_totals(
+        events.withColumn("moved", moved), ["sensor_id"], "moved", within - MICROSECOND, totals, is_malfunction
+    )
     return having(matched, "warnings").withColumnRenamed("timestamp", "malfunction_at")
 
 
@@ -112,8 +121,19 @@ class Escalations:
     def match(self, messages: DataFrame, batch: str) -> None:
         """Take in one batch. Events that are logged twice, by resends or a replay, count once."""
         alarming = identified(codec.decode(messages, _EVENT.names)).where(has_status(WARNING, MALFUNCTION))
-        fresh = materialize(alarming.select(_EVENT.names))
-        self._events.append(fresh)
+        with cached(alarming.select(_EVENT.names).distinct()) as fresh:
+            self._events.append(fresh)
+            nearby = self._logged_near(fresh)
+        with cached(nearby) as events:
+            self._matches.append(match_escalations(events, self._within), batch)
+
+    def read(self) -> DataFrame:
+        """One row per malfunction that at least one warning precedes."""
+        current = F.max_by(F.struct(*ESCALATION.names), "warnings").alias("current")
+        return self._matches.read().groupBy("sensor_id", "malfunction_at").agg(current).select("current.*")
+
+    def _logged_near(self, fresh: DataFrame) -> DataFrame:
+        """The logged malfunctions that the fresh events can affect, and the warnings that can precede those."""
         pane = floor_time("timestamp", self._within)
         # A new event affects malfunctions in its own pane and the next, which also need the pane before.
         nearby = F.array(*(shift(pane, step * self._within) for step in (-1, 0, 1)))
@@ -122,15 +142,9 @@ class Escalations:
             .groupBy("sensor_id", "pane")
             .agg((F.max("step") > 0).alias("affected"))
         )
-        logged = self._events.read_days_of(panes.withColumnRenamed("pane", "timestamp"))
-        events = materialize(logged.distinct().withColumn("pane", pane).join(panes, ["sensor_id", "pane"]))
-        malfunctions = events.where(has_status(MALFUNCTION) & F.col("affected"))
-        self._matches.append(match_escalations(malfunctions, events.where(has_status(WARNING)), self._within), batch)
-
-    def read(self) -> DataFrame:
-        """One row per malfunction that at least one warning precedes."""
-        current = F.max_by(F.struct(*ESCALATION.names), "warnings").alias("current")
-        return self._matches.read().groupBy("sensor_id", "malfunction_at").agg(current).select("current.*")
+        logged = self._events.read_days_of(fresh.select(F.explode(nearby).alias("timestamp")))
+        in_panes = attach(logged.withColumn("pane", pane), panes, ["sensor_id", "pane"])
+        return in_panes.where(has_status(WARNING) | F.col("affected")).select(_EVENT.names).distinct()
 
 
 def co2_baselines(history: DataFrame, min_values: int = 30) -> DataFrame:

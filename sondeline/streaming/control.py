@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sondeline.functions.times import interval_text
-from sondeline.session import materialize, setting
+from sondeline.session import overriding
+from sondeline.sources.tables import Sink
 
 BatchHandler = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.05
 
-# Makes each task merge its rows into sessions before the shuffle, which is by sensor alone.
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_STATE_SETTINGS = {
+    # Each task merges its rows into sessions before the shuffle, which is by sensor alone.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -50,14 +53,19 @@ class StreamSettings:
             return writer.trigger(availableNow=True).foreachBatch(named).start()
         return writer.trigger(processingTime=interval_text(self.every)).foreachBatch(named).start()
 
-    def start_stateful(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """Like :meth:`start`, for a stream with aggregation or other state.
+    def start_appending(self, stream: DataFrame, table: Sink) -> StreamingQuery:
+        """Start a query that appends each row of a stream to the table exactly once."""
 
-        Spark saves a batch's state while its rows are computed. They are therefore computed exactly
-        once, even if ``handle`` reads them twice or skips a batch that it has already stored.
-        """
-        with setting(stream.sparkSession, _MERGE_SESSIONS_EARLY, "true"):
-            return self.start(stream, lambda rows, batch: handle(materialize(rows), batch), mode)
+        def append(rows: DataFrame, batch: str) -> None:
+            if table.has(batch):
+                # Spark saves a batch's state while it computes the rows, so a replay has to compute them too.
+                rows.write.format("noop").mode("append").save()
+            else:
+                table.append(rows, batch)
+
+        table.create()
+        with overriding(stream.sparkSession, _STATE_SETTINGS):
+            return self.start(stream, append)
 
 
 class CrashingSettings(StreamSettings):

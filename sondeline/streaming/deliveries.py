@@ -1,4 +1,4 @@
-"""Replaying a stored range of the topic in the order of its arrival, one delivery after another."""
+"""Replaying a stored range of the topic to running queries, as if its messages were arriving now."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -7,28 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sondeline.functions.times import MICROSECOND, in_utc
+from sondeline.functions.times import MICROSECOND
 from sondeline.sources.topic import FolderTopic
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-
-
-def split_at(messages: DataFrame, *moments: datetime) -> list[DataFrame]:
-    """The messages that arrived before the first moment, between each two, and from the last one on."""
-    before = [F.lit(False), *(F.col("broker_time") < in_utc(moment) for moment in moments), F.lit(True)]
-    return [messages.where(~start & end) for start, end in zip(before, before[1:])]
+DEFAULT_BATCHES = 3
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
-def split_evenly(messages: DataFrame, count: int) -> list[DataFrame]:
-    """The messages in ``count`` consecutive deliveries of similar size."""
-    quantiles = F.percentile_approx(F.unix_micros("broker_time"), [i / count for i in range(count)])
-    starts = messages.agg(quantiles).first()[0] or []
-    return split_at(messages, *(_EPOCH + start * MICROSECOND for start in starts[1:]))
 
+def replay(messages: DataFrame, batches: int, topic: FolderTopic, queries: Sequence[StreamingQuery]) -> None:
+    """Feed the messages, in that many deliveries of similar size, to queries that follow the topic.
 
-def replay(deliveries: Sequence[DataFrame], topic: FolderTopic, queries: Sequence[StreamingQuery]) -> None:
-    """Feed queries that are following the topic: each delivery is processed before the next is made."""
-    for delivery in deliveries:
-        topic.deliver(delivery)
+    Each delivery is processed before the next is made, so it becomes one micro-batch.
+    """
+    quantiles = F.percentile_approx(F.unix_micros("broker_time"), [i / batches for i in range(batches)], 100)
+    starts = [_EPOCH + start * MICROSECOND for start in messages.agg(quantiles).first()[0] or []]
+    for _ in topic.deliver_in_parts(messages, starts[1:]):
         for query in queries:
             query.processAllAvailable()

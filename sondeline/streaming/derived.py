@@ -1,9 +1,13 @@
 """Streams derived from the messages, whose state Spark keeps and bounds by a watermark."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sondeline import schemas
 from sondeline.functions.times import HOUR, MINUTE, interval_text
 from sondeline.operators import codec
 from sondeline.operators.health import SILENCE
@@ -22,8 +26,10 @@ def first_copies(messages: DataFrame, memory: timedelta = HOUR) -> DataFrame:
 
     The memory runs on arrival time, so a reading is never dropped for being old.
     """
-    readings = identified(codec.decode(messages)).select("broker_time", *codec.FIELDS)
-    remembered = readings.withWatermark("broker_time", interval_text(memory))
+    readings = identified(codec.decode(messages)).select(*codec.FIELDS, "broker_time")
+    # State is compared byte by byte. Adding zero turns -0.0 into the 0.0 that it equals.
+    comparable = readings.withColumns({name: F.col(name) + 0.0 for name in (*schemas.MEASURES, *schemas.LOCATION)})
+    remembered = _without_nearby_copies(comparable).withWatermark("broker_time", interval_text(memory))
     return remembered.dropDuplicatesWithinWatermark(list(codec.FIELDS)).drop("broker_time")
 
 
@@ -44,3 +50,19 @@ def ended_sessions(
     """Each stretch of a sensor's activity, as soon as the other sensors' times show that it has ended."""
     readings = identified(codec.decode(messages, ["timestamp", "sensor_id", "battery_level", "status"]))
     return activity_sessions(with_lateness(readings, lateness), silence)
+
+
+def _without_nearby_copies(readings: DataFrame) -> DataFrame:
+    """Of the copies that a task reads together, only the last to arrive.
+
+    Spark shuffles every row to the state that knows it, so a device that is stuck resending one message
+    would load a single task. Streams have no built-in operator that merges rows within a task.
+    """
+    fields, columns = list(codec.FIELDS), readings.columns
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(fields, use_threads=False).aggregate([("broker_time", "max")])
+            yield from merged.rename_columns({"broker_time_max": "broker_time"}).select(columns).to_batches()
+
+    return readings.mapInArrow(merge_copies, readings.schema.toNullable())

@@ -6,7 +6,7 @@ that is labeled with the batch, so a replayed batch is counted once.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from sondeline.functions.totals import count_of, max_of, mean_from_parts, mean_p
 from sondeline.operators import codec
 from sondeline.operators.selection import DEFAULT_RANGE_MINUTES, having, identified
 from sondeline.operators.trends import with_warning_share
-from sondeline.session import materialize
+from sondeline.session import cached
 from sondeline.sources.folders import no_rows
 from sondeline.sources.tables import RECENT_VERSIONS, SnapshotTable
 from sondeline.streaming.control import StreamSettings
@@ -71,9 +71,8 @@ class TrailingView:
             "battery_min": min_of("battery_level"),
             "battery_max": max_of("battery_level"),
             "newest": max_of(F.struct(*_MESSAGE_ORDER, "status")),
-            "arrived_at": max_of("broker_time"),
         }
-        seconds = self._per_second(no_rows(spark, schemas.MESSAGE))
+        seconds = self._per_second(no_rows(spark, schemas.MESSAGE)).withColumn("cutoff", F.col("second"))
         self._seconds = SnapshotTable(spark, f"{path}/seconds", seconds.schema, RECENT_VERSIONS)
         self._view = SnapshotTable(spark, f"{path}/view", self._render(seconds).schema, RECENT_VERSIONS)
 
@@ -84,10 +83,13 @@ class TrailingView:
     def refresh(self, messages: DataFrame, batch: str) -> None:
         """Take in one batch and publish the view."""
         if batch not in self._seconds.labels():
-            both = self._seconds.read().unionByName(materialize(self._per_second(messages)))
-            # The newest arrival stays whatever its device time is, because it is the view's clock.
-            current = (F.col("second") >= F.col("cutoff")) | (F.col("arrived_at") == F.col("as_of"))
-            self._seconds.publish(self._with_clock(both).where(current), batch)
+            stored = self._seconds.read()
+            cutoff = self._next_cutoff(stored, messages)
+            both = having(stored, "sensor_id").unionByName(self._per_second(messages), allowMissingColumns=True)
+            # A row without a sensor keeps the cutoff even when all readings have aged out.
+            marker = messages.sparkSession.range(1, numPartitions=1).select()
+            current = both.where(F.col("second") >= cutoff).unionByName(marker, allowMissingColumns=True)
+            self._seconds.publish(current.withColumn("cutoff", cutoff), batch)
         self._view.publish(self._render(self._seconds.read()), batch)
 
     def read(self) -> DataFrame:
@@ -95,18 +97,18 @@ class TrailingView:
         return self._view.read()
 
     def _per_second(self, messages: DataFrame) -> DataFrame:
-        readings = codec.decode(messages, ["timestamp", "sensor_id", "battery_level", "status"])
+        readings = identified(codec.decode(messages, ["timestamp", "sensor_id", "battery_level", "status"]))
         second = floor_time("timestamp", SECOND).alias("second")
-        return readings.groupBy("sensor_id", second).agg(*summaries(self._totals))
+        return readings.groupBy(second, "sensor_id").agg(*summaries(self._totals))
 
-    def _with_clock(self, seconds: DataFrame) -> DataFrame:
-        timed = seconds.withColumn("as_of", seconds.agg(F.max("arrived_at")).scalar())
-        return timed.withColumn("cutoff", floor_time(shift("as_of", -self._span), SECOND))
+    def _next_cutoff(self, stored: DataFrame, messages: DataFrame) -> Column:
+        """The cutoff after this batch, as a constant."""
+        cutoffs = stored.select("cutoff").union(messages.select(shift("broker_time", -self._span)))
+        return F.timestamp_seconds(F.lit(cutoffs.agg(F.max(F.unix_seconds("cutoff"))).first()[0]))
 
     def _render(self, seconds: DataFrame) -> DataFrame:
         return (
-            having(self._with_clock(seconds), "sensor_id")
-            .where(F.col("second") >= F.col("cutoff"))
+            having(seconds, "sensor_id")
             .groupBy("sensor_id", "cutoff")
             .agg(*merges(self._totals))
             .select(
@@ -131,16 +133,16 @@ class WarningTotals:
 
     def follow(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Publish the full totals after each batch. The counts themselves live in the checkpoint."""
-        return settings.start_stateful(
-            self._count(messages),
-            lambda counts, batch: self._table.publish(with_warning_share(counts), batch),
-            mode="complete",
-        )
+        return settings.start(self._count(messages), self._publish, mode="complete")
 
     def read(self) -> DataFrame:
         """The totals as last published."""
         return self._table.read()
 
+    def _publish(self, counts: DataFrame, batch: str) -> None:
+        with cached(counts):
+            self._table.publish(with_warning_share(counts), batch)
+
     @staticmethod
     def _count(messages: DataFrame) -> DataFrame:
         readings = having(codec.decode(messages, ["sensor_id", "status"]), "sensor_id")

@@ -14,7 +14,7 @@ from sondeline.plans.health.jobs import smooth_co2
 from sondeline.plans.models import jobs
 from sondeline.plans.moments import LAST_HOUR, START_OF_DAY
 from sondeline.sources.dataset import read_readings, read_windows
-from tests.support import assert_same_rows, at, rows_of, run_sql, table
+from tests.support import assert_same_rows, rows_of, run_sql, table
 
 CLIMATE = list(schemas.CLIMATE_MEANS)
 
@@ -74,15 +74,14 @@ def test_the_co2_forecast_beats_repeating_the_last_value(spark, supplied_dir):
     "predict, output", [(prediction.malfunction_risks, "risk"), (prediction.co2_forecasts, "predicted_co2")]
 )
 def test_a_minute_affects_only_the_predictions_of_later_minutes(spark, odd_dir, predict, output):
-    stored, moment = read_windows(spark, odd_dir), in_utc(at(-3_600))
-    changed = ("avg_co2", "avg_battery", *schemas.WINDOW_COUNTS)
-    altered = stored.withColumns({c: F.col(c) + (F.col("window_start") >= moment).cast("int") * 9 for c in changed})
-    before, after = (
-        rows_of(predict(rows, START_OF_DAY).where(F.col("window_start") <= moment), "window_start", "sensor_id", output)
-        for rows in (stored, altered)
-    )
-    assert before[-1][0] == at(-3_600)
-    assert_same_rows(before, after)
+    stored, columns = read_windows(spark, odd_dir), ("window_start", "sensor_id", output)
+    before = rows_of(predict(stored, START_OF_DAY), *columns)
+    moment = before[len(before) // 2][0]
+    rise = (F.col("window_start") >= in_utc(moment)).cast("int") * 9
+    altered = stored.withColumns({c: F.col(c) + rise for c in ("avg_co2", "avg_battery", *schemas.WINDOW_COUNTS)})
+    after = rows_of(predict(altered, START_OF_DAY), *columns)
+    assert_same_rows(*([row for row in rows if row[0] <= moment] for rows in (before, after)))
+    assert before[-1][2] != pytest.approx(after[-1][2])
 
 
 def test_climates_are_tight_and_stable(spark, supplied_dir):

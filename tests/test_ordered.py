@@ -1,7 +1,8 @@
 """Sliced orders, runs, smoothing and look-backs against plain loops."""
 
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from sondeline.functions.times import MINUTE, micros
 from sondeline.functions.totals import max_of, sum_of
 from sondeline.primitives.lookback import looking_back
-from sondeline.primitives.ordered import Running, SlicedOrder, along, next_row, previous_row, row_number, top_rows
+from sondeline.primitives.ordered import Running, along, next_row, previous_row, row_number, top_rows
 from sondeline.primitives.runs import find_runs
+from sondeline.primitives.slices import MAX_CUTS, SLICE, Slices
 from sondeline.primitives.smoothing import exponential_smoothing
 from tests.support import assert_same_rows, at, plan_of, rows_of, table
 
@@ -63,21 +65,35 @@ def test_an_order_without_groups_numbers_all_rows_with_nulls_first(rows):
 def test_a_dominant_key_with_a_single_time_is_still_cut_into_small_slices(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5_000)
     crowd = spark.range(90_000).select("id", key.alias("key"), F.lit(0).alias("time"))
-    sizes = crowd.groupBy("key", SlicedOrder(crowd, ["key"], ["time", "id"]).slice).count()
+    sizes = Slices(crowd, ["key"], ["time", "id"]).assign(crowd).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 90_000 / 10
 
 
-@pytest.mark.parametrize("lone_rows", [True, False])
-def test_runs_are_whole_however_many_slices_they_span(rows, series, lone_rows):
-    runs = find_runs(rows, SlicedOrder(rows, ["key"], ["step"]), ["value"], ~F.col("value").eqNullSafe(2), lone_rows)
+def test_slices_follow_the_order_at_the_width_of_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4_000)
+    crowd = session.range(300_000, numPartitions=4)
+    sliced = Slices(crowd, [], ["id"]).assign(crowd)
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    spans = rows_of(sliced.groupBy(SLICE).agg(F.min("id"), F.max("id")))
+    assert 10_000 < len(spans) <= MAX_CUTS + 1
+    assert all(earlier[2] + 1 == later[1] for earlier, later in pairwise(spans))
+
+
+@pytest.mark.parametrize("min_length", [1, 2, 4])
+def test_runs_are_whole_however_many_slices_they_span(rows, series, min_length):
+    tracks = [F.col("value"), F.coalesce("value", F.lit(0))]
+    runs = find_runs(rows, Slices(rows, ["key"], ["step"]), tracks, F.col("value") != 2, min_length)
     expected = []
     for key, values in series.items():
-        found = [(value, list(steps)) for value, steps in groupby(range(len(values)), values.__getitem__)]
-        wanted = [(value, steps) for value, steps in found if value != 2 and (lone_rows or len(steps) > 1)]
-        for number, (value, steps) in enumerate(wanted, 1):
-            after = steps[-1] + 1
-            following = {"step": after, "value": values[after]} if after < len(values) else None
-            expected.append((key, value, number, steps[0], steps[-1], len(steps), following))
+        skipping_nulls = [(step, value) for step, value in enumerate(values) if value is not None]
+        nulls_as_zero = [(step, value or 0) for step, value in enumerate(values)]
+        for track, points in enumerate((skipping_nulls, nulls_as_zero)):
+            found = [list(run) for _, run in groupby(points, itemgetter(1))]
+            for run, following in pairwise([*found, [(None, None)]]):
+                (first, value), (last, _) = run[0], run[-1]
+                if value != 2 and len(run) >= min_length:
+                    expected.append((key, first, track, value, last, len(run), *following[0]))
     assert_same_rows(rows_of(runs), expected)
 
 

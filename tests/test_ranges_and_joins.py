@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from sondeline.functions.totals import count_of, min_of, sum_of
 from sondeline.primitives.joins import BROADCAST_ROWS_SETTING, attach
@@ -35,11 +36,15 @@ def probes() -> list[tuple]:
     ]
 
 
+def trailing_totals_of_two_tables(probes, events, *arguments):
+    return trailing_totals(probes.unionByName(events, allowMissingColumns=True), *arguments, is_probe=F.isnotnull("id"))
+
+
 @pytest.mark.parametrize(
     "compute, extent, first_covered",
     [
         (totals_so_far, (), lambda start, end: at(-1e6)),
-        (trailing_totals, (SPAN,), lambda start, end: end - SPAN),
+        (trailing_totals_of_two_tables, (SPAN,), lambda start, end: end - SPAN),
         (range_totals, ("start",), lambda start, end: start),
     ],
 )
@@ -73,3 +78,14 @@ def test_a_lookup_is_broadcast_only_within_its_limit_and_joins_alike_beyond(spar
     joined = attach(rows, entries, ["key"], how)
     assert ("Broadcast" in plan_of(joined)) == (limit == 1_000)
     assert rows_of(joined) == rows_of(rows.join(entries, "key", how))
+
+
+def test_a_dominant_key_is_spread_over_the_tasks_where_broadcasts_are_turned_off(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1_000))
+    joined = attach(rows, session.range(1_000).toDF("key"), ["key"])
+    sizes = [size for _, size in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert "Broadcast" not in plan_of(joined)
+    assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 4

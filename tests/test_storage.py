@@ -77,7 +77,10 @@ def test_merging_gives_unused_ids_and_changes_nothing_the_second_time(spark, his
     backlog = messages(spark, payload(0), payload(1, pressure=1), payload(1, pressure=2), payload(2), payload(3, None))
     for _ in range(2):
         loading.merge_messages(backlog, history, quarantine, "backlog")
-        assert rows_of(history.read(), "id", "timestamp", "pressure")[3:] == [(4, at(1), 1.0), (5, at(2), None)]
+        merged = rows_of(history.read(), "id", "timestamp", "pressure")
+        assert merged[:3] == [(1, at(-DAY), None), (2, at(0), None), (3, None, None)]
+        assert sorted(row[1:] for row in merged[3:]) == [(at(1), 1.0), (at(2), None)]
+        assert len({row[0] for row in merged}) == 5
         assert rows_of(quarantine.read(), "reason") == [("bad_sensor",)]
 
 

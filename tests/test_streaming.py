@@ -10,7 +10,9 @@ from sondeline import schemas
 from sondeline.plans.ingest.jobs import follow_live_topic, run_ingest_service
 from sondeline.plans.registry import expected_sql
 from sondeline.plans.streams import jobs
+from sondeline.session import CLUSTER_SETTINGS, shared_folder
 from sondeline.sources.dataset import read_messages
+from sondeline.sources.folders import Folder
 from sondeline.sources.tables import BatchTable
 from sondeline.sources.topic import FolderTopic, stream_line_files, write_line_files
 from sondeline.streaming import alerts, derived, ingest, views
@@ -36,7 +38,7 @@ class Site:
 
     def store(self, stream) -> BatchTable:
         table = BatchTable(self.spark, f"{self.folder}/derived", stream.schema)
-        self.settings.start_stateful(stream, table.append).awaitTermination()
+        self.settings.start_appending(stream, table).awaitTermination()
         return table
 
 
@@ -56,7 +58,11 @@ def test_a_replayed_batch_is_stored_and_quarantined_once(site, tmp_path):
     assert rows_of(site.tables.quarantine.read(), "topic_offset", "value") == [(2, payload(1, device_type="d" * 51))]
 
 
-def test_open_windows_survive_a_crash_and_closed_ones_never_change(site):
+@pytest.mark.parametrize("settings", [{}, CLUSTER_SETTINGS], ids=["heap", "rocksdb"])
+def test_open_windows_survive_a_crash_and_closed_ones_never_change(spark, tmp_path, settings):
+    site = Site(spark.newSession(), tmp_path)
+    for name, value in settings.items():
+        site.spark.conf.set(name, value)
     windows = site.tables.windows
     first = site.send(payload(10, temperature=10), payload(70, temperature=1), payload(180))
     ingest.start_windows(first, windows, site.settings).awaitTermination()
@@ -80,6 +86,9 @@ def test_when_one_stream_fails_the_service_stops_the_other_and_raises(spark, sit
         def create(self):
             pass
 
+        def has(self, batch):
+            return False
+
         def append(self, rows, batch):
             raise OSError("no space left")
 
@@ -90,6 +99,14 @@ def test_when_one_stream_fails_the_service_stops_the_other_and_raises(spark, sit
     assert spark.streams.active == []
 
 
+def test_the_service_leaves_no_scratch_files_behind(spark, site):
+    scratch = Folder(spark, shared_folder(spark))
+    before = set(scratch.names(""))
+    ingest.run_service(site.send(payload(0), payload(600, device_type="d" * 51)), site.tables, site.settings)
+    assert site.tables.windows.read().count() == site.tables.quarantine.read().count() == 1
+    assert set(scratch.names("")) <= before
+
+
 def test_a_subscription_skips_the_backlog_but_not_what_comes_while_it_is_down(site):
     for second in range(3):
         site.send(payload(second))
@@ -122,6 +139,23 @@ def test_resends_are_recognized_across_restarts_and_old_readings_are_not_lost(si
     assert rows_of(stored, "timestamp", "co2_level") == [(at(-2e9), None), (at(90_000), 1.0), (at(90_000), 2.0)]
 
 
+def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(spark, site):
+    stream = derived.first_copies(site.send(*[payload(0, temperature=0.0), payload(0, temperature=-0.0)] * 1_500))
+    table = BatchTable(spark, f"{site.folder}/derived", stream.schema)
+    query = site.settings.start_appending(stream, table)
+    query.awaitTermination()
+    assert table.read().count() == 1
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_the_cutoff_of_the_trailing_view_never_moves_back_even_while_the_view_is_empty(spark, tmp_path):
+    view = views.TrailingView(spark, str(tmp_path))
+    view.refresh(messages(spark, payload(0), first=1_000), "a")
+    assert view.read().count() == 0
+    view.refresh(messages(spark, payload(399.999), payload(400)), "b")
+    assert rows_of(view.read(), "cutoff", "readings") == [(at(400), 1)]
+
+
 def test_a_silent_sensor_is_reported_once_the_others_have_moved_on(site):
     assert site.store(derived.ended_sessions(site.send(payload(0), payload(100, 2)))).read().count() == 0
     ended = site.store(derived.ended_sessions(site.send(payload(120), payload(220.001, 2), payload(360, 3)))).read()
