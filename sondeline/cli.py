@@ -3,17 +3,20 @@
 import argparse
 import inspect
 import itertools
+import logging
 import os
 import time
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from sondeline import schemas
-from sondeline.dashboard import Board, live_view, trend_view
+from sondeline.dashboard import Board
 from sondeline.operators import codec, quality
 from sondeline.operators.selection import DEFAULT_RANGE_MINUTES, Selection, with_position_id
 from sondeline.plans.registry import Job, all_jobs
@@ -23,10 +26,17 @@ from sondeline.sources.topic import FolderTopic, KafkaTopic
 from sondeline.streaming import ingest
 from sondeline.streaming.control import StreamSettings
 
+_LOG = logging.getLogger(__name__)
+
+# The dashboard gives up after this many failed refreshes in a row.
+_FAILURES_IN_A_ROW = 100
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.command(options)
 
 
@@ -48,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sondeline", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: typing.Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=parents)
         added.set_defaults(command=action)
         return added
@@ -119,15 +129,35 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Publish the live view and the trend view from the service's tables, again and again."""
-    tables, board = _tables(_session(), options), Board(options.board)
-    for refresh in itertools.islice(itertools.count(), options.refreshes):
-        time.sleep(options.every.total_seconds() if refresh else 0)
+    spark = _session()
+    tables, board = _tables(spark, options), Board(spark, options.board)
+    board.refresh_sensors(tables.readings.read())
+
+    def refresh() -> None:
         selection = Selection(options.as_of or datetime.now(UTC), options.minutes, options.sensor)
-        readings = with_position_id(tables.readings.read())
-        board.refresh(live_view(readings, selection) | trend_view(tables.windows.read(), selection))
+        board.refresh_live(with_position_id(tables.readings.read()), selection)
+        board.refresh_trends(tables.windows.read(), selection)
+
+    _repeat(refresh, options.every, options.refreshes)
+
+
+def _repeat(refresh: Callable[[], None], pause: timedelta, times: int | None) -> None:
+    """Refresh that many times, or forever. A store that is briefly out of reach only makes the board stale."""
+    failures = 0
+    for number in itertools.islice(itertools.count(1), times):
+        try:
+            refresh()
+            failures = 0
+        except (Py4JJavaError, PySparkException):
+            failures += 1
+            if failures == _FAILURES_IN_A_ROW or number == times:
+                raise
+            _LOG.exception("Refresh %d failed; the board keeps its last panels", number)
+        if number != times:
+            time.sleep(pause.total_seconds())
 
 
-def _parameters(job: Job) -> dict[str, typing.Callable[[str], object]]:
+def _parameters(job: Job) -> dict[str, Callable[[str], object]]:
     """The job's optional parameters that can be given as text, each with the function that reads it."""
     return {
         name: _FROM_TEXT[kind]

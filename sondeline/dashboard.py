@@ -3,18 +3,21 @@
 Drawing them is left to whatever reads the tables. Nothing is collected, so a view may be of any size.
 """
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sondeline.operators import charts, latest, trends
-from sondeline.operators.selection import Selection
-from sondeline.session import in_parallel
+from sondeline.operators.selection import Selection, list_sensors
+from sondeline.session import cached, in_parallel
 from sondeline.sources.tables import RECENT_VERSIONS, SnapshotTable
 
 View = dict[str, DataFrame]
 
+_LOG = logging.getLogger(__name__)
+
 
 def live_view(readings: DataFrame, selection: Selection) -> View:
     """What is happening now: the panels drawn from the selected readings."""
@@ -43,20 +46,34 @@ def trend_view(windows: DataFrame, selection: Selection) -> View:
 class Board:
     """A folder with one table per panel, in which each refresh replaces the one before."""
 
-    def __init__(self, path: str):
-        self._path = path
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._panels: dict[str, SnapshotTable] = {}
 
-    def refresh(self, view: Mapping[str, DataFrame]) -> None:
-        """Compute and publish all panels of a view side by side."""
-        publications: list[Callable[[], None]] = []
-        for name, rows in view.items():
-            spark = rows.sparkSession
-            if name not in self._panels:
-                self._panels[name] = SnapshotTable(spark, f"{self._path}/{name}", rows.schema, RECENT_VERSIONS)
-            publications.append(partial(self._panels[name].publish, rows))
-        in_parallel(spark, *publications)
+    def refresh_sensors(self, readings: DataFrame) -> None:
+        """Publish the list from which a viewer selects a sensor. It reads the whole history."""
+        self._publish({"sensors": list_sensors(readings)})
+
+    def refresh_live(self, readings: DataFrame, selection: Selection) -> None:
+        """Publish the panels of the live view from one scan of the readings."""
+        self._refresh(live_view, selection.of_readings(readings), selection)
+
+    def refresh_trends(self, windows: DataFrame, selection: Selection) -> None:
+        """Publish the panels of the trend view from one scan of the windows."""
+        self._refresh(trend_view, selection.of_windows(windows), selection)
 
     def read(self, panel: str) -> DataFrame:
-        """A panel as it was last published."""
+        """A panel as this object last published it."""
         return self._panels[panel].read()
+
+    def _refresh(self, view: Callable[[DataFrame, Selection], View], selected: DataFrame, selection: Selection) -> None:
+        with cached(selected):
+            # Counting fills the cache; otherwise the panels, which run side by side, would each start the scan.
+            _LOG.info("Refreshing %s from %d rows since %s", view.__name__, selected.count(), selection.cutoff)
+            self._publish(view(selected, selection))
+
+    def _publish(self, view: View) -> None:
+        for name, rows in view.items():
+            if name not in self._panels:
+                self._panels[name] = SnapshotTable(self._spark, f"{self._path}/{name}", rows.schema, RECENT_VERSIONS)
+        in_parallel(self._spark, *(partial(self._panels[name].publish, rows) for name, rows in view.items()))

@@ -28,4 +28,4 @@ def repair_windows(readings: DataFrame, windows: DayTable) -> None:
     matched = stored.select("key", F.lit(REPLACED).alias("action")).distinct()
     kept = attach(stored, fresh.select("key"), ["key"], "left_anti").withColumn("action", F.lit(KEPT))
     repaired = fresh.join(matched, "key", "left").fillna({"action": INSERTED}).unionByName(kept)
-    windows.replace_days(windows.gathered(repaired))
+    windows.replace_days(repaired)

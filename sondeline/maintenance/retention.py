@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline import schemas
-from sondeline.functions.numeric import finite
-from sondeline.functions.status import status_totals
 from sondeline.functions.times import DAY, HOUR, floor_time, in_utc
-from sondeline.functions.totals import Totals, mean_from_parts, mean_parts, merges, summaries
+from sondeline.operators.windows import window_parts, windows_from_parts
 from sondeline.sources.folders import no_rows
 from sondeline.sources.tables import BatchTable, DayTable, SnapshotTable
 
@@ -41,10 +39,8 @@ def archive_manifest(archive: DayTable) -> DataFrame:
 class HourlySummaries:
     """What is left of expired readings. Sums and counts are stored, so an hour may expire in parts."""
 
-    _KEY = ("hour_start", "sensor_id")
-
     def __init__(self, spark: SparkSession, path: str):
-        self._parts = BatchTable(spark, path, self._summarize(no_rows(spark, schemas.READING)).schema)
+        self._parts = BatchTable(spark, path, window_parts(no_rows(spark, schemas.READING), HOUR).schema)
 
     def expire(self, readings: SnapshotTable, cutoff: datetime) -> None:
         """Fold the readings from before the cutoff into the summaries, and only then remove them.
@@ -59,26 +55,13 @@ class HourlySummaries:
         cutoff = in_utc(cutoff)
         expired = readings.read().where(F.col("timestamp") < cutoff)
         if not expired.isEmpty():
-            self._parts.append(self._summarize(expired), f"{readings.version()}-until-{cutoff:{_CUTOFF_FORMAT}}")
+            self._parts.append(window_parts(expired, HOUR), f"{readings.version()}-until-{cutoff:{_CUTOFF_FORMAT}}")
             self._remove(readings, cutoff)
 
     def read(self) -> DataFrame:
         """Per hour and sensor: the number of expired readings, their four means and their alert counts."""
-        merged = self._parts.read().groupBy(*self._KEY).agg(*merges(self._totals()))
-        means = map(mean_from_parts, schemas.WINDOW_MEANS)
-        return merged.select(*self._KEY, "readings", *means, *schemas.WINDOW_COUNTS)
-
-    def _summarize(self, readings: DataFrame) -> DataFrame:
-        hourly = readings.withColumn("hour_start", floor_time("timestamp", HOUR))
-        return hourly.groupBy(*self._KEY).agg(*summaries(self._totals()))
+        return windows_from_parts(self._parts.read()).withColumnRenamed("window_start", "hour_start")
 
     @staticmethod
     def _remove(readings: SnapshotTable, cutoff: datetime) -> None:
         readings.publish(readings.read().where(F.isnull("timestamp") | (F.col("timestamp") >= cutoff)), "expiry")
-
-    @staticmethod
-    def _totals() -> Totals:
-        totals = status_totals()
-        for name, measure in schemas.WINDOW_MEANS.items():
-            totals |= mean_parts(name, finite(measure))
-        return totals

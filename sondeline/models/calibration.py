@@ -9,7 +9,8 @@ from sondeline import schemas
 from sondeline.functions.numeric import clamp, is_finite, pearson, squared_length, steady_mean, varies
 from sondeline.functions.status import LOW_BATTERY, NORMAL, has_status
 from sondeline.functions.times import DAY, HOUR, in_units, micros, micros_between
-from sondeline.operators.selection import READING_ORDER, having, identified
+from sondeline.operators.health import SWAP_RISE, battery_levels
+from sondeline.operators.selection import READING_ORDER, having
 from sondeline.primitives.joins import attach
 from sondeline.primitives.ordered import along, previous_row
 
@@ -24,7 +25,7 @@ _MIN_DETERMINANT = 1e-6
 
 def battery_drain(
     readings: DataFrame,
-    swap_rise: float = 20.0,
+    swap_rise: float = SWAP_RISE,
     longest_pause: timedelta = DAY,
     min_times: int = 10,
     low_battery: float = LOW_BATTERY,
@@ -34,7 +35,7 @@ def battery_drain(
     A rise of more than ``swap_rise`` is a swap, and a pause longer than ``longest_pause`` may hide one.
     """
     level, place = F.col("battery_level"), F.struct(*READING_ORDER)
-    rows = identified(readings).where((level > 0) & (level <= 100)).select("sensor_id", *READING_ORDER, level)
+    rows = battery_levels(readings)
     starts_stretch = (
         F.isnull("before")
         | (level - F.col("before.battery_level") > swap_rise)

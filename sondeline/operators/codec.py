@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from sondeline import schemas
 from sondeline.functions.numeric import finite_columns
@@ -31,17 +31,18 @@ def parse(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     not, or if the member is absent or of the wrong type. Asking for fewer fields parses faster.
     """
     types = {name: StringType() if name == "timestamp" else schemas.READING[name].dataType for name in fields}
-    # from_json ignores whatever follows a complete object. As the first item of a two-item array, the
-    # payload has to end where its object ends.
-    text = F.concat(F.lit("["), F.try_validate_utf8(F.col("value").cast("string")), F.lit(",{}]"))
-    items = F.from_json(text, ArrayType(schemas.schema(**types)), {"allowSingleQuotes": "false"})
-    # Filters are not pushed through a generator; otherwise each would get its own copy of the parser.
-    parsed = messages.withColumn("_items", F.explode(F.array(items)))
-    sent = F.when(F.size("_items") == 2, F.get("_items", 0))
+    sent = F.col("_sent")
     members = (sent[name].alias(name) for name in fields)
+    parsed = _with_sent_object(messages, schemas.schema(**types))
     return parsed.select(*messages.columns, *members, sent.isNotNull().alias("readable"))
 
 
+def with_member_names(messages: DataFrame) -> DataFrame:
+    """The messages with ``members``: the names that each holds, declared or not; null if it is unreadable."""
+    parsed = _with_sent_object(messages, MapType(StringType(), StringType()))
+    return parsed.select(*messages.columns, F.array_distinct(F.map_keys("_sent")).alias("members"))
+
+
 def interpret(parsed: DataFrame, whole_seconds: bool = False) -> DataFrame:
     """Turn parsed fields into a reading's: a real time, finite numbers and a known status.
 
@@ -63,6 +64,17 @@ def decode(messages: DataFrame, fields: Sequence[str] = FIELDS, whole_seconds: b
     return interpret(parse(messages, fields), whole_seconds).drop("value", "readable")
 
 
+def _with_sent_object(messages: DataFrame, shape: DataType) -> DataFrame:
+    """The messages with ``_sent``: the ``value`` in that shape, or null unless it is one UTF-8 JSON object."""
+    # from_json ignores whatever follows a complete object. As the first item of a two-item array, the
+    # payload has to end where its object ends.
+    text = F.concat(F.lit("["), F.try_validate_utf8(F.col("value").cast("string")), F.lit(",{}]"))
+    items = F.from_json(text, ArrayType(shape), {"allowSingleQuotes": "false"})
+    # Filters are not pushed through a generator; otherwise each would get its own copy of the parser.
+    parsed = messages.withColumn("_items", F.explode(F.array(items)))
+    return parsed.withColumn("_sent", F.when(F.size("_items") == 2, F.get("_items", 0)))
+
+
 def _event_time(text: Column, whole_seconds: bool) -> Column:
     pattern = rf"\A{_WHOLE_SECONDS}{_FRACTION}{'?' if whole_seconds else ''}\z"
     return F.when(text.rlike(pattern), F.concat(text, F.lit("Z")).try_cast("timestamp"))

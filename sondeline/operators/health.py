@@ -1,13 +1,15 @@
-"""How sensors behave over time: silences, episodes, availability, jumps, stuck probes and moves."""
+"""How sensors behave over time: silences, episodes, availability, faulty probes, battery swaps and moves."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondeline import schemas
 from sondeline.functions.numeric import finite, is_finite
-from sondeline.functions.status import MALFUNCTION, NORMAL, WARNING, has_status
+from sondeline.functions.status import LOW_BATTERY, MALFUNCTION, NORMAL, WARNING, has_status
 from sondeline.functions.times import MINUTE, SECOND, floor_time, in_units, in_utc, micros, micros_between
 from sondeline.functions.totals import count_of, mean_from_parts, mean_parts
 from sondeline.operators.selection import READING_ORDER, identified
@@ -21,6 +23,12 @@ from sondeline.session import materialize
 # A sensor that sends nothing for longer than this is silent.
 SILENCE = 2 * MINUTE
 
+# A battery level that rises by more than this many points has been swapped.
+SWAP_RISE = 20.0
+
+# Per measure, a step between two readings that the air cannot make, not even during a warning.
+IMPOSSIBLE_STEPS = {"temperature": 30.0, "humidity": 30.0, "pressure": 50.0, "co2_level": 380.0}
+
 _SENSOR = ("sensor_id",)
 
 
@@ -106,6 +114,59 @@ def jumps(
     )
 
 
+def glitches(
+    readings: DataFrame, steps: Mapping[str, float] = IMPOSSIBLE_STEPS, within: timedelta = SILENCE
+) -> DataFrame:
+    """Values that lie an impossible step above, or below, both the reading before and the one after.
+
+    Both neighbors are at most ``within`` away, and ``expected`` is their mean. Replayed copies of a
+    glitch are left out first, since they would pass for neighbors that agree with it.
+    """
+
+    def judged(measure: str, step: float) -> Column:
+        value, before, after = F.col(measure), F.col("before")[measure], F.col("after")[measure]
+        stands_out = (value - F.greatest(before, after) > step) | (F.least(before, after) - value > step)
+        finding = F.struct(
+            F.lit(measure).alias("metric"), value.alias("value"), ((before + after) / 2).alias("expected")
+        )
+        return F.when(is_finite(value, before, after) & stands_out, finding)
+
+    readings, compared = identified(readings), ("timestamp", *steps)
+    slices = Slices(readings, _SENSOR, ["timestamp"])
+    rows = _last_per_instant(readings, "id", *steps)
+    return (
+        along_slices(rows, slices, before=previous_row(*compared), after=next_row(*compared))
+        .where(micros_between("before.timestamp", "timestamp") <= micros(within))
+        .where(micros_between("timestamp", "after.timestamp") <= micros(within))
+        .select("id", "sensor_id", "timestamp", F.inline(F.array(*starmap(judged, steps.items()))))
+        .where(F.isnotnull("metric"))
+    )
+
+
+def battery_swaps(readings: DataFrame, rise: float = SWAP_RISE) -> DataFrame:
+    """Each first reading with a new battery, with the old battery's last level and whether it ``ran_flat``."""
+    level, old_level = F.col("battery_level"), F.col("before.battery_level")
+    return (
+        along(battery_levels(readings), _SENSOR, READING_ORDER, before=previous_row("timestamp", "battery_level"))
+        .where(level - old_level > rise)
+        .select(
+            "id",
+            "sensor_id",
+            F.col("before.timestamp").alias("last_old_at"),
+            F.col("timestamp").alias("first_new_at"),
+            old_level.alias("old_level"),
+            level.alias("new_level"),
+            (old_level < LOW_BATTERY).alias("ran_flat"),
+        )
+    )
+
+
+def battery_levels(readings: DataFrame) -> DataFrame:
+    """Each sensor's battery levels over time, without glitches and without the 0 at which levels are clamped."""
+    level = F.col("battery_level")
+    return identified(readings).where((level > 0) & (level <= 100)).select("sensor_id", *READING_ORDER, level)
+
+
 def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Runs of at least that many readings in which a probe sent exactly the same value.
 

@@ -102,6 +102,21 @@ def status_rewrites(messages: DataFrame) -> DataFrame:
     )
 
 
+def member_usage(messages: DataFrame) -> DataFrame:
+    """Per top-level JSON member: whether it is ``declared``, how many messages hold it, and since when."""
+    return (
+        codec.with_member_names(messages)
+        .select("broker_time", F.explode("members").alias("member"))
+        .groupBy("member")
+        .agg(
+            F.col("member").isin(*codec.FIELDS).alias("declared"),
+            F.count("*").alias("messages"),
+            F.min("broker_time").alias("first_seen_at"),
+            F.max("broker_time").alias("last_seen_at"),
+        )
+    )
+
+
 def low_battery_changes(readings: DataFrame, low_battery: float = LOW_BATTERY) -> DataFrame:
     """The stored readings whose status the low-battery rule changes, with the old and the new one."""
     restated = readings.select(

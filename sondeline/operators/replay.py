@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sondeline import schemas
 from sondeline.functions.numeric import finite
 from sondeline.functions.status import WARNING, has_status
-from sondeline.functions.times import MINUTE, SECOND
+from sondeline.functions.times import MINUTE, SECOND, floor_time
 from sondeline.functions.totals import (
     Totals,
     count_of,
@@ -72,6 +72,23 @@ def alert_answers(requests: DataFrame, readings: DataFrame) -> DataFrame:
     return so_far.select("request_id", covered["id"].alias("reading_id"), *describe_newest(covered))
 
 
+def load_per_minute(requests: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per minute with requests: their number and kinds, and how many readings they cover together."""
+    events = readings.select("timestamp", "sensor_id")
+    covered = F.coalesce("readings", F.lit(0))
+    return (
+        _covered_totals(requests, events, "timestamp", {"readings": count_of()})
+        .groupBy(floor_time("timestamp", MINUTE).alias("minute_start"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("whole_fleet").alias("fleet_requests"),
+            F.count_if(covered == 0).alias("empty_requests"),
+            F.sum(covered).alias("readings_served"),
+            F.max(covered).alias("largest_answer"),
+        )
+    )
+
+
 def _covered_totals(requests: DataFrame, rows: DataFrame, time: str, totals: Totals) -> DataFrame:
     return range_totals(_as_probes(requests, time), _in_both_scopes(rows), _SCOPE, time, "cutoff", totals)
 

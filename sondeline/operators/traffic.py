@@ -1,18 +1,22 @@
 """How messages flow through the topic: volume, delay, lateness and floods."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sondeline import schemas
-from sondeline.functions.times import MINUTE, SECOND, floor_time, in_units, micros, micros_between, shift
+from sondeline.functions.times import DAY, MINUTE, SECOND, floor_time, in_units, micros, micros_between, shift
 from sondeline.functions.totals import count_of, max_of
 from sondeline.operators import codec
-from sondeline.operators.selection import having
+from sondeline.operators.selection import having, identified
 from sondeline.primitives.ordered import Running, along
 from sondeline.session import materialize
 
+# The lateness limits, in minutes, that are compared unless others are asked for.
+LATENESS_CHOICES = (0, 1, 2, 5, 10, 20, 40, 60)
+
 
 def throughput(messages: DataFrame) -> DataFrame:
     """Per topic partition and minute of arrival: volume, offsets, and the median and greatest delay.
@@ -52,13 +56,10 @@ def lateness_by_sensor(messages: DataFrame, lateness: timedelta, window: timedel
     A reading is ``late`` if it lags by more than ``lateness``, and ``droppable`` if its whole window
     does, so that a stream may have closed the window already.
     """
-    readings = materialize(having(codec.decode(messages, ["timestamp", "sensor_id"]), "timestamp"))
-    # Readings that arrive together are ordered by their own times, so none makes another one lag.
-    arrival = ["broker_time", "timestamp", *schemas.POSITION.names]
     lag = micros_between("timestamp", "front")
     closes_at = shift(floor_time("timestamp", window), window + lateness)
     return (
-        along(readings, [], arrival, front=Running(max_of("timestamp")))
+        _with_front(messages)
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("readings"),
@@ -69,6 +70,55 @@ def lateness_by_sensor(messages: DataFrame, lateness: timedelta, window: timedel
     )
 
 
+def loss_by_lateness(
+    messages: DataFrame, limits: Sequence[int] = LATENESS_CHOICES, window: timedelta = MINUTE
+) -> DataFrame:
+    """For each lateness limit, in minutes: the readings that a window stream may drop, and their sensors."""
+    overdue = micros_between(shift(floor_time("timestamp", window), window), "front")
+    losses = (
+        F.struct(
+            F.lit(limit).alias("lateness_minutes"),
+            F.count_if(overdue >= micros(limit * MINUTE)).alias("droppable"),
+        )
+        for limit in limits
+    )
+    return (
+        _with_front(messages)
+        .groupBy("sensor_id")
+        .agg(F.count("*").alias("readings"), F.array(*losses).alias("losses"))
+        .select("sensor_id", "readings", F.inline("losses"))
+        .groupBy("lateness_minutes")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.sum("droppable").alias("droppable"),
+            F.count(F.when(F.col("droppable") > 0, F.col("sensor_id"))).alias("affected_sensors"),
+        )
+        .withColumn("droppable_share", F.col("droppable") / F.col("readings"))
+    )
+
+
+def clock_offsets(messages: DataFrame, tolerance: timedelta = 10 * SECOND, reset: timedelta = DAY) -> DataFrame:
+    """Per sensor, how many seconds its clock runs ahead of the broker's, and whether that is ``fast`` or ``slow``.
+
+    Networks and buffers only ever add delay, so the sensor's quickest message shows its clock best.
+    A time that is further than ``reset`` from its arrival comes from a reset clock and is counted apart.
+    """
+    lead = micros_between("broker_time", "timestamp")
+    was_reset = F.abs(lead) > micros(reset)
+    offset = F.max(F.when(~was_reset, lead))
+    verdict = F.when(F.abs(offset) <= micros(tolerance), "in_sync").when(offset > 0, "fast").when(offset < 0, "slow")
+    return (
+        identified(codec.decode(messages, ["timestamp", "sensor_id"]))
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(was_reset).alias("reset_messages"),
+            in_units(offset, SECOND).alias("offset_seconds"),
+            verdict.alias("clock"),
+        )
+    )
+
+
 def flooding_sensors(messages: DataFrame, share: float = 0.02) -> DataFrame:
     """The sensors that sent at least that share of the ``total`` of messages that name a sensor.
 
@@ -79,3 +129,11 @@ def flooding_sensors(messages: DataFrame, share: float = 0.02) -> DataFrame:
     counts = materialize(senders.groupBy("sensor_id").agg(F.count("*").alias("messages")))
     with_total = counts.withColumn("total", counts.agg(F.sum("messages")).scalar())
     return with_total.where(F.col("messages") / F.col("total") >= share)
+
+
+def _with_front(messages: DataFrame) -> DataFrame:
+    """The timed readings, each with ``front``: the newest of its own time and those that arrived before it."""
+    readings = materialize(having(codec.decode(messages, ["timestamp", "sensor_id"]), "timestamp"))
+    # Readings that arrive together are ordered by their own times, so none makes another one lag.
+    arrival = ["broker_time", "timestamp", *schemas.POSITION.names]
+    return along(readings, [], arrival, front=Running(max_of("timestamp")))

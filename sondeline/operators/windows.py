@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from sondeline import schemas
 from sondeline.functions.numeric import finite
-from sondeline.functions.status import MALFUNCTION, WARNING, alert_counts, status_count
-from sondeline.functions.times import MINUTE, interval_text
+from sondeline.functions.status import MALFUNCTION, WARNING, alert_counts, status_count, status_totals
+from sondeline.functions.times import MINUTE, floor_time, interval_text
+from sondeline.functions.totals import Totals, mean_from_parts, mean_parts, merges, summaries
+from sondeline.operators.selection import having
+
+# The fields of a reading that its window needs.
+WINDOW_FIELDS = ("timestamp", "sensor_id", *schemas.WINDOW_MEANS.values(), "status")
 
 
 def tumbling_windows(readings: DataFrame, width: timedelta = MINUTE) -> DataFrame:
@@ -20,6 +25,19 @@ def tumbling_windows(readings: DataFrame, width: timedelta = MINUTE) -> DataFram
     return _per_window(readings, F.window("timestamp", interval_text(width)), *means, *alert_counts())
 
 
+def window_parts(readings: DataFrame, width: timedelta) -> DataFrame:
+    """Per ``window_start`` and sensor, the sums and counts behind its figures, for readings that come in parts."""
+    timed = having(readings, "timestamp").withColumn("window_start", floor_time("timestamp", width))
+    return timed.groupBy("window_start", "sensor_id").agg(*summaries(_window_totals()))
+
+
+def windows_from_parts(parts: DataFrame) -> DataFrame:
+    """Per window and sensor, over any number of :func:`window_parts`: readings, means and alert counts."""
+    key = ("window_start", "sensor_id")
+    merged = parts.groupBy(*key).agg(*merges(_window_totals()))
+    return merged.select(*key, "readings", *map(mean_from_parts, schemas.WINDOW_MEANS), *schemas.WINDOW_COUNTS)
+
+
 def sliding_windows(readings: DataFrame, width: timedelta, slide: timedelta) -> DataFrame:
     """Each sensor's trailing figures over windows of that width, one starting at every ``slide``."""
     return _per_window(
@@ -56,3 +74,10 @@ def activity_sessions(readings: DataFrame, silence: timedelta) -> DataFrame:
 def _per_window(readings: DataFrame, window: Column, *figures: Column) -> DataFrame:
     bounds = (F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end"))
     return readings.groupBy(window, "sensor_id").agg(*figures).select(*bounds, "*").drop("window")
+
+
+def _window_totals() -> Totals:
+    totals = status_totals()
+    for name, measure in schemas.WINDOW_MEANS.items():
+        totals |= mean_parts(name, finite(measure))
+    return totals

@@ -12,37 +12,63 @@ from sondeline.sources.tables import DayTable
 
 
 def fleet_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet report by hour and device type, with subtotals and a grand total."""
+    """The fleet report by hour and device type, with subtotals and a grand total.
+
+    It counts readings, sensors, low batteries and alerts. A sensor counts once in each subtotal, so those
+    cannot be had by adding up the rows.
+    """
     return fleet.hourly_rollup(read_readings(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
-    """Estimated hourly medians and tails of every measure."""
+    """Estimated hourly medians and tails of every measure.
+
+    Glitches distort means and extremes but hardly move quantiles. Each estimate is a real value whose rank is
+    off by at most the share ``1 / accuracy``.
+    """
     return fleet.hourly_quantiles(read_readings(spark, data_dir), accuracy)
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each hour's sensors, and estimate from them how many reported and warned."""
+    """Store a sketch of each hour's sensors, and estimate from them how many reported and warned.
+
+    Distinct counts do not add up, but sketches combine, so the figures per day and overall need no second
+    pass over the windows.
+    """
     sketches = DayTable(spark, f"{output or run_folder(spark)}/sketches", fleet.SENSOR_SKETCHES, "hour_start")
     sketches.replace_days(fleet.hourly_sensor_sketches(read_windows(spark, data_dir)))
     return fleet.sensors_per_period(sketches.read())
 
 
 def map_grid_summary(spark: SparkSession, data_dir: str, cell_size: float = 5.0) -> DataFrame:
-    """Air quality per map cell and hour, for fleets that are too large to plot point by point."""
+    """Air quality per map cell and hour, for fleets that are too large to plot point by point.
+
+    Every reading on the map weighs the same in its cell.
+    """
     return spatial.grid_summary(read_readings(spark, data_dir), cell_size)
 
 
 def neighbor_deviation(spark: SparkSession, data_dir: str, neighbors: int = 3, tolerance: float = 4.0) -> DataFrame:
-    """Each sensor's mean temperature beside those of its nearest neighbors, to spot biased thermometers."""
+    """Each sensor's mean temperature beside those of its nearest neighbors, to spot biased thermometers.
+
+    Sensors that stand close share a climate, so a mean that differs by more than ``tolerance`` degrees from
+    all its neighbors' calls for calibration.
+    """
     return spatial.compare_with_neighbors(read_readings(spark, data_dir), neighbors, tolerance)
 
 
 def sensor_zones(spark: SparkSession, data_dir: str, radius: float = 1.0) -> DataFrame:
-    """The sensors grouped into zones of chained neighbors."""
+    """The sensors grouped into zones of chained neighbors.
+
+    Sensors at most ``radius`` apart share a zone, which recovers the sites of a fleet from its coordinates
+    alone. A zone is named after its lowest sensor id.
+    """
     return spatial.zones(read_readings(spark, data_dir), radius)
 
 
 def warning_incidents(spark: SparkSession, data_dir: str, radius: float = 1.0, gap: timedelta = MINUTE) -> DataFrame:
-    """Warnings that are close in place and time merged into incidents, so that one event raises one alert."""
+    """Warnings that are close in place and time merged into incidents, so that one event raises one alert.
+
+    Warnings at most ``radius`` and ``gap`` apart belong together, as do all that are chained to them.
+    """
     return spatial.incidents(read_readings(spark, data_dir), radius, gap)

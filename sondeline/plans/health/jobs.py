@@ -13,35 +13,77 @@ from sondeline.sources.dataset import read_readings
 def reporting_gaps(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, silence: timedelta = health.SILENCE
 ) -> DataFrame:
-    """Every period in which a sensor fell silent, including silences that still last."""
+    """Every period in which a sensor fell silent, including silences that still last.
+
+    A dead sensor raises no alert, because it sends nothing. A gap that is still open has no end and is
+    measured up to ``as_of``.
+    """
     return health.silences(read_readings(spark, data_dir), as_of, silence)
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The episodes of warning and of malfunction, with their length and outcome."""
+    """The episodes of warning and of malfunction, with their length and outcome.
+
+    A fault that lasts repeats its status in every reading. One row per episode is what an operator wants to
+    read and count.
+    """
     return health.episodes(read_readings(spark, data_dir))
 
 
 def sensor_reliability(spark: SparkSession, data_dir: str, silence: timedelta = health.SILENCE) -> DataFrame:
-    """Each sensor's time-weighted availability and mean time between failures."""
+    """Each sensor's time-weighted availability and mean time between failures.
+
+    Shares of readings would favor sensors that fall silent when they fail. Here each status counts for the
+    time that it held, and silence counts against availability.
+    """
     return health.reliability(read_readings(spark, data_dir), silence)
 
 
 def measure_jumps(spark: SparkSession, data_dir: str, temp_rise: float = 5.0, co2_rise: float = 200.0) -> DataFrame:
-    """Sudden joint rises of temperature and CO2, and whether the device reported them."""
+    """Sudden joint rises of temperature and CO2, and whether the device reported them.
+
+    Such a jump is what a warning normally stands for, so one with the status normal is an event that went
+    unreported.
+    """
     return health.jumps(read_readings(spark, data_dir), temp_rise, co2_rise)
 
 
 def stuck_probes(spark: SparkSession, data_dir: str, min_readings: int = 10) -> DataFrame:
-    """The runs in which a probe kept sending exactly the same value."""
+    """The runs in which a probe kept sending exactly the same value.
+
+    Real measures are noisy. A frozen probe looks healthy in every chart and never raises a warning.
+    """
     return health.stuck_runs(read_readings(spark, data_dir), min_readings)
 
 
 def rolling_sensor_means(spark: SparkSession, data_dir: str, span: timedelta = 10 * MINUTE) -> DataFrame:
-    """Every reading with its sensor's trailing figures."""
+    """Every reading with its sensor's trailing figures.
+
+    The count and the mean temperature and CO2 of the last ``span`` give each reading the context against
+    which it is judged.
+    """
     return health.trailing_means(read_readings(spark, data_dir), span)
 
 
 def smooth_co2(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
-    """Each sensor's CO2 series, smoothed exponentially to separate the trend from the noise."""
+    """Each sensor's CO2 series, smoothed exponentially to separate the trend from the noise.
+
+    Each reading moves the smoothed level by the share ``alpha`` towards its own value.
+    """
     return health.smoothed_co2(read_readings(spark, data_dir), alpha)
+
+
+def probe_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single values that leap away from both of their neighbors, with the value that those suggest instead.
+
+    Such glitches are ordinary numbers, so they pass every check on the way in and distort means and charts.
+    """
+    return health.glitches(read_readings(spark, data_dir))
+
+
+def battery_swaps(spark: SparkSession, data_dir: str, rise: float = health.SWAP_RISE) -> DataFrame:
+    """A service log derived from the readings: each battery swap, and whether it came too late.
+
+    A swap shows as a level that rises by more than ``rise`` points from one reading to the next.
+    """
+    return health.battery_swaps(read_readings(spark, data_dir), rise)

@@ -18,18 +18,30 @@ from sondeline.streaming.deliveries import DEFAULT_BATCHES, replay
 
 
 def publish_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Tidy the device samples, publish each as a JSON message, and return the fields as they were sent."""
+    """Tidy the device samples, publish each as a JSON message, and return the fields as they were sent.
+
+    This is the sending side of the pipeline. Numbers become finite, humidity gets two decimals, and a battery
+    below 5% makes the status a malfunction. The messages go to a topic folder and are read back.
+    """
     topic = _publish_samples(spark, data_dir, output or run_folder(spark))
     return codec.parse(topic.read()).select(*codec.FIELDS)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored message as a typed reading with its position in the topic."""
+    """Each stored message as a typed reading with its position in the topic.
+
+    This is the batch form of what the streams do first. A member that cannot be read becomes null and an
+    unknown status becomes normal, so no message can fail the job.
+    """
     return codec.decode(read_messages(spark, data_dir)).select(schemas.INGESTED_READING.names)
 
 
 def ingest_readings_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the messages into a readings table, setting aside those that do not fit, and return it."""
+    """Stream the messages into a readings table, setting aside those that do not fit, and return it.
+
+    Every message is stored once with its position in the topic, however late or unreadable it is. Only a
+    device type that is too long for the table sends a message to the quarantine instead.
+    """
     tables, settings = _service(spark, output or run_folder(spark))
     messages = stream_messages(spark, data_dir)
     ingest.start_readings(messages, tables.readings, tables.quarantine, settings).awaitTermination()
@@ -37,14 +49,22 @@ def ingest_readings_stream(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def ingest_windows_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the messages into one-minute windows per sensor, and return the table of the closed ones."""
+    """Stream the messages into one-minute windows per sensor, and return the table of the closed ones.
+
+    A window closes once any reading is two minutes past its end. It is then written with its four means and
+    two alert counts, and never changes again. Open windows stay in the checkpoint.
+    """
     tables, settings = _service(spark, output or run_folder(spark))
     ingest.start_windows(stream_messages(spark, data_dir), tables.windows, settings).awaitTermination()
     return tables.windows.read()
 
 
 def run_ingest_service(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the reading stream and the window stream together, and tally both tables per sensor."""
+    """Run the reading stream and the window stream together, and tally both tables per sensor.
+
+    Each stream has its own checkpoint, and a failure of one stops the other. The tallies of the two tables
+    differ by the readings without a time, the minutes that are still open, and the quarantine.
+    """
     tables, settings = _service(spark, output or run_folder(spark))
     ingest.run_service(stream_messages(spark, data_dir), tables, settings)
     return consistency.tally_tables(tables.readings.read(), tables.windows.read())
@@ -69,7 +89,11 @@ def follow_live_topic(
 def resume_readings_stream(
     spark: SparkSession, data_dir: str, interruption: datetime = INTERRUPTION, output: str | None = None
 ) -> DataFrame:
-    """Crash the reading stream between storing a batch and recording it, restart it, and return its table."""
+    """Crash the reading stream between storing a batch and recording it, restart it, and return its table.
+
+    This drill shows that the worst moment for a crash costs nothing. The restart is handed the stored batch
+    again, and the table still ends up as it would without the interruption.
+    """
     output = output or run_folder(spark)
     topic, (tables, settings) = FolderTopic(spark, f"{output}/topic"), _service(spark, output)
     deliveries = topic.deliver_in_parts(read_messages(spark, data_dir), [interruption])
@@ -84,7 +108,11 @@ def resume_readings_stream(
 def resume_windows_stream(
     spark: SparkSession, data_dir: str, interruption: datetime = INTERRUPTION, output: str | None = None
 ) -> DataFrame:
-    """Stop the window stream with windows open, restart it, and return which run wrote each window."""
+    """Stop the window stream with windows open, restart it, and return which run wrote each window.
+
+    This drill shows that open windows survive in the checkpoint, and that readings which arrive for an
+    already closed window are dropped rather than written as a second version.
+    """
     output = output or run_folder(spark)
     topic, (tables, settings) = FolderTopic(spark, f"{output}/topic"), _service(spark, output)
     written = []
@@ -98,7 +126,11 @@ def resume_windows_stream(
 def replay_payload_files(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, output: str | None = None
 ) -> DataFrame:
-    """Archive the messages as line files, and backfill the readings that have a time from those files."""
+    """Archive the messages as line files, and backfill the readings that have a time from those files.
+
+    Devices leave out the fraction of a time that falls on a whole second. The live streams cannot read such
+    times, but this backfill recovers them.
+    """
     output = output or run_folder(spark)
     write_line_files(read_messages(spark, data_dir), f"{output}/lines")
     readings = derived.archived_readings(stream_line_files(spark, f"{output}/lines", files_per_batch))
@@ -108,7 +140,10 @@ def replay_payload_files(
 
 
 def samples_to_trends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole chain: publish the samples, ingest them, and report each sensor's trend statistics."""
+    """The whole chain: publish the samples, ingest them, and report each sensor's trend statistics.
+
+    Every stage reads what the one before has written, which makes this an end-to-end check of a deployment.
+    """
     output = output or run_folder(spark)
     tables, settings = _service(spark, output)
     ingest.run_service(_publish_samples(spark, data_dir, output).stream(), tables, settings)

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondeline.dashboard import Board, live_view
+from sondeline.dashboard import Board
 from sondeline.functions.display import DISPLAY_ZONE, local_time_text
 from sondeline.functions.times import MINUTE
 from sondeline.operators import charts, latest, replay, selection
@@ -22,89 +22,153 @@ def live_feed_all_sensors(
     sensor_id: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish every panel of the live view once, and return its summary: batteries, newest reading, alert."""
-    board = Board(output or run_folder(spark))
-    board.refresh(live_view(read_readings(spark, data_dir), Selection(as_of, minutes, sensor_id)))
+    """Publish every panel of the live view once, and return its summary: batteries, newest reading, alert.
+
+    The other panels, which are the tiles, batteries, lines, map, heatmap and status timeline, are tables
+    below ``output``. All cover the same trailing range, of all sensors or of the one that is given.
+    """
+    board = Board(spark, output or run_folder(spark))
+    board.refresh_live(read_readings(spark, data_dir), Selection(as_of, minutes, sensor_id))
     return board.read("summary")
 
 
 def live_feed_sensor_tiles(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, minutes: int = DEFAULT_RANGE_MINUTES
 ) -> DataFrame:
-    """For every sensor in the range, the five figures and the alert that a viewer sees on selecting it."""
+    """For every sensor in the range, the five figures and the alert that a viewer sees on selecting it.
+
+    All figures come from the sensor's newest reading. A missing one stays empty, so a tile never shows an old
+    value as current.
+    """
     return latest.sensor_tiles(Selection(as_of, minutes).of_readings(read_readings(spark, data_dir)))
 
 
 def sensor_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that have ever stored a reading, numbered for the selection box."""
+    """The sensors that have ever stored a reading, numbered for the selection box.
+
+    They are in the order of their ids. Readings that name no sensor give one last entry, which is null.
+    """
     return selection.list_sensors(read_readings(spark, data_dir))
 
 
 def recent_readings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, minutes: int = 60) -> DataFrame:
-    """The readings of all sensors in a trailing range, numbered in time order."""
+    """The readings of all sensors in a trailing range, numbered in time order.
+
+    These are the raw rows behind the live view. The range has no upper limit, so the readings of fast clocks
+    show too.
+    """
     return selection.in_time_order(Selection(as_of, minutes).of_readings(read_readings(spark, data_dir)))
 
 
 def recent_sensor_readings(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, minutes: int = 60, sensor_id: int | None = None
 ) -> DataFrame:
-    """One sensor's readings in a trailing range, numbered in time order; by default the busiest sensor's."""
+    """One sensor's readings in a trailing range, numbered in time order; by default the busiest sensor's.
+
+    These are the raw rows behind the live view once a viewer has selected a sensor.
+    """
     readings = selection.having(read_readings(spark, data_dir), "sensor_id")
     chosen = selection.busiest_sensor(readings) if sensor_id is None else sensor_id
     return selection.in_time_order(Selection(as_of, minutes, chosen).of_readings(readings))
 
 
 def latest_per_sensor(spark: SparkSession, data_dir: str, zone: str = DISPLAY_ZONE) -> DataFrame:
-    """The newest reading of every sensor, with its time as viewers in that zone see it."""
+    """The newest reading of every sensor, with its time as viewers in that zone see it.
+
+    Newest means by the device's time, so a reading that was stored late does not displace a more recent one.
+    """
     newest = latest.newest_per_sensor(read_readings(spark, data_dir))
     return newest.withColumn("local_time", local_time_text("timestamp", zone))
 
 
 def open_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every sensor whose newest reading is a warning or a malfunction, and since when."""
+    """An alert for every sensor whose newest reading is a warning or a malfunction, and since when.
+
+    The live view alerts only on the single newest reading of the fleet, which hides the faults of all other
+    sensors.
+    """
     return latest.current_alerts(read_readings(spark, data_dir))
 
 
 def battery_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Battery figures per sensor and for the whole fleet."""
+    """Battery figures per sensor and for the whole fleet.
+
+    The sum, mean and extremes cover all readings. The latest level is the one to plan battery swaps by.
+    """
     return latest.battery_figures(read_readings(spark, data_dir))
 
 
 def reading_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings as long-form lines of temperature, humidity, pressure and CO2."""
+    """The readings as long-form lines of temperature, humidity, pressure and CO2.
+
+    One row per reading and measure is the shape that charting tools take. A value that is not finite is null,
+    which shows as a gap in the line.
+    """
     return charts.reading_lines(read_readings(spark, data_dir))
 
 
 def sensor_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings on the map, with their CO2 level, hover values and sensor color."""
+    """The readings on the map, with their CO2 level, hover values and sensor color.
+
+    Readings without a sensor or a place are left out, and a sensor without a color of its own is black.
+    """
     return charts.with_color(charts.map_points(read_readings(spark, data_dir)), read_colors(spark, data_dir))
 
 
 def status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading's status over time, with a numeric severity."""
+    """Every reading's status over time, with a numeric severity.
+
+    The severity, 0 for normal, 1 for a warning and 2 for a malfunction, sizes the markers of the timeline
+    chart.
+    """
     return charts.status_points(read_readings(spark, data_dir))
 
 
 def co2_heatmap(spark: SparkSession, data_dir: str, bucket: timedelta = 5 * MINUTE) -> DataFrame:
-    """CO2 by time bucket and sensor."""
+    """CO2 by time bucket and sensor.
+
+    These are the cells of the heatmap. The sum colors a cell, and the mean compares sensors that report at
+    different rates.
+    """
     return charts.co2_cells(read_readings(spark, data_dir), bucket)
 
 
 def downsample_chart_series(spark: SparkSession, data_dir: str, bucket: timedelta = 10 * MINUTE) -> DataFrame:
-    """The line charts shrunk to four points per time bucket, which keeps their spikes."""
+    """The line charts shrunk to four points per time bucket, which keeps their spikes.
+
+    A browser cannot draw every reading, and averaging would flatten exactly the peaks that viewers look for.
+    """
     return charts.downsample_lines(read_readings(spark, data_dir), bucket)
 
 
 def sample_chart_points(spark: SparkSession, data_dir: str, per_stratum: int = 20, seed: int = 0) -> DataFrame:
-    """A repeatable sample per sensor and status, which keeps scatter charts small and rare faults visible."""
+    """A repeatable sample per sensor and status, which keeps scatter charts small and rare faults visible.
+
+    Each drawn reading carries the number of readings that it stands for as its weight.
+    """
     return charts.sample_points(read_readings(spark, data_dir), per_stratum, seed)
 
 
 def replay_live_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each logged request, the battery figures of its own range and sensor."""
+    """For each logged request, the battery figures of its own range and sensor.
+
+    It reconstructs what the live view showed each viewer, for the whole log at once instead of with a query
+    per request.
+    """
     return replay.battery_answers(read_requests(spark, data_dir), read_readings(spark, data_dir))
 
 
 def replay_request_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each logged request, the newest reading at that moment and the alert it raised."""
+    """For each logged request, the newest reading at that moment and the alert it raised.
+
+    After an incident, it tells which viewers were shown an alert and which were not.
+    """
     return replay.alert_answers(read_requests(spark, data_dir), read_readings(spark, data_dir))
+
+
+def dashboard_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, how many requests the viewers made and how many readings their ranges covered.
+
+    Every refresh fetches its whole range again, so this is the load for which the store has to be sized.
+    """
+    return replay.load_per_minute(read_requests(spark, data_dir), read_readings(spark, data_dir))

@@ -10,35 +10,63 @@ from sondeline.sources.dataset import read_readings, read_windows
 
 
 def battery_life_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each battery's drain since its last swap, and the hours until it counts as a malfunction."""
+    """Each battery's drain since its last swap, and the hours until it counts as a malfunction.
+
+    It lets batteries be swapped before they fail. The forecast extends a least-squares line, and is null for
+    a battery that hardly drains.
+    """
     return calibration.battery_drain(read_readings(spark, data_dir))
 
 
 def fit_humidity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each sensor's humidity falls as its temperature rises, as a check of its calibration."""
+    """How each sensor's humidity falls as its temperature rises, as a check of its calibration.
+
+    A line is fitted to each sensor's normal readings. A slope unlike the fleet's, or a poor fit, points to a
+    faulty probe.
+    """
     return calibration.humidity_lines(read_readings(spark, data_dir))
 
 
 def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each window's mix of temperature, humidity and CO2 is for its sensor."""
+    """How unusual each window's mix of temperature, humidity and CO2 is for its sensor.
+
+    The score is the squared Mahalanobis distance, which also catches values that are each normal but do not
+    occur together. Sensors with too little variation get no score.
+    """
     return calibration.anomaly_scores(read_windows(spark, data_dir))
 
 
 def cluster_sensor_climates(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """The sensors grouped into kinds of climate by their mean temperature, humidity and CO2."""
+    """The sensors grouped into kinds of climate by their mean temperature, humidity and CO2.
+
+    Sensors of one kind can share thresholds and be compared with each other. The same windows always give the
+    same clusters.
+    """
     return climates.cluster_climates(read_windows(spark, data_dir), clusters)
 
 
 def classify_warnings(spark: SparkSession, data_dir: str, cut: datetime = LAST_HOUR) -> DataFrame:
-    """Learn to recognize warnings from the measures alone, and score the readings from the cut on."""
+    """Learn to recognize warnings from the measures alone, and score the readings from the cut on.
+
+    The score can stand in for a status that was lost or unknown. Only readings from before the cut are used
+    for training.
+    """
     return prediction.score_warnings(read_readings(spark, data_dir), cut)
 
 
 def predict_malfunction(spark: SparkSession, data_dir: str, cut: datetime = START_OF_DAY) -> DataFrame:
-    """Learn which minutes are followed by a malfunction, and give the risk of each from the cut on."""
+    """Learn which minutes are followed by a malfunction, and give the risk of each from the cut on.
+
+    The risk comes from the sensor's recent failures, warnings and battery. Only minutes from before the cut
+    are used for training.
+    """
     return prediction.malfunction_risks(read_windows(spark, data_dir), cut)
 
 
 def forecast_co2(spark: SparkSession, data_dir: str, cut: datetime = START_OF_DAY) -> DataFrame:
-    """Learn how mean CO2 changes from minute to minute, and forecast each minute from the cut on."""
+    """Learn how mean CO2 changes from minute to minute, and forecast each minute from the cut on.
+
+    The result also holds the previous minute's value, which is the forecast to beat. Only minutes from before
+    the cut are used for training.
+    """
     return prediction.co2_forecasts(read_windows(spark, data_dir), cut)

@@ -13,7 +13,7 @@ members AS (
         ) AS numbers
     FROM objects
 )
-SELECT topic_partition, topic_offset, broker_time, value, body IS NOT NULL AS readable,
+SELECT topic_partition, topic_offset, broker_time, value, body, body IS NOT NULL AS readable,
     json_extract_string(body, 'timestamp') AS sent_time,
     CASE WHEN json_type(body, 'sensor_id') IN ('BIGINT', 'UBIGINT')
          THEN TRY_CAST(json_extract_string(body, 'sensor_id') AS BIGINT) END AS sensor_id,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline import schemas
+from sondeline.functions.times import SECOND
 from sondeline.maintenance import loading
 from sondeline.operators import quality, traffic
 from sondeline.session import run_folder
@@ -15,7 +16,11 @@ from sondeline.streaming.ingest import LATENESS, parquet_tables
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the messages into readings and a quarantine, and list the rejected ones with their reasons."""
+    """Split the messages into readings and a quarantine, and list the rejected ones with their reasons.
+
+    Ingestion stores even unreadable messages as normal readings. This stricter load keeps them out, and keeps
+    their original bytes so that they can be examined or loaded again.
+    """
     tables = parquet_tables(spark, output or run_folder(spark))
     judged = quality.judge_messages(read_messages(spark, data_dir))
     loading.load_messages(judged, tables.readings, tables.quarantine, "backlog")
@@ -24,7 +29,11 @@ def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def validate_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the samples by the readings table's constraints, and count the violations per sensor."""
+    """Split the samples by the readings table's constraints, and count the violations per sensor.
+
+    One row that breaks a constraint fails a whole database write, so rows are checked before they are loaded.
+    The counts point to the devices that need attention.
+    """
     output, samples = output or run_folder(spark), read_samples(spark, data_dir)
     readings = BatchTable(spark, f"{output}/readings", schemas.READING)
     quarantine = BatchTable(spark, f"{output}/quarantine", loading.REJECTED_SAMPLE)
@@ -33,25 +42,67 @@ def validate_samples(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def status_rewrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which statuses are sent, how each is stored, and which of them hide an alert."""
+    """Which statuses are sent, how each is stored, and which of them hide an alert.
+
+    Ingestion stores every unknown status as normal, so a device that sends ``Warning`` instead of ``warning``
+    never raises an alert.
+    """
     return quality.status_rewrites(read_messages(spark, data_dir))
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completeness and range of each measure per device type."""
+    """The completeness and range of each measure per device type.
+
+    It shows which models lack a probe or send values that are not finite, before anyone trusts their means.
+    """
     return quality.profile_measures(read_readings(spark, data_dir))
 
 
 def late_readings_audit(spark: SparkSession, data_dir: str, lateness: timedelta = LATENESS) -> DataFrame:
-    """Per sensor, how many readings the lateness limit of the window stream puts at risk."""
+    """Per sensor, how many readings the lateness limit of the window stream puts at risk.
+
+    The stream drops late readings without a trace, so this audit works out from the arrival times whose
+    readings those may be.
+    """
     return traffic.lateness_by_sensor(read_messages(spark, data_dir), lateness)
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and delivery delay per topic partition and minute."""
+    """Volume and delivery delay per topic partition and minute.
+
+    A partition whose volume or median delay departs from the others' is the first sign of a stalled broker or
+    producer.
+    """
     return traffic.throughput(read_messages(spark, data_dir))
 
 
 def approx_flooding_sensors(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
-    """The sensors that flood the topic: those with at least that share of its messages."""
+    """The sensors that flood the topic: those with at least that share of its messages.
+
+    One device that sends far too often dominates the cost of ingestion and every fleet-wide mean.
+    """
     return traffic.flooding_sensors(read_messages(spark, data_dir), share)
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings the window stream would put at risk under each of several lateness limits.
+
+    A longer limit loses fewer readings but delays every window, and this is the table to choose it from.
+    """
+    return traffic.loss_by_lateness(read_messages(spark, data_dir))
+
+
+def sensor_clock_offsets(spark: SparkSession, data_dir: str, tolerance: timedelta = 10 * SECOND) -> DataFrame:
+    """How far each sensor's clock is from the broker's.
+
+    One fast clock closes the windows of all sensors early, and a slow one makes its own readings late.
+    """
+    return traffic.clock_offsets(read_messages(spark, data_dir), tolerance)
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON member that devices send, with how often and since when, and whether it is declared.
+
+    Decoding ignores undeclared members, so a firmware that adds or renames a field goes unnoticed otherwise.
+    """
+    return quality.member_usage(read_messages(spark, data_dir))

@@ -19,7 +19,11 @@ from sondeline.streaming.deliveries import DEFAULT_BATCHES, replay
 def live_feed_refresh_stream(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, output: str | None = None
 ) -> DataFrame:
-    """Refresh the trailing ten-minute view after each batch of messages, and return the last view."""
+    """Refresh the trailing ten-minute view after each batch of messages, and return the last view.
+
+    The view follows the stream instead of being queried again and again from the history. Sensors whose
+    readings have all aged out disappear from it.
+    """
     output = output or run_folder(spark)
     view = views.TrailingView(spark, output)
     _follow_in_batches(view.follow, read_messages(spark, data_dir), batches, output)
@@ -29,17 +33,38 @@ def live_feed_refresh_stream(
 def stream_warning_share(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, output: str | None = None
 ) -> DataFrame:
-    """Publish each sensor's running totals and warning share after each batch, and return the last ones."""
+    """Publish each sensor's running totals and warning share after each batch, and return the last ones.
+
+    Time plays no role here, so late readings and those without a time count as well.
+    """
     output = output or run_folder(spark)
     totals = views.WarningTotals(spark, f"{output}/totals")
     _follow_in_batches(totals.follow, read_messages(spark, data_dir), batches, output)
     return totals.read()
 
 
+def stream_revised_windows(
+    spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, output: str | None = None
+) -> DataFrame:
+    """Keep one-minute windows that late readings revise, for readers who prefer complete figures to final ones.
+
+    A sensor that buffers its readings for longer than the lateness limit is missing from the service's
+    window table, but not from this one.
+    """
+    output = output or run_folder(spark)
+    windows = views.RevisedWindows(spark, f"{output}/windows")
+    _follow_in_batches(windows.follow, read_messages(spark, data_dir), batches, output)
+    return windows.read()
+
+
 def stream_status_changes(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES, output: str | None = None
 ) -> DataFrame:
-    """Alert once when a sensor's status changes, rather than on every faulty reading."""
+    """Alert once when a sensor's status changes, rather than on every faulty reading.
+
+    Stale and resent readings are ignored, so they cannot make a status flap. A return to normal is reported
+    too, without an alert text.
+    """
     output = output or run_folder(spark)
     table = BatchTable(spark, f"{output}/alerts", alerts.STATUS_CHANGE)
     changes = alerts.StatusChanges(spark, f"{output}/statuses", table)
@@ -50,7 +75,11 @@ def stream_status_changes(
 def stream_sensor_state(
     spark: SparkSession, data_dir: str, interruption: datetime = INTERRUPTION, output: str | None = None
 ) -> DataFrame:
-    """Keep one current row per sensor through a stop and a restart of the stream, and return the rows."""
+    """Keep one current row per sensor through a stop and a restart of the stream, and return the rows.
+
+    The table answers what each sensor last reported without a scan of the history. A late message is counted,
+    but never overwrites a newer reading.
+    """
     output = output or run_folder(spark)
     topic, states = FolderTopic(spark, f"{output}/topic"), views.SensorStates(spark, f"{output}/states")
     for _ in topic.deliver_in_parts(read_messages(spark, data_dir), [interruption]):
@@ -59,22 +88,36 @@ def stream_sensor_state(
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each reading of the stream once, although devices resend their messages."""
+    """Store each reading of the stream once, although devices resend their messages.
+
+    Readings are compared by their decoded fields, so a resend is recognized at any position in the topic and
+    in any JSON layout.
+    """
     return _append_all(derived.first_copies(stream_messages(spark, data_dir)), output or run_folder(spark))
 
 
 def stream_sliding_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each sensor's trailing ten-minute figures for every minute, as their windows close."""
+    """Store each sensor's trailing ten-minute figures for every minute, as their windows close.
+
+    Overlapping windows give smoother lines than the one-minute windows do, at the same rate.
+    """
     return _append_all(derived.trailing_figures(stream_messages(spark, data_dir)), output or run_folder(spark))
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report each time that a sensor stops sending, with the stretch of activity that has ended."""
+    """Report each time that a sensor stops sending, with the stretch of activity that has ended.
+
+    The other sensors' times move the stream's clock on, so the report does not wait for the silent sensor to
+    come back.
+    """
     return _append_all(derived.ended_sessions(stream_messages(spark, data_dir)), output or run_folder(spark))
 
 
 def stream_warning_escalations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match the malfunctions in the stream with the warnings of the two minutes before them."""
+    """Match the malfunctions in the stream with the warnings of the two minutes before them.
+
+    It shows which failures announced themselves. It does not matter which message arrives first, or how late.
+    """
     output = output or run_folder(spark)
     escalations = alerts.Escalations(spark, output)
     escalations.follow(stream_messages(spark, data_dir), StreamSettings(f"{output}/checkpoint")).awaitTermination()
@@ -84,7 +127,11 @@ def stream_warning_escalations(spark: SparkSession, data_dir: str, output: str |
 def stream_baseline_alerts(
     spark: SparkSession, data_dir: str, limit: float = 3.0, output: str | None = None
 ) -> DataFrame:
-    """Flag the CO2 readings in the stream that stray far from their sensor's stored history."""
+    """Flag the CO2 readings in the stream that stray far from their sensor's stored history.
+
+    Usual levels differ from place to place, so each reading is measured in standard deviations of its own
+    sensor rather than against one fixed threshold.
+    """
     output = output or run_folder(spark)
     table = BatchTable(spark, f"{output}/alerts", alerts.BASELINE_ALERT)
     messages, baselines = stream_messages(spark, data_dir), alerts.co2_baselines(read_readings(spark, data_dir))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sondeline.dashboard import Board, trend_view
+from sondeline.dashboard import Board
 from sondeline.functions.display import DISPLAY_ZONE
 from sondeline.operators import charts, replay, trends
 from sondeline.operators.selection import DEFAULT_RANGE_MINUTES, Selection, in_steps
@@ -21,54 +21,91 @@ def trend_report(
     sensor_id: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish every panel of the trend view once, and return its statistics and warning shares per sensor."""
-    board = Board(output or run_folder(spark))
-    board.refresh(trend_view(read_windows(spark, data_dir), Selection(as_of, minutes, sensor_id)))
+    """Publish every panel of the trend view once, and return its statistics and warning shares per sensor.
+
+    The lines of the window means and their correlation matrix are tables below ``output``. All cover the same
+    trailing range, of all sensors or of the one that is given.
+    """
+    board = Board(spark, output or run_folder(spark))
+    board.refresh_trends(read_windows(spark, data_dir), Selection(as_of, minutes, sensor_id))
     return board.read("statistics").drop("malfunction_count")
 
 
 def recent_windows(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, minutes: int = 60, sensor_id: int | None = None
 ) -> DataFrame:
-    """The windows of a trailing range, numbered in the order of their ends."""
+    """The windows of a trailing range, numbered in the order of their ends.
+
+    These are the raw rows behind the trend view. Windows that end together share a step.
+    """
     return in_steps(Selection(as_of, minutes, sensor_id).of_windows(read_windows(spark, data_dir)))
 
 
 def window_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows as long-form lines of mean temperature, humidity and CO2."""
+    """The windows as long-form lines of mean temperature, humidity and CO2.
+
+    One row per window and measure is the shape that charting tools take. Points lie at the ends of their
+    windows.
+    """
     return charts.window_lines(read_windows(spark, data_dir))
 
 
 def fill_minute_gaps(spark: SparkSession, data_dir: str, longest_gap: int = 5) -> DataFrame:
-    """Regular trend lines, in which short runs of missing minutes are interpolated."""
+    """Regular trend lines, in which short runs of missing minutes are interpolated.
+
+    Lost windows would otherwise break the lines. Added points are marked, and gaps of more than
+    ``longest_gap`` minutes stay visible.
+    """
     return charts.interpolate_minutes(read_windows(spark, data_dir), longest_gap)
 
 
 def warning_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's share of all warnings, with its rank and chart color."""
+    """Each sensor's share of all warnings, with its rank and chart color.
+
+    This is the warnings pie over the whole history. It shows whether a few sensors cause most of the
+    warnings.
+    """
     return charts.with_color(trends.rank_by_warnings(read_windows(spark, data_dir)), read_colors(spark, data_dir))
 
 
 def sensor_stats_by_local_day(spark: SparkSession, data_dir: str, zone: str = DISPLAY_ZONE) -> DataFrame:
-    """The statistics per sensor for every calendar day in that zone."""
+    """The statistics per sensor for every calendar day in that zone.
+
+    Days follow the viewers' clock rather than UTC. As in the trend view, the means are plain means of window
+    means.
+    """
     return trends.daily_sensor_statistics(read_windows(spark, data_dir), zone)
 
 
 def measure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation matrix of the four window means over the whole fleet."""
+    """The correlation matrix of the four window means over the whole fleet.
+
+    Each pair uses the windows in which both of its means are finite. A constant measure has no correlation.
+    """
     return trends.correlation_matrix(read_windows(spark, data_dir))
 
 
 def correlation_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlations between the four window means, for every sensor."""
+    """The correlations between the four window means, for every sensor.
+
+    Fleet-wide correlations mostly reflect differences between climates. Those of one sensor show how its own
+    measures move together.
+    """
     return trends.sensor_correlations(read_windows(spark, data_dir))
 
 
 def top_co2_sensors(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The sensors with the worst one-minute CO2 level in each hour."""
+    """The sensors with the worst one-minute CO2 level in each hour.
+
+    This is the short list of places to ventilate first, with the minute in which each peaked.
+    """
     return trends.worst_co2_by_hour(read_windows(spark, data_dir), count)
 
 
 def replay_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each logged request, the trend figures of its own range and sensor."""
+    """For each logged request, the trend figures of its own range and sensor.
+
+    It reconstructs the windows behind each viewer's trend view, for the whole log at once instead of with a
+    query per request.
+    """
     return replay.trend_answers(read_requests(spark, data_dir), read_windows(spark, data_dir))

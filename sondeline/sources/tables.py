@@ -69,7 +69,7 @@ class DayTable:
     """A history with a folder per UTC day, so that ranges and repairs touch only their own days.
 
     Rows without a time have a folder of their own, whose ``event_date`` is null. Each task writes a file
-    for every day that it holds, so rows of many days that a shuffle has mixed should be :meth:`gathered`.
+    for every day that it holds, so rows that a shuffle has mixed are best written a few days at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
@@ -84,10 +84,6 @@ class DayTable:
         """Make the rows the whole content of the days they fall on; other days stay as they are."""
         self._write(rows, "overwrite")
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows rearranged by day. Adaptive execution splits a large day over as many tasks as it needs."""
-        return rows.withColumn("event_date", utc_date(self.time)).hint("rebalance", "event_date")
-
     def read_with_date(self) -> DataFrame:
         """All rows, each with its ``event_date``."""
         return _read(self._folder, schemas.schema(self.schema, event_date=DateType()))

@@ -1,7 +1,7 @@
-"""Tables that a stream keeps current: the state of each sensor, the live view and running totals.
+"""Tables that a stream keeps current: the state of each sensor, the live view, windows and running totals.
 
-Each batch is reduced to totals before it meets what is stored. The result is published as a version
-that is labeled with the batch, so a replayed batch is counted once.
+Each batch is reduced to totals before it meets what is stored. What is written carries the name of the
+batch, so a batch that is replayed after a crash is counted once.
 """
 
 from datetime import timedelta
@@ -17,9 +17,10 @@ from sondeline.functions.totals import count_of, max_of, mean_from_parts, mean_p
 from sondeline.operators import codec
 from sondeline.operators.selection import DEFAULT_RANGE_MINUTES, having, identified
 from sondeline.operators.trends import with_warning_share
+from sondeline.operators.windows import WINDOW_FIELDS, window_parts, windows_from_parts
 from sondeline.session import cached
 from sondeline.sources.folders import no_rows
-from sondeline.sources.tables import RECENT_VERSIONS, SnapshotTable
+from sondeline.sources.tables import RECENT_VERSIONS, BatchTable, SnapshotTable
 from sondeline.streaming.control import StreamSettings
 
 _MESSAGE_ORDER = ("timestamp", *schemas.POSITION.names)
@@ -124,6 +125,30 @@ class TrailingView:
         )
 
 
+class RevisedWindows:
+    """One-minute windows that show at once and that every later reading revises, however late it is.
+
+    The ingest service holds a window back for the lateness limit and drops what comes after that. Here
+    each batch appends sums and counts, which are merged on reading, so there is no state and no loss.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, width: timedelta = MINUTE):
+        self._width = width
+        self._parts = BatchTable(spark, path, window_parts(no_rows(spark, schemas.READING), width).schema)
+
+    def follow(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Keep the windows current from a stream."""
+        return settings.start(messages, self.revise)
+
+    def revise(self, messages: DataFrame, batch: str) -> None:
+        """Take in one batch."""
+        self._parts.append(window_parts(codec.decode(messages, WINDOW_FIELDS), self._width), batch)
+
+    def read(self) -> DataFrame:
+        """The windows over all readings so far."""
+        return windows_from_parts(self._parts.read())
+
+
 class WarningTotals:
     """Each sensor's readings, warnings and malfunctions so far, with its share of all warnings."""
 

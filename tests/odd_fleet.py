@@ -33,6 +33,7 @@ PLACES = {
     9: (1e7, -1e7),
     2**40: (55.0, 100.0),
 }
+OUTAGE = (at(-5_400), at(-5_220))
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf)
 ODD_STATUSES = ("Warning", " malfunction ", "warning\t", "", "ｗａｒｎｉｎｇ", "x" * 21, "é" * 20)
 DEVICE_TYPES = ("probe", "probe", "probe", "Probe ", "", None, "météo", "🌡" * 50)
@@ -55,13 +56,17 @@ def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of each table."""
     rng = random.Random(seed)
     stored = _with_repeats(rng, [_reading(rng, -9_000, 60) for _ in range(2_400)])
+    for glitch in stored[::97]:
+        glitch.update(pressure=0.0)
+    windows = [_window(rng) for _ in range(1_200)]
+    windows = [window for window in windows if not OUTAGE[0] <= window["window_start"] < OUTAGE[1]]
     samples = [_reading(rng, 7_200, 8_400) for _ in range(400)]
     for sample in samples[::9]:
         sample.update(status=rng.choice((None, *ODD_STATUSES)), device_type=rng.choice(("d" * 51, 'q"\\\n')))
         sample.update(humidity=rng.choice((50.125, 50.375, 50.12449)), battery_level=rng.choice((-1.0, 5.0, 101.0)))
     return {
         "sensor_data": [{**row, "id": 3 * i - 100} for i, row in enumerate(stored)],
-        "sensor_data_agg": _with_repeats(rng, [_window(rng) for _ in range(1_200)]),
+        "sensor_data_agg": _with_repeats(rng, windows),
         "device_samples": _with_repeats(rng, samples),
         "topic_messages": _messages(rng),
         "dashboard_requests": [_request(rng, i) for i in range(200)],

@@ -3,9 +3,10 @@
 from datetime import UTC
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from sondeline.cli import main
-from sondeline.dashboard import live_view, trend_view
+from sondeline.dashboard import Board, live_view, trend_view
 from sondeline.operators.selection import Selection
 from sondeline.plans.registry import all_jobs
 from sondeline.sources.dataset import read_readings, read_windows
@@ -54,3 +55,18 @@ def test_samples_reach_the_dashboard_through_the_commands(spark, odd_dir, tmp_pa
     summary = spark.read.parquet(f"{tmp_path}/board/summary/v*")
     assert rows_of(summary, "readings", "updated_at") == [(run_sql(odd_dir, fitting).num_rows, "2025-05-14 05:20:00")]
     assert spark.read.parquet(f"{tmp_path}/board/correlations/v*").count() == 16
+
+
+def test_the_dashboard_outlasts_a_failed_refresh_but_reports_a_failed_last_one(spark, tmp_path, monkeypatch):
+    outcomes = iter(["fails", "works", "fails"])
+
+    def refresh(*_):
+        if next(outcomes) == "fails":
+            spark.read.parquet(f"{tmp_path}/unreachable")
+
+    monkeypatch.setattr(Board, "refresh_live", refresh)
+    command = ["dashboard", "--store", f"{tmp_path}/store", "--board", f"{tmp_path}/board", "--every", "0"]
+    main([*command, "--refreshes", "2"])
+    assert len(list(tmp_path.glob("board/statistics/v*"))) == 1
+    with pytest.raises(AnalysisException, match="unreachable"):
+        main([*command, "--refreshes", "1"])

@@ -178,6 +178,7 @@ def test_status_changes_carry_over_batches_and_ignore_stale_readings_and_replays
     [
         (views.SensorStates, views.SensorStates.upsert, jobs.stream_sensor_state),
         (views.TrailingView, views.TrailingView.refresh, jobs.live_feed_refresh_stream),
+        (views.RevisedWindows, views.RevisedWindows.revise, jobs.stream_revised_windows),
         (alerts.Escalations, alerts.Escalations.match, jobs.stream_warning_escalations),
     ],
 )
