@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from sondeline import schemas
 from sondeline.operators.consistency import WINDOW_KEY
 from sondeline.operators.windows import tumbling_windows
-from sondeline.primitives.joins import attach
+from sondeline.primitives.joins import Lookup
 from sondeline.session import materialize
 from sondeline.sources.tables import DayTable
 
@@ -26,6 +26,6 @@ def repair_windows(readings: DataFrame, windows: DayTable) -> None:
     fresh = materialize(tumbling_windows(readings)).select("*", key)
     stored = windows.read_days_of(fresh).select("*", key)
     matched = stored.select("key", F.lit(REPLACED).alias("action")).distinct()
-    kept = attach(stored, fresh.select("key"), ["key"], "left_anti").withColumn("action", F.lit(KEPT))
+    kept = Lookup(fresh.select("key"), ["key"]).join(stored, "left_anti").withColumn("action", F.lit(KEPT))
     repaired = fresh.join(matched, "key", "left").fillna({"action": INSERTED}).unionByName(kept)
     windows.replace_days(repaired)

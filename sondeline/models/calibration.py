@@ -12,7 +12,7 @@ from sondeline.functions.times import DAY, HOUR, in_units, micros, micros_betwee
 from sondeline.operators.health import SWAP_RISE, battery_levels
 from sondeline.operators.selection import READING_ORDER, having
 from sondeline.primitives.joins import attach
-from sondeline.primitives.ordered import along, previous_row
+from sondeline.primitives.ordered import with_previous
 
 # The 99.9% point of the chi-squared distribution with three degrees of freedom.
 ANOMALY_SCORE = 16.27
@@ -37,12 +37,12 @@ def battery_drain(
     level, place = F.col("battery_level"), F.struct(*READING_ORDER)
     rows = battery_levels(readings)
     starts_stretch = (
-        F.isnull("before")
-        | (level - F.col("before.battery_level") > swap_rise)
-        | (micros_between("before.timestamp", "timestamp") > micros(longest_pause))
+        F.isnull("previous_timestamp")
+        | (level - F.col("previous_battery_level") > swap_rise)
+        | (micros_between("previous_timestamp", "timestamp") > micros(longest_pause))
     )
     last_starts = (
-        along(rows, ["sensor_id"], READING_ORDER, before=previous_row("timestamp", "battery_level"))
+        with_previous(rows, ["sensor_id"], READING_ORDER, ["timestamp", "battery_level"])
         .where(starts_stretch)
         .groupBy("sensor_id")
         .agg(F.max(place).alias("start"))

@@ -12,7 +12,7 @@ from sondeline.functions.numeric import finite, is_finite
 from sondeline.functions.status import severity
 from sondeline.functions.times import MINUTE, floor_time, in_units, micros, micros_between
 from sondeline.operators.selection import READING_ORDER, having, identified
-from sondeline.primitives.joins import attach
+from sondeline.primitives.joins import Lookup
 from sondeline.primitives.lookback import looking_back
 from sondeline.primitives.ordered import top_rows
 
@@ -41,7 +41,7 @@ def map_points(readings: DataFrame) -> DataFrame:
 
 def with_color(rows: DataFrame, colors: DataFrame, default: str = DEFAULT_COLOR) -> DataFrame:
     """The rows with their sensor's ``color``, or the default for a sensor without one."""
-    colored = attach(rows, colors, ["sensor_id"], "left")
+    colored = Lookup(colors, ["sensor_id"]).join(rows, "left")
     return colored.select(*rows.columns, F.coalesce("color", F.lit(default)).alias("color"))
 
 

@@ -8,7 +8,7 @@ from sondeline.functions.numeric import finite, finite_columns
 from sondeline.functions.status import MALFUNCTION, WARNING, has_status
 from sondeline.functions.times import MINUTE, floor_time, in_units, micros_between, shift
 from sondeline.operators.selection import having, identified
-from sondeline.primitives.ordered import along, next_row
+from sondeline.primitives.ordered import with_previous
 from sondeline.session import materialize
 
 WINDOW_KEY = ("window_start", "sensor_id")
@@ -86,16 +86,16 @@ def compare_tables(readings: DataFrame, windows: DataFrame, co2_tolerance: float
 def outages(windows: DataFrame) -> DataFrame:
     """Each span of whole minutes without a window of any sensor, with the rows of the minutes around it."""
     minutes = windows.groupBy(floor_time("window_start", MINUTE).alias("minute")).count()
-    start, end = shift("minute", MINUTE), F.col("following.minute")
+    start, end = shift("previous_minute", MINUTE), F.col("minute")
     return (
-        along(materialize(minutes), [], ["minute"], following=next_row("minute", "count"))
+        with_previous(materialize(minutes), [], ["minute"], ["minute", "count"])
         .where(start < end)
         .select(
             start.alias("outage_start"),
             end.alias("outage_end"),
             in_units(micros_between(start, end), MINUTE).cast("long").alias("minutes"),
-            F.col("count").alias("windows_before"),
-            F.col("following.count").alias("windows_after"),
+            F.col("previous_count").alias("windows_before"),
+            F.col("count").alias("windows_after"),
         )
     )
 

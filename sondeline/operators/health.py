@@ -11,9 +11,9 @@ from sondeline import schemas
 from sondeline.functions.numeric import finite, is_finite
 from sondeline.functions.status import LOW_BATTERY, MALFUNCTION, NORMAL, WARNING, has_status
 from sondeline.functions.times import MINUTE, SECOND, floor_time, in_units, in_utc, micros, micros_between
-from sondeline.functions.totals import count_of, mean_from_parts, mean_parts
+from sondeline.functions.totals import count_of, max_of, mean_from_parts, mean_parts, min_of
 from sondeline.operators.selection import READING_ORDER, identified
-from sondeline.primitives.ordered import along, along_slices, next_row, previous_row, row_number
+from sondeline.primitives.ordered import Running, row_number, with_previous, with_running
 from sondeline.primitives.ranges import trailing_totals
 from sondeline.primitives.runs import find_runs
 from sondeline.primitives.slices import Slices
@@ -35,15 +35,18 @@ _SENSOR = ("sensor_id",)
 def silences(readings: DataFrame, as_of: datetime, silence: timedelta = SILENCE) -> DataFrame:
     """Each period longer than ``silence`` without a reading of a sensor; open ones have no ``gap_end``."""
     # No gap fits inside a bucket that is as long as the limit, so only each bucket's ends matter.
-    buckets = (
+    buckets = materialize(
         identified(readings)
         .groupBy("sensor_id", floor_time("timestamp", silence).alias("bucket"))
-        .agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("gap_start"))
+        .agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
     )
+    ended = with_previous(buckets, _SENSOR, ["bucket"], ["last_at"]).select(
+        "sensor_id", F.col("previous_last_at").alias("gap_start"), F.col("first_at").alias("gap_end")
+    )
+    lasting = buckets.groupBy("sensor_id").agg(F.max("last_at").alias("gap_start"))
     length = micros_between("gap_start", F.coalesce("gap_end", F.lit(in_utc(as_of))))
     return (
-        along(materialize(buckets), _SENSOR, ["bucket"], following=next_row("first_at"))
-        .select("sensor_id", "gap_start", F.col("following.first_at").alias("gap_end"))
+        ended.unionByName(lasting, allowMissingColumns=True)
         .where(length > micros(silence))
         .withColumn("gap_seconds", in_units(length, SECOND))
     )
@@ -54,7 +57,7 @@ def episodes(readings: DataFrame) -> DataFrame:
     rows = identified(readings).select("sensor_id", *READING_ORDER, "status")
     slices = Slices(rows, _SENSOR, READING_ORDER)
     runs = find_runs(rows, slices, [F.struct("status")], wanted=F.col("value.status").isin(WARNING, MALFUNCTION))
-    return along_slices(materialize(runs), slices, episode=row_number()).select(
+    return with_running(materialize(runs), slices, episode=row_number()).select(
         "sensor_id",
         "episode",
         "value.status",
@@ -72,13 +75,13 @@ def reliability(readings: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
     A reading's status holds until the sensor's next reading, but no longer than ``silence``.
     """
     rows = identified(readings).select("sensor_id", *READING_ORDER, "status")
-    pause = F.coalesce(micros_between("before.timestamp", "timestamp"), F.lit(0))
+    pause = F.coalesce(micros_between("previous_timestamp", "timestamp"), F.lit(0))
     held = F.least(pause, F.lit(micros(silence)))
-    was_down = F.col("before.status").eqNullSafe(MALFUNCTION)
+    was_down = F.col("previous_status").eqNullSafe(MALFUNCTION)
     up = F.sum(F.when(was_down, 0).otherwise(held))
     failures = F.count_if(has_status(MALFUNCTION) & ~was_down)
     return (
-        along(rows, _SENSOR, READING_ORDER, before=previous_row("timestamp", "status"))
+        with_previous(rows, _SENSOR, READING_ORDER, ["timestamp", "status"])
         .groupBy("sensor_id")
         .agg(
             in_units(up, SECOND).alias("up_seconds"),
@@ -98,16 +101,16 @@ def jumps(
     compared = (*READING_ORDER, "temperature", "co2_level")
     rows = identified(readings).where(is_finite("temperature", "co2_level"))
     return (
-        along(rows, _SENSOR, READING_ORDER, before=previous_row(*compared))
-        .where(micros_between("before.timestamp", "timestamp") <= micros(within))
+        with_previous(rows, _SENSOR, READING_ORDER, compared)
+        .where(micros_between("previous_timestamp", "timestamp") <= micros(within))
         .select(
             "id",
             "sensor_id",
             "timestamp",
             "status",
-            F.col("before.id").alias("previous_id"),
-            (F.col("temperature") - F.col("before.temperature")).alias("temp_rise"),
-            (F.col("co2_level") - F.col("before.co2_level")).alias("co2_rise"),
+            "previous_id",
+            (F.col("temperature") - F.col("previous_temperature")).alias("temp_rise"),
+            (F.col("co2_level") - F.col("previous_co2_level")).alias("co2_rise"),
             has_status(NORMAL).alias("unreported"),
         )
         .where((F.col("temp_rise") >= temp_rise) & (F.col("co2_rise") >= co2_rise))
@@ -131,11 +134,14 @@ def glitches(
         )
         return F.when(is_finite(value, before, after) & stands_out, finding)
 
-    readings, compared = identified(readings), ("timestamp", *steps)
+    readings, point = identified(readings), F.struct("timestamp", *steps)
     slices = Slices(readings, _SENSOR, ["timestamp"])
-    rows = _last_per_instant(readings, "id", *steps)
+    neighbors = {
+        "before": Running(max_of(point), inclusive=False),
+        "after": Running(min_of(point), ahead=True, inclusive=False),
+    }
     return (
-        along_slices(rows, slices, before=previous_row(*compared), after=next_row(*compared))
+        with_running(_last_per_instant(readings, "id", *steps), slices, **neighbors)
         .where(micros_between("before.timestamp", "timestamp") <= micros(within))
         .where(micros_between("timestamp", "after.timestamp") <= micros(within))
         .select("id", "sensor_id", "timestamp", F.inline(F.array(*starmap(judged, steps.items()))))
@@ -145,14 +151,14 @@ def glitches(
 
 def battery_swaps(readings: DataFrame, rise: float = SWAP_RISE) -> DataFrame:
     """Each first reading with a new battery, with the old battery's last level and whether it ``ran_flat``."""
-    level, old_level = F.col("battery_level"), F.col("before.battery_level")
+    level, old_level = F.col("battery_level"), F.col("previous_battery_level")
     return (
-        along(battery_levels(readings), _SENSOR, READING_ORDER, before=previous_row("timestamp", "battery_level"))
+        with_previous(battery_levels(readings), _SENSOR, READING_ORDER, ["timestamp", "battery_level"])
         .where(level - old_level > rise)
         .select(
             "id",
             "sensor_id",
-            F.col("before.timestamp").alias("last_old_at"),
+            F.col("previous_timestamp").alias("last_old_at"),
             F.col("timestamp").alias("first_new_at"),
             old_level.alias("old_level"),
             level.alias("new_level"),
@@ -191,7 +197,7 @@ def placements(readings: DataFrame) -> DataFrame:
     placed = identified(readings).where(is_finite(*schemas.LOCATION))
     slices = Slices(placed, _SENSOR, ["timestamp"])
     runs = find_runs(_last_per_instant(placed, *schemas.LOCATION), slices, [F.struct(*schemas.LOCATION)])
-    return along_slices(materialize(runs), slices, version=row_number()).select(
+    return with_running(materialize(runs), slices, version=row_number()).select(
         "sensor_id",
         F.col("version").cast("int"),
         "value.*",

@@ -84,5 +84,6 @@ def in_time_order(readings: DataFrame) -> DataFrame:
 
 def in_steps(windows: DataFrame) -> DataFrame:
     """The windows with ``step``: 1 for those that end first, 2 for those with the next end, and on."""
-    steps = along(materialize(windows.select("window_end").distinct()), [], ["window_end"], step=row_number())
+    # Only the distinct ends are sorted: one for each minute of the range, however large the fleet is.
+    steps = windows.select("window_end").distinct().withColumn("step", row_number().over([], ["window_end"]))
     return attach(windows, steps, ["window_end"]).select(*windows.columns, "step")

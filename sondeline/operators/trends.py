@@ -3,17 +3,16 @@
 from collections.abc import Iterable, Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline import schemas
 from sondeline.functions.display import DISPLAY_ZONE
 from sondeline.functions.numeric import finite, is_finite, pearson
 from sondeline.functions.times import HOUR, floor_time, wall_clock
-from sondeline.functions.totals import sum_of
 from sondeline.operators.selection import having
 from sondeline.primitives.joins import attach
-from sondeline.primitives.ordered import Running, along, top_rows
+from sondeline.primitives.ordered import top_rows
 from sondeline.session import materialize
 
 
@@ -44,9 +43,10 @@ def with_warning_share(per_sensor: DataFrame, name: str = "warning_share") -> Da
 def rank_by_warnings(windows: DataFrame) -> DataFrame:
     """Per sensor: its warnings, its ``share`` of all warnings and its rank, which ties share."""
     per_sensor = materialize(sensor_statistics(windows).select("sensor_id", "warning_count"))
-    ties = per_sensor.groupBy("warning_count").count()
-    ahead = along(ties, [], ["warning_count"], ahead=Running(sum_of("count"), ahead=True, inclusive=False))
-    ranks = ahead.select("warning_count", (F.coalesce("ahead", F.lit(0)) + 1).alias("warning_rank"))
+    # Only the distinct counts are sorted. There are few: n different counts take n * (n - 1) / 2 warnings.
+    higher = Window.orderBy(F.desc("warning_count")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
+    ranks = per_sensor.groupBy("warning_count").count().select("warning_count", rank.alias("warning_rank"))
     ranked = attach(with_warning_share(per_sensor, "share"), ranks, ["warning_count"])
     return ranked.select("sensor_id", "warning_count", "share", "warning_rank")
 

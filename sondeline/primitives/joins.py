@@ -1,4 +1,4 @@
-"""Joins of a large table, in which one key may dominate, to a computed table of unknown size."""
+"""Joins of a large table, in which one key may dominate, to a table of unknown size."""
 
 from collections.abc import Sequence
 
@@ -16,16 +16,15 @@ MIN_SALTS, MAX_SALTS = 32, 1_000
 
 
 class Lookup:
-    """A table that is computed and counted once, and then joined in the way its size allows.
+    """A stored or materialized table that is counted once, and then joined in the way its size allows.
 
     A small one is broadcast. A large one is shuffled; the keys that dominate the other side are then
     spread over many tasks, each of which gets its own copy of their entries.
     """
 
     def __init__(self, entries: DataFrame, on: Sequence[str]):
-        self._on = list(on)
-        self._entries = materialize(entries)
-        self._is_small = self._entries.count() <= _broadcast_limit(entries.sparkSession)
+        self._entries, self._on = entries, list(on)
+        self._is_small = entries.count() <= _broadcast_limit(entries.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the entries; ``how`` is inner, left, left_semi or left_anti."""
@@ -42,8 +41,8 @@ class Lookup:
 
 
 def attach(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``entries`` through a :class:`Lookup` that is used once."""
-    return Lookup(entries, on).join(rows, how)
+    """Compute ``entries`` once, and join ``rows`` to them through a :class:`Lookup`."""
+    return Lookup(materialize(entries), on).join(rows, how)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

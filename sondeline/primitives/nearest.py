@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions.numeric import round_down, squared_length
-from sondeline.primitives.joins import attach
+from sondeline.primitives.joins import Lookup, attach
 from sondeline.primitives.ordered import top_rows
 from sondeline.session import materialize
 
@@ -34,7 +34,7 @@ def nearest_neighbors(points: DataFrame, count: int) -> DataFrame:
     for axis in _SPOT:
         searches = searches.withColumn(f"cell_{axis}", F.explode(_cells_around(axis)))
     distance = F.sqrt(squared_length(*(F.col(axis) - F.col("neighbor")[axis] for axis in _SPOT)))
-    compared = attach(placed, searches, _CELL).withColumn("distance", distance)
+    compared = Lookup(searches, _CELL).join(placed).withColumn("distance", distance)
     per_spot = (
         top_rows(compared, _SPOT, ["distance", "neighbor.id"], needed)
         .groupBy(*_SPOT)

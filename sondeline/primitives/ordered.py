@@ -1,43 +1,17 @@
-"""Neighboring rows and running totals along an order, without putting a group into one task.
+"""Previous rows, running totals and top rows along an order, without putting a group into one task.
 
-A window function runs inside each slice of a group (see :mod:`sondeline.primitives.slices`). Its values
-are then completed with what the group's other slices carry in: the row at their end, or their totals.
-
-Each kind of output says how it is computed ``within`` a slice, what ``summary`` of a slice the other
-slices need, how those summaries travel ``across`` the slices, and how they ``complete`` a row's value.
+The window functions run inside each slice of a group; see :mod:`sondeline.primitives.slices`.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sondeline.functions import ColumnOrName
-from sondeline.functions.totals import Total, count_of
-from sondeline.primitives.slices import SLICE, Slices
-
-
-@dataclass(frozen=True)
-class Adjacent:
-    """Columns of the row just before or just after, as a struct that is null if there is no such row."""
-
-    columns: tuple[str, ...]
-    ahead: bool
-
-    def within(self, by: Sequence[str], order: Sequence[str]) -> Column:
-        return self.across(F.struct(*self.columns), by, order)
-
-    def summary(self, order: Sequence[str]) -> Column:
-        outermost = F.min_by if self.ahead else F.max_by
-        return outermost(F.struct(*self.columns), F.struct(*order))
-
-    def across(self, value: Column, by: Sequence[str], order: Sequence[str]) -> Column:
-        step = F.lead if self.ahead else F.lag
-        return step(value).over(Window.partitionBy(*by).orderBy(*order))
-
-    def complete(self, own: Column, carried: Column) -> Column:
-        return F.coalesce(own, carried)
+from sondeline.functions.totals import Total, count_of, of_partials, summaries
+from sondeline.primitives.slices import IS_COPY, SLICE, Slices
 
 
 @dataclass(frozen=True)
@@ -48,34 +22,13 @@ class Running:
     ahead: bool = False
     inclusive: bool = True
 
-    def within(self, by: Sequence[str], order: Sequence[str]) -> Column:
-        return self._fold(self.total.value, by, order, last=0 if self.inclusive else -1)
-
-    def summary(self, order: Sequence[str]) -> Column:
-        return self.total.fold(self.total.value)
-
-    def across(self, value: Column, by: Sequence[str], order: Sequence[str]) -> Column:
-        return self._fold(value, by, order, last=-1)
-
-    def complete(self, own: Column, carried: Column) -> Column:
-        return self.total.combine(own, carried)
-
-    def _fold(self, value: Column, by: Sequence[str], order: Sequence[str], last: int) -> Column:
+    def over(self, by: Sequence[str], order: Sequence[str]) -> Column:
+        """The total as an ordinary window function."""
         # Spark computes a frame with an open start in one pass, but one with an open end anew for
         # every row, so looking ahead reverses the order instead.
-        direction = F.desc if self.ahead else F.asc
-        window = Window.partitionBy(*by).orderBy(*map(direction, order))
-        return self.total.fold(value).over(window.rowsBetween(Window.unboundedPreceding, last))
-
-
-def previous_row(*columns: str) -> Adjacent:
-    """Those columns of the row before."""
-    return Adjacent(columns, ahead=False)
-
-
-def next_row(*columns: str) -> Adjacent:
-    """Those columns of the row after."""
-    return Adjacent(columns, ahead=True)
+        window = Window.partitionBy(*by).orderBy(*map(F.desc if self.ahead else F.asc, order))
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
+        return self.total.fold(self.total.value).over(frame)
 
 
 def row_number() -> Running:
@@ -83,50 +36,63 @@ def row_number() -> Running:
     return Running(count_of())
 
 
-def along(rows: DataFrame, by: Sequence[str], order: Sequence[str], **outputs: Adjacent | Running) -> DataFrame:
-    """``rows`` with one more column for each output, taken along the ``order`` within each group ``by``."""
-    return along_slices(rows, Slices(rows, by, order), **outputs)
+def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``rows`` with ``previous_NAME`` for each of the ``columns``; null in the first row of a group.
+
+    Each slice starts with a copy of the last row of the slice before, so the slices are independent.
+    """
+    in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
+    return (
+        Slices(rows, by, order)
+        .overlapping()
+        .withColumns({f"previous_{name}": F.lag(name).over(in_slice) for name in columns})
+        .where(~F.col(IS_COPY))
+        .drop(SLICE, IS_COPY)
+    )
+
 
+def with_running(rows: DataFrame, slices: Slices, **outputs: Running) -> DataFrame:
+    """``rows`` with one more column for each running total. The rows are shuffled once.
 
-def along_slices(rows: DataFrame, slices: Slices, **outputs: Adjacent | Running) -> DataFrame:
-    """Like :func:`along`, with slices that have been chosen before. The rows are shuffled once."""
+    Each slice computes the totals of its own rows, and adds what the group's other slices carry in.
+    """
     key, sliced = [*slices.by, SLICE], slices.assign(rows)
     # With the shuffle spelled out, the arguments of the window functions are computed after it.
-    within = sliced.repartition(*key).withColumns(
-        {name: output.within(key, slices.order) for name, output in outputs.items()}
-    )
+    own = sliced.repartition(*key).withColumns({name: out.over(key, slices.order) for name, out in outputs.items()})
     if not slices.has_cuts:
-        return within.drop(SLICE)
+        return own.drop(SLICE)
     # A group with n cuts has n + 1 slices, so at most 2 * MAX_CUTS rows are broadcast.
-    carried = F.broadcast(_carried(sliced, slices, outputs).toDF(*map(_as_carried, [*key, *outputs])))
-    same_slice = [F.col(name).eqNullSafe(F.col(_as_carried(name))) for name in key]
-    completed = (
-        output.complete(F.col(name), F.col(_as_carried(name))).alias(name) for name, output in outputs.items()
-    )
-    return within.join(carried, same_slice, "left").select(*rows.columns, *completed)
+    carried = F.broadcast(_carried(sliced, slices, outputs))
+    same_slice = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in key]
+    whole = (out.total.combine(F.col(name), F.col(f"_carried.{name}")).alias(name) for name, out in outputs.items())
+    return own.join(carried, same_slice, "left").select(*rows.columns, *whole)
+
+
+def along(rows: DataFrame, by: Sequence[str], order: Sequence[str], **outputs: Running) -> DataFrame:
+    """:func:`with_running` along the ``order`` within each group ``by``, with slices chosen for these rows."""
+    return with_running(rows, Slices(rows, by, order), **outputs)
 
 
-def top_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str = "position"
-) -> DataFrame:
-    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``position``.
 
     For counts up to 1,000 Spark applies this limit in every task before the shuffle, so the task of a
     large group receives only each other task's best rows.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return numbered.where(F.col("position") <= count)
 
 
-def _carried(sliced: DataFrame, slices: Slices, outputs: Mapping[str, Adjacent | Running]) -> DataFrame:
-    """One row per slice of a cut group, with what the group's other slices contribute to each output."""
+def _carried(sliced: DataFrame, slices: Slices, outputs: Mapping[str, Running]) -> DataFrame:
+    """Per slice of a cut group, the struct ``_carried``: its key and the totals of the slices that it follows."""
+    totals = {name: output.total for name, output in outputs.items()}
+    from_other_slices = (
+        replace(outputs[name], total=partial, inclusive=False).over(slices.by, [SLICE]).alias(name)
+        for name, partial in of_partials(totals).items()
+    )
     return (
         sliced.where(slices.in_cut_group)
         .groupBy(*slices.by, SLICE)
-        .agg(*(output.summary(slices.order).alias(name) for name, output in outputs.items()))
-        .select(*slices.by, SLICE, *(out.across(F.col(name), slices.by, [SLICE]) for name, out in outputs.items()))
+        .agg(*summaries(totals))
+        .select(F.struct(*slices.by, SLICE, *from_other_slices).alias("_carried"))
     )
-
-
-def _as_carried(name: str) -> str:
-    return f"_carried_{name}"

@@ -16,7 +16,7 @@ from pyspark.sql.types import TimestampType
 
 from sondeline.session import shuffle_partitions
 
-SLICE = "_slice"
+SLICE, IS_COPY = "_slice", "_is_copy"
 
 SLICES_PER_TASK = 16
 MAX_CUTS = 16_384
@@ -43,15 +43,33 @@ class Slices:
         cuts = _choose_cuts(rows.select(group.alias("group"), *key))
         self.has_cuts = bool(cuts)
         self.in_cut_group = group.isin(sorted(cuts))
+        self._rows = rows
         self._key = F.when(self.in_cut_group, F.struct(*key))
-        self._search = _binary_search([cut for of_group in cuts.values() for cut in of_group])
+        self._cuts = _ascending([cut for of_group in cuts.values() for cut in of_group])
+        self._search = _binary_search(self._cuts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the column ``SLICE``, which never falls along the order of a group."""
+        return self._searched(rows).drop("_key")
+
+    def overlapping(self) -> DataFrame:
+        """The rows from which the cuts were chosen, with ``SLICE`` and ``IS_COPY``.
+
+        Every cut is the key of one of these rows. That row ends its slice, and a copy of it starts the next.
+        """
+        is_cut = F.col("_key") == F.get(_key_array(self._cuts), SLICE) if self._cuts else F.lit(False)
+        return (
+            self._searched(self._rows)
+            .withColumn(IS_COPY, F.explode(F.when(is_cut, F.lit([False, True])).otherwise(F.lit([False]))))
+            .withColumn(SLICE, F.col(SLICE) + F.col(IS_COPY).cast("int"))
+            .drop("_key")
+        )
+
+    def _searched(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumns({"_key": self._key, SLICE: F.lit(0)})
         for step in self._search:
             rows = rows.withColumn(SLICE, step)
-        return rows.drop("_key")
+        return rows
 
 
 def _as_integer(rows: DataFrame, name: str) -> Column:
@@ -82,12 +100,12 @@ def _ascending(keys: list[Key]) -> list[Key]:
 
 
 def _binary_search(cuts: list[Key]) -> list[Column]:
-    """Steps that count the cuts below ``_key`` into ``SLICE``, one binary digit after another.
+    """Steps that count the ascending cuts below ``_key`` into ``SLICE``, one binary digit after another.
 
     The first step compares with the middle cut, the second with one of the two quartile cuts, and so
     on. As separate projections they compile to Java, which a loop in a higher-order function does not.
     """
-    cuts, so_far, steps = _ascending(cuts), F.col(SLICE), []
+    so_far, steps = F.col(SLICE), []
     doubled = so_far * 2
     for digit in reversed(range(len(cuts).bit_length())):
         stride = 1 << digit

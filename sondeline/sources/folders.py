@@ -4,6 +4,7 @@ Like the checkpoints of Structured Streaming, this needs a file system whose ren
 """
 
 import uuid
+from collections.abc import Mapping
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql.types import StructType
 class Folder:
     """A path and the few things that the tables need to know about it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, write_options: Mapping[str, str] | None = None):
+        self.spark, self.path, self._write_options = spark, path.rstrip("/"), write_options or {}
         self._files = self._hadoop_path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._added: list[str] = []
 
@@ -42,7 +43,7 @@ class Folder:
     def draft(self, rows: DataFrame, *partition_by: str) -> str:
         """Write the rows as Parquet under a new name that Spark's readers skip, and return that name."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(self / draft, partitionBy=list(partition_by) or None)
+        rows.write.options(**self._write_options).parquet(self / draft, partitionBy=list(partition_by) or None)
         return draft
 
     def reveal(self, draft: str, name: str) -> None:

@@ -14,6 +14,9 @@ from sondeline.sources.folders import Folder, conform, no_rows
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
 _ROW_BITS = 33
 
+# A task reads whole row groups, so small ones let all cores share the parsing of a small delivery.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -62,7 +65,7 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self._folder = Folder(spark, path, _SMALL_ROW_GROUPS)
         if not self._folder.names("delivery="):
             # An empty first delivery shows a stream that starts now how the folder is partitioned.
             self._folder.add("delivery=0", no_rows(spark, schemas.MESSAGE))

@@ -22,7 +22,7 @@ from sondeline.operators.selection import having, identified
 from sondeline.primitives.joins import Lookup, attach
 from sondeline.primitives.ordered import Running, along
 from sondeline.primitives.ranges import trailing_totals
-from sondeline.session import cached
+from sondeline.session import cached, materialize
 from sondeline.sources.tables import RECENT_VERSIONS, BatchTable, DayTable, Sink, SnapshotTable
 from sondeline.streaming.control import StreamSettings
 
@@ -171,10 +171,11 @@ def start_baseline_alerts(
     The baselines are computed once, when the query starts.
     """
     alerts.create()
-    lookup = Lookup(baselines, ["sensor_id"])
+    lookup = Lookup(materialize(baselines), ["sensor_id"])
     z = F.try_divide(F.col("co2_level") - F.col("baseline_mean"), "baseline_stddev")
 
     def flag(readings: DataFrame, batch: str) -> None:
-        alerts.append(lookup.join(readings).withColumn("z", z).where(F.abs("z") > limit), batch)
+        with cached(readings):
+            alerts.append(lookup.join(readings).withColumn("z", z).where(F.abs("z") > limit), batch)
 
     return settings.start(identified(codec.decode(messages, [*_EVENT.names, "co2_level"])), flag)

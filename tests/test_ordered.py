@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sondeline.functions.times import MINUTE, micros
 from sondeline.functions.totals import max_of, sum_of
 from sondeline.primitives.lookback import looking_back
-from sondeline.primitives.ordered import Running, along, next_row, previous_row, row_number, top_rows
+from sondeline.primitives.ordered import Running, along, row_number, top_rows, with_previous
 from sondeline.primitives.runs import find_runs
 from sondeline.primitives.slices import MAX_CUTS, SLICE, Slices
 from sondeline.primitives.smoothing import exponential_smoothing
@@ -35,13 +35,20 @@ def rows(spark, series):
     return table(spark, SERIES, random.Random(2).sample(listed, len(listed)))
 
 
-def test_neighbors_and_running_totals_cross_the_cuts(rows, series):
+def test_every_row_appears_once_with_the_row_before_it(rows, series):
+    expected = [
+        (key, step, value, *((step - 1, values[step - 1]) if step else (None, None)))
+        for key, values in series.items()
+        for step, value in enumerate(values)
+    ]
+    assert_same_rows(rows_of(with_previous(rows, ["key"], ["step"], ["step", "value"])), expected)
+
+
+def test_running_totals_cross_the_cuts(rows, series):
     annotated = along(
         rows,
         ["key"],
         ["step"],
-        before=previous_row("value"),
-        after=next_row("value"),
         number=row_number(),
         total=Running(sum_of("value")),
         highest_later=Running(max_of("value"), ahead=True, inclusive=False),
@@ -49,11 +56,9 @@ def test_neighbors_and_running_totals_cross_the_cuts(rows, series):
     expected = []
     for key, values in series.items():
         for step, value in enumerate(values):
-            before = {"value": values[step - 1]} if step else None
-            after = {"value": values[step + 1]} if step + 1 < len(values) else None
             total = sum(filter(None, values[: step + 1])) or None
             highest_later = max(filter(None, values[step + 1 :]), default=None)
-            expected.append((key, step, value, before, after, step + 1, total, highest_later))
+            expected.append((key, step, value, step + 1, total, highest_later))
     assert_same_rows(rows_of(annotated), expected)
 
 
