@@ -5,6 +5,7 @@ import inspect
 import itertools
 import logging
 import os
+import textwrap
 import time
 import typing
 from collections.abc import Callable, Sequence
@@ -70,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="the folder of the service's tables")
 
-    command("list", _list)
+    command("list", _list).add_argument("job", nargs="?", choices=sorted(all_jobs()), metavar="job")
     run = command("run", _run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data_dir")
@@ -93,10 +94,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list(_: argparse.Namespace) -> None:
-    """List the jobs with their parameters."""
+def _list(options: argparse.Namespace) -> None:
+    """List the jobs with their parameters, or describe one of them in full."""
     for name, job in sorted(all_jobs().items()):
-        print(f"{name}({', '.join(_parameters(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
+        if options.job in (None, name):
+            description = inspect.getdoc(job) if options.job else inspect.getdoc(job).splitlines()[0]
+            print(f"{name}({', '.join(_parameters(job))})\n{textwrap.indent(description, '    ')}")
 
 
 def _run(options: argparse.Namespace) -> None:
