@@ -138,8 +138,8 @@ def _dashboard(options: argparse.Namespace) -> None:
 
     def refresh() -> None:
         selection = Selection(options.as_of or datetime.now(UTC), options.minutes, options.sensor)
-        board.refresh_live(with_position_id(tables.readings.read()), selection)
-        board.refresh_trends(tables.windows.read(), selection)
+        board.refresh_live(with_position_id(tables.readings.read_since(selection.cutoff)), selection)
+        board.refresh_trends(tables.windows.read_since(selection.cutoff), selection)
 
     _repeat(refresh, options.every, options.refreshes)
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sondeline.functions import ColumnOrName
 
+EPOCH = datetime.fromtimestamp(0, UTC)
+
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)

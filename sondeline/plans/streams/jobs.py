@@ -14,6 +14,7 @@ from sondeline.sources.topic import FolderTopic
 from sondeline.streaming import alerts, derived, views
 from sondeline.streaming.control import StreamSettings, running
 from sondeline.streaming.deliveries import DEFAULT_BATCHES, replay
+from sondeline.streaming.escalations import Escalations
 
 
 def live_feed_refresh_stream(
@@ -119,7 +120,7 @@ def stream_warning_escalations(spark: SparkSession, data_dir: str, output: str |
     It shows which failures announced themselves. It does not matter which message arrives first, or how late.
     """
     output = output or run_folder(spark)
-    escalations = alerts.Escalations(spark, output)
+    escalations = Escalations(spark, output)
     escalations.follow(stream_messages(spark, data_dir), StreamSettings(f"{output}/checkpoint")).awaitTermination()
     return escalations.read()
 

@@ -48,6 +48,7 @@ READING = schema(
 INGESTED_READING = schema(POSITION, READING)
 STORED_READING = schema(schema(id=LongType()), READING)
 REJECTED_MESSAGE = schema(MESSAGE, reason=StringType(), sensor_id=LongType())
+STATUS_EVENT = schema(sensor_id=LongType(), timestamp=TimestampType(), status=StringType())
 
 # Widths of the readings table's text columns, in Unicode code points.
 DEVICE_TYPE_WIDTH = 50

@@ -9,17 +9,19 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from sondeline import schemas
 from sondeline.functions.numeric import finite_columns
 from sondeline.functions.status import STATUSES
+from sondeline.functions.times import in_utc
 from sondeline.session import cached
 from sondeline.sources.folders import conform
 
@@ -143,25 +145,29 @@ class DatabaseTable:
     transaction then copies it over and notes its name in a ledger.
     """
 
-    def __init__(
-        self, database: Database, name: str, schema: StructType, split_by: str, **definitions: str
-    ):
-        """``definitions`` give the SQL of text columns and of columns that the database fills in."""
+    def __init__(self, database: Database, name: str, schema: StructType, time: str, split_by: str, **definitions: str):
+        """The column ``time`` is indexed, and reads are divided among connections by ranges of ``split_by``.
+
+        ``definitions`` give the SQL of text columns and of columns that the database fills in.
+        """
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise ValueError(f"{name!r} is not a plain table name")
-        self.database, self.name, self.schema = database, name, schema
+        self.database, self.name, self.schema, self.time = database, name, schema, time
         self._split_by, self._definitions, self._ledger = split_by, definitions, f"{name}_batches"
         self._written = StructType([f for f in schema if "GENERATED" not in definitions.get(f.name, "")])
 
     def create(self) -> None:
         """Make the table and its ledger unless they exist."""
         columns = ", ".join(
-            f'"{f.name}" {self._definitions.get(f.name) or _SQL_TYPES[f.dataType.simpleString()]}'
-            for f in self.schema
+            f'"{f.name}" {self._definitions.get(f.name) or _SQL_TYPES[f.dataType.simpleString()]}' for f in self.schema
         )
-        for table, body in ((self.name, columns), (self._ledger, "batch VARCHAR(200) PRIMARY KEY")):
-            if not self.database.has_table(table):
-                self.database.execute(f"CREATE TABLE {table} ({body})")
+        if not self.database.has_table(self.name):
+            self.database.execute(
+                f"CREATE TABLE {self.name} ({columns})",
+                f'CREATE INDEX {self.name}_by_time ON {self.name} ("{self.time}")',
+            )
+        if not self.database.has_table(self._ledger):
+            self.database.execute(f"CREATE TABLE {self._ledger} (batch VARCHAR(200) PRIMARY KEY)")
 
     def has(self, batch: str) -> bool:
         """Whether a batch of that name is stored."""
@@ -180,8 +186,17 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The table, over several connections. Filters and column choices are sent to the database."""
+        return self._read(balanced_over=self.name)
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows at or after the moment, found by the index and divided evenly among the connections."""
+        moment = in_utc(moment)
+        recent = f"""{self.name} WHERE "{self.time}" >= {{ts '{moment:%Y-%m-%d %H:%M:%S}'}}"""
+        return self._read(balanced_over=recent).where(F.col(self.time) >= moment)
+
+    def _read(self, balanced_over: str) -> DataFrame:
         split = f'"{self._split_by}"'
-        low, high = self.database.first_row(f"SELECT MIN({split}), MAX({split}) FROM {self.name}")
+        low, high = self.database.first_row(f"SELECT MIN({split}), MAX({split}) FROM {balanced_over}")
         options = self.database.options(self.name, fetchsize=_ROWS_PER_ROUND_TRIP)
         if low is not None:
             bounds = {"lowerBound": low, "upperBound": high, "numPartitions": self.database.connections}
@@ -189,8 +204,11 @@ class DatabaseTable:
         return conform(self.database.spark.read.format("jdbc").load(**options), self.schema)
 
     def _storable(self, rows: DataFrame) -> DataFrame:
+        """The rows without what databases refuse: numbers that are not finite, and NUL characters in text."""
         doubles = [f.name for f in self._written if isinstance(f.dataType, DoubleType)]
-        return conform(rows, self._written).withColumns(finite_columns(*doubles))
+        texts = [f.name for f in self._written if isinstance(f.dataType, StringType)]
+        printable = {name: F.translate(name, "\0", "\N{REPLACEMENT CHARACTER}") for name in texts}
+        return conform(rows, self._written).withColumns(finite_columns(*doubles) | printable)
 
     @contextmanager
     def _loaded(self, rows: DataFrame) -> Iterator[str]:
@@ -218,6 +236,7 @@ def readings_table(database: Database, name: str = "sensor_data") -> DatabaseTab
         database,
         name,
         schemas.STORED_READING,
+        time="timestamp",
         split_by="id",
         id="BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY",
         device_type=database.text_type("device_type", schemas.DEVICE_TYPE_WIDTH),
@@ -227,7 +246,7 @@ def readings_table(database: Database, name: str = "sensor_data") -> DatabaseTab
 
 def windows_table(database: Database, name: str = "sensor_data_agg") -> DatabaseTable:
     """The window table, which has no key and stores its counts as 32-bit integers."""
-    return DatabaseTable(database, name, schemas.STORED_WINDOW, split_by="sensor_id")
+    return DatabaseTable(database, name, schemas.STORED_WINDOW, time="window_end", split_by="sensor_id")
 
 
 def _literal(text: str) -> str:

@@ -3,13 +3,15 @@
 Each has a declared schema, reads as empty until it is written, and has one writer at a time.
 """
 
+import math
 import re
-from datetime import datetime
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 from sondeline import schemas
 from sondeline.functions.times import in_utc, utc_date
@@ -35,9 +37,12 @@ class Sink(Protocol):
 class BatchTable:
     """An append-only table with a folder per named batch, so that a replayed batch is stored once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.schema = schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "timestamp"):
+        """``time`` is the column by which :meth:`read_since` selects."""
+        self.schema, self.time = schema, time
         self._folder = Folder(spark, path)
+        self._with_batch = schemas.schema(schema, batch=StringType())
+        self._newest_second: dict[str, float] = {}
 
     def create(self) -> None:
         """Make the table unless it exists."""
@@ -58,12 +63,29 @@ class BatchTable:
 
     def read_with_batch(self) -> DataFrame:
         """The rows stored so far, each with the name of its ``batch``."""
-        return _read(self._folder, schemas.schema(self.schema).add("batch", "string"))
+        return _read(self._folder, self._with_batch)
 
     def read(self) -> DataFrame:
         """The rows stored so far."""
         return self.read_with_batch().drop("batch")
 
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows at or after the moment.
+
+        The object notes the newest time of each batch once, and then opens only the batches that reach
+        the moment. A viewer who keeps asking for a trailing range thus never reads the history again.
+        """
+        moment, stored = in_utc(moment), self.batches()
+        if unseen := [batch for batch in stored if batch not in self._newest_second]:
+            timed = self._read_batches(unseen).dropna(subset=self.time)
+            newest = timed.groupBy("batch").agg(F.max(F.unix_seconds(self.time)))
+            self._newest_second |= dict.fromkeys(unseen, -math.inf) | dict(newest.collect())
+        reaching = [batch for batch in stored if self._newest_second[batch] >= math.floor(moment.timestamp())]
+        return self._read_batches(reaching).where(F.col(self.time) >= moment).drop("batch")
+
+    def _read_batches(self, batches: Iterable[str]) -> DataFrame:
+        return _read_partitions(self._folder, self._with_batch, [f"batch={batch}" for batch in batches])
+
 
 class DayTable:
     """A history with a folder per UTC day, so that ranges and repairs touch only their own days.
@@ -75,6 +97,7 @@ class DayTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
         self.schema, self.time = schema, time
         self._folder = Folder(spark, path)
+        self._with_date = schemas.schema(schema, event_date=DateType())
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to their days."""
@@ -86,22 +109,27 @@ class DayTable:
 
     def read_with_date(self) -> DataFrame:
         """All rows, each with its ``event_date``."""
-        return _read(self._folder, schemas.schema(self.schema, event_date=DateType()))
+        return _read(self._folder, self._with_date)
 
     def read(self) -> DataFrame:
         """All rows."""
         return self.read_with_date().drop("event_date")
 
     def read_since(self, moment: datetime) -> DataFrame:
-        """The rows at or after the moment, without opening the files of earlier days."""
+        """The rows at or after the moment, without opening the folders of earlier days."""
         moment = in_utc(moment)
-        since = (F.col("event_date") >= moment.date()) & (F.col(self.time) >= moment)
-        return self.read_with_date().where(since).drop("event_date")
+        return self.read_days(lambda day: day >= moment.date()).where(F.col(self.time) >= moment)
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which the given rows fall, without opening other days."""
-        days = rows.agg(F.collect_set(utc_date(self.time))).first()[0]
-        return self.read_with_date().where(F.col("event_date").isin(days)).drop("event_date")
+        """The stored rows of the days on which the given rows fall."""
+        days = set(rows.agg(F.collect_set(utc_date(self.time))).first()[0])
+        return self.read_days(lambda day: day in days)
+
+    def read_days(self, wanted: Callable[[date], bool]) -> DataFrame:
+        """The rows of the wanted days, without opening the folders of other days."""
+        dated = self._folder.names("event_date=[0-9]")
+        names = [name for name in dated if wanted(date.fromisoformat(name.removeprefix("event_date=")))]
+        return _read_partitions(self._folder, self._with_date, names).drop("event_date")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         dated = conform(rows, self.schema).withColumn("event_date", utc_date(self.time))
@@ -161,6 +189,12 @@ def _read(folder: Folder, schema: StructType, name: str = "") -> DataFrame:
     return spark.read.schema(schema).parquet(folder / name) if folder.has(name) else no_rows(spark, schema)
 
 
+def _read_partitions(folder: Folder, schema: StructType, names: list[str]) -> DataFrame:
+    """Those partitions of a table. With a filter instead, Spark would first list the files of all of them."""
+    reader = folder.spark.read.schema(schema).option("basePath", folder.path)
+    return reader.parquet(*(folder / name for name in names)) if names else no_rows(folder.spark, schema)
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[\w.-]+", name):
         raise ValueError(f"{name!r} may hold only letters, digits, dots, dashes and underscores")

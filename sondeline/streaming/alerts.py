@@ -1,11 +1,9 @@
-"""Alerts raised from the stream: status changes, escalated warnings and unusual CO2 levels.
+"""Alerts raised from the stream: status changes and unusual CO2 levels.
 
 State that is keyed by sensor would hand all of a busy sensor's messages to one task. These jobs keep
 their state in tables instead, and treat each batch with operators that split a busy sensor.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,36 +12,30 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 from sondeline import schemas
 from sondeline.functions.display import alert_text
 from sondeline.functions.numeric import is_finite, varies
-from sondeline.functions.status import MALFUNCTION, NORMAL, WARNING, has_status
-from sondeline.functions.times import MICROSECOND, MINUTE, floor_time, shift
-from sondeline.functions.totals import count_of, max_of, min_of
+from sondeline.functions.status import NORMAL
+from sondeline.functions.totals import min_of
 from sondeline.operators import codec
 from sondeline.operators.selection import having, identified
-from sondeline.primitives.joins import Lookup, attach
+from sondeline.primitives.joins import Lookup
 from sondeline.primitives.ordered import Running, along
-from sondeline.primitives.ranges import trailing_totals
 from sondeline.session import cached, materialize
-from sondeline.sources.tables import RECENT_VERSIONS, BatchTable, DayTable, Sink, SnapshotTable
+from sondeline.sources.tables import RECENT_VERSIONS, Sink, SnapshotTable
 from sondeline.streaming.control import StreamSettings
 
-_WHO_AND_WHEN = schemas.schema(sensor_id=LongType(), timestamp=TimestampType())
-_EVENT = schemas.schema(_WHO_AND_WHEN, status=StringType())
-_ARRIVED_EVENT = schemas.schema(schemas.POSITION, _EVENT, broker_time=TimestampType())
-
 STATUS_CHANGE = schemas.schema(
-    schemas.POSITION, _WHO_AND_WHEN, old_status=StringType(), new_status=StringType(), alert=StringType()
-)
-ESCALATION = schemas.schema(
+    schemas.POSITION,
     sensor_id=LongType(),
-    malfunction_at=TimestampType(),
-    warnings=LongType(),
-    first_warning_at=TimestampType(),
-    last_warning_at=TimestampType(),
+    timestamp=TimestampType(),
+    **dict.fromkeys(("old_status", "new_status", "alert"), StringType()),
 )
 BASELINE_ALERT = schemas.schema(
-    schemas.POSITION, _EVENT, **dict.fromkeys(("co2_level", "baseline_mean", "baseline_stddev", "z"), DoubleType())
+    schemas.POSITION,
+    schemas.STATUS_EVENT,
+    **dict.fromkeys(("co2_level", "baseline_mean", "baseline_stddev", "z"), DoubleType()),
 )
 
+_ARRIVED_EVENT = schemas.schema(schemas.POSITION, schemas.STATUS_EVENT, broker_time=TimestampType())
+
 
 class StatusChanges:
     """Appends a row to ``alerts`` whenever a sensor, which starts as normal, changes its status.
@@ -66,7 +58,7 @@ class StatusChanges:
         """Report the changes in one batch, which arrived after all earlier batches."""
         if batch in self._accepted.labels():
             return
-        with cached(identified(codec.decode(messages, _EVENT.names))) as fresh:
+        with cached(identified(codec.decode(messages, schemas.STATUS_EVENT.names))) as fresh:
             known = self._accepted.read().withColumn("known", F.lit(True))
             self._advance(known.unionByName(fresh, allowMissingColumns=True), batch)
 
@@ -87,66 +79,6 @@ class StatusChanges:
         self._accepted.publish(readings.groupBy("sensor_id").agg(last).select("last.*"), batch)
 
 
-def match_escalations(events: DataFrame, within: timedelta) -> DataFrame:
-    """The malfunctions that warnings of their sensor precede, strictly but by at most ``within``.
-
-    The events are distinct, and each is a warning or a malfunction.
-    """
-    is_malfunction = has_status(MALFUNCTION)
-    # Moving the warnings one microsecond on turns "strictly earlier" into a closed range.
-    moved = F.when(is_malfunction, F.col("timestamp")).otherwise(shift("timestamp", MICROSECOND))
-    totals = {"warnings": count_of(), "first_warning_at": min_of("timestamp"), "last_warning_at": max_of("timestamp")}
-    matched = trailing_totals(
-        events.withColumn("moved", moved), ["sensor_id"], "moved", within - MICROSECOND, totals, is_malfunction
-    )
-    return having(matched, "warnings").withColumnRenamed("timestamp", "malfunction_at")
-
-
-class Escalations:
-    """Malfunctions with the warnings shortly before them, whichever arrives first and however late.
-
-    All alarming events are logged by day. A batch matches only the malfunctions near its own events
-    again. A match can only gain warnings, so of its versions the one with the most is current.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, within: timedelta = 2 * MINUTE):
-        self._within = within
-        self._events = DayTable(spark, f"{path}/events", _EVENT, "timestamp")
-        self._matches = BatchTable(spark, f"{path}/matches", ESCALATION)
-
-    def follow(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        """Keep the matches current from a stream."""
-        return settings.start(messages, self.match)
-
-    def match(self, messages: DataFrame, batch: str) -> None:
-        """Take in one batch. Events that are logged twice, by resends or a replay, count once."""
-        alarming = identified(codec.decode(messages, _EVENT.names)).where(has_status(WARNING, MALFUNCTION))
-        with cached(alarming.select(_EVENT.names).distinct()) as fresh:
-            self._events.append(fresh)
-            nearby = self._logged_near(fresh)
-        with cached(nearby) as events:
-            self._matches.append(match_escalations(events, self._within), batch)
-
-    def read(self) -> DataFrame:
-        """One row per malfunction that at least one warning precedes."""
-        current = F.max_by(F.struct(*ESCALATION.names), "warnings").alias("current")
-        return self._matches.read().groupBy("sensor_id", "malfunction_at").agg(current).select("current.*")
-
-    def _logged_near(self, fresh: DataFrame) -> DataFrame:
-        """The logged malfunctions that the fresh events can affect, and the warnings that can precede those."""
-        pane = floor_time("timestamp", self._within)
-        # A new event affects malfunctions in its own pane and the next, which also need the pane before.
-        nearby = F.array(*(shift(pane, step * self._within) for step in (-1, 0, 1)))
-        panes = (
-            fresh.select("sensor_id", F.posexplode(nearby).alias("step", "pane"))
-            .groupBy("sensor_id", "pane")
-            .agg((F.max("step") > 0).alias("affected"))
-        )
-        logged = self._events.read_days_of(fresh.select(F.explode(nearby).alias("timestamp")))
-        in_panes = attach(logged.withColumn("pane", pane), panes, ["sensor_id", "pane"])
-        return in_panes.where(has_status(WARNING) | F.col("affected")).select(_EVENT.names).distinct()
-
-
 def co2_baselines(history: DataFrame, min_values: int = 30) -> DataFrame:
     """The mean and standard deviation of CO2 for each sensor with enough values that are not all equal."""
     return (
@@ -178,4 +110,4 @@ def start_baseline_alerts(
         with cached(readings):
             alerts.append(lookup.join(readings).withColumn("z", z).where(F.abs("z") > limit), batch)
 
-    return settings.start(identified(codec.decode(messages, [*_EVENT.names, "co2_level"])), flag)
+    return settings.start(identified(codec.decode(messages, [*schemas.STATUS_EVENT.names, "co2_level"])), flag)

@@ -1,27 +1,25 @@
 """Replaying a stored range of the topic to running queries, as if its messages were arriving now."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sondeline.functions.times import MICROSECOND
+from sondeline.functions.times import EPOCH, MICROSECOND
 from sondeline.sources.topic import FolderTopic
 
 DEFAULT_BATCHES = 3
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-
 
 def replay(messages: DataFrame, batches: int, topic: FolderTopic, queries: Sequence[StreamingQuery]) -> None:
-    """Feed the messages, in that many deliveries of similar size, to queries that follow the topic.
+    """Feed the messages, cut into that many equal spans of arrival time, to queries that follow the topic.
 
     Each delivery is processed before the next is made, so it becomes one micro-batch.
     """
-    quantiles = F.percentile_approx(F.unix_micros("broker_time"), [i / batches for i in range(batches)], 100)
-    starts = [_EPOCH + start * MICROSECOND for start in messages.agg(quantiles).first()[0] or []]
-    for _ in topic.deliver_in_parts(messages, starts[1:]):
+    arrival = F.unix_micros("broker_time")
+    first, last = (bound or 0 for bound in messages.agg(F.min(arrival), F.max(arrival)).first())
+    starts = [EPOCH + (first + (last - first) * part // batches) * MICROSECOND for part in range(1, batches)]
+    for _ in topic.deliver_in_parts(messages, starts):
         for query in queries:
             query.processAllAvailable()

@@ -15,6 +15,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session whose time zone is not UTC, which must make no difference to any result."""
     settings = {
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = local_session(8, settings)

@@ -1,11 +1,17 @@
 """Models and estimates: their accuracy on held-out data, their error bounds, and what they may not see."""
 
+import math
+import random
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sondeline import schemas
+from sondeline.functions.status import STATUSES
 from sondeline.functions.times import in_utc
 from sondeline.models import climates, prediction
 from sondeline.operators import charts, fleet
@@ -14,9 +20,11 @@ from sondeline.plans.health.jobs import smooth_co2
 from sondeline.plans.models import jobs
 from sondeline.plans.moments import LAST_HOUR, START_OF_DAY
 from sondeline.sources.dataset import read_readings, read_windows
-from tests.support import assert_same_rows, rows_of, run_sql, table
+from tests.odd_fleet import ODD_NUMBERS
+from tests.support import assert_same_rows, at, readings, rows_of, run_sql, table
 
 CLIMATE = list(schemas.CLIMATE_MEANS)
+ODD_KEYS = ({"sensor_id": None}, {"timestamp": None})
 
 
 def frame(data_dir: str, name: str, *required: str) -> pd.DataFrame:
@@ -47,6 +55,39 @@ def test_warnings_are_recognized_in_the_held_out_hour(spark, supplied_dir):
     assert area_under_curve(scored.is_warning, scored.score) >= 0.85
 
 
+def test_planted_warnings_are_recognized_whatever_a_sensors_usual_level_is(spark):
+    rng, planted = random.Random(1), []
+    for sensor, second in product(range(4), range(-3_600, 1_800, 20)):
+        warns = rng.random() < 0.1
+        temperature, co2 = 15 * sensor + rng.random() + 8 * warns, 400 * (sensor + 1) + rng.random() + 250 * warns
+        measures = {"temperature": temperature, "humidity": 50.0, "co2_level": co2}
+        planted.append({"sensor_id": sensor, "timestamp": at(second), "status": STATUSES[warns], **measures})
+    left_out = [planted[-1] | odd for odd in (*ODD_KEYS, {"humidity": math.nan}, {"status": "malfunction"})]
+    newcomer = planted[-1] | {"sensor_id": 99, "status": "normal"}
+    scored = prediction.score_warnings(readings(spark, *planted, *left_out, newcomer), at(0)).toPandas()
+    assert len(scored) == 4 * 90 + 1 and scored.score.between(0, 1).all()
+    assert area_under_curve(scored.is_warning, scored.score) > 0.99
+
+
+def test_planted_patterns_of_the_next_minute_are_learned(spark):
+    """A warning lifts the CO2 of its own minute, and a malfunction follows in the next."""
+    rng, planted = random.Random(2), []
+    for sensor in range(4):
+        warned = False
+        for minute in range(-200, 100):
+            failed, warned = warned, rng.random() < 0.15
+            figures = {"avg_co2": 400.0 * sensor + rng.random() + 200 * warned, "avg_battery": rng.choice(ODD_NUMBERS)}
+            counts = {"warning_count": int(warned), "malfunction_count": int(failed)}
+            planted.append({"sensor_id": sensor, "window_start": at(60 * minute), **figures, **counts})
+    odd = [planted[-1], planted[-1] | {"sensor_id": None}, planted[-1] | {"window_start": at(9_000)}]
+    windows = table(spark, schemas.STORED_WINDOW, [*planted, *odd, planted[0] | {"avg_co2": math.nan}])
+    risks = prediction.malfunction_risks(windows, at(0)).toPandas()
+    assert len(risks) == 400 and area_under_curve(risks.failed, risks.risk) > 0.99
+    cases = prediction.co2_forecasts(windows, at(0)).toPandas()
+    model, naive = (np.linalg.norm(cases.actual_co2 - cases[name]) for name in ("predicted_co2", "previous_co2"))
+    assert len(cases) == 400 and model < 0.8 * naive
+
+
 def test_held_out_statuses_do_not_affect_warning_scores(spark, odd_dir):
     stored = read_readings(spark, odd_dir)
     opposite = F.when(F.col("status") == "normal", "warning").when(F.col("status") == "warning", "normal")
@@ -174,3 +215,13 @@ def test_the_chart_sample_is_stratified_repeatable_and_fair(spark, large_sample_
     assert np.allclose(samples.weight.sum(), strata.size())
     sizes = strata.id.transform("size")
     assert 0.45 < (strata.cumcount() < sizes / 2)[rows.id.isin(drawn.id) & (sizes > 40)].mean() < 0.55
+
+
+def test_the_chart_sample_holds_distinct_stored_rows_of_every_stratum(spark, odd_dir):
+    stored, shown = read_readings(spark, odd_dir), ("sensor_id", "status", "id", "timestamp")
+    drawn = rows_of(charts.sample_points(stored), *shown, "stratum_rows")
+    taken = [row for row in rows_of(stored, *shown) if None not in row]
+    sizes = Counter(row[:2] for row in taken)
+    assert len({row[:4] for row in drawn} & set(taken)) == len(drawn)
+    assert Counter(row[:2] for row in drawn) == {stratum: min(size, 20) for stratum, size in sizes.items()}
+    assert all(row[4] == sizes[row[:2]] for row in drawn)

@@ -61,7 +61,20 @@ def test_a_failed_write_leaves_nothing_to_read_and_can_be_repeated(spark, tmp_pa
 def test_a_trailing_range_opens_only_its_own_days(history):
     recent = history.read_since(at(-60))
     assert rows_of(recent, "id") == [(2,)]
-    assert "2025-05-14" in plan_of(recent).split("PartitionFilters")[1].split("]")[0]
+    assert all("2025-05-14" in name for name in recent.inputFiles())
+
+
+def test_a_trailing_range_opens_only_the_batches_that_reach_it(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), schemas.STORED_READING)
+    batches = {"old": [at(-1)], "untimed": [None], "empty": [], "mixed": [at(-DAY), at(0.25), at(0.5)]}
+    for name, times in batches.items():
+        stored.append(readings(spark, *({"timestamp": time} for time in times)), name)
+    recent = stored.read_since(at(0.5))
+    assert rows_of(recent, "timestamp") == [(at(0.5),)]
+    assert all("batch=mixed" in name for name in recent.inputFiles())
+    stored.append(readings(spark, {"timestamp": at(9)}), "new")
+    assert rows_of(stored.read_since(at(1)), "timestamp") == [(at(9),)]
+    assert stored.read_since(at(-1)).count() == 4 and stored.read_since(at(10)).isEmpty()
 
 
 def test_refreshing_the_newest_day_leaves_the_files_of_other_days(spark, history):
@@ -183,6 +196,14 @@ def test_rows_that_a_retried_task_loads_twice_are_not_stored_twice(spark, databa
     assert stored.read().count() == 2
 
 
+def test_the_database_serves_a_trailing_range_and_takes_any_text(spark, database):
+    stored = db.readings_table(database)
+    stored.create()
+    stored.append(readings(spark, *({"timestamp": at(i), "device_type": "a\0b"} for i in range(40))), "batch")
+    expected = [(at(i), "a\N{REPLACEMENT CHARACTER}b") for i in range(31, 40)]
+    assert rows_of(stored.read_since(at(30.5)), "timestamp", "device_type") == expected
+
+
 def test_a_selection_is_sent_to_the_database(database):
     stored = db.windows_table(database)
     stored.create()

@@ -17,6 +17,7 @@ from sondeline.sources.tables import BatchTable
 from sondeline.sources.topic import FolderTopic, stream_line_files, write_line_files
 from sondeline.streaming import alerts, derived, ingest, views
 from sondeline.streaming.control import CrashingSettings, StreamSettings
+from sondeline.streaming.escalations import Escalations
 from tests.support import assert_same_rows, at, messages, payload, rows_of, run_sql
 
 
@@ -179,7 +180,7 @@ def test_status_changes_carry_over_batches_and_ignore_stale_readings_and_replays
         (views.SensorStates, views.SensorStates.upsert, jobs.stream_sensor_state),
         (views.TrailingView, views.TrailingView.refresh, jobs.live_feed_refresh_stream),
         (views.RevisedWindows, views.RevisedWindows.revise, jobs.stream_revised_windows),
-        (alerts.Escalations, alerts.Escalations.match, jobs.stream_warning_escalations),
+        (Escalations, Escalations.match, jobs.stream_warning_escalations),
     ],
 )
 def test_batches_may_come_in_any_order_and_be_replayed(spark, odd_dir, tmp_path, view, take_in, job):
@@ -190,6 +191,15 @@ def test_batches_may_come_in_any_order_and_be_replayed(spark, odd_dir, tmp_path,
     assert_same_rows(rows_of(view(spark, str(tmp_path)).read()), rows_of(run_sql(odd_dir, expected_sql(job))))
 
 
+def test_a_warning_is_matched_across_midnight_and_absurd_dates_do_no_harm(spark, tmp_path):
+    escalations, midnight = Escalations(spark, str(tmp_path)), -7_200
+    ends_of_time = ("0001-01-01T00:00:00.0", "9999-12-31T23:59:59.9")
+    absurd = [payload(0, timestamp=time, status="warning") for time in ends_of_time]
+    escalations.match(messages(spark, payload(midnight + 60, status="malfunction"), *absurd), "a")
+    escalations.match(messages(spark, payload(midnight - 60, status="warning")), "b")
+    assert rows_of(escalations.read()) == [(1, at(midnight + 60), 1, at(midnight - 60), at(midnight - 60))]
+
+
 def test_published_messages_get_positions_of_their_own(spark, site):
     for _ in range(2):
         site.topic.publish(messages(spark, b"a", b"b", b"c").select("value").repartition(2))
