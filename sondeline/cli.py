@@ -71,26 +71,34 @@ def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="the folder of the service's tables")
 
+    def span(to: argparse.ArgumentParser, name: str, default: timedelta | None, meaning: str) -> None:
+        to.add_argument(name, type=seconds, default=default, metavar="SECONDS", help=meaning)
+
     command("list", _list).add_argument("job", nargs="?", choices=sorted(all_jobs()), metavar="job")
+
     run = command("run", _run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("parameters", type=assignment, nargs="*", metavar="name=value")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
+
     command("publish", _publish, topic).add_argument("samples", help="a Parquet table of device samples")
+
     service = command("ingest", _ingest, topic, store)
     service.add_argument("--checkpoint", required=True, help="a shared folder for the streams' progress")
     service.add_argument("--start", choices=["latest", "earliest"], default="latest", help="on the first run")
-    service.add_argument("--lateness", type=seconds, default=ingest.LATENESS, metavar="SECONDS")
-    service.add_argument("--every", type=seconds, default=timedelta(0), metavar="SECONDS")
     service.add_argument("--once", action="store_true", help="process what has arrived and end")
+    span(service, "--every", timedelta(0), "the least time from one batch to the next")
+    span(service, "--lateness", ingest.LATENESS, "how long a window waits for late readings")
+    span(service, "--max-lead", None, "keep readings dated this far after their arrival out of the windows")
+
     board = command("dashboard", _dashboard, store)
     board.add_argument("--board", required=True, help="the folder in which the panels are published")
-    board.add_argument("--minutes", type=int, default=DEFAULT_RANGE_MINUTES)
+    board.add_argument("--minutes", type=int, default=DEFAULT_RANGE_MINUTES, help="the length of the range")
     board.add_argument("--sensor", type=int, help="by default all sensors")
     board.add_argument("--as-of", type=datetime.fromisoformat, help="by default the time of each refresh")
-    board.add_argument("--every", type=seconds, default=timedelta(seconds=2), metavar="SECONDS")
     board.add_argument("--refreshes", type=int, help="end after this many")
+    span(board, "--every", timedelta(seconds=2), "the pause between two refreshes")
     return parser
 
 
@@ -127,13 +135,15 @@ def _ingest(options: argparse.Namespace) -> None:
     spark = _session()
     messages = _topic(spark, options).subscribe(options.start, bookmark=f"{options.checkpoint}/bookmark")
     settings = StreamSettings(options.checkpoint, None if options.once else options.every)
-    ingest.run_service(messages, _tables(spark, options), settings, options.lateness)
+    rules = ingest.WindowRules(lateness=options.lateness, max_lead=options.max_lead)
+    ingest.run_service(messages, _tables(spark, options), settings, rules)
 
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Publish the live view and the trend view from the service's tables, again and again."""
     spark = _session()
-    tables, board = _tables(spark, options), Board(spark, options.board)
+    tables = _tables(spark, options)
+    board = Board(spark, options.board)
     board.refresh_sensors(tables.readings.read())
 
     def refresh() -> None:

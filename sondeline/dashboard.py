@@ -47,7 +47,8 @@ class Board:
     """A folder with one table per panel, in which each refresh replaces the one before."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+        self._spark = spark
+        self._path = path
         self._panels: dict[str, SnapshotTable] = {}
 
     def refresh_sensors(self, readings: DataFrame) -> None:

@@ -1,12 +1,12 @@
 """Keeping the history small and quick to read: a daily archive, and expiry into hourly summaries."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline import schemas
-from sondeline.functions.times import DAY, HOUR, floor_time, in_utc
+from sondeline.functions.times import HOUR, in_utc
 from sondeline.operators.windows import window_parts, windows_from_parts
 from sondeline.sources.folders import no_rows
 from sondeline.sources.tables import BatchTable, DayTable, SnapshotTable
@@ -15,9 +15,12 @@ _CUTOFF_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
 def refresh_newest_day(archive: DayTable, readings: DataFrame) -> None:
-    """Archive the newest day of the readings again, since it may have grown. Other days are not touched."""
-    newest_day = readings.agg(floor_time(F.max("timestamp"), DAY)).scalar()
-    archive.replace_days(readings.where(F.col("timestamp") >= newest_day))
+    """Archive the readings again from the archive's newest day on, since that day may have grown.
+
+    Earlier days are not touched.
+    """
+    if days := archive.days():
+        archive.replace_days(readings.where(F.col("timestamp") >= datetime.combine(days[-1], time.min, UTC)))
 
 
 def archive_manifest(archive: DayTable) -> DataFrame:

@@ -13,6 +13,7 @@ from sondeline.operators.health import SWAP_RISE, battery_levels
 from sondeline.operators.selection import READING_ORDER, having
 from sondeline.primitives.joins import attach
 from sondeline.primitives.ordered import with_previous
+from sondeline.session import materialize
 
 # The 99.9% point of the chi-squared distribution with three degrees of freedom.
 ANOMALY_SCORE = 16.27
@@ -34,7 +35,8 @@ def battery_drain(
 
     A rise of more than ``swap_rise`` is a swap, and a pause longer than ``longest_pause`` may hide one.
     """
-    level, place = F.col("battery_level"), F.struct(*READING_ORDER)
+    level = F.col("battery_level")
+    place = F.struct(*READING_ORDER)
     rows = battery_levels(readings)
     starts_stretch = (
         F.isnull("previous_timestamp")
@@ -71,7 +73,8 @@ def battery_drain(
 
 def humidity_lines(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Per sensor, the line of humidity over temperature in its normal readings, and how well it fits."""
-    humidity, warmth = F.col("humidity"), F.col("temperature") - 20
+    humidity = F.col("humidity")
+    warmth = F.col("temperature") - 20
     slope = F.when(varies(humidity), F.regr_slope(humidity, warmth)).otherwise(0.0)
     unexplained = clamp(F.var_pop(humidity) - slope * F.covar_pop(humidity, warmth), low=0.0)
     return (
@@ -94,7 +97,7 @@ def humidity_lines(readings: DataFrame, min_readings: int = 10) -> DataFrame:
 def anomaly_scores(windows: DataFrame, min_points: int = 30, limit: float = ANOMALY_SCORE) -> DataFrame:
     """Per sensor and minute, the squared Mahalanobis distance from the sensor's usual climate."""
     metrics = schemas.CLIMATE_MEANS
-    points = (
+    points = materialize(
         having(windows, "sensor_id")
         .where(is_finite(*metrics))
         .groupBy("sensor_id", "window_start")

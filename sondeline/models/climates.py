@@ -15,6 +15,8 @@ from sondeline.session import in_parallel, materialize
 _METRICS = schemas.CLIMATE_MEANS
 _SENSORS_PER_TASK = 250_000
 
+Scale = tuple[float, float | None]
+
 
 def cluster_climates(windows: DataFrame, clusters: int = 4, starts: int = 5) -> DataFrame:
     """Each sensor's mean conditions, its ``cluster`` and its standardized ``distance`` to the cluster's mean.
@@ -24,12 +26,18 @@ def cluster_climates(windows: DataFrame, clusters: int = 4, starts: int = 5) ->
     """
     means = having(windows, "sensor_id").groupBy("sensor_id").agg(*(steady_mean(finite(m)).alias(m) for m in _METRICS))
     sensors = materialize(having(means, *_METRICS))
-    if sensors.isEmpty():
-        return sensors.withColumns({"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
-    points = materialize(_standardized(sensors))
+    count, scales = _scales(sensors)
+    if not any(spread for _, spread in scales):
+        # MLlib's k-means fails without two distinct points.
+        return sensors.withColumns({"cluster": F.lit(1), "distance": F.lit(0.0)})
+    points = materialize(_standardized(sensors, count, scales))
     fits = (partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6).fit, points) for seed in range(starts))
-    assigned = min(in_parallel(windows.sparkSession, *fits), key=_looseness).transform(points)
+    tightest = min(in_parallel(windows.sparkSession, *fits), key=_looseness)
+    return _numbered(tightest.transform(points)).select(*sensors.columns, "cluster", "distance")
+
 
+def _numbered(assigned: DataFrame) -> DataFrame:
+    """The assigned points with their ``cluster`` number and their ``distance`` to its members' mean."""
     axes = range(len(_METRICS))
     center = F.array(*(F.avg(F.col("z")[i]) for i in axes))
     found = assigned.groupBy("prediction").agg(F.min("sensor_id").alias("lowest"), center.alias("center")).collect()
@@ -37,17 +45,22 @@ def cluster_climates(windows: DataFrame, clusters: int = 4, starts: int = 5) ->
     number = F.array_position(F.lit([row.prediction for row in found]), F.col("prediction")).cast("int")
     own_center = F.element_at(F.lit([row.center for row in found]), number)
     distance = F.sqrt(squared_length(*(F.col("z")[i] - own_center[i] for i in axes)))
-    return assigned.select(*sensors.columns, number.alias("cluster"), distance.alias("distance"))
+    return assigned.withColumns({"cluster": number, "distance": distance})
+
+
+def _scales(sensors: DataFrame) -> tuple[int, list[Scale]]:
+    """The number of sensors, and each metric's mean and standard deviation; the latter is None if it is constant."""
+    moments = (F.struct(F.avg(m), F.when(varies(m), F.stddev_pop(m))) for m in _METRICS)
+    count, *scales = sensors.agg(F.count("*"), *moments).first()
+    return count, scales
 
 
-def _standardized(sensors: DataFrame) -> DataFrame:
+def _standardized(sensors: DataFrame, count: int, scales: list[Scale]) -> DataFrame:
     """The sensors with their standardized means as ``z`` and ``features``.
 
     The seeded starts depend on how rows lie in partitions, so the layout is derived from the rows alone.
     """
-    scales = (F.struct(F.avg(m), F.when(varies(m), F.stddev_pop(m))) for m in _METRICS)
-    count, *moments = sensors.agg(F.count("*"), *scales).first()
-    z = [(F.col(m) - mean) / spread if spread else F.lit(0.0) for m, (mean, spread) in zip(_METRICS, moments)]
+    z = [(F.col(m) - mean) / spread if spread else F.lit(0.0) for m, (mean, spread) in zip(_METRICS, scales)]
     return (
         sensors.repartition(count // _SENSORS_PER_TASK + 1, "sensor_id")
         .sortWithinPartitions("sensor_id")

@@ -72,7 +72,8 @@ def downsample_lines(readings: DataFrame, bucket: timedelta = 10 * MINUTE) -> Da
     """
 
     def outline(metric: str) -> Column:
-        value, is_point = F.col(metric).alias("value"), is_finite(metric)
+        value = F.col(metric).alias("value")
+        is_point = is_finite(metric)
         in_time = F.when(is_point, F.struct(*READING_ORDER, value))
         lowest = F.min(F.when(is_point, F.struct(value, "timestamp")))
         highest = F.min(F.when(is_point, F.struct((-F.col(metric)).alias("depth"), "timestamp")))

@@ -65,7 +65,8 @@ def compare_tables(readings: DataFrame, windows: DataFrame, co2_tolerance: float
             F.max(finite("avg_co2")).alias("stored_co2"),
         )
     )
-    measured, stored = F.col("reading_co2"), F.col("stored_co2")
+    measured = F.col("reading_co2")
+    stored = F.col("stored_co2")
     far_apart = F.abs(measured - stored) > co2_tolerance * F.abs(measured)
     finding = (
         F.when(F.col("stored_rows") == 0, "window_missing")
@@ -86,7 +87,8 @@ def compare_tables(readings: DataFrame, windows: DataFrame, co2_tolerance: float
 def outages(windows: DataFrame) -> DataFrame:
     """Each span of whole minutes without a window of any sensor, with the rows of the minutes around it."""
     minutes = windows.groupBy(floor_time("window_start", MINUTE).alias("minute")).count()
-    start, end = shift("previous_minute", MINUTE), F.col("minute")
+    start = shift("previous_minute", MINUTE)
+    end = F.col("minute")
     return (
         with_previous(materialize(minutes), [], ["minute"], ["minute", "count"])
         .where(start < end)

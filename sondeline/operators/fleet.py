@@ -27,7 +27,9 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
     Readings are first reduced to one row per hour, type and sensor, so only those rows are repeated
     for the four levels.
     """
-    hour, device, sensor = "hour_start", "device_type", "sensor_id"
+    hour = "hour_start"
+    device = "device_type"
+    sensor = "sensor_id"
     totals = {
         **status_totals(),
         "low_batteries": count_of(battery_is_low()),

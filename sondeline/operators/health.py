@@ -127,14 +127,17 @@ def glitches(
     """
 
     def judged(measure: str, step: float) -> Column:
-        value, before, after = F.col(measure), F.col("before")[measure], F.col("after")[measure]
+        value = F.col(measure)
+        before = F.col("before")[measure]
+        after = F.col("after")[measure]
         stands_out = (value - F.greatest(before, after) > step) | (F.least(before, after) - value > step)
         finding = F.struct(
             F.lit(measure).alias("metric"), value.alias("value"), ((before + after) / 2).alias("expected")
         )
         return F.when(is_finite(value, before, after) & stands_out, finding)
 
-    readings, point = identified(readings), F.struct("timestamp", *steps)
+    readings = identified(readings)
+    point = F.struct("timestamp", *steps)
     slices = Slices(readings, _SENSOR, ["timestamp"])
     neighbors = {
         "before": Running(max_of(point), inclusive=False),
@@ -151,7 +154,8 @@ def glitches(
 
 def battery_swaps(readings: DataFrame, rise: float = SWAP_RISE) -> DataFrame:
     """Each first reading with a new battery, with the old battery's last level and whether it ``ran_flat``."""
-    level, old_level = F.col("battery_level"), F.col("previous_battery_level")
+    level = F.col("battery_level")
+    old_level = F.col("previous_battery_level")
     return (
         with_previous(battery_levels(readings), _SENSOR, READING_ORDER, ["timestamp", "battery_level"])
         .where(level - old_level > rise)

@@ -113,7 +113,8 @@ def battery_figures(readings: DataFrame) -> DataFrame:
 def current_alerts(readings: DataFrame) -> DataFrame:
     """An alert for each sensor whose newest reading is alarming, with how long that status has lasted."""
     readings = identified(readings).select("sensor_id", *READING_ORDER, "status")
-    place, alarming = F.struct(*READING_ORDER), has_status(WARNING, MALFUNCTION)
+    place = F.struct(*READING_ORDER)
+    alarming = has_status(WARNING, MALFUNCTION)
     # Of the last readings of each kind, the newest gives the status and the second newest is the
     # reading after which that status began.
     last_of_kinds = (

@@ -30,7 +30,8 @@ def throughput(messages: DataFrame) -> DataFrame:
         F.coalesce("bytes", F.lit(0)).alias("bytes"),
         micros_between("timestamp", "broker_time").alias("delay"),
     )
-    delay, timed = F.col("delay"), count_of(F.isnotnull("delay"))
+    delay = F.col("delay")
+    timed = count_of(F.isnotnull("delay"))
     counted = along(
         materialize(measured),
         group,

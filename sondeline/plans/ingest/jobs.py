@@ -13,8 +13,9 @@ from sondeline.sources.dataset import read_messages, read_samples, stream_messag
 from sondeline.sources.tables import BatchTable
 from sondeline.sources.topic import FolderTopic, stream_line_files, write_line_files
 from sondeline.streaming import derived, ingest
-from sondeline.streaming.control import CrashingSettings, StreamSettings
+from sondeline.streaming.control import StreamSettings
 from sondeline.streaming.deliveries import DEFAULT_BATCHES, replay
+from sondeline.streaming.drills import CrashingSettings
 
 
 def publish_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,7 +79,8 @@ def follow_live_topic(
     The topic is a folder here. ``python -m sondeline ingest`` runs the same service on a Kafka topic.
     """
     output = output or run_folder(spark)
-    topic, tables = FolderTopic(spark, f"{output}/topic"), ingest.parquet_tables(spark, output)
+    topic = FolderTopic(spark, f"{output}/topic")
+    tables = ingest.parquet_tables(spark, output)
     settings = StreamSettings(f"{output}/checkpoint", every=timedelta(0))
     messages = topic.subscribe("latest", bookmark=f"{output}/bookmark")
     with ingest.ingesting(messages, tables, settings) as queries:
@@ -95,7 +97,8 @@ def resume_readings_stream(
     again, and the table still ends up as it would without the interruption.
     """
     output = output or run_folder(spark)
-    topic, (tables, settings) = FolderTopic(spark, f"{output}/topic"), _service(spark, output)
+    topic = FolderTopic(spark, f"{output}/topic")
+    tables, settings = _service(spark, output)
     deliveries = topic.deliver_in_parts(read_messages(spark, data_dir), [interruption])
     crashing = CrashingSettings(settings.checkpoint)
     next(deliveries)
@@ -114,7 +117,8 @@ def resume_windows_stream(
     already closed window are dropped rather than written as a second version.
     """
     output = output or run_folder(spark)
-    topic, (tables, settings) = FolderTopic(spark, f"{output}/topic"), _service(spark, output)
+    topic = FolderTopic(spark, f"{output}/topic")
+    tables, settings = _service(spark, output)
     written = []
     for _ in topic.deliver_in_parts(read_messages(spark, data_dir), [interruption]):
         ingest.start_windows(topic.stream(), tables.windows, settings).awaitTermination()

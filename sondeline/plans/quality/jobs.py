@@ -34,7 +34,8 @@ def validate_samples(spark: SparkSession, data_dir: str, output: str | None = No
     One row that breaks a constraint fails a whole database write, so rows are checked before they are loaded.
     The counts point to the devices that need attention.
     """
-    output, samples = output or run_folder(spark), read_samples(spark, data_dir)
+    output = output or run_folder(spark)
+    samples = read_samples(spark, data_dir)
     readings = BatchTable(spark, f"{output}/readings", schemas.READING)
     quarantine = BatchTable(spark, f"{output}/quarantine", loading.REJECTED_SAMPLE)
     loading.load_samples(samples, readings, quarantine, "samples")

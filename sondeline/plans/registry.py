@@ -32,7 +32,8 @@ def expected_sql(job: Job) -> str | None:
     own = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
     if not own.is_file():
         return None
-    query, shared = own.read_text(encoding="utf-8"), []
+    query = own.read_text(encoding="utf-8")
+    shared = []
     for name in reversed(_SHARED_RELATIONS):
         if any(name in text for text in (query, *shared)):
             shared.insert(0, f"{name} AS (\n{(resources.files(plans) / f'{name}.sql').read_text()})")

@@ -82,7 +82,8 @@ def stream_sensor_state(
     but never overwrites a newer reading.
     """
     output = output or run_folder(spark)
-    topic, states = FolderTopic(spark, f"{output}/topic"), views.SensorStates(spark, f"{output}/states")
+    topic = FolderTopic(spark, f"{output}/topic")
+    states = views.SensorStates(spark, f"{output}/states")
     for _ in topic.deliver_in_parts(read_messages(spark, data_dir), [interruption]):
         states.follow(topic.stream(), StreamSettings(f"{output}/checkpoint")).awaitTermination()
     return states.read()
@@ -135,7 +136,8 @@ def stream_baseline_alerts(
     """
     output = output or run_folder(spark)
     table = BatchTable(spark, f"{output}/alerts", alerts.BASELINE_ALERT)
-    messages, baselines = stream_messages(spark, data_dir), alerts.co2_baselines(read_readings(spark, data_dir))
+    messages = stream_messages(spark, data_dir)
+    baselines = alerts.co2_baselines(read_readings(spark, data_dir))
     settings = StreamSettings(f"{output}/checkpoint")
     alerts.start_baseline_alerts(messages, baselines, table, settings, limit).awaitTermination()
     return table.read()

@@ -10,20 +10,23 @@ from sondeline.session import materialize, shuffle_partitions
 # Lookup tables hold a few numbers per row, so this many rows are some tens of megabytes.
 BROADCAST_ROWS_SETTING = "spark.sondeline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
+# This many are a few kilobytes, less than the plan that goes out with every task.
+_TINY_ROWS = 250
 
 # Over how many tasks a frequent key is spread. A key is frequent from one in that many rows on.
 MIN_SALTS, MAX_SALTS = 32, 1_000
 
 
 class Lookup:
-    """A stored or materialized table that is counted once, and then joined in the way its size allows.
+    """A table that is cheap to read again. It is counted once, and then joined in the way its size allows.
 
     A small one is broadcast. A large one is shuffled; the keys that dominate the other side are then
     spread over many tasks, each of which gets its own copy of their entries.
     """
 
     def __init__(self, entries: DataFrame, on: Sequence[str]):
-        self._entries, self._on = entries, list(on)
+        self._entries = entries
+        self._on = list(on)
         self._is_small = entries.count() <= _broadcast_limit(entries.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -46,7 +49,7 @@ def attach(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "i
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    """The most rows that may be broadcast; none in a session that has turned broadcast joins off."""
+    """The most rows that may be broadcast; very few in a session that has turned automatic broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
+        return _TINY_ROWS
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

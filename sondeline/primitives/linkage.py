@@ -110,7 +110,8 @@ def _nearby_cells(cells: DataFrame, reach: Reach) -> DataFrame:
 def _links(spots: DataFrame, cells: DataFrame, reach: Reach) -> DataFrame:
     """The pairs of cell ids (``a``, ``b``) between which some points are linked."""
     proven = F.exists("witnesses_a", lambda a: F.exists("witnesses_b", lambda b: reach.spans(a, b)))
-    pairs, links = _nearby_cells(cells, reach), []
+    pairs = _nearby_cells(cells, reach)
+    links = []
     for depth in count(1):
         possible = materialize(
             pairs.where(reach.spans(F.col("extent_a"), F.col("extent_b")))

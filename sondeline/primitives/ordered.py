@@ -56,7 +56,8 @@ def with_running(rows: DataFrame, slices: Slices, **outputs: Running) -> DataFra
 
     Each slice computes the totals of its own rows, and adds what the group's other slices carry in.
     """
-    key, sliced = [*slices.by, SLICE], slices.assign(rows)
+    key = [*slices.by, SLICE]
+    sliced = slices.assign(rows)
     # With the shuffle spelled out, the arguments of the window functions are computed after it.
     own = sliced.repartition(*key).withColumns({name: out.over(key, slices.order) for name, out in outputs.items()})
     if not slices.has_cuts:

@@ -33,7 +33,7 @@ def totals_so_far(probes: DataFrame, events: DataFrame, by: Sequence[str], time:
     parts = {f"_part_{name}": total for name, total in totals.items()}
     entering = events.dropna(subset=time).select(*by, *_place(events, time, _ENTERS), *contributions(parts))
     timeline = probes.select("*", *_place(probes, time, _PROBES)).unionByName(entering, allowMissingColumns=True)
-    running = dict(zip(totals, map(Running, of_partials(parts).values())))
+    running = {name.removeprefix("_part_"): Running(total) for name, total in of_partials(parts).items()}
     answered = along(timeline, by, _TIMELINE_ORDER, **running)
     return answered.where(F.col("_role") == _PROBES).select(*probes.columns, *totals)
 

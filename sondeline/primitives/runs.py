@@ -61,7 +61,8 @@ def _with_neighbors(rows: DataFrame, slices: Slices, tracks: Sequence[Column]) -
 def _pieces(values: DataFrame, slices: Slices, keep_lone_rows: bool) -> DataFrame:
     """One row per run within a slice, made of the row that opens it and the row that closes it."""
     opens, closes = (~F.col("value").eqNullSafe(F.col(other)) for other in ("_previous_value", "next_value"))
-    first_in_slice, last_in_slice = F.isnull("_previous_value"), F.isnull("next_value")
+    first_in_slice = F.isnull("_previous_value")
+    last_in_slice = F.isnull("next_value")
     needed = opens | closes if keep_lone_rows else (opens != closes) | first_in_slice | last_in_slice
     own = F.struct(*slices.order, "_number", first_in_slice.alias("first_in_slice"))
     in_track = Window.partitionBy(*slices.by, SLICE, "track").orderBy(*slices.order)
@@ -87,7 +88,8 @@ def _pieces(values: DataFrame, slices: Slices, keep_lone_rows: bool) -> DataFram
 def _joined(pieces: DataFrame, slices: Slices) -> DataFrame:
     """The runs that result when each slice's last piece is joined to an equal first piece of the next."""
     meeting = [*slices.by, "track", "_inside_of"]
-    in_order, start = Window.partitionBy(*meeting).orderBy(*slices.order), F.struct(*slices.order)
+    in_order = Window.partitionBy(*meeting).orderBy(*slices.order)
+    start = F.struct(*slices.order)
     left_open = F.lag(F.when(F.isnull("next_value"), F.col("value"))).over(in_order)
     completed = {
         "_starts_run": ~F.col("value").eqNullSafe(left_open),

@@ -4,6 +4,9 @@
 rows there. Time buckets do not cure that, because a busy sensor can fill one bucket, or one instant,
 with any number of rows. The cuts here follow the data instead. Where they fall affects only the
 balance of the work, never a result.
+
+``repartitionByRange`` cuts in the same spirit, but draws new bounds whenever a plan is evaluated. Two
+passes over a table would agree on them only through a stored copy of all its rows.
 """
 
 import json
@@ -37,7 +40,8 @@ class Slices:
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
-        self.by, self.order = list(by), list(order)
+        self.by = list(by)
+        self.order = list(order)
         key = [_as_integer(rows, name).alias(f"k{i}") for i, name in enumerate(self.by + self.order)]
         group = F.xxhash64(F.lit(0), *key[: len(self.by)])
         cuts = _choose_cuts(rows.select(group.alias("group"), *key))
@@ -105,7 +109,8 @@ def _binary_search(cuts: list[Key]) -> list[Column]:
     The first step compares with the middle cut, the second with one of the two quartile cuts, and so
     on. As separate projections they compile to Java, which a loop in a higher-order function does not.
     """
-    so_far, steps = F.col(SLICE), []
+    so_far = F.col(SLICE)
+    steps = []
     doubled = so_far * 2
     for digit in reversed(range(len(cuts).bit_length())):
         stride = 1 << digit

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -23,7 +23,7 @@ _DEFAULTS = {
     # Streams and dashboards run the same plans again and again. These two keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -43,9 +43,13 @@ _ONE_MACHINE = {
 }
 
 
-def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for ``spark-submit``. Results do not depend on the library's settings, only speed does."""
-    return _session({**_DEFAULTS, **CLUSTER_SETTINGS, **(settings or {})})
+def cluster_session() -> SparkSession:
+    """A session for ``spark-submit``, whose own settings take precedence over the library's.
+
+    Jobs give the same results in any session. The library's settings only make them faster or leaner.
+    """
+    preferred = _DEFAULTS | CLUSTER_SETTINGS
+    return _session({name: value for name, value in preferred.items() if not SparkContext.getSystemProperty(name)})
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

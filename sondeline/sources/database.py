@@ -152,8 +152,13 @@ class DatabaseTable:
         """
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise ValueError(f"{name!r} is not a plain table name")
-        self.database, self.name, self.schema, self.time = database, name, schema, time
-        self._split_by, self._definitions, self._ledger = split_by, definitions, f"{name}_batches"
+        self.database = database
+        self.name = name
+        self.schema = schema
+        self.time = time
+        self._split_by = split_by
+        self._definitions = definitions
+        self._ledger = f"{name}_batches"
         self._written = StructType([f for f in schema if "GENERATED" not in definitions.get(f.name, "")])
 
     def create(self) -> None:
@@ -213,7 +218,8 @@ class DatabaseTable:
     @contextmanager
     def _loaded(self, rows: DataFrame) -> Iterator[str]:
         """A new table that holds exactly these rows for the length of a ``with`` block."""
-        expected, load = rows.count(), f"{self.name}_load_{uuid.uuid4().hex[:12]}"
+        expected = rows.count()
+        load = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
         options = self.database.options(
             load, batchsize=_ROWS_PER_ROUND_TRIP, numPartitions=self.database.connections
         )

@@ -16,7 +16,9 @@ class Folder:
     """A path and the few things that the tables need to know about it."""
 
     def __init__(self, spark: SparkSession, path: str, write_options: Mapping[str, str] | None = None):
-        self.spark, self.path, self._write_options = spark, path.rstrip("/"), write_options or {}
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._write_options = write_options or {}
         self._files = self._hadoop_path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._added: list[str] = []
 

@@ -39,7 +39,8 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "timestamp"):
         """``time`` is the column by which :meth:`read_since` selects."""
-        self.schema, self.time = schema, time
+        self.schema = schema
+        self.time = time
         self._folder = Folder(spark, path)
         self._with_batch = schemas.schema(schema, batch=StringType())
         self._newest_second: dict[str, float] = {}
@@ -75,7 +76,8 @@ class BatchTable:
         The object notes the newest time of each batch once, and then opens only the batches that reach
         the moment. A viewer who keeps asking for a trailing range thus never reads the history again.
         """
-        moment, stored = in_utc(moment), self.batches()
+        moment = in_utc(moment)
+        stored = self.batches()
         if unseen := [batch for batch in stored if batch not in self._newest_second]:
             timed = self._read_batches(unseen).dropna(subset=self.time)
             newest = timed.groupBy("batch").agg(F.max(F.unix_seconds(self.time)))
@@ -95,7 +97,8 @@ class DayTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
-        self.schema, self.time = schema, time
+        self.schema = schema
+        self.time = time
         self._folder = Folder(spark, path)
         self._with_date = schemas.schema(schema, event_date=DateType())
 
@@ -107,6 +110,10 @@ class DayTable:
         """Make the rows the whole content of the days they fall on; other days stay as they are."""
         self._write(rows, "overwrite")
 
+    def days(self) -> list[date]:
+        """The days that have rows, in ascending order."""
+        return [date.fromisoformat(name.removeprefix("event_date=")) for name in self._folder.names("event_date=[0-9]")]
+
     def read_with_date(self) -> DataFrame:
         """All rows, each with its ``event_date``."""
         return _read(self._folder, self._with_date)
@@ -127,8 +134,7 @@ class DayTable:
 
     def read_days(self, wanted: Callable[[date], bool]) -> DataFrame:
         """The rows of the wanted days, without opening the folders of other days."""
-        dated = self._folder.names("event_date=[0-9]")
-        names = [name for name in dated if wanted(date.fromisoformat(name.removeprefix("event_date=")))]
+        names = [f"event_date={day}" for day in self.days() if wanted(day)]
         return _read_partitions(self._folder, self._with_date, names).drop("event_date")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
@@ -158,7 +164,9 @@ class SnapshotTable:
         ``initial`` is the content before the first version: a copy of it that costs nothing to make.
         """
         self.schema = schema
-        self._folder, self._keep, self._initial = Folder(spark, path), keep, initial
+        self._folder = Folder(spark, path)
+        self._keep = keep
+        self._initial = initial
 
     def publish(self, rows: DataFrame, label: str = "refresh") -> None:
         """Make the rows the table's content."""

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from sondeline import schemas
 from sondeline.functions.times import in_utc
-from sondeline.sources.folders import Folder, conform, no_rows
+from sondeline.sources.folders import Folder, conform
+
+_DELIVERY = "delivery-"
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
 _ROW_BITS = 33
@@ -61,19 +63,18 @@ class FolderTopic:
     Messages come in numbered deliveries. Each appears at once, so no micro-batch holds a part of one.
     """
 
-    _SCHEMA = schemas.schema(schemas.MESSAGE).add("delivery", "long")
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path, _SMALL_ROW_GROUPS)
-        if not self._folder.names("delivery="):
-            # An empty first delivery shows a stream that starts now how the folder is partitioned.
-            self._folder.add("delivery=0", no_rows(spark, schemas.MESSAGE))
+        self._folder.create()
 
     def stream(self, after: int = 0) -> DataFrame:
         """The messages of the deliveries after that one, as a stream."""
-        messages = self.spark.readStream.schema(self._SCHEMA).parquet(self._folder.path)
-        return messages.where(F.col("delivery") > after).drop("delivery")
+        messages = self.spark.readStream.schema(schemas.MESSAGE).parquet(self._folder.path, recursiveFileLookup=True)
+        if not after:
+            return messages
+        delivery = F.regexp_extract("_metadata.file_path", rf"/{_DELIVERY}(\d+)/[^/]+$", 1)
+        return messages.where(delivery.cast("long") > after)
 
     def subscribe(self, starting: str, bookmark: str) -> DataFrame:
         """A stream from the earliest or latest position, as of the first call with that ``bookmark`` folder."""
@@ -84,14 +85,13 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages delivered so far."""
-        return self.spark.read.schema(self._SCHEMA).parquet(self._folder.path).drop("delivery")
+        return self.spark.read.schema(schemas.MESSAGE).parquet(self._folder.path, recursiveFileLookup=True)
 
     def publish(self, payloads: DataFrame) -> None:
         """Deliver each row's ``value`` as a new message, after all earlier ones."""
-        first_offset = self.read().agg(F.max("topic_offset") + 1).first()[0] or 0
         position = {
             "topic_partition": F.spark_partition_id(),
-            "topic_offset": F.monotonically_increasing_id() % (1 << _ROW_BITS) + first_offset,
+            "topic_offset": F.monotonically_increasing_id() % (1 << _ROW_BITS) + self._next_offset(),
             "broker_time": F.current_timestamp(),
         }
         self.deliver(payloads.withColumns(position))
@@ -112,11 +112,16 @@ class FolderTopic:
                 self._folder.reveal(f"{draft}/part={number}", self._next_delivery())
             yield
 
+    def _next_offset(self) -> int:
+        if self._last_delivery() == 0:
+            return 0
+        return self.read().agg(F.max("topic_offset") + 1).first()[0] or 0
+
     def _next_delivery(self) -> str:
-        return f"delivery={self._last_delivery() + 1}"
+        return f"{_DELIVERY}{self._last_delivery() + 1}"
 
     def _last_delivery(self) -> int:
-        return max(int(name.removeprefix("delivery=")) for name in self._folder.names("delivery="))
+        return max((int(name.removeprefix(_DELIVERY)) for name in self._folder.names(_DELIVERY)), default=0)
 
 
 def write_line_files(messages: DataFrame, path: str) -> None:

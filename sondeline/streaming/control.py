@@ -5,7 +5,6 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,27 +67,6 @@ class StreamSettings:
             return self.start(stream, append)
 
 
-class CrashingSettings(StreamSettings):
-    """For recovery drills: a query dies after it has handled a batch, but before Spark records that."""
-
-    _CAUSE = "crash of a recovery drill"
-
-    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        def handle_then_crash(rows: DataFrame, batch: str) -> None:
-            handle(rows, batch)
-            raise RuntimeError(self._CAUSE)
-
-        return super().start(stream, handle_then_crash, mode)
-
-    def await_crash(self, query: StreamingQuery) -> None:
-        """Wait for the query to die of the drill. Any other failure is raised."""
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as failure:
-            if self._CAUSE not in str(failure):
-                raise
-
-
 @contextmanager
 def running(*starters: Callable[[], StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Start the queries for a ``with`` block; however the block ends, none of them is left running."""

@@ -58,7 +58,8 @@ def _without_nearby_copies(readings: DataFrame) -> DataFrame:
     Spark shuffles every row to the state that knows it, so a device that is stuck resending one message
     would load a single task. Streams have no built-in operator that merges rows within a task.
     """
-    fields, columns = list(codec.FIELDS), readings.columns
+    fields = list(codec.FIELDS)
+    columns = readings.columns
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -148,6 +148,13 @@ def test_there_are_no_more_climates_than_distinct_points(spark):
     assert_same_rows(rows_of(found, "sensor_id", "cluster", "distance"), [(1, 1, 0.0), (2, 2, 0.0), (3, 1, 0.0)])
 
 
+@pytest.mark.parametrize("sensors", [1, 3])
+def test_sensors_that_are_all_alike_form_one_climate(spark, sensors):
+    rows = [{"sensor_id": i, "avg_temp": 0.1, "avg_humidity": 0.3, "avg_co2": 1.0} for i in range(sensors)]
+    found = climates.cluster_climates(table(spark, schemas.STORED_WINDOW, rows))
+    assert rows_of(found, "sensor_id", "cluster", "distance") == [(i, 1, 0.0) for i in range(sensors)]
+
+
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     windows = frame(data_dir, "sensor_data_agg", "sensor_id", *CLIMATE)
     expected = []

@@ -16,7 +16,8 @@ from sondeline.sources.folders import Folder
 from sondeline.sources.tables import BatchTable
 from sondeline.sources.topic import FolderTopic, stream_line_files, write_line_files
 from sondeline.streaming import alerts, derived, ingest, views
-from sondeline.streaming.control import CrashingSettings, StreamSettings
+from sondeline.streaming.control import StreamSettings
+from sondeline.streaming.drills import CrashingSettings
 from sondeline.streaming.escalations import Escalations
 from tests.support import assert_same_rows, at, messages, payload, rows_of, run_sql
 
@@ -74,6 +75,14 @@ def test_open_windows_survive_a_crash_and_closed_ones_never_change(spark, tmp_pa
     assert rows_of(windows.read(), "window_start", "avg_temp") == [(at(0), 10.0), (at(60), 2.0)]
 
 
+@pytest.mark.parametrize("max_lead, minutes", [(None, [0]), (timedelta(hours=1), [0, 1])])
+def test_a_reading_from_the_far_future_closes_all_windows_unless_it_is_distrusted(site, max_lead, minutes):
+    rules = ingest.WindowRules(max_lead=max_lead)
+    for delivery in ((payload(0), payload(1e9, 2)), (payload(60), payload(240))):
+        ingest.start_windows(site.send(*delivery), site.tables.windows, site.settings, rules).awaitTermination()
+    assert rows_of(site.tables.windows.read(), "window_start") == [(at(60 * minute),) for minute in minutes]
+
+
 def test_a_new_checkpoint_does_not_mistake_its_batches_for_stored_ones(site):
     stream = site.send(payload(0))
     for checkpoint in ("first", "second"):
