@@ -49,7 +49,7 @@ def interpret(parsed: DataFrame, whole_seconds: bool = False) -> DataFrame:
     A time needs one to six fraction digits; ``whole_seconds`` also accepts one without any.
     """
     rules = {
-        "timestamp": _event_time(F.col("timestamp"), whole_seconds),
+        "timestamp": _computed_once(_event_time(F.col("timestamp"), whole_seconds)),
         "status": normalized("status"),
         **finite_columns(*schemas.MEASURES, *schemas.LOCATION),
     }
@@ -70,11 +70,15 @@ def _with_sent_object(messages: DataFrame, shape: DataType) -> DataFrame:
     # payload has to end where its object ends.
     text = F.concat(F.lit("["), F.try_validate_utf8(F.col("value").cast("string")), F.lit(",{}]"))
     items = F.from_json(text, ArrayType(shape), {"allowSingleQuotes": "false"})
-    # Filters are not pushed through a generator; otherwise each would get its own copy of the parser.
-    parsed = messages.withColumn("_items", F.explode(F.array(items)))
+    parsed = messages.withColumn("_items", _computed_once(items))
     return parsed.withColumn("_sent", F.when(F.size("_items") == 2, F.get("_items", 0)))
 
 
 def _event_time(text: Column, whole_seconds: bool) -> Column:
     pattern = rf"\A{_WHOLE_SECONDS}{_FRACTION}{'?' if whole_seconds else ''}\z"
     return F.when(text.rlike(pattern), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def _computed_once(costly: Column) -> Column:
+    """The value behind a generator. Spark pushes no filter through one, so none gets its own copy of the work."""
+    return F.explode(F.array(costly))

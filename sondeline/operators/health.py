@@ -13,7 +13,7 @@ from sondeline.functions.status import LOW_BATTERY, MALFUNCTION, NORMAL, WARNING
 from sondeline.functions.times import MINUTE, SECOND, floor_time, in_units, in_utc, micros, micros_between
 from sondeline.functions.totals import count_of, max_of, mean_from_parts, mean_parts, min_of
 from sondeline.operators.selection import READING_ORDER, identified
-from sondeline.primitives.ordered import Running, row_number, with_previous, with_running
+from sondeline.primitives.ordered import Running, row_number, sliced_with_previous, with_previous, with_running
 from sondeline.primitives.ranges import trailing_totals
 from sondeline.primitives.runs import find_runs
 from sondeline.primitives.slices import Slices
@@ -56,7 +56,8 @@ def episodes(readings: DataFrame) -> DataFrame:
     """Each unbroken run of a sensor's warnings or malfunctions, with the reading that ended it."""
     rows = identified(readings).select("sensor_id", *READING_ORDER, "status")
     slices = Slices(rows, _SENSOR, READING_ORDER)
-    runs = find_runs(rows, slices, [F.struct("status")], wanted=F.col("value.status").isin(WARNING, MALFUNCTION))
+    alarming = F.col("value.status").isin(WARNING, MALFUNCTION)
+    runs = find_runs(slices.assign(rows), slices, [F.struct("status")], wanted=alarming)
     return with_running(materialize(runs), slices, episode=row_number()).select(
         "sensor_id",
         "episode",
@@ -143,8 +144,9 @@ def glitches(
         "before": Running(max_of(point), inclusive=False),
         "after": Running(min_of(point), ahead=True, inclusive=False),
     }
+    last_stored = (F.max_by(name, "id").alias(name) for name in ("id", *steps))
     return (
-        with_running(_last_per_instant(readings, "id", *steps), slices, **neighbors)
+        with_running(readings.groupBy("sensor_id", "timestamp").agg(*last_stored), slices, **neighbors)
         .where(micros_between("before.timestamp", "timestamp") <= micros(within))
         .where(micros_between("timestamp", "after.timestamp") <= micros(within))
         .select("id", "sensor_id", "timestamp", F.inline(F.array(*starmap(judged, steps.items()))))
@@ -182,10 +184,9 @@ def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
 
     Replayed copies do not lengthen a run, and neither a missing value nor a silence breaks one.
     """
-    readings = identified(readings)
-    slices = Slices(readings, _SENSOR, ["timestamp"])
+    kept, slices = _last_per_instant(identified(readings))
     probes = [finite(measure) for measure in schemas.AIR_MEASURES]
-    runs = find_runs(_last_per_instant(readings, *schemas.AIR_MEASURES), slices, probes, min_length=min_readings)
+    runs = find_runs(kept, slices, probes, min_length=min_readings)
     return runs.select(
         "sensor_id",
         F.lit(list(schemas.AIR_MEASURES))[F.col("track")].alias("metric"),
@@ -198,9 +199,8 @@ def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
 
 def placements(readings: DataFrame) -> DataFrame:
     """Where each sensor stood from when to when, as numbered versions; the current one has no end."""
-    placed = identified(readings).where(is_finite(*schemas.LOCATION))
-    slices = Slices(placed, _SENSOR, ["timestamp"])
-    runs = find_runs(_last_per_instant(placed, *schemas.LOCATION), slices, [F.struct(*schemas.LOCATION)])
+    kept, slices = _last_per_instant(identified(readings).where(is_finite(*schemas.LOCATION)))
+    runs = find_runs(kept, slices, [F.struct(*schemas.LOCATION)])
     return with_running(materialize(runs), slices, version=row_number()).select(
         "sensor_id",
         F.col("version").cast("int"),
@@ -230,6 +230,8 @@ def smoothed_co2(readings: DataFrame, alpha: float = 0.1) -> DataFrame:
     return exponential_smoothing(rows.where(is_finite("co2_level")), _SENSOR, READING_ORDER, "co2_level", alpha)
 
 
-def _last_per_instant(readings: DataFrame, *columns: str) -> DataFrame:
-    """Of a sensor's readings with one time, those columns of the one that was stored last."""
-    return readings.groupBy("sensor_id", "timestamp").agg(*(F.max_by(c, "id").alias(c) for c in columns))
+def _last_per_instant(readings: DataFrame) -> tuple[DataFrame, Slices]:
+    """Of a sensor's readings with one time, the one that was stored last; with the slices in which they lie."""
+    slices = Slices(readings.withColumn("last_first", F.bitwise_not("id")), _SENSOR, ["timestamp", "last_first"])
+    repeats_time = F.col("timestamp").eqNullSafe(F.col("previous_timestamp"))
+    return sliced_with_previous(slices, ["timestamp"]).where(~repeats_time), slices

@@ -41,14 +41,14 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], colu
 
     Each slice starts with a copy of the last row of the slice before, so the slices are independent.
     """
-    in_slice = Window.partitionBy(*by, SLICE).orderBy(*order)
-    return (
-        Slices(rows, by, order)
-        .overlapping()
-        .withColumns({f"previous_{name}": F.lag(name).over(in_slice) for name in columns})
-        .where(~F.col(IS_COPY))
-        .drop(SLICE, IS_COPY)
-    )
+    return sliced_with_previous(Slices(rows, by, order), columns).drop(SLICE)
+
+
+def sliced_with_previous(slices: Slices, columns: Sequence[str]) -> DataFrame:
+    """:func:`with_previous` for the rows of the slices. They keep ``SLICE``, so further windows need no shuffle."""
+    in_slice = Window.partitionBy(*slices.by, SLICE).orderBy(*slices.order)
+    previous = {f"previous_{name}": F.lag(name).over(in_slice) for name in columns}
+    return slices.overlapping().withColumns(previous).where(~F.col(IS_COPY)).drop(IS_COPY)
 
 
 def with_running(rows: DataFrame, slices: Slices, **outputs: Running) -> DataFrame:

@@ -14,23 +14,24 @@ from sondeline.primitives.slices import SLICE, Slices
 
 
 def find_runs(
-    rows: DataFrame, slices: Slices, tracks: Sequence[Column], wanted: Column | None = None, min_length: int = 1
+    sliced: DataFrame, slices: Slices, tracks: Sequence[Column], wanted: Column | None = None, min_length: int = 1
 ) -> DataFrame:
     """One row per longest series of a group's consecutive rows in which a track keeps its value.
 
-    Each of the ``tracks`` is followed separately, and skips the rows in which it is null. The first
-    column of the order is the time. ``wanted`` is a condition on ``value`` that picks the runs to report.
+    The rows already have their ``SLICE``, and the first column of the order is the time. Each of the
+    ``tracks`` is followed separately, and skips the rows in which it is null. ``wanted`` is a condition on
+    ``value`` that picks the runs to report.
 
     The result has the group, the order columns of the run's first row, ``track`` (the index in
     ``tracks``), ``value``, ``last_at``, ``length``, and ``next_at`` and ``next_value`` of the row after
     the run, which are null if there is none.
     """
     reported = (F.col("length") >= min_length) & (F.lit(True) if wanted is None else wanted)
-    pieces = _pieces(_with_neighbors(rows, slices, tracks), slices, keep_lone_rows=min_length <= 1)
+    pieces = _pieces(_with_neighbors(sliced, slices, tracks), slices, keep_lone_rows=min_length <= 1)
     return _joined(pieces.where(F.col("_at_edge") | reported), slices).where(reported)
 
 
-def _with_neighbors(rows: DataFrame, slices: Slices, tracks: Sequence[Column]) -> DataFrame:
+def _with_neighbors(sliced: DataFrame, slices: Slices, tracks: Sequence[Column]) -> DataFrame:
     """One row per row and track with a value, with its number and its neighbors within the slice.
 
     All tracks share one shuffle and one sort; the rows are multiplied only afterwards.
@@ -50,8 +51,7 @@ def _with_neighbors(rows: DataFrame, slices: Slices, tracks: Sequence[Column]) -
         )
 
     return (
-        slices.assign(rows)
-        .withColumns(named)
+        sliced.withColumns(named)
         .withColumn("_tracks", F.array(*(describe(index, name) for index, name in enumerate(named))))
         .select(*slices.by, SLICE, *slices.order, F.inline("_tracks"))
         .where(F.isnotnull("value"))

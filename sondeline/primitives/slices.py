@@ -25,6 +25,8 @@ SLICES_PER_TASK = 16
 MAX_CUTS = 16_384
 # Drawing several keys for each cut evens out the sizes of the slices.
 _DRAWS_PER_CUT = 4
+# Only one key in this many can be drawn at all, so that a small table is not cut into crumbs.
+_KEYS_PER_DRAW = 16
 
 Key = tuple[int | None, ...]
 
@@ -86,7 +88,9 @@ def _choose_cuts(keys: DataFrame) -> dict[int, list[Key]]:
     draws = _DRAWS_PER_CUT * min(SLICES_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_CUTS)
     one_per_hash_class = (
         keys.withColumn("lot", F.xxhash64(*keys.columns))
-        .groupBy(F.pmod("lot", F.lit(draws)))
+        .withColumn("hash_class", F.pmod("lot", F.lit(draws * _KEYS_PER_DRAW)))
+        .where(F.col("hash_class") < draws)
+        .groupBy("hash_class")
         .agg(*(F.min_by(name, "lot") for name in keys.columns))
     )
     drawn = defaultdict(list)

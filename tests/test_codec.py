@@ -75,7 +75,8 @@ def test_encoding_and_decoding_is_an_exact_round_trip(spark):
 
 def test_filters_do_not_multiply_the_parsing(spark):
     lines = spark.range(3).select(F.col("id").cast("string").cast("binary").alias("value"))
-    assert plan_of(codec.decode(lines).where("sensor_id > 1 AND timestamp IS NOT NULL")).count("from_json") == 1
+    plan = plan_of(codec.decode(lines).where("sensor_id > 1 AND timestamp IS NOT NULL"))
+    assert plan.count("from_json") == plan.count("RLIKE") == 1
 
 
 def test_the_first_reason_to_reject_a_message_is_given(spark):

@@ -23,7 +23,7 @@ SERIES = "key long, step long, value long"
 def series() -> dict[int | None, list[int | None]]:
     """The values of a few long series and many short ones, in order."""
     rng = random.Random(1)
-    lengths = {5: 900, None: 300, -2: 200} | {key: rng.randint(1, 4) for key in range(10, 60)}
+    lengths = {5: 3_000, None: 1_000, -2: 600} | {key: rng.randint(1, 4) for key in range(10, 60)}
     values = {key: [rng.choice((1, 1, 1, 2, 9, None)) for _ in range(length)] for key, length in lengths.items()}
     values[5][200:700] = [4] * 500
     return values
@@ -35,6 +35,12 @@ def rows(spark, series):
     return table(spark, SERIES, random.Random(2).sample(listed, len(listed)))
 
 
+def test_the_long_series_are_cut_several_times_and_the_short_ones_never(rows):
+    sliced = Slices(rows, ["key"], ["step"]).assign(rows)
+    slices = dict(rows_of(sliced.groupBy("key").agg(F.count_distinct(SLICE))))
+    assert all(count > 5 if key in (5, None, -2) else count == 1 for key, count in slices.items())
+
+
 def test_every_row_appears_once_with_the_row_before_it(rows, series):
     expected = [
         (key, step, value, *((step - 1, values[step - 1]) if step else (None, None)))
@@ -77,7 +83,7 @@ def test_a_dominant_key_with_a_single_time_is_still_cut_into_small_slices(spark)
 def test_slices_follow_the_order_at_the_width_of_a_large_cluster(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 4_000)
-    crowd = session.range(300_000, numPartitions=4)
+    crowd = session.range(5_000_000, numPartitions=4)
     sliced = Slices(crowd, [], ["id"]).assign(crowd)
     session.conf.set("spark.sql.shuffle.partitions", 4)
     spans = rows_of(sliced.groupBy(SLICE).agg(F.min("id"), F.max("id")))
@@ -88,7 +94,8 @@ def test_slices_follow_the_order_at_the_width_of_a_large_cluster(spark):
 @pytest.mark.parametrize("min_length", [1, 2, 4])
 def test_runs_are_whole_however_many_slices_they_span(rows, series, min_length):
     tracks = [F.col("value"), F.coalesce("value", F.lit(0))]
-    runs = find_runs(rows, Slices(rows, ["key"], ["step"]), tracks, F.col("value") != 2, min_length)
+    slices = Slices(rows, ["key"], ["step"])
+    runs = find_runs(slices.assign(rows), slices, tracks, F.col("value") != 2, min_length)
     expected = []
     for key, values in series.items():
         skipping_nulls = [(step, value) for step, value in enumerate(values) if value is not None]
