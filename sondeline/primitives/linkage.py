@@ -28,9 +28,10 @@ _SPLIT = 4
 # How many of a box's spots are compared directly. Two boxes with no more than these are decided.
 _WITNESSES = 16
 
+# A cell is a square on the map during one slab of time, which is as long as the gap.
 _CELL = ("slab", "cell_x", "cell_y")
-# Steps to the cells that may hold linked points, each pair of cells being visited from one side.
-_NEARBY = [step for step in product((0, 1), range(-2, 3), range(-2, 3)) if step > (0, 0, 0)]
+# Cells meet in blocks of this many along each axis. The five that a cell can reach lie in exactly two blocks.
+_BLOCK = 4
 _AXES = ("x", "y", "t")
 
 
@@ -100,9 +101,17 @@ def _as_side(boxes: DataFrame, side: str) -> DataFrame:
 
 
 def _nearby_cells(cells: DataFrame, reach: Reach) -> DataFrame:
-    """Pairs of cells that lie close, with their ids as ``a`` and ``b``."""
-    steps = F.lit([[slabs * micros(reach.gap), dx, dy] for slabs, dx, dy in _NEARBY])
-    meets = [F.col("box_a")[name] + F.col("step")[i] == F.col("box_b")[name] for i, name in enumerate(_CELL)]
+    """Each pair of cells that lie in nearby blocks, once, with their ids as ``a`` and ``b``."""
+    a = F.col("box_a")
+    b = F.col("box_b")
+    step = F.col("step")
+    steps = F.lit([list(offsets) for offsets in product((0, micros(reach.gap)), (-2, 2), (-2, 2))])
+    meets = [
+        round_down((a["cell_x"] + step[1]) / _BLOCK) == round_down(b["cell_x"] / _BLOCK),
+        round_down((a["cell_y"] + step[2]) / _BLOCK) == round_down(b["cell_y"] / _BLOCK),
+        a["slab"] + step[0] == b["slab"],
+        a < b,
+    ]
     pairs = _as_side(cells, "a").withColumn("step", F.explode(steps)).join(_as_side(cells, "b"), meets)
     return pairs.withColumnsRenamed({"id_a": "a", "id_b": "b"})
 

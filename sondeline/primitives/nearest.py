@@ -12,9 +12,10 @@ from sondeline.session import materialize
 
 # Cell sides of nested grids, each twice the one before. The last grid is the plane as one cell.
 _SIDES = [2.0**exponent for exponent in range(-32, 17)] + [math.inf]
+_ROUNDING_MARGIN = 1e-6
 
 _SPOT = ("x", "y")
-_CELL = ("side", "cell_x", "cell_y")
+_CELL = ("cell_x", "cell_y", "side")
 
 
 def nearest_neighbors(points: DataFrame, count: int) -> DataFrame:
@@ -28,15 +29,8 @@ def nearest_neighbors(points: DataFrame, count: int) -> DataFrame:
     """
     needed = count + 1
     candidates = materialize(top_rows(points, _SPOT, ["id"], needed).drop("position"))
-    searches = materialize(_search_sides(candidates, needed))
-    sides_in_use = searches.agg(F.collect_set("side")).first()[0]
-    placed = _in_grids(candidates, sides_in_use).select(*_CELL, F.struct(*points.columns).alias("neighbor"))
-    for axis in _SPOT:
-        searches = searches.withColumn(f"cell_{axis}", F.explode(_cells_around(axis)))
-    distance = F.sqrt(squared_length(*(F.col(axis) - F.col("neighbor")[axis] for axis in _SPOT)))
-    compared = Lookup(searches, _CELL).join(placed).withColumn("distance", distance)
     per_spot = (
-        top_rows(compared, _SPOT, ["distance", "neighbor.id"], needed)
+        top_rows(_within_reach(candidates, needed), _SPOT, ["distance", "neighbor.id"], needed)
         .groupBy(*_SPOT)
         .agg(F.sort_array(F.collect_list(F.struct("position", "distance", "neighbor"))).alias("nearest"))
     )
@@ -48,6 +42,23 @@ def nearest_neighbors(points: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _within_reach(candidates: DataFrame, needed: int) -> DataFrame:
+    """Each spot with every ``neighbor`` that can be among its ``needed`` nearest points, and its ``distance``."""
+    searches = materialize(_search_sides(candidates, needed))
+    sides_in_use = searches.agg(F.collect_set("side")).first()[0]
+    placed = _in_grids(candidates, sides_in_use).select(*_CELL, F.struct(*candidates.columns).alias("neighbor"))
+    searches = searches.withColumn("reach", _farthest_corner())
+    for axis in _SPOT:
+        searches = searches.withColumn(f"cell_{axis}", F.explode(_cells_in_reach(axis)))
+    distance = F.sqrt(squared_length(*(F.col(axis) - F.col("neighbor")[axis] for axis in _SPOT)))
+    return (
+        Lookup(searches, _CELL)
+        .join(placed)
+        .where(distance <= F.col("reach") * F.col("side"))
+        .select(*_SPOT, "neighbor", distance.alias("distance"))
+    )
+
+
 def _in_grids(points: DataFrame, sides: list[float]) -> DataFrame:
     """Each point once per grid, with its cell there."""
     cells = {f"cell_{axis}": round_down(F.col(axis) / F.col("side")) for axis in _SPOT}
@@ -68,7 +79,15 @@ def _search_sides(candidates: DataFrame, needed: int) -> DataFrame:
     )
 
 
-def _cells_around(axis: str) -> Column:
-    """The cells along one axis within 1.5 sides of the spot, which is more than its cell's diagonal."""
-    first = round_down(F.col(axis) / F.col("side") - 1.5)
-    return F.array_distinct(F.array(*(first + step for step in range(4))))
+def _farthest_corner() -> Column:
+    """The distance, in sides, from a spot to the farthest corner of its cell. Enough points lie within it."""
+    scaled = (F.col(axis) / F.col("side") for axis in _SPOT)
+    return F.hypot(*(F.abs(place - round_down(place) - 0.5) + 0.5 for place in scaled)) + _ROUNDING_MARGIN
+
+
+def _cells_in_reach(axis: str) -> Column:
+    """The cells along one axis within ``reach`` of the spot. A reach is below 1.5 sides, so they are at most four."""
+    place = F.col(axis) / F.col("side")
+    first = round_down(place - F.col("reach"))
+    last = round_down(place + F.col("reach"))
+    return F.array_distinct(F.array(*(F.least(first + step, last) for step in range(4))))

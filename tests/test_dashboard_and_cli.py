@@ -1,6 +1,7 @@
 """The dashboard's views, and the whole chain as it is run from the command line."""
 
 from datetime import UTC
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -37,6 +38,16 @@ def test_all_jobs_are_listed(capsys):
     assert all(f"{name}(" in listed for name in all_jobs())
 
 
+def test_one_job_is_described_in_full(capsys):
+    main(["list", "open_alerts"])
+    assert capsys.readouterr().out.split()[1:] == all_jobs()["open_alerts"].__doc__.split()
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_takes_parameters_from_the_command_line(spark, odd_dir, tmp_path):
     parameters = ["as_of=2025-05-14T03:00+01:00", "minutes=30", "sensor_id=7"]
     main(["run", "recent_windows", odd_dir, *parameters, "--save", f"{tmp_path}/result"])
