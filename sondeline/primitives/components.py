@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sondeline.primitives.joins import spread_join
 from sondeline.session import materialize
 
 # A graph that has shrunk to this many edges, a few megabytes, is finished by one task.
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_contract(edges, steps[-1]))
     labels = _label_small_graph(edges)
     for leaders in reversed(steps):
-        labels = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
+        labels = spread_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return labels
@@ -44,10 +45,11 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = edges
     for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, f"leader_{end}"), end)
+        led = spread_join(led, leaders.toDF(end, f"leader_{end}"), [end], counts=edges.groupBy(end).count())
     ends = ("leader_a", "leader_b")
-    between_leaders = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    between_leaders = led.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return between_leaders.where(F.col("a") != F.col("b")).distinct()
 
 

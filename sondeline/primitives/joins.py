@@ -2,45 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from sondeline.session import materialize, shuffle_partitions
 
-# Lookup tables hold a few numbers per row, so this many rows are some tens of megabytes.
-BROADCAST_ROWS_SETTING = "spark.sondeline.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
-# This many are a few kilobytes, less than the plan that goes out with every task.
-_TINY_ROWS = 250
+# A table is broadcast if its rows take no more than this many bytes in memory.
+BROADCAST_BYTES_SETTING = "spark.sondeline.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 24 << 20
 
-# Over how many tasks a frequent key is spread. A key is frequent from one in that many rows on.
-MIN_SALTS, MAX_SALTS = 32, 1_000
+# A key gets one salt for this many rows. Only the most frequent keys are salted, which bounds what is
+# broadcast about them; any other key holds at most one in MAX_SALTED_KEYS rows.
+ROWS_PER_SALT = 100
+MAX_SALTED_KEYS = 4_096
+# Salts fall to tasks by their hash, so it takes several per task to load all of them evenly.
+_SALTS_PER_TASK = 4
+
+_SLOT_BYTES = 8
 
 
 class Lookup:
-    """A table that is cheap to read again. It is counted once, and then joined in the way its size allows.
+    """A table that is cheap to read again. It is measured once, and then joined in the way its size allows.
 
-    A small one is broadcast. A large one is shuffled; the keys that dominate the other side are then
-    spread over many tasks, each of which gets its own copy of their entries.
+    A small one is broadcast. A large one goes through :func:`spread_join`.
     """
 
     def __init__(self, entries: DataFrame, on: Sequence[str]):
         self._entries = entries
         self._on = list(on)
-        self._is_small = entries.count() <= _broadcast_limit(entries.sparkSession)
+        limit = int(entries.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._is_small = (entries.agg(F.sum(_bytes(F.struct("*"), entries.schema))).first()[0] or 0) <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the entries; ``how`` is inner, left, left_semi or left_anti."""
         if self._is_small:
             return rows.join(F.broadcast(self._entries), self._on, how)
-        salts = min(max(shuffle_partitions(rows.sparkSession), MIN_SALTS), MAX_SALTS)
-        key_hash = F.xxhash64(*self._on)
-        frequent = rows.select(key_hash.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
-        copies = F.when(key_hash.isin(frequent), salts).otherwise(1)
-        copied = self._entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        # Unlike a random salt, this one is the same when a lost task is run again.
-        salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), copies))
-        return salted.join(copied.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
+        return spread_join(rows, self._entries, self._on, how)
 
 
 def attach(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,8 +46,46 @@ def attach(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "i
     return Lookup(materialize(entries), on).join(rows, how)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The most rows that may be broadcast; very few in a session that has turned automatic broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return _TINY_ROWS
-    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+def spread_join(
+    rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that spreads the rows of a frequent key over many tasks, each with a copy of its entries.
+
+    ``how`` is inner, left, left_semi or left_anti. A caller that already has the ``count`` of rows per key
+    passes it as ``counts``, which saves a pass over the rows. Rough counts give the same result.
+    """
+    on = list(on)
+    counts = rows.groupBy(*on).count() if counts is None else counts
+    most = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most))
+    frequent = F.broadcast(
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *on)
+        .limit(MAX_SALTED_KEYS)
+        .select(*on, wanted.cast("int").alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    salt = F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), salts)
+    salted = rows.join(frequent, on, "left").withColumn("_salt", salt).drop("_salts")
+    copied = entries.join(frequent, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what the value takes in a row: a slot, and its content if that has no fixed size."""
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    match kind:
+        case StructType():
+            content = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case ArrayType():
+            content = F.aggregate(value, slot, lambda total, element: total + _bytes(element, kind.elementType))
+        case MapType():
+            return _bytes(F.map_keys(value), ArrayType(kind.keyType)) + _bytes(
+                F.map_values(value), ArrayType(kind.valueType)
+            )
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case _:
+            return slot
+    return slot + F.coalesce(content, F.lit(0))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sondeline.functions.totals import count_of, min_of, sum_of
-from sondeline.primitives.joins import BROADCAST_ROWS_SETTING, attach
+from sondeline.primitives.joins import BROADCAST_BYTES_SETTING, attach
 from sondeline.primitives.ranges import range_totals, totals_so_far, trailing_totals
 from tests.support import assert_same_rows, at, plan_of, rows_of, table
 
@@ -68,24 +68,33 @@ def test_totals_equal_those_of_the_covered_events(spark, probes, events, compute
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("limit", [1_000, 10])
+@pytest.mark.parametrize("limit", [10_000, 100])
 def test_a_lookup_is_broadcast_only_within_its_limit_and_joins_alike_beyond(spark, how, limit):
     session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS_SETTING, limit)
+    session.conf.set(BROADCAST_BYTES_SETTING, limit)
     keys = [7] * 200 + [None] * 100 + list(range(100))
     rows = table(session, "key long, row long", [(key, i) for i, key in enumerate(keys)]).repartition(5)
     entries = table(session, "key long, entry long", [(key, key) for key in range(50)] + [(7, -1), (None, -2)])
     joined = attach(rows, entries, ["key"], how)
-    assert ("Broadcast" in plan_of(joined)) == (limit == 1_000)
+    assert ("SortMergeJoin" in plan_of(joined)) == (limit == 100)
     assert rows_of(joined) == rows_of(rows.join(entries, "key", how))
 
 
-def test_a_dominant_key_is_spread_over_the_tasks_where_broadcasts_are_turned_off(spark):
+@pytest.mark.parametrize("content", ["repeat('x', 5000)", "sequence(1, 1000)", "map(1, array(repeat('x', 5000)))"])
+def test_a_few_wide_entries_are_not_broadcast(spark, content):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_BYTES_SETTING, 10_000)
+    keys = session.range(10).toDF("key")
+    assert "SortMergeJoin" not in plan_of(attach(keys, keys, ["key"]))
+    assert "SortMergeJoin" in plan_of(attach(keys, keys.withColumn("entry", F.expr(content)), ["key"]))
+
+
+def test_a_dominant_key_is_spread_over_the_tasks_beyond_the_limit(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, 0)
     session.conf.set("spark.sql.adaptive.enabled", False)
     rows = session.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1_000))
     joined = attach(rows, session.range(1_000).toDF("key"), ["key"])
     sizes = [size for _, size in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
-    assert "Broadcast" not in plan_of(joined)
+    assert "SortMergeJoin" in plan_of(joined)
     assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 4
