@@ -1,7 +1,7 @@
 """How sensors behave over time: silences, episodes, availability, faulty probes, battery swaps and moves."""
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,11 @@ SILENCE = 2 * MINUTE
 SWAP_RISE = 20.0
 
 # Per measure, a step between two readings that the air cannot make, not even during a warning.
-IMPOSSIBLE_STEPS = {"temperature": 30.0, "humidity": 30.0, "pressure": 50.0, "co2_level": 380.0}
+IMPOSSIBLE_STEPS = {"temperature": 30.0, "humidity": 30.0, "pressure": 50.0, "co2_level": 380.0, "battery_level": 20.0}
+_PERCENTAGES = ("humidity", "battery_level")
+
+# A clock that has lost its setting starts again in 2000 or earlier.
+CLOCK_SET_FROM = datetime(2001, 1, 1, tzinfo=UTC)
 
 _SENSOR = ("sensor_id",)
 
@@ -121,45 +125,52 @@ def jumps(
 def glitches(
     readings: DataFrame, steps: Mapping[str, float] = IMPOSSIBLE_STEPS, within: timedelta = SILENCE
 ) -> DataFrame:
-    """Values that lie an impossible step above, or below, both the reading before and the one after.
+    """Values that lie an impossible step above, or below, both their neighbors, and percentages beyond 0 to 100.
 
-    Both neighbors are at most ``within`` away, and ``expected`` is their mean. Replayed copies of a
-    glitch are left out first, since they would pass for neighbors that agree with it.
+    A value's neighbors are the nearest finite values of its measure, by time and then id, if those are at most
+    ``within`` away. ``expected`` is their mean. Exact copies of a reading count once, under their lowest id, since
+    they would pass for neighbors that agree with it.
     """
 
     def judged(measure: str, step: float) -> Column:
-        value = F.col(measure)
-        before = F.col("before")[measure]
-        after = F.col("after")[measure]
-        stands_out = (value - F.greatest(before, after) > step) | (F.least(before, after) - value > step)
-        finding = F.struct(
-            F.lit(measure).alias("metric"), value.alias("value"), ((before + after) / 2).alias("expected")
+        value = finite(measure)
+        before, after = (
+            F.when(F.abs(micros_between("timestamp", f"{side}.timestamp")) <= micros(within), F.col(side)[measure])
+            for side in (f"{measure}_before", f"{measure}_after")
         )
-        return F.when(is_finite(value, before, after) & stands_out, finding)
-
+        stands_out = (value - before > step) & (value - after > step) | (before - value > step) & (after - value > step)
+        is_impossible = ~value.between(0, 100) & (measure in _PERCENTAGES)
+        expected = F.coalesce((before + after) / 2, before, after)
+        finding = F.struct(F.lit(measure).alias("metric"), value.alias("value"), expected.alias("expected"))
+        return F.when(stands_out | is_impossible, finding)
+
+    neighbors = {}
+    for measure in steps:
+        point = F.when(is_finite(measure), F.struct(*READING_ORDER, measure))
+        neighbors[f"{measure}_before"] = Running(max_of(point), inclusive=False)
+        neighbors[f"{measure}_after"] = Running(min_of(point), ahead=True, inclusive=False)
     readings = identified(readings)
-    point = F.struct("timestamp", *steps)
-    slices = Slices(readings, _SENSOR, ["timestamp"])
-    neighbors = {
-        "before": Running(max_of(point), inclusive=False),
-        "after": Running(min_of(point), ahead=True, inclusive=False),
-    }
-    last_stored = (F.max_by(name, "id").alias(name) for name in ("id", *steps))
+    originals = readings.groupBy(schemas.READING.names).agg(F.min("id").alias("id"))
+    slices = Slices(readings, _SENSOR, READING_ORDER)
     return (
-        with_running(readings.groupBy("sensor_id", "timestamp").agg(*last_stored), slices, **neighbors)
-        .where(micros_between("before.timestamp", "timestamp") <= micros(within))
-        .where(micros_between("timestamp", "after.timestamp") <= micros(within))
+        with_running(originals.select("sensor_id", *READING_ORDER, *steps), slices, **neighbors)
         .select("id", "sensor_id", "timestamp", F.inline(F.array(*starmap(judged, steps.items()))))
         .where(F.isnotnull("metric"))
     )
 
 
-def battery_swaps(readings: DataFrame, rise: float = SWAP_RISE) -> DataFrame:
-    """Each first reading with a new battery, with the old battery's last level and whether it ``ran_flat``."""
+def battery_swaps(readings: DataFrame, rise: float = SWAP_RISE, clock_set_from: datetime = CLOCK_SET_FROM) -> DataFrame:
+    """Each first reading with a new battery, with the old battery's last level and whether it ``ran_flat``.
+
+    Levels above 100 are glitches. A reading dated before ``clock_set_from`` comes from a clock that was reset, so
+    its place among the others is unknown. Neither can show a swap.
+    """
     level = F.col("battery_level")
     old_level = F.col("previous_battery_level")
+    placed = identified(readings).where(level.between(0, 100) & (F.col("timestamp") >= in_utc(clock_set_from)))
+    levels = placed.select("sensor_id", *READING_ORDER, level)
     return (
-        with_previous(battery_levels(readings), _SENSOR, READING_ORDER, ["timestamp", "battery_level"])
+        with_previous(levels, _SENSOR, READING_ORDER, ["timestamp", "battery_level"])
         .where(level - old_level > rise)
         .select(
             "id",

@@ -101,15 +101,18 @@ def loss_by_lateness(
 def clock_offsets(messages: DataFrame, tolerance: timedelta = 10 * SECOND, reset: timedelta = DAY) -> DataFrame:
     """Per sensor, how many seconds its clock runs ahead of the broker's, and whether that is ``fast`` or ``slow``.
 
-    Networks and buffers only ever add delay, so the sensor's quickest message shows its clock best.
+    Networks and buffers only ever add delay, so the sensor's quickest messages show its clock best. The offset is
+    the 99th percentile of their leads, in tenths of a second, which a rare misdated message does not move.
     A time that is further than ``reset`` from its arrival comes from a reset clock and is counted apart.
     """
     lead = micros_between("broker_time", "timestamp")
     was_reset = F.abs(lead) > micros(reset)
-    offset = F.max(F.when(~was_reset, lead))
+    offset = F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY rounded_lead)")
     verdict = F.when(F.abs(offset) <= micros(tolerance), "in_sync").when(offset > 0, "fast").when(offset < 0, "slow")
     return (
         identified(codec.decode(messages, ["timestamp", "sensor_id"]))
+        # The percentile counts each distinct lead, and rounding bounds their number.
+        .withColumn("rounded_lead", F.when(~was_reset, F.round(lead, -5)))
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("messages"),

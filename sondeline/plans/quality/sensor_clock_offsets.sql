@@ -4,7 +4,8 @@ WITH leads AS (
     WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL
 )
 SELECT sensor_id, count(*) AS messages, count(*) FILTER (abs(lead_seconds) > 86400) AS reset_messages,
-    max(lead_seconds) FILTER (abs(lead_seconds) <= 86400) AS offset_seconds,
+    quantile_disc(round(lead_seconds::DECIMAL(30, 6), 1)::DOUBLE, 0.99)
+        FILTER (abs(lead_seconds) <= 86400) AS offset_seconds,
     CASE WHEN offset_seconds > 10 THEN 'fast' WHEN offset_seconds < -10 THEN 'slow'
          WHEN offset_seconds IS NOT NULL THEN 'in_sync' END AS clock
 FROM leads
