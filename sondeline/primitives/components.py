@@ -28,9 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_contract(edges, steps[-1]))
     labels = _label_small_graph(edges)
     for leaders in reversed(steps):
-        labels = spread_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        led = spread_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
+        labels = materialize(led.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 

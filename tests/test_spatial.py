@@ -7,10 +7,12 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from sondeline.plans.fleet.jobs import sensor_zones, warning_incidents
+from sondeline.plans.registry import expected_sql
 from sondeline.primitives.components import TASK_EDGES_SETTING, connected_components
 from sondeline.primitives.linkage import Reach, single_linkage
 from sondeline.primitives.nearest import nearest_neighbors
-from tests.support import assert_same_rows, at, rows_of, table
+from tests.support import assert_same_rows, at, rows_of, run_sql, table
 
 POINTS = "id long, x double, y double"
 
@@ -91,3 +93,10 @@ def test_components_do_not_depend_on_how_far_the_graph_is_contracted(spark, task
     edges = table(session, "a long, b long", chain + star + [(900, 901), (901, 900), (950, 950)])
     expected = {frozenset(nodes) for nodes in (range(151), range(500, 540), (900, 901), (950,))}
     assert groups_of(rows_of(connected_components(edges))) == expected
+
+
+@pytest.mark.parametrize("job", [sensor_zones, warning_incidents])
+def test_whole_jobs_give_the_same_when_no_edge_is_left_to_one_task(spark, odd_dir, job):
+    session = spark.newSession()
+    session.conf.set(TASK_EDGES_SETTING, 0)
+    assert_same_rows(rows_of(job(session, odd_dir)), rows_of(run_sql(odd_dir, expected_sql(job))))
