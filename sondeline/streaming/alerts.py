@@ -55,21 +55,22 @@ class StatusChanges:
         return settings.start(messages, self.report)
 
     def report(self, messages: DataFrame, batch: str) -> None:
-        """Report the changes in one batch, which arrived after all earlier batches."""
+        """Report the changes in one batch, which counts after all earlier batches whatever its arrival times."""
         if batch in self._accepted.labels():
             return
         with cached(identified(codec.decode(messages, schemas.STATUS_EVENT.names))) as fresh:
-            known = self._accepted.read().withColumn("known", F.lit(True))
-            self._advance(known.unionByName(fresh, allowMissingColumns=True), batch)
+            known = self._accepted.read().withColumn("is_new", F.lit(False))
+            self._advance(known.unionByName(fresh.withColumn("is_new", F.lit(True))), batch)
 
     def _advance(self, readings: DataFrame, batch: str) -> None:
         """Append the changes and then save each sensor's last accepted reading, so that a crash loses none."""
-        precedence = F.struct((-F.unix_micros("timestamp")).alias("age"), *schemas.ARRIVAL_ORDER, "status")
+        order = ["is_new", *schemas.ARRIVAL_ORDER]
+        precedence = F.struct((-F.unix_micros("timestamp")).alias("age"), *order, "status")
         in_force = Running(min_of(precedence), inclusive=False)
         old_status = F.coalesce("in_force.status", F.lit(NORMAL))
         changes = (
-            along(readings, ["sensor_id"], schemas.ARRIVAL_ORDER, in_force=in_force)
-            .where(F.isnull("known") & (F.isnull("in_force") | (precedence < F.col("in_force"))))
+            along(readings, ["sensor_id"], order, in_force=in_force)
+            .where(F.col("is_new") & (F.isnull("in_force") | (precedence < F.col("in_force"))))
             .where(F.col("status") != old_status)
             .withColumns({"old_status": old_status, "alert": alert_text("sensor_id", "status")})
             .withColumnRenamed("status", "new_status")
