@@ -22,8 +22,12 @@ def alert_text(sensor_id: ColumnOrName, status: ColumnOrName) -> Column:
 
 
 def fixed_decimals(value: ColumnOrName, places: int) -> Column:
-    """A number with exactly that many decimals, halves rounded away from zero; null unless finite."""
-    return F.when(is_finite(value), F.format_string(f"%.{places}f", F.round(value, places)))
+    """A number with exactly that many decimals; null unless finite.
+
+    The exact binary value is rounded, halves to even, and a negative number keeps its sign even at zero.
+    """
+    pattern = f"0.{'0' * places}" if places else "0"
+    return F.when(is_finite(value), F.call_function("format_number", as_column(value), F.lit(pattern)))
 
 
 def local_time_text(time: ColumnOrName, zone: str = DISPLAY_ZONE) -> Column:

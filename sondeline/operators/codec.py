@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from sondeline import schemas
 from sondeline.functions.numeric import finite_columns
@@ -12,8 +12,11 @@ from sondeline.functions.status import normalized
 
 # The time in a message: ISO 8601 in UTC, without a zone.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-_WHOLE_SECONDS = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d"
 _FRACTION = r"(?:\.\d{1,6})"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_END_MARK = "_end"
 
 FIELDS = tuple(schemas.READING.names)
 
@@ -43,13 +46,21 @@ def with_member_names(messages: DataFrame) -> DataFrame:
     return parsed.select(*messages.columns, F.array_distinct(F.map_keys("_sent")).alias("members"))
 
 
-def interpret(parsed: DataFrame, whole_seconds: bool = False) -> DataFrame:
+def with_member_text(messages: DataFrame, member: str) -> DataFrame:
+    """The messages with ``member_text``: that member as text, whatever its JSON type is."""
+    parsed = _with_sent_object(messages, schemas.schema(**{member: StringType()}))
+    return parsed.select(*messages.columns, F.col("_sent")[member].alias("member_text"))
+
+
+def interpret(parsed: DataFrame, whole_seconds: bool = False, any_notation: bool = False) -> DataFrame:
     """Turn parsed fields into a reading's: a real time, finite numbers and a known status.
 
-    A time needs one to six fraction digits; ``whole_seconds`` also accepts one without any.
+    A time needs one to six fraction digits; ``whole_seconds`` also accepts one without any. ``any_notation``
+    accepts that too, as well as a space for the T and a closing Z or offset.
     """
+    sent = F.col("timestamp")
     rules = {
-        "timestamp": _computed_once(_event_time(F.col("timestamp"), whole_seconds)),
+        "timestamp": _computed_once(_time_in_any_notation(sent) if any_notation else _event_time(sent, whole_seconds)),
         "status": normalized("status"),
         **finite_columns(*schemas.MEASURES, *schemas.LOCATION),
     }
@@ -64,21 +75,31 @@ def decode(messages: DataFrame, fields: Sequence[str] = FIELDS, whole_seconds: b
     return interpret(parse(messages, fields), whole_seconds).drop("value", "readable")
 
 
-def _with_sent_object(messages: DataFrame, shape: DataType) -> DataFrame:
+def _with_sent_object(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
     """The messages with ``_sent``: the ``value`` in that shape, or null unless it is one UTF-8 JSON object."""
     # from_json ignores whatever follows a complete object. As the first item of a two-item array, the
-    # payload has to end where its object ends.
-    text = F.concat(F.lit("["), F.try_validate_utf8(F.col("value").cast("string")), F.lit(",{}]"))
-    items = F.from_json(text, ArrayType(shape), {"allowSingleQuotes": "false"})
+    # payload has to end where its object ends. The second item holds the payload's hash, so a payload
+    # cannot close the array with an item of its own.
+    mark = F.xxhash64("value").cast("string")
+    payload = F.try_validate_utf8(F.col("value").cast("string"))
+    text = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    marked = schemas.schema(shape, **{_END_MARK: StringType()}) if isinstance(shape, StructType) else shape
+    items = F.from_json(text, ArrayType(marked), {"allowSingleQuotes": "false"})
+    is_whole = (F.size("_items") == 2) & (F.get("_items", 1)[_END_MARK] == mark)
     parsed = messages.withColumn("_items", _computed_once(items))
-    return parsed.withColumn("_sent", F.when(F.size("_items") == 2, F.get("_items", 0)))
+    return parsed.withColumn("_sent", F.when(is_whole, F.get("_items", 0)))
 
 
 def _event_time(text: Column, whole_seconds: bool) -> Column:
-    pattern = rf"\A{_WHOLE_SECONDS}{_FRACTION}{'?' if whole_seconds else ''}\z"
+    pattern = rf"\A{_DATE}T{_CLOCK}{_FRACTION}{'?' if whole_seconds else ''}\z"
     return F.when(text.rlike(pattern), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def _time_in_any_notation(text: Column) -> Column:
+    zoned = F.when(text.rlike(rf"{_ZONE}\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(rf"\A{_DATE}[T ]{_CLOCK}{_FRACTION}?{_ZONE}?\z"), zoned.try_cast("timestamp"))
+
+
 def _computed_once(costly: Column) -> Column:
     """The value behind a generator. Spark pushes no filter through one, so none gets its own copy of the work."""
     return F.explode(F.array(costly))

@@ -1,5 +1,7 @@
 """Tidying of samples, the rules that messages and readings must meet, and reports on their quality."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,26 @@ def judge_messages(messages: DataFrame, strict_status: bool = True) -> DataFrame
 
     Without ``strict_status``, an unknown status is no reason and is simply decoded as normal.
     """
-    parsed = codec.parse(messages).withColumn("_unknown_status", ~has_status(*STATUSES))
+    return _judged(codec.parse(messages), strict_status)
+
+
+def judge_leniently(messages: DataFrame) -> DataFrame:
+    """:func:`judge_messages` with allowances for harmless flaws of notation.
+
+    A time may lack its fraction, have a space for the T, or carry a zone. A sensor id may be quoted. A status may
+    have capitals or spaces around it.
+    """
+    quoted_id = F.when(F.col("member_text").rlike(r"\A[0-9]{1,18}\z"), F.col("member_text").try_cast("long"))
+    repairs = {
+        "sensor_id": F.coalesce("sensor_id", quoted_id),
+        "status": F.translate(F.trim("status"), string.ascii_uppercase, string.ascii_lowercase),
+    }
+    parsed = codec.parse(codec.with_member_text(messages, "sensor_id")).withColumns(repairs).drop("member_text")
+    return _judged(parsed, strict_status=True, any_notation=True)
+
+
+def _judged(parsed: DataFrame, strict_status: bool, any_notation: bool = False) -> DataFrame:
+    parsed = parsed.withColumn("_unknown_status", ~has_status(*STATUSES))
     reason = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.isnull("timestamp"), "bad_timestamp")
@@ -81,7 +102,8 @@ def judge_messages(messages: DataFrame, strict_status: bool = True) -> DataFrame
         .when(F.col("_unknown_status") & strict_status, "unknown_status")
         .when(device_type_too_long(), LONG_DEVICE_TYPE)
     )
-    return codec.interpret(parsed).withColumn("reason", reason).drop("readable", "_unknown_status")
+    decoded = codec.interpret(parsed, any_notation=any_notation)
+    return decoded.withColumn("reason", reason).drop("readable", "_unknown_status")
 
 
 def status_rewrites(messages: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ WITH newest AS (
     QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY timestamp DESC, id DESC) = 1
 )
 SELECT sensor_id, timestamp AS latest_at, status,
-    temperature::VARCHAR::DECIMAL(30, 1)::VARCHAR AS temperature_text,
-    humidity::VARCHAR::DECIMAL(30, 1)::VARCHAR AS humidity_text,
-    pressure::VARCHAR::DECIMAL(30, 2)::VARCHAR AS pressure_text,
-    co2_level::VARCHAR::DECIMAL(30, 0)::VARCHAR AS co2_text,
-    battery_level::VARCHAR::DECIMAL(30, 1)::VARCHAR AS battery_text,
+    printf('%.1f', temperature) AS temperature_text,
+    printf('%.1f', humidity) AS humidity_text,
+    printf('%.2f', pressure) AS pressure_text,
+    printf('%.0f', co2_level) AS co2_text,
+    printf('%.1f', battery_level) AS battery_text,
     'Capteur ' || sensor_id || ' - '
         || CASE status WHEN 'warning' THEN 'WARNING' WHEN 'malfunction' THEN 'PANNE' END AS alert
 FROM newest

@@ -23,6 +23,9 @@ UNREADABLE = [
     b'{"sensor_id": 1} and more',
     b'{"sensor_id": 1},{"sensor_id": 2}',
     b'{"sensor_id": 1}]',
+    b'{"sensor_id":1,"status":"warning"},{}] junk',
+    b'{"sensor_id":1},null]',
+    b'{"sensor_id":1},{"_end":"0"}]',
     b"{'sensor_id': 1}",
     b'{"sensor_id": 1, "device_type": "\xff"}',
 ]
@@ -101,11 +104,11 @@ def test_tidying_rounds_clamps_and_derives_the_status(spark):
 
 def test_display_texts(spark):
     texts = {
-        "0.4": fixed_decimals(F.lit(0.35), 1),
-        "-0.3": fixed_decimals(F.lit(-0.25), 1),
-        "0.0": fixed_decimals(F.lit(-0.04), 1),
-        "1013.01": fixed_decimals(F.lit(1013.005), 2),
-        "12345679": fixed_decimals(F.lit(12345678.5), 0),
+        "0.3": fixed_decimals(F.lit(0.35), 1),
+        "-0.2": fixed_decimals(F.lit(-0.25), 1),
+        "-0.0": fixed_decimals(F.lit(-0.04), 1),
+        "1013.00": fixed_decimals(F.lit(1013.005), 2),
+        "12345678": fixed_decimals(F.lit(12345678.5), 0),
         None: fixed_decimals(F.lit(math.inf), 1),
         "Capteur 7 - PANNE": alert_text(F.lit(7), F.lit("malfunction")),
         "2025-05-14 03:00:00": local_time_text(F.lit("2025-05-14 02:00:00.999Z").cast("timestamp")),
