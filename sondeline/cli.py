@@ -1,4 +1,4 @@
-"""The command line: run a job, publish samples, run the ingest service, or keep the dashboard fresh."""
+"""The command line: run a job, publish samples, run and maintain the ingest service, or refresh the dashboard."""
 
 import argparse
 import inspect
@@ -21,7 +21,7 @@ from sondeline.dashboard import Board
 from sondeline.operators import codec, quality
 from sondeline.operators.selection import DEFAULT_RANGE_MINUTES, Selection, with_position_id
 from sondeline.plans.registry import Job, all_jobs
-from sondeline.session import cluster_session, local_session
+from sondeline.session import cluster_session, in_parallel, local_session
 from sondeline.sources.database import Database, readings_table, windows_table
 from sondeline.sources.topic import FolderTopic, KafkaTopic
 from sondeline.streaming import ingest
@@ -84,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish", _publish, topic).add_argument("samples", help="a Parquet table of device samples")
 
+    command("init", _init, store)
+    command("compact", _compact, store)
+
     service = command("ingest", _ingest, topic, store)
     service.add_argument("--checkpoint", required=True, help="a shared folder for the streams' progress")
     service.add_argument("--start", choices=["latest", "earliest"], default="latest", help="on the first run")
@@ -130,6 +133,20 @@ def _publish(options: argparse.Namespace) -> None:
     _topic(spark, options).publish(codec.encode(quality.tidy_samples(samples)))
 
 
+def _init(options: argparse.Namespace) -> None:
+    """Set up the stopped service's tables: empty the readings, and keep the windows and the checkpoints."""
+    ingest.set_up(_tables(_session(), options))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Compact the stopped service's Parquet tables, and print the replaced folders that may now be deleted."""
+    tables = ingest.parquet_tables(_session(), options.store)
+    for table in (tables.readings, tables.windows, tables.quarantine):
+        table.compact()
+        for path in table.leftovers():
+            print(path)
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Follow a topic and keep the readings table and the window table."""
     spark = _session()
@@ -144,12 +161,15 @@ def _dashboard(options: argparse.Namespace) -> None:
     spark = _session()
     tables = _tables(spark, options)
     board = Board(spark, options.board)
-    board.refresh_sensors(tables.readings.read())
 
     def refresh() -> None:
         selection = Selection(options.as_of or datetime.now(UTC), options.minutes, options.sensor)
-        board.refresh_live(with_position_id(tables.readings.read_since(selection.cutoff)), selection)
-        board.refresh_trends(tables.windows.read_since(selection.cutoff), selection)
+        in_parallel(
+            spark,
+            lambda: board.refresh_sensors(tables.readings),
+            lambda: board.refresh_live(with_position_id(tables.readings.read_since(selection.cutoff)), selection),
+            lambda: board.refresh_trends(tables.windows.read_since(selection.cutoff), selection),
+        )
 
     _repeat(refresh, options.every, options.refreshes)
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sondeline.operators import charts, latest, trends
 from sondeline.operators.selection import Selection, list_sensors
 from sondeline.session import cached, in_parallel
+from sondeline.sources.database import DatabaseTable
 from sondeline.sources.tables import RECENT_VERSIONS, SnapshotTable
+from sondeline.sources.timetable import TimeTable
 
 View = dict[str, DataFrame]
 
@@ -22,7 +24,9 @@ _LOG = logging.getLogger(__name__)
 def live_view(readings: DataFrame, selection: Selection) -> View:
     """What is happening now: the panels drawn from the selected readings."""
     selected = selection.of_readings(readings)
+    fleet = latest.fleet_tiles(selected, selection.as_of, [selection.minutes])
     return {
+        **({"fleet_tiles": fleet} if selection.sensor_id is None else {}),
         "summary": latest.live_summary(selected, selection.as_of),
         "tiles": latest.sensor_tiles(selected),
         "batteries": latest.battery_figures(selected),
@@ -50,10 +54,22 @@ class Board:
         self._spark = spark
         self._path = path
         self._panels: dict[str, SnapshotTable] = {}
-
-    def refresh_sensors(self, readings: DataFrame) -> None:
-        """Publish the list from which a viewer selects a sensor. It reads the whole history."""
-        self._publish({"sensors": list_sensors(readings)})
+        self._bookmark: tuple | None = None
+
+    def refresh_sensors(self, readings: TimeTable | DatabaseTable) -> None:
+        """Publish the list from which a viewer selects a sensor.
+
+        Only the first call reads the history. Later ones add the sensors of the rows stored in the meantime.
+        """
+        added, is_everything, bookmark = readings.added_since(self._bookmark)
+        if bookmark == self._bookmark:
+            listed = self.read("sensors")
+        elif is_everything:
+            listed = list_sensors(added)
+        else:
+            listed = list_sensors(self.read("sensors").select("sensor_id").union(added.select("sensor_id")))
+        self._publish({"sensors": listed})
+        self._bookmark = bookmark
 
     def refresh_live(self, readings: DataFrame, selection: Selection) -> None:
         """Publish the panels of the live view from one scan of the readings."""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sondeline import schemas
 from sondeline.functions.times import HOUR, in_utc
-from sondeline.operators.windows import window_parts, windows_from_parts
+from sondeline.operators.windows import merge_parts, window_figures, window_parts
 from sondeline.sources.folders import no_rows
-from sondeline.sources.tables import BatchTable, DayTable, SnapshotTable
+from sondeline.sources.tables import BatchTable, DayTable
+from sondeline.sources.timetable import TimeTable
 
 _CUTOFF_FORMAT = "%Y%m%dT%H%M%S.%f"
 
@@ -45,7 +46,7 @@ class HourlySummaries:
     def __init__(self, spark: SparkSession, path: str):
         self._parts = BatchTable(spark, path, window_parts(no_rows(spark, schemas.READING), HOUR).schema)
 
-    def expire(self, readings: SnapshotTable, cutoff: datetime) -> None:
+    def expire(self, readings: TimeTable, cutoff: datetime) -> None:
         """Fold the readings from before the cutoff into the summaries, and only then remove them.
 
         Each fold is named after the version of the readings that it saw. If that version is still the
@@ -54,17 +55,14 @@ class HourlySummaries:
         for fold in self._parts.batches():
             version, _, folded_until = fold.partition("-until-")
             if int(version) == readings.version():
-                self._remove(readings, datetime.strptime(folded_until, _CUTOFF_FORMAT).replace(tzinfo=UTC))
+                readings.drop_before(datetime.strptime(folded_until, _CUTOFF_FORMAT).replace(tzinfo=UTC))
+        readings.compact()
         cutoff = in_utc(cutoff)
         expired = readings.read().where(F.col("timestamp") < cutoff)
         if not expired.isEmpty():
             self._parts.append(window_parts(expired, HOUR), f"{readings.version()}-until-{cutoff:{_CUTOFF_FORMAT}}")
-            self._remove(readings, cutoff)
+            readings.drop_before(cutoff)
 
     def read(self) -> DataFrame:
         """Per hour and sensor: the number of expired readings, their four means and their alert counts."""
-        return windows_from_parts(self._parts.read()).withColumnRenamed("window_start", "hour_start")
-
-    @staticmethod
-    def _remove(readings: SnapshotTable, cutoff: datetime) -> None:
-        readings.publish(readings.read().where(F.isnull("timestamp") | (F.col("timestamp") >= cutoff)), "expiry")
+        return window_figures(merge_parts(self._parts.read())).withColumnRenamed("window_start", "hour_start")

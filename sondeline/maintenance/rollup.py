@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from sondeline import schemas
 from sondeline.functions.numeric import finite
 from sondeline.functions.status import status_totals
-from sondeline.functions.times import utc_date
-from sondeline.functions.totals import max_of, mean_from_parts, mean_parts, merges, min_of, summaries
+from sondeline.functions.times import DAY, floor_time, utc_date
+from sondeline.functions.totals import count_of, max_of, mean_from_parts, mean_parts, merges, min_of, summaries
 from sondeline.operators.selection import identified
+from sondeline.session import cached
 from sondeline.sources.folders import no_rows
-from sondeline.sources.tables import SnapshotTable
+from sondeline.sources.timetable import TimeTable
 
 
 class DailyRollup:
     """Counts and temperatures per UTC day and sensor. Sums are stored, so every reading weighs the same."""
 
     FIELDS = ("timestamp", "sensor_id", "temperature", "status")
-    _KEY = ("event_date", "sensor_id")
+    _KEY = ("day", "sensor_id")
 
     def __init__(self, spark: SparkSession, path: str):
         temperature = finite("temperature")
@@ -26,23 +27,32 @@ class DailyRollup:
             "temp_min": min_of(temperature),
             **mean_parts("temp_mean", temperature),
             "temp_max": max_of(temperature),
+            "from_history": count_of(F.col("is_history")),
         }
-        self._table = SnapshotTable(spark, path, self._summarize(no_rows(spark, schemas.READING)).schema)
+        schema = self._summarize(no_rows(spark, schemas.READING), is_history=True).schema
+        self._table = TimeTable(spark, path, schema, "day", DAY, merge=self._combine)
+
+    def has(self, increment: str) -> bool:
+        """Whether an increment of that name has been added."""
+        return self._table.has(increment)
 
     def merge(self, readings: DataFrame, increment: str) -> None:
-        """Add the readings to the summary, unless an increment of that name has been added before."""
-        if increment in self._table.labels():
-            return
-        stored = self._table.read().withColumn("action", F.lit("kept"))
-        action = F.when(F.count("*") > 1, "updated").otherwise(F.max("action"))
-        both = stored.unionByName(self._summarize(readings))
-        self._table.publish(both.groupBy(*self._KEY).agg(*merges(self._totals), action.alias("action")), increment)
+        """Add the readings, unless an increment of that name has been added. Only their days are rewritten."""
+        if not self.has(increment):
+            with cached(self._summarize(readings, is_history=self._table.version() == 0)) as summary:
+                self._table.load(summary, increment)
 
     def read(self) -> DataFrame:
-        """The summary, with the ``action`` that the last increment took on each row."""
+        """The summary, with the ``action`` that later increments have taken on the rows of the first."""
         temperatures = ("temp_min", mean_from_parts("temp_mean"), "temp_max")
-        return self._table.read().select(*self._KEY, *status_totals(), *temperatures, "action")
+        old = F.col("from_history")
+        action = F.when(old == 0, "inserted").when(old == F.col("readings"), "kept").otherwise("updated")
+        key = (utc_date("day").alias("event_date"), "sensor_id")
+        return self._table.read().select(*key, *status_totals(), *temperatures, action.alias("action"))
+
+    def _summarize(self, readings: DataFrame, is_history: bool) -> DataFrame:
+        dated = identified(readings).withColumns({"day": floor_time("timestamp", DAY), "is_history": F.lit(is_history)})
+        return dated.groupBy(*self._KEY).agg(*summaries(self._totals))
 
-    def _summarize(self, readings: DataFrame) -> DataFrame:
-        dated = identified(readings).withColumn("event_date", utc_date("timestamp"))
-        return dated.groupBy(*self._KEY).agg(*summaries(self._totals)).withColumn("action", F.lit("inserted"))
+    def _combine(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self._KEY).agg(*merges(self._totals))

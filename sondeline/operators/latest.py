@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from sondeline.functions.display import DISPLAY_ZONE, alert_text, fixed_decimals, local_time_text
 from sondeline.functions.numeric import finite, is_finite
 from sondeline.functions.status import MALFUNCTION, WARNING, has_status
-from sondeline.functions.times import in_utc
-from sondeline.functions.totals import count_of, max_of, merges, min_of, sum_of, summaries
-from sondeline.operators.selection import READING_ORDER, identified
+from sondeline.functions.times import MINUTE, in_units, in_utc, micros_between
+from sondeline.functions.totals import count_of, max_of, mean_from_parts, mean_parts, merges, min_of, sum_of, summaries
+from sondeline.operators.selection import READING_ORDER, Selection, identified
 from sondeline.primitives.joins import attach
 
 # Each tile of the single-sensor view, with the measure it shows and its number of decimals.
@@ -79,6 +79,29 @@ def sensor_tiles(readings: DataFrame) -> DataFrame:
     )
 
 
+def fleet_tiles(readings: DataFrame, as_of: datetime, ranges: Sequence[int]) -> DataFrame:
+    """For each trailing range, in minutes, that has readings: their mean, least and greatest battery level as text.
+
+    The readings are reduced to totals per minute of age, so any number of ranges takes one scan.
+    """
+    level = finite("battery_level")
+    totals = {**mean_parts("mean", level), "min": min_of(level), "max": max_of(level)}
+    age = F.ceil(in_units(micros_between("timestamp", F.lit(Selection(as_of, 0).cutoff)), MINUTE))
+    figures = {"mean": mean_from_parts("mean"), "min": "min", "max": "max"}
+    texts = (fixed_decimals(figure, 1).alias(f"battery_{name}_text") for name, figure in figures.items())
+    return (
+        Selection(as_of, max(ranges))
+        .of_readings(readings)
+        .groupBy(F.greatest(age, F.lit(min(ranges))).alias("age"))
+        .agg(*summaries(totals))
+        .withColumn("range_minutes", F.explode(F.lit(sorted(set(ranges)))))
+        .where(F.col("age") <= F.col("range_minutes"))
+        .groupBy("range_minutes")
+        .agg(*merges(totals))
+        .select("range_minutes", *texts)
+    )
+
+
 def battery_figures(readings: DataFrame) -> DataFrame:
     """Figures over the finite battery levels, per sensor and, with ``scope`` fleet, over all of them."""
     level = F.col("battery_level")

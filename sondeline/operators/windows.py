@@ -1,5 +1,6 @@
 """Figures per sensor and time window. The same functions serve batches and watermarked streams."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from sondeline import schemas
 from sondeline.functions.numeric import finite
-from sondeline.functions.status import MALFUNCTION, WARNING, alert_counts, status_count, status_totals
-from sondeline.functions.times import MINUTE, floor_time, interval_text
-from sondeline.functions.totals import Totals, mean_from_parts, mean_parts, merges, summaries
+from sondeline.functions.status import MALFUNCTION, WARNING, alert_counts, has_status, status_count, status_totals
+from sondeline.functions.times import MICROSECOND, MINUTE, floor_time, interval_text, micros
+from sondeline.functions.totals import Totals, count_of, max_of, mean_from_parts, mean_parts, merges, min_of, summaries
 from sondeline.operators.selection import having
 
 # The fields of a reading that its window needs.
@@ -31,25 +32,35 @@ def window_parts(readings: DataFrame, width: timedelta) -> DataFrame:
     return timed.groupBy("window_start", "sensor_id").agg(*summaries(_window_totals()))
 
 
-def windows_from_parts(parts: DataFrame) -> DataFrame:
-    """Per window and sensor, over any number of :func:`window_parts`: readings, means and alert counts."""
-    key = ("window_start", "sensor_id")
-    merged = parts.groupBy(*key).agg(*merges(_window_totals()))
-    return merged.select(*key, "readings", *map(mean_from_parts, schemas.WINDOW_MEANS), *schemas.WINDOW_COUNTS)
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Any number of :func:`window_parts` as one part per window and sensor."""
+    return parts.groupBy("window_start", "sensor_id").agg(*merges(_window_totals()))
+
+
+def window_figures(merged: DataFrame) -> DataFrame:
+    """The readings, means and alert counts of merged parts."""
+    means = map(mean_from_parts, schemas.WINDOW_MEANS)
+    return merged.select("window_start", "sensor_id", "readings", *means, *schemas.WINDOW_COUNTS)
 
 
 def sliding_windows(readings: DataFrame, width: timedelta, slide: timedelta) -> DataFrame:
-    """Each sensor's trailing figures over windows of that width, one starting at every ``slide``."""
-    return _per_window(
-        readings,
-        F.window("timestamp", interval_text(width), interval_text(slide)),
-        F.count("*").alias("readings"),
-        F.avg(finite("temperature")).alias("avg_temp"),
-        F.avg(finite("co2_level")).alias("avg_co2"),
-        F.max(finite("co2_level")).alias("max_co2"),
-        F.min(finite("battery_level")).alias("min_battery"),
-        status_count(WARNING),
-    )
+    """Each sensor's trailing figures over windows of that width, one starting at every ``slide``.
+
+    Readings are first reduced to totals per slide, and only those are repeated for each window that covers them.
+    """
+    totals = {
+        "readings": count_of(),
+        **mean_parts("avg_temp", finite("temperature")),
+        **mean_parts("avg_co2", finite("co2_level")),
+        "max_co2": max_of(finite("co2_level")),
+        "min_battery": min_of(finite("battery_level")),
+        "warning_count": count_of(has_status(WARNING)),
+    }
+    pane = math.gcd(micros(width), micros(slide)) * MICROSECOND
+    panes = readings.groupBy(F.window("timestamp", interval_text(pane)), "sensor_id").agg(*summaries(totals))
+    windows = _per_window(panes, F.window("window", interval_text(width), interval_text(slide)), *merges(totals))
+    figures = ("readings", *map(mean_from_parts, ("avg_temp", "avg_co2")), "max_co2", "min_battery", "warning_count")
+    return windows.select("window_start", "window_end", "sensor_id", *figures)
 
 
 def activity_sessions(readings: DataFrame, silence: timedelta) -> DataFrame:

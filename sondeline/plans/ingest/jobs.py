@@ -1,20 +1,24 @@
 """Jobs that publish, decode and ingest messages, and drills that interrupt the ingestion on purpose."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sondeline import schemas
+from sondeline.functions.times import HOUR, floor_time, in_utc
+from sondeline.maintenance.once import MessageLedger
 from sondeline.operators import codec, consistency, quality, trends
 from sondeline.plans.moments import INTERRUPTION
-from sondeline.session import run_folder
+from sondeline.session import materialize, run_folder
 from sondeline.sources.dataset import read_messages, read_samples, stream_messages
-from sondeline.sources.tables import BatchTable
-from sondeline.sources.topic import FolderTopic, stream_line_files, write_line_files
+from sondeline.sources.timetable import TimeTable
+from sondeline.sources.topic import FolderTopic, LineArchive
 from sondeline.streaming import derived, ingest
 from sondeline.streaming.control import StreamSettings
-from sondeline.streaming.deliveries import DEFAULT_BATCHES, replay
+from sondeline.streaming.deliveries import DEFAULT_BATCHES, arrival_cuts, replay
 from sondeline.streaming.drills import CrashingSettings
 
 
@@ -119,12 +123,87 @@ def resume_windows_stream(
     output = output or run_folder(spark)
     topic = FolderTopic(spark, f"{output}/topic")
     tables, settings = _service(spark, output)
-    written = []
-    for _ in topic.deliver_in_parts(read_messages(spark, data_dir), [interruption]):
+    written, bookmark = [], None
+    for run, _ in enumerate(topic.deliver_in_parts(read_messages(spark, data_dir), [interruption]), 1):
         ingest.start_windows(topic.stream(), tables.windows, settings).awaitTermination()
-        written.append(tables.windows.batches())
-    run = F.when(F.col("batch").isin(written[0]), 1).otherwise(2)
-    return tables.windows.read_with_batch().select(*schemas.WINDOW.names, run.alias("written_in_run"))
+        rows, _, bookmark = tables.windows.added_since(bookmark)
+        written.append(rows.withColumn("written_in_run", F.lit(run)))
+    return reduce(DataFrame.union, written)
+
+
+def reset_service_tables(
+    spark: SparkSession, data_dir: str, interruption: datetime = INTERRUPTION, output: str | None = None
+) -> DataFrame:
+    """Fill the service's tables, set them up again, resume the service, and tally the tables at each stage.
+
+    Set-up empties the readings but keeps the windows and both checkpoints, so the service goes on where it
+    stopped. ``python -m sondeline init`` runs the same set-up on its own.
+    """
+    output = output or run_folder(spark)
+    topic = FolderTopic(spark, f"{output}/topic")
+    tables, settings = _service(spark, output)
+    deliveries = topic.deliver_in_parts(read_messages(spark, data_dir), [interruption])
+
+    def serve() -> None:
+        next(deliveries)
+        ingest.run_service(topic.stream(), tables, settings)
+
+    tallies = []
+    for stage, step in (("filled", serve), ("reset", lambda: ingest.set_up(tables)), ("resumed", serve)):
+        step()
+        tally = consistency.tally_tables(tables.readings.read(), tables.windows.read())
+        figures = ("sensor_id", "readings", "windows", "window_warnings", "window_malfunctions")
+        tallies.append(materialize(tally.select(F.lit(stage).alias("stage"), *figures)))
+    return reduce(DataFrame.union, tallies)
+
+
+def compact_stream_files(
+    spark: SparkSession,
+    data_dir: str,
+    interruption: datetime = INTERRUPTION,
+    batches: int = DEFAULT_BATCHES,
+    output: str | None = None,
+) -> DataFrame:
+    """Compact the reading stream's table before and after a crash, and summarize it per hour and sensor.
+
+    Compaction turns the stream's many small writes into few files per hour, so a trailing range opens only its
+    own hours. The batch that is replayed after it is stored once. The ``action`` says whether the second
+    compaction kept an hour's files as they were, merged new rows into them, or added the hour.
+    """
+    output = output or run_folder(spark)
+    topic = FolderTopic(spark, f"{output}/topic")
+    tables, settings = _service(spark, output)
+    readings, crashing = tables.readings, CrashingSettings(settings.checkpoint)
+    messages = read_messages(spark, data_dir)
+    cuts = arrival_cuts(messages.where(F.col("broker_time") < in_utc(interruption)), batches)
+    deliveries = topic.deliver_in_parts(messages, [*cuts, interruption])
+
+    def ingest_next(chosen: StreamSettings) -> StreamingQuery:
+        next(deliveries)
+        return ingest.start_readings(topic.stream(), readings, tables.quarantine, chosen)
+
+    for _ in cuts:
+        ingest_next(settings).awaitTermination()
+    crashing.await_crash(ingest_next(crashing))
+    readings.compact()
+    before = readings.layout()
+    ingest_next(settings).awaitTermination()
+    readings.compact()
+
+    untouched = [hour for hour, folders in readings.layout().items() if before.get(hour) == folders]
+    hour = readings.period_of()
+    action = F.when(hour.isin(untouched), "kept").when(hour.isin(list(before)), "merged").otherwise("added")
+    return (
+        readings.read()
+        .groupBy(floor_time("timestamp", HOUR).alias("hour_start"), "sensor_id", action.alias("action"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_distinct(*schemas.POSITION.names).alias("positions"),
+            F.min("timestamp").alias("first_at"),
+            F.max("timestamp").alias("last_at"),
+        )
+        .select("hour_start", "sensor_id", "readings", "positions", "first_at", "last_at", "action")
+    )
 
 
 def replay_payload_files(
@@ -133,12 +212,13 @@ def replay_payload_files(
     """Archive the messages as line files, and backfill the readings that have a time from those files.
 
     Devices leave out the fraction of a time that falls on a whole second. The live streams cannot read such
-    times, but this backfill recovers them.
+    times, but this backfill recovers them. Later runs into the same ``output`` archive only new messages.
     """
     output = output or run_folder(spark)
-    write_line_files(read_messages(spark, data_dir), f"{output}/lines")
-    readings = derived.archived_readings(stream_line_files(spark, f"{output}/lines", files_per_batch))
-    table = BatchTable(spark, f"{output}/readings", schemas.READING)
+    archive = LineArchive(spark, f"{output}/lines")
+    MessageLedger(spark, f"{output}/exported").take(read_messages(spark, data_dir), archive.add, archive.has)
+    readings = derived.archived_readings(archive.stream(files_per_batch))
+    table = TimeTable(spark, f"{output}/readings", schemas.READING)
     StreamSettings(f"{output}/checkpoint").start_appending(readings, table).awaitTermination()
     return table.read()
 
@@ -160,5 +240,5 @@ def _publish_samples(spark: SparkSession, data_dir: str, output: str) -> FolderT
     return topic
 
 
-def _service(spark: SparkSession, output: str) -> tuple[ingest.IngestTables[BatchTable], StreamSettings]:
+def _service(spark: SparkSession, output: str) -> tuple[ingest.IngestTables[TimeTable], StreamSettings]:
     return ingest.parquet_tables(spark, output), StreamSettings(f"{output}/checkpoint")

@@ -1,17 +1,22 @@
 """Jobs behind the live view: selections of readings, their charts, and the replay of logged requests."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sondeline.dashboard import Board
 from sondeline.functions.display import DISPLAY_ZONE, local_time_text
 from sondeline.functions.times import MINUTE
 from sondeline.operators import charts, latest, replay, selection
 from sondeline.operators.selection import DEFAULT_RANGE_MINUTES, Selection
-from sondeline.plans.moments import AS_OF
+from sondeline.plans.moments import AS_OF, REFRESHES
 from sondeline.session import run_folder
-from sondeline.sources.dataset import read_colors, read_readings, read_requests
+from sondeline.sources.dataset import read_colors, read_messages, read_readings, read_requests
+from sondeline.sources.topic import FolderTopic
+from sondeline.streaming import ingest
+from sondeline.streaming.control import StreamSettings
 
 
 def live_feed_all_sensors(
@@ -43,6 +48,35 @@ def live_feed_sensor_tiles(
     return latest.sensor_tiles(Selection(as_of, minutes).of_readings(read_readings(spark, data_dir)))
 
 
+def live_feed_fleet_tiles(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, min_minutes: int = 1, max_minutes: int = 60
+) -> DataFrame:
+    """The three battery figures that a viewer sees with all sensors selected, for every range on offer.
+
+    They cover all readings in the range, not only each sensor's newest. The live view publishes those of the
+    selected range as its panel ``fleet_tiles``.
+    """
+    return latest.fleet_tiles(read_readings(spark, data_dir), as_of, range(min_minutes, max_minutes + 1))
+
+
+def live_sensor_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The sensor lists that a running dashboard publishes while the reading stream fills an empty store.
+
+    Each refresh reads only what was stored since the one before, and a sensor stays listed when it falls silent.
+    """
+    output = output or run_folder(spark)
+    topic, board = FolderTopic(spark, f"{output}/topic"), Board(spark, f"{output}/board")
+    tables, settings = ingest.parquet_tables(spark, output), StreamSettings(f"{output}/checkpoint")
+    board.refresh_sensors(tables.readings)
+    lists = []
+    for refresh, _ in enumerate(topic.deliver_in_parts(read_messages(spark, data_dir), REFRESHES), 1):
+        ingest.start_readings(topic.stream(), tables.readings, tables.quarantine, settings).awaitTermination()
+        board.refresh_sensors(tables.readings)
+        lists.append(board.read("sensors").select(F.lit(refresh).alias("refresh"), "*"))
+    first_listed = F.min("refresh").over(Window.partitionBy("sensor_id"))
+    return reduce(DataFrame.union, lists).withColumn("is_new", F.col("refresh") == first_listed)
+
+
 def sensor_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors that have ever stored a reading, numbered for the selection box.
 

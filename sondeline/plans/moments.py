@@ -8,6 +8,9 @@ AS_OF = datetime(2025, 5, 14, 2, tzinfo=UTC)
 # The arrival time at which a recovery drill interrupts its stream.
 INTERRUPTION = datetime(2025, 5, 14, 2, 59, 30, tzinfo=UTC)
 
+# The arrival times at which a running dashboard is shown the next part of the topic.
+REFRESHES = tuple(datetime(2025, 5, 14, hour, minute, tzinfo=UTC) for hour, minute in ((2, 30), (3, 0), (3, 30)))
+
 # The start of the current day: older readings expire, and older windows are for training.
 START_OF_DAY = datetime(2025, 5, 14, tzinfo=UTC)
 

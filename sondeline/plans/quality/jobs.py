@@ -8,37 +8,52 @@ from pyspark.sql import functions as F
 from sondeline import schemas
 from sondeline.functions.times import SECOND
 from sondeline.maintenance import loading
+from sondeline.maintenance.once import content_name
+from sondeline.maintenance.quarantine import ScreenedMessages
 from sondeline.operators import quality, traffic
 from sondeline.session import run_folder
 from sondeline.sources.dataset import read_messages, read_readings, read_samples
 from sondeline.sources.tables import BatchTable
-from sondeline.streaming.ingest import LATENESS, parquet_tables
+from sondeline.streaming.ingest import LATENESS
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the messages into readings and a quarantine, and list the rejected ones with their reasons.
 
     Ingestion stores even unreadable messages as normal readings. This stricter load keeps them out, and keeps
-    their original bytes so that they can be examined or loaded again.
+    their original bytes so that they can be examined or loaded again. Later runs into the same ``output`` add
+    only the messages that it lacks.
     """
-    tables = parquet_tables(spark, output or run_folder(spark))
-    judged = quality.judge_messages(read_messages(spark, data_dir))
-    loading.load_messages(judged, tables.readings, tables.quarantine, "backlog")
+    screened = ScreenedMessages(spark, output or run_folder(spark))
+    screened.load(read_messages(spark, data_dir))
     size = F.octet_length("value").cast("long").alias("value_bytes")
-    return tables.quarantine.read().select(*schemas.POSITION.names, "reason", "sensor_id", size)
+    return screened.quarantine.read().select(*schemas.POSITION.names, "reason", "sensor_id", size)
+
+
+def recover_quarantined_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give the quarantined messages a second try, and list what became of each.
+
+    Many are rejected only for their notation: a time with a zone or without a fraction, a quoted sensor id, or a
+    status in capitals. Those move to the readings, and the others stay in the quarantine with their bytes.
+    """
+    screened = ScreenedMessages(spark, output or run_folder(spark))
+    screened.load(read_messages(spark, data_dir))
+    screened.recover()
+    return screened.outcomes()
 
 
 def validate_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the samples by the readings table's constraints, and count the violations per sensor.
 
     One row that breaks a constraint fails a whole database write, so rows are checked before they are loaded.
-    The counts point to the devices that need attention.
+    The counts point to the devices that need attention. Each run adds its samples to the tables in ``output``,
+    unless they equal an earlier run's in every row.
     """
     output = output or run_folder(spark)
     samples = read_samples(spark, data_dir)
     readings = BatchTable(spark, f"{output}/readings", schemas.READING)
     quarantine = BatchTable(spark, f"{output}/quarantine", loading.REJECTED_SAMPLE)
-    loading.load_samples(samples, readings, quarantine, "samples")
+    loading.load_samples(samples, readings, quarantine, content_name(samples))
     return quality.violations_by_sensor(samples)
 
 

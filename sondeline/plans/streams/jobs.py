@@ -6,10 +6,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sondeline import schemas
 from sondeline.plans.moments import INTERRUPTION
 from sondeline.session import run_folder
 from sondeline.sources.dataset import read_messages, read_readings, stream_messages
-from sondeline.sources.tables import BatchTable
+from sondeline.sources.timetable import TimeTable
 from sondeline.sources.topic import FolderTopic
 from sondeline.streaming import alerts, derived, views
 from sondeline.streaming.control import StreamSettings, running
@@ -67,7 +68,7 @@ def stream_status_changes(
     too, without an alert text.
     """
     output = output or run_folder(spark)
-    table = BatchTable(spark, f"{output}/alerts", alerts.STATUS_CHANGE)
+    table = TimeTable(spark, f"{output}/alerts", alerts.STATUS_CHANGE)
     changes = alerts.StatusChanges(spark, f"{output}/statuses", table)
     _follow_in_batches(changes.follow, read_messages(spark, data_dir), batches, output)
     return table.read()
@@ -93,9 +94,12 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None =
     """Store each reading of the stream once, although devices resend their messages.
 
     Readings are compared by their decoded fields, so a resend is recognized at any position in the topic and
-    in any JSON layout.
+    in any JSON layout, however much later it comes.
     """
-    return _append_all(derived.first_copies(stream_messages(spark, data_dir)), output or run_folder(spark))
+    output = output or run_folder(spark)
+    table, settings = TimeTable(spark, f"{output}/rows", schemas.READING), StreamSettings(f"{output}/checkpoint")
+    derived.start_first_copies(stream_messages(spark, data_dir), table, settings).awaitTermination()
+    return table.read()
 
 
 def stream_sliding_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -103,7 +107,7 @@ def stream_sliding_means(spark: SparkSession, data_dir: str, output: str | None
 
     Overlapping windows give smoother lines than the one-minute windows do, at the same rate.
     """
-    return _append_all(derived.trailing_figures(stream_messages(spark, data_dir)), output or run_folder(spark))
+    return _append_all(derived.trailing_figures(stream_messages(spark, data_dir)), "window_end", output)
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -112,7 +116,7 @@ def stream_silent_sensors(spark: SparkSession, data_dir: str, output: str | None
     The other sensors' times move the stream's clock on, so the report does not wait for the silent sensor to
     come back.
     """
-    return _append_all(derived.ended_sessions(stream_messages(spark, data_dir)), output or run_folder(spark))
+    return _append_all(derived.ended_sessions(stream_messages(spark, data_dir)), "silent_at", output)
 
 
 def stream_warning_escalations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -135,7 +139,7 @@ def stream_baseline_alerts(
     sensor rather than against one fixed threshold.
     """
     output = output or run_folder(spark)
-    table = BatchTable(spark, f"{output}/alerts", alerts.BASELINE_ALERT)
+    table = TimeTable(spark, f"{output}/alerts", alerts.BASELINE_ALERT)
     messages = stream_messages(spark, data_dir)
     baselines = alerts.co2_baselines(read_readings(spark, data_dir))
     settings = StreamSettings(f"{output}/checkpoint")
@@ -143,8 +147,9 @@ def stream_baseline_alerts(
     return table.read()
 
 
-def _append_all(stream: DataFrame, output: str) -> DataFrame:
-    table = BatchTable(stream.sparkSession, f"{output}/rows", stream.schema)
+def _append_all(stream: DataFrame, time: str, output: str | None) -> DataFrame:
+    output = output or run_folder(stream.sparkSession)
+    table = TimeTable(stream.sparkSession, f"{output}/rows", stream.schema, time)
     StreamSettings(f"{output}/checkpoint").start_appending(stream, table).awaitTermination()
     return table.read()
 

@@ -24,6 +24,7 @@ from sondeline.functions.status import STATUSES
 from sondeline.functions.times import in_utc
 from sondeline.session import cached
 from sondeline.sources.folders import conform
+from sondeline.sources.tables import Additions
 
 SETTINGS_PREFIX = "spark.sondeline.jdbc."
 PASSWORD_VARIABLE = "SONDELINE_JDBC_PASSWORD"
@@ -189,6 +190,18 @@ class DatabaseTable:
                 f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {load}",
             )
 
+    def clear(self) -> None:
+        """Empty the table and its ledger in one transaction, so that any batch can be stored again."""
+        self.database.execute(f"DELETE FROM {self.name}", f"DELETE FROM {self._ledger}")
+
+    def added_since(self, bookmark: tuple | None) -> Additions:
+        """The rows stored after the call that gave the bookmark, in a table whose ``id`` the database assigns."""
+        first, last = self.database.first_row(f'SELECT MIN("id"), MAX("id") FROM {self.name}')
+        if bookmark is None or first is None or first != bookmark[0]:
+            return Additions(self.read(), True, (first, last))
+        newer = self._read(balanced_over=f'{self.name} WHERE "id" > {bookmark[1]}').where(F.col("id") > bookmark[1])
+        return Additions(newer, False, (first, last))
+
     def read(self) -> DataFrame:
         """The table, over several connections. Filters and column choices are sent to the database."""
         return self._read(balanced_over=self.name)

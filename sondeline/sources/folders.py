@@ -5,6 +5,7 @@ Like the checkpoints of Structured Streaming, this needs a file system whose ren
 
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ class Folder:
 
     def create(self, name: str = "") -> None:
         """Make the folder, or an empty one inside it, unless it exists."""
-        self._files.mkdirs(self._hadoop_path(name))
+        if not self.has(name):
+            self._files.mkdirs(self._hadoop_path(name))
+            self._added += [name] if name else []
 
     def has(self, name: str = "") -> bool:
         """Whether the folder, or that entry of it, exists."""
@@ -38,14 +41,31 @@ class Folder:
         found = self._files.globStatus(self._hadoop_path(f"{prefix}*"))
         return sorted(entry.getPath().getName() for entry in found or [])
 
+    def paths(self, prefix: str) -> list[str]:
+        """Like :meth:`names` one level down: the paths ``folder/entry`` that start with a pattern of that form."""
+        found = self._files.globStatus(self._hadoop_path(f"{prefix}*"))
+        return sorted("/".join(entry.getPath().toString().split("/")[-2:]) for entry in found or [])
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._hadoop_path(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Write a small file, which appears only once it is complete."""
+        draft = _draft_name()
+        with closing(self._files.create(self._hadoop_path(draft), False)) as stream:
+            stream.write(text.encode())
+        self.reveal(draft, name)
+
     def add(self, name: str, rows: DataFrame) -> None:
         """Write the rows as a Parquet folder of that name, which appears only once it is complete."""
         self.reveal(self.draft(rows), name)
 
-    def draft(self, rows: DataFrame, *partition_by: str) -> str:
-        """Write the rows as Parquet under a new name that Spark's readers skip, and return that name."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        rows.write.options(**self._write_options).parquet(self / draft, partitionBy=list(partition_by) or None)
+    def draft(self, rows: DataFrame, *partition_by: str, file_format: str = "parquet") -> str:
+        """Write the rows under a new name that Spark's readers skip, and return that name."""
+        draft = _draft_name()
+        rows.write.save(self / draft, file_format, partitionBy=list(partition_by) or None, **self._write_options)
         return draft
 
     def reveal(self, draft: str, name: str) -> None:
@@ -57,7 +77,13 @@ class Folder:
     def retire_own(self, keep: int) -> None:
         """Remove what this very object has added, except for the last ``keep`` entries."""
         while len(self._added) > keep:
-            self._files.delete(self._hadoop_path(self._added.pop(0)), True)
+            self.remove_own(self._added[0])
+
+    def remove_own(self, name: str) -> None:
+        """Remove the entry if this very object has added it or the folder around it. Any other stays."""
+        if name in self._added or name.partition("/")[0] in self._added:
+            self._files.delete(self._hadoop_path(name), True)
+            self._added = [added for added in self._added if added != name]
 
     def _hadoop_path(self, name: str = "") -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self / name)
@@ -71,3 +97,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and with its types."""
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema.toNullable()))
+
+
+def _draft_name() -> str:
+    return f"_draft-{uuid.uuid4().hex}"

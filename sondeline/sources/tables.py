@@ -3,11 +3,10 @@
 Each has a declared schema, reads as empty until it is written, and has one writer at a time.
 """
 
-import math
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import date, datetime
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +33,27 @@ class Sink(Protocol):
         """Compute the rows once and store them, unless a batch of that name is already stored."""
 
 
+class Additions(NamedTuple):
+    """The ``rows`` that a table has gained, and the ``bookmark`` with which to ask for the next ones.
+
+    They are everything in the table if there was no bookmark, or if the table has been emptied since.
+    """
+
+    rows: DataFrame
+    is_everything: bool
+    bookmark: tuple
+
+
 class BatchTable:
-    """An append-only table with a folder per named batch, so that a replayed batch is stored once."""
+    """An append-only table with a folder per named batch, for occasional loads that must be stored once.
+
+    A stream's many batches belong in a :class:`~sondeline.sources.timetable.TimeTable`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "timestamp"):
-        """``time`` is the column by which :meth:`read_since` selects."""
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.schema = schema
-        self.time = time
         self._folder = Folder(spark, path)
         self._with_batch = schemas.schema(schema, batch=StringType())
-        self._newest_second: dict[str, float] = {}
 
     def create(self) -> None:
         """Make the table unless it exists."""
@@ -51,7 +61,7 @@ class BatchTable:
 
     def has(self, batch: str) -> bool:
         """Whether a batch of that name is stored."""
-        return self._folder.has(f"batch={_checked(batch)}")
+        return self._folder.has(f"batch={checked_name(batch)}")
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store the rows, unless a batch of that name is already stored."""
@@ -62,31 +72,9 @@ class BatchTable:
         """The names of the stored batches."""
         return [name.removeprefix("batch=") for name in self._folder.names("batch=")]
 
-    def read_with_batch(self) -> DataFrame:
-        """The rows stored so far, each with the name of its ``batch``."""
-        return _read(self._folder, self._with_batch)
-
     def read(self) -> DataFrame:
         """The rows stored so far."""
-        return self.read_with_batch().drop("batch")
-
-    def read_since(self, moment: datetime) -> DataFrame:
-        """The rows at or after the moment.
-
-        The object notes the newest time of each batch once, and then opens only the batches that reach
-        the moment. A viewer who keeps asking for a trailing range thus never reads the history again.
-        """
-        moment = in_utc(moment)
-        stored = self.batches()
-        if unseen := [batch for batch in stored if batch not in self._newest_second]:
-            timed = self._read_batches(unseen).dropna(subset=self.time)
-            newest = timed.groupBy("batch").agg(F.max(F.unix_seconds(self.time)))
-            self._newest_second |= dict.fromkeys(unseen, -math.inf) | dict(newest.collect())
-        reaching = [batch for batch in stored if self._newest_second[batch] >= math.floor(moment.timestamp())]
-        return self._read_batches(reaching).where(F.col(self.time) >= moment).drop("batch")
-
-    def _read_batches(self, batches: Iterable[str]) -> DataFrame:
-        return _read_partitions(self._folder, self._with_batch, [f"batch={batch}" for batch in batches])
+        return _read(self._folder, self._with_batch).drop("batch")
 
 
 class DayTable:
@@ -151,26 +139,15 @@ class SnapshotTable:
     already made that change.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keep: int | None = None,
-        initial: DataFrame | None = None,
-    ):
-        """With ``keep``, the object retires all but that many of the versions that it wrote itself.
-
-        ``initial`` is the content before the first version: a copy of it that costs nothing to make.
-        """
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keep: int | None = None):
+        """With ``keep``, the object retires all but that many of the versions that it wrote itself."""
         self.schema = schema
         self._folder = Folder(spark, path)
         self._keep = keep
-        self._initial = initial
 
     def publish(self, rows: DataFrame, label: str = "refresh") -> None:
         """Make the rows the table's content."""
-        self._folder.add(f"v{self.version() + 1:010d}-{_checked(label)}", conform(rows, self.schema))
+        self._folder.add(f"v{self.version() + 1:010d}-{checked_name(label)}", conform(rows, self.schema))
         if self._keep:
             self._folder.retire_own(self._keep)
 
@@ -186,7 +163,7 @@ class SnapshotTable:
         """The current version."""
         if versions := self._versions():
             return _read(self._folder, self.schema, versions[-1])
-        return no_rows(self._folder.spark, self.schema) if self._initial is None else self._initial
+        return no_rows(self._folder.spark, self.schema)
 
     def _versions(self) -> list[str]:
         return self._folder.names("v[0-9]")
@@ -203,7 +180,8 @@ def _read_partitions(folder: Folder, schema: StructType, names: list[str]) -> Da
     return reader.parquet(*(folder / name for name in names)) if names else no_rows(folder.spark, schema)
 
 
-def _checked(name: str) -> str:
+def checked_name(name: str) -> str:
+    """The name of a batch or version, if it is safe to use in a path."""
     if not re.fullmatch(r"[\w.-]+", name):
         raise ValueError(f"{name!r} may hold only letters, digits, dots, dashes and underscores")
     return name

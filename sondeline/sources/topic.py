@@ -124,16 +124,28 @@ class FolderTopic:
         return max((int(name.removeprefix(_DELIVERY)) for name in self._folder.names(_DELIVERY)), default=0)
 
 
-def write_line_files(messages: DataFrame, path: str) -> None:
-    """Archive the payloads as text files, one per line; line breaks inside one become spaces."""
-    line = F.col("value").cast("string")
-    for line_break in "\r\n":
-        # Unlike the regular expression functions, replace leaves bytes that are not UTF-8 as they are.
-        line = F.replace(line, F.lit(line_break), F.lit(" "))
-    messages.dropna(subset="value").select(line).write.mode("append").text(path)
-
-
-def stream_line_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of a folder of text files as a stream of payloads in the column ``value``."""
-    reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
-    return reader.text(path).select(F.col("value").cast("binary"))
+class LineArchive:
+    """Payloads as text files, one per line, in named exports that appear whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._folder.create()
+
+    def has(self, export: str) -> bool:
+        """Whether an export of that name is complete."""
+        return self._folder.has(export)
+
+    def add(self, messages: DataFrame, export: str) -> None:
+        """Archive the payloads that are not null; line breaks inside one become spaces."""
+        line = F.col("value").cast("string")
+        for line_break in "\r\n":
+            # Unlike the regular expression functions, replace leaves bytes that are not UTF-8 as they are.
+            line = F.replace(line, F.lit(line_break), F.lit(" "))
+        lines = messages.dropna(subset="value").select(line)
+        self._folder.reveal(self._folder.draft(lines, file_format="text"), export)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The lines as a stream of payloads in the column ``value``."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        lines = self._folder.spark.readStream.options(**limit).text(self._folder.path, recursiveFileLookup=True)
+        return lines.select(F.col("value").cast("binary"))

@@ -1,6 +1,7 @@
 """Replaying a stored range of the topic to running queries, as if its messages were arriving now."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,13 @@ def replay(messages: DataFrame, batches: int, topic: FolderTopic, queries: Seque
 
     Each delivery is processed before the next is made, so it becomes one micro-batch.
     """
-    arrival = F.unix_micros("broker_time")
-    first, last = (bound or 0 for bound in messages.agg(F.min(arrival), F.max(arrival)).first())
-    starts = [EPOCH + (first + (last - first) * part // batches) * MICROSECOND for part in range(1, batches)]
-    for _ in topic.deliver_in_parts(messages, starts):
+    for _ in topic.deliver_in_parts(messages, arrival_cuts(messages, batches)):
         for query in queries:
             query.processAllAvailable()
+
+
+def arrival_cuts(messages: DataFrame, parts: int) -> list[datetime]:
+    """The moments that cut the messages into that many equal spans of arrival time."""
+    arrival = F.unix_micros("broker_time")
+    first, last = (bound or 0 for bound in messages.agg(F.min(arrival), F.max(arrival)).first())
+    return [EPOCH + (first + (last - first) * part // parts) * MICROSECOND for part in range(1, parts)]

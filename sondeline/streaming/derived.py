@@ -1,18 +1,18 @@
-"""Streams derived from the messages, whose state Spark keeps and bounds by a watermark."""
+"""Streams derived from the messages: archived readings, first copies, sliding windows and sessions."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from sondeline import schemas
-from sondeline.functions.times import HOUR, MINUTE, interval_text
+from sondeline.functions.times import MINUTE
 from sondeline.operators import codec
 from sondeline.operators.health import SILENCE
 from sondeline.operators.selection import having, identified
 from sondeline.operators.windows import activity_sessions, sliding_windows
+from sondeline.session import cached
+from sondeline.sources.timetable import TimeTable
+from sondeline.streaming.control import StreamSettings
 from sondeline.streaming.ingest import LATENESS, with_lateness
 
 
@@ -21,16 +21,18 @@ def archived_readings(lines: DataFrame) -> DataFrame:
     return having(codec.decode(lines, whole_seconds=True), "timestamp")
 
 
-def first_copies(messages: DataFrame, memory: timedelta = HOUR) -> DataFrame:
-    """Each reading once, as long as its resends arrive within ``memory`` of it.
+def start_first_copies(messages: DataFrame, table: TimeTable, settings: StreamSettings) -> StreamingQuery:
+    """Append each distinct reading once, however late it or its resends arrive.
 
-    The memory runs on arrival time, so a reading is never dropped for being old.
+    The table itself is the memory. A resend has the time of its original, so a batch is compared only with the
+    stored hours on which it falls.
     """
-    readings = identified(codec.decode(messages)).select(*codec.FIELDS, "broker_time")
-    # State is compared byte by byte. Adding zero turns -0.0 into the 0.0 that it equals.
-    comparable = readings.withColumns({name: F.col(name) + 0.0 for name in (*schemas.MEASURES, *schemas.LOCATION)})
-    remembered = _without_nearby_copies(comparable).withWatermark("broker_time", interval_text(memory))
-    return remembered.dropDuplicatesWithinWatermark(list(codec.FIELDS)).drop("broker_time")
+
+    def store(readings: DataFrame, batch: str) -> None:
+        with cached(readings.distinct()) as distinct:
+            table.append_missing(distinct, codec.FIELDS, batch)
+
+    return settings.start(identified(codec.decode(messages)).select(*codec.FIELDS), store)
 
 
 def trailing_figures(
@@ -39,9 +41,13 @@ def trailing_figures(
     slide: timedelta = MINUTE,
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
-    """Each sensor's figures over the last ``width``, for every ``slide``, as the windows close."""
+    """Each sensor's figures over the last ``width``, for every ``slide``, as the windows close.
+
+    A reading that comes more than ``lateness`` after the end of its slide counts in none of its windows.
+    """
     fields = ["timestamp", "sensor_id", "temperature", "co2_level", "battery_level", "status"]
-    return sliding_windows(with_lateness(identified(codec.decode(messages, fields)), lateness), width, slide)
+    readings = identified(codec.decode(messages, fields))
+    return with_lateness(readings, lateness, lambda timed: sliding_windows(timed, width, slide), slide)
 
 
 def ended_sessions(
@@ -49,21 +55,4 @@ def ended_sessions(
 ) -> DataFrame:
     """Each stretch of a sensor's activity, as soon as the other sensors' times show that it has ended."""
     readings = identified(codec.decode(messages, ["timestamp", "sensor_id", "battery_level", "status"]))
-    return activity_sessions(with_lateness(readings, lateness), silence)
-
-
-def _without_nearby_copies(readings: DataFrame) -> DataFrame:
-    """Of the copies that a task reads together, only the last to arrive.
-
-    Spark shuffles every row to the state that knows it, so a device that is stuck resending one message
-    would load a single task. Streams have no built-in operator that merges rows within a task.
-    """
-    fields = list(codec.FIELDS)
-    columns = readings.columns
-
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = pa.table(batch).group_by(fields, use_threads=False).aggregate([("broker_time", "max")])
-            yield from merged.rename_columns({"broker_time_max": "broker_time"}).select(columns).to_batches()
-
-    return readings.mapInArrow(merge_copies, readings.schema.toNullable())
+    return with_lateness(readings, lateness, lambda timed: activity_sessions(timed, silence))

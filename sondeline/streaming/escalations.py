@@ -4,23 +4,23 @@ A join of the stream with itself would pair every warning of a busy sensor with
 it, all in one task. Here the events are logged in a table, and each batch is matched by running totals.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampType
 
 from sondeline import schemas
 from sondeline.functions.status import MALFUNCTION, WARNING, has_status
-from sondeline.functions.times import DAY, EPOCH, HOUR, MICROSECOND, MINUTE, floor_time, micros, shift
+from sondeline.functions.times import MICROSECOND, MINUTE, floor_time, shift
 from sondeline.functions.totals import count_of, max_of, min_of
 from sondeline.operators import codec
 from sondeline.operators.selection import having, identified
 from sondeline.primitives.joins import Lookup
 from sondeline.primitives.ranges import trailing_totals
 from sondeline.session import cached
-from sondeline.sources.tables import BatchTable, DayTable
+from sondeline.sources.timetable import TimeTable
 from sondeline.streaming.control import StreamSettings
 
 ESCALATION = schemas.schema(
@@ -31,8 +31,8 @@ ESCALATION = schemas.schema(
     last_warning_at=TimestampType(),
 )
 
-# Time is cut into panes that are as long as a warning counts. ``hour`` numbers the hour of a pane's start.
-_LOGGED_EVENT = schemas.schema(schemas.STATUS_EVENT, pane=TimestampType(), hour=LongType())
+# Time is cut into panes that are as long as a warning counts.
+_LOGGED_EVENT = schemas.schema(schemas.STATUS_EVENT, pane=TimestampType())
 
 
 def match_escalations(events: DataFrame, within: timedelta) -> DataFrame:
@@ -59,38 +59,40 @@ class Escalations:
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = 2 * MINUTE):
         self._within = within
-        self._log = DayTable(spark, f"{path}/events", _LOGGED_EVENT, "pane")
-        self._matches = BatchTable(spark, f"{path}/matches", ESCALATION, time="malfunction_at")
+        self._log = TimeTable(spark, f"{path}/events", _LOGGED_EVENT, "pane")
+        self._matches = TimeTable(spark, f"{path}/matches", ESCALATION, "malfunction_at", merge=_current)
 
     def follow(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Keep the matches current from a stream."""
         return settings.start(messages, self.match)
 
     def match(self, messages: DataFrame, batch: str) -> None:
-        """Take in one batch. Events that are logged twice, by resends or a replay, count once."""
+        """Take in one batch. Events that are logged twice because they were resent count once."""
         fields = schemas.STATUS_EVENT.names
         alarming = identified(codec.decode(messages, fields)).where(has_status(WARNING, MALFUNCTION))
         with cached(alarming.select(*fields, floor_time("timestamp", self._within).alias("pane"))) as fresh:
-            self._log.append(fresh.withColumn("hour", _hour_of_pane()))
+            self._log.append(fresh, batch)
             with cached(self._logged_near(fresh).select(fields).distinct()) as events:
                 self._matches.append(match_escalations(events, self._within), batch)
 
     def read(self) -> DataFrame:
         """One row per malfunction that at least one warning precedes."""
-        current = F.max_by(F.struct(*ESCALATION.names), "warnings").alias("current")
-        return self._matches.read().groupBy("sensor_id", "malfunction_at").agg(current).select("current.*")
+        return self._matches.read()
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The same for the malfunctions at or after the moment, without opening earlier hours."""
+        return self._matches.read_since(moment)
 
     def _logged_near(self, fresh: DataFrame) -> DataFrame:
         """The logged malfunctions that the fresh events can affect, and the warnings that can precede those."""
         # A new event affects malfunctions in its own pane and the next, which also need the pane before.
         nearby = F.array(*(shift("pane", step * self._within) for step in (-1, 0, 1)))
         reached = fresh.select("sensor_id", F.posexplode(nearby).alias("step", "pane"))
-        hours = reached.agg(F.collect_set(_hour_of_pane())).first()[0]
-        days = {hour * HOUR // DAY for hour in hours}
-        logged = self._log.read_days(lambda day: (day - EPOCH.date()).days in days).where(F.col("hour").isin(hours))
+        logged = self._log.read_periods_of(reached)
         panes = reached.groupBy("sensor_id", "pane").agg((F.max("step") > 0).alias("affected"))
         return Lookup(panes, ["sensor_id", "pane"]).join(logged).where(has_status(WARNING) | F.col("affected"))
 
 
-def _hour_of_pane() -> Column:
-    return F.floor(F.unix_micros("pane") / micros(HOUR))
+def _current(matches: DataFrame) -> DataFrame:
+    current = F.max_by(F.struct(*ESCALATION.names), "warnings").alias("current")
+    return matches.groupBy("sensor_id", "malfunction_at").agg(current).select("current.*")

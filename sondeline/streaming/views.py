@@ -4,7 +4,7 @@ Each batch is reduced to totals before it meets what is stored. What is written
 batch, so a batch that is replayed after a crash is counted once.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ from sondeline.functions.totals import count_of, max_of, mean_from_parts, mean_p
 from sondeline.operators import codec
 from sondeline.operators.selection import DEFAULT_RANGE_MINUTES, having, identified
 from sondeline.operators.trends import with_warning_share
-from sondeline.operators.windows import WINDOW_FIELDS, window_parts, windows_from_parts
+from sondeline.operators.windows import WINDOW_FIELDS, merge_parts, window_figures, window_parts
 from sondeline.session import cached
 from sondeline.sources.folders import no_rows
-from sondeline.sources.tables import RECENT_VERSIONS, BatchTable, SnapshotTable
+from sondeline.sources.tables import RECENT_VERSIONS, SnapshotTable
+from sondeline.sources.timetable import TimeTable
 from sondeline.streaming.control import StreamSettings
 
 _MESSAGE_ORDER = ("timestamp", *schemas.POSITION.names)
@@ -129,12 +130,13 @@ class RevisedWindows:
     """One-minute windows that show at once and that every later reading revises, however late it is.
 
     The ingest service holds a window back for the lateness limit and drops what comes after that. Here
-    each batch appends sums and counts, which are merged on reading, so there is no state and no loss.
+    each batch appends sums and counts, which are merged into the hours they touch, so nothing is lost.
     """
 
     def __init__(self, spark: SparkSession, path: str, width: timedelta = MINUTE):
         self._width = width
-        self._parts = BatchTable(spark, path, window_parts(no_rows(spark, schemas.READING), width).schema)
+        schema = window_parts(no_rows(spark, schemas.READING), width).schema
+        self._parts = TimeTable(spark, path, schema, "window_start", merge=merge_parts)
 
     def follow(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Keep the windows current from a stream."""
@@ -146,7 +148,11 @@ class RevisedWindows:
 
     def read(self) -> DataFrame:
         """The windows over all readings so far."""
-        return windows_from_parts(self._parts.read())
+        return window_figures(self._parts.read())
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The windows that start at or after the moment, without opening earlier hours."""
+        return window_figures(self._parts.read_since(moment))
 
 
 class WarningTotals:

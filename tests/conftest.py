@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from sondeline.session import local_session
 from tests import odd_fleet
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -27,22 +28,28 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables of a fleet of sixty sensors."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The supplied tables of a fleet of six hundred sensors."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Tables that are full of ties, boundary cases and broken values."""
-    return odd_fleet.write(odd_fleet.tables(seed=7), tmp_path_factory.mktemp("odd"))
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_fleet.tables(seed=7))
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows."""
-    return odd_fleet.write({}, tmp_path_factory.mktemp("empty"))
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -8,15 +8,9 @@ import json
 import math
 import random
 from datetime import datetime, timedelta
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from sondeline import schemas
-from sondeline.sources.dataset import TABLES
-from tests.support import at
+from tests.support import at, payload
 
 BUSY_SENSOR = 7
 PLACES = {
@@ -34,6 +28,7 @@ PLACES = {
     2**40: (55.0, 100.0),
 }
 OUTAGE = (at(-5_400), at(-5_220))
+BEFORE_THE_EPOCH = datetime(1969, 12, 31, 23, 40, 30)
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf)
 ODD_STATUSES = ("Warning", " malfunction ", "warning\t", "", "ｗａｒｎｉｎｇ", "x" * 21, "é" * 20)
 DEVICE_TYPES = ("probe", "probe", "probe", "Probe ", "", None, "météo", "🌡" * 50)
@@ -64,6 +59,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     for sample in samples[::9]:
         sample.update(status=rng.choice((None, *ODD_STATUSES)), device_type=rng.choice(("d" * 51, 'q"\\\n')))
         sample.update(humidity=rng.choice((50.125, 50.375, 50.12449)), battery_level=rng.choice((-1.0, 5.0, 101.0)))
+    samples[1].update(timestamp=BEFORE_THE_EPOCH, sensor_id=BUSY_SENSOR)
     return {
         "sensor_data": [{**row, "id": 3 * i - 100} for i, row in enumerate(stored)],
         "sensor_data_agg": _with_repeats(rng, windows),
@@ -74,14 +70,6 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
-def write(rows: dict[str, list[dict]], folder: Path) -> str:
-    """Write a data folder, with times stored without a zone; tables that are not given are empty."""
-    for name, schema in TABLES.items():
-        columns = to_arrow_schema(schema, timestamp_utc=False)
-        pq.write_table(pa.Table.from_pylist(rows.get(name, []), columns), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def _time(rng: random.Random, first: int, last: int) -> datetime:
     return at(rng.randrange(first, last + 1, 30)) + timedelta(microseconds=rng.choice((0, 0, 0, 1, -1, 500_000)))
 
@@ -132,6 +120,7 @@ def _messages(rng: random.Random) -> list[dict]:
         sent.append((arrival, _payload(rng, reading)))
     delays = (0, 0, 0, 30, 30, -60, 120, 150, 600)
     arrivals = [(arrival + timedelta(seconds=rng.choice(delays)), value) for arrival, value in _with_repeats(rng, sent)]
+    arrivals.append((at(60), payload((BEFORE_THE_EPOCH - at(0)).total_seconds(), BUSY_SENSOR, temperature=-3.5)))
     return [
         {"topic_partition": i % 3, "topic_offset": i // 3, "broker_time": arrival, "value": value}
         for i, (arrival, value) in enumerate(arrivals)

@@ -4,9 +4,11 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,6 +48,20 @@ def messages(spark: SparkSession, *values: bytes | None, first: int = 0) -> Data
     return table(spark, schemas.MESSAGE, [(0, i, at(i), value) for i, value in enumerate(values, first)])
 
 
+def sent(offset: int, value: bytes | None) -> dict:
+    """A row of the topic table that arrives as many seconds after the start as its offset says."""
+    return dict(zip(schemas.MESSAGE.names, (0, offset, at(offset), value)))
+
+
+def data_folder(folder: Path, **rows: list[dict]) -> str:
+    """Write a data folder, with times stored without a zone; tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in TABLES.items():
+        columns = to_arrow_schema(schema, timestamp_utc=False)
+        pq.write_table(pa.Table.from_pylist(rows.get(name, []), columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in ascending order, nulls first, with times in UTC and without a zone."""
     result = result.select(list(columns)) if columns else result

@@ -2,16 +2,20 @@
 
 from datetime import UTC
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from sondeline import cli, dashboard
 from sondeline.cli import main
 from sondeline.dashboard import Board, live_view, trend_view
-from sondeline.operators.selection import Selection
+from sondeline.operators.selection import Selection, list_sensors
 from sondeline.plans.registry import all_jobs
 from sondeline.sources.dataset import read_readings, read_windows
-from tests.support import at, readings, rows_of, run_sql
+from sondeline.sources.topic import FolderTopic
+from sondeline.streaming.ingest import parquet_tables
+from tests.support import at, messages, payload, readings, rows_of, run_sql
 
 
 def test_a_selection_starts_on_a_whole_second_and_has_no_end(spark):
@@ -66,6 +70,30 @@ def test_samples_reach_the_dashboard_through_the_commands(spark, odd_dir, tmp_pa
     summary = spark.read.parquet(f"{tmp_path}/board/summary/v*")
     assert rows_of(summary, "readings", "updated_at") == [(run_sql(odd_dir, fitting).num_rows, "2025-05-14 05:20:00")]
     assert spark.read.parquet(f"{tmp_path}/board/correlations/v*").count() == 16
+    assert rows_of(spark.read.parquet(f"{tmp_path}/board/fleet_tiles/v*"), "range_minutes") == [(10,)]
+
+
+def test_the_sensor_list_follows_ingestion_and_a_reset_without_reading_the_history_again(spark, tmp_path, monkeypatch):
+    store, tables = ["--store", f"{tmp_path}/store"], parquet_tables(spark, f"{tmp_path}/store")
+    service = ["ingest", "--topic", f"{tmp_path}/topic", *store, "--checkpoint", f"{tmp_path}/checkpoint"]
+
+    def ingest(*payloads):
+        FolderTopic(spark, f"{tmp_path}/topic").deliver(messages(spark, *payloads))
+        main([*service, "--start", "earliest", "--once"])
+
+    def listed(readings):
+        batches_read.append(len({Path(name).parent for name in readings.inputFiles() if "/store/" in name}))
+        return list_sensors(readings)
+
+    batches_read = []
+    pauses = iter([lambda: ingest(payload(601, 2)), lambda: main(["init", *store])])
+    monkeypatch.setattr(cli, "time", SimpleNamespace(sleep=lambda _: next(pauses)()))
+    monkeypatch.setattr(dashboard, "list_sensors", listed)
+    ingest(payload(0, 5), payload(600, 5))
+    main(["dashboard", *store, "--board", f"{tmp_path}/board", "--refreshes", "3"])
+    lists = [rows_of(spark.read.parquet(str(version))) for version in sorted(tmp_path.glob("board/sensors/v*"))]
+    assert lists == [[(5, 1)], [(2, 1), (5, 2)], []] and batches_read == [1, 1, 0]
+    assert tables.readings.read().isEmpty() and tables.windows.read().count() == 1
 
 
 def test_the_dashboard_outlasts_a_failed_refresh_but_reports_a_failed_last_one(spark, tmp_path, monkeypatch):
@@ -78,6 +106,6 @@ def test_the_dashboard_outlasts_a_failed_refresh_but_reports_a_failed_last_one(s
     monkeypatch.setattr(Board, "refresh_live", refresh)
     command = ["dashboard", "--store", f"{tmp_path}/store", "--board", f"{tmp_path}/board", "--every", "0"]
     main([*command, "--refreshes", "2"])
-    assert len(list(tmp_path.glob("board/statistics/v*"))) == 1
+    assert len(list(tmp_path.glob("board/statistics/v*"))) == 2
     with pytest.raises(AnalysisException, match="unreachable"):
         main([*command, "--refreshes", "1"])

@@ -20,6 +20,7 @@ from sondeline.sources import database as db
 from sondeline.sources.catalog import READINGS, CatalogStore
 from sondeline.sources.dataset import read_messages, read_readings, read_samples, register_views
 from sondeline.sources.tables import BatchTable, DayTable, SnapshotTable
+from sondeline.sources.timetable import TimeTable
 from sondeline.sources.topic import KafkaTopic
 from tests.support import at, messages, payload, plan_of, readings, rows_of, table
 
@@ -64,14 +65,15 @@ def test_a_trailing_range_opens_only_its_own_days(history):
     assert all("2025-05-14" in name for name in recent.inputFiles())
 
 
-def test_a_trailing_range_opens_only_the_batches_that_reach_it(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), schemas.STORED_READING)
+def test_a_trailing_range_opens_only_the_hours_that_reach_it(spark, tmp_path):
+    stored = TimeTable(spark, str(tmp_path), schemas.STORED_READING)
     batches = {"old": [at(-1)], "untimed": [None], "empty": [], "mixed": [at(-DAY), at(0.25), at(0.5)]}
     for name, times in batches.items():
         stored.append(readings(spark, *({"timestamp": time} for time in times)), name)
+    stored.compact()
     recent = stored.read_since(at(0.5))
     assert rows_of(recent, "timestamp") == [(at(0.5),)]
-    assert all("batch=mixed" in name for name in recent.inputFiles())
+    assert len(recent.inputFiles()) == 1
     stored.append(readings(spark, {"timestamp": at(9)}), "new")
     assert rows_of(stored.read_since(at(1)), "timestamp") == [(at(9),)]
     assert stored.read_since(at(-1)).count() == 4 and stored.read_since(at(10)).isEmpty()
@@ -86,10 +88,10 @@ def test_refreshing_the_newest_day_leaves_the_files_of_other_days(spark, history
 
 
 def test_merging_gives_unused_ids_and_changes_nothing_the_second_time(spark, history, tmp_path):
-    quarantine = BatchTable(spark, f"{tmp_path}/quarantine", schemas.REJECTED_MESSAGE)
+    quarantine = TimeTable(spark, f"{tmp_path}/quarantine", schemas.REJECTED_MESSAGE, "broker_time")
     backlog = messages(spark, payload(0), payload(1, pressure=1), payload(1, pressure=2), payload(2), payload(3, None))
     for _ in range(2):
-        loading.merge_messages(backlog, history, quarantine, "backlog")
+        loading.merge_messages(backlog, history, quarantine)
         merged = rows_of(history.read(), "id", "timestamp", "pressure")
         assert merged[:3] == [(1, at(-DAY), None), (2, at(0), None), (3, None, None)]
         assert sorted(row[1:] for row in merged[3:]) == [(at(1), 1.0), (at(2), None)]
@@ -109,11 +111,11 @@ def test_repairing_replaces_all_matching_rows_and_is_repeatable(spark, tmp_path)
 
 
 def test_expiry_counts_each_reading_once_even_if_a_run_stops_halfway(spark, tmp_path, monkeypatch):
-    stored = SnapshotTable(spark, f"{tmp_path}/readings", schemas.STORED_READING)
-    stored.publish(readings(spark, *({"timestamp": at(i), "temperature": float(i)} for i in range(4)), {}))
+    stored = TimeTable(spark, f"{tmp_path}/readings", schemas.STORED_READING)
+    stored.load(readings(spark, *({"timestamp": at(i), "temperature": float(i)} for i in range(4)), {}), "history")
     summaries = HourlySummaries(spark, f"{tmp_path}/hourly")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(stored, "publish", lambda *_: 1 / 0)
+        patch.setattr(stored, "drop_before", lambda *_: 1 / 0)
         summaries.expire(stored, at(2))
     for _ in range(2):
         summaries.expire(stored, at(3))
@@ -148,7 +150,8 @@ def test_restating_changes_only_statuses_and_leaves_nothing_to_restate(spark, od
 @pytest.mark.parametrize("job, read", [(quarantine_messages, read_messages), (validate_samples, read_samples)])
 def test_every_row_is_either_accepted_or_quarantined(spark, odd_dir, tmp_path, job, read):
     job(spark, odd_dir, str(tmp_path))
-    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("readings", "quarantine")]
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    sizes = [reader.parquet(f"{tmp_path}/{name}").count() for name in ("readings", "quarantine")]
     assert min(sizes) > 0 and sum(sizes) == read(spark, odd_dir).count()
 
 
@@ -172,6 +175,18 @@ def test_the_database_assigns_ids_and_stores_a_batch_once(spark, database):
     assert set(rows_of(stored.read(), "timestamp", "device_type", "humidity")) == expected
 
 
+def test_the_database_tells_what_is_new_and_forgets_its_batches_when_emptied(spark, database):
+    stored, bookmark, seen = db.readings_table(database), None, []
+    stored.create()
+    for sensor, batch in enumerate("aba"):
+        if sensor == 2:
+            stored.clear()
+        stored.append(readings(spark, {"sensor_id": sensor}), batch)
+        rows, is_everything, bookmark = stored.added_since(bookmark)
+        seen.append((rows_of(rows, "sensor_id"), is_everything))
+    assert seen == [([(0,)], True), ([(1,)], False), ([(2,)], True)]
+
+
 @pytest.mark.parametrize("violation", [{"device_type": "d" * 51}, {"status": "unknown"}])
 def test_the_database_refuses_a_whole_batch_that_breaks_a_constraint(spark, database, violation):
     stored = db.readings_table(database)

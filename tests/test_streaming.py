@@ -14,7 +14,8 @@ from sondeline.session import CLUSTER_SETTINGS, shared_folder
 from sondeline.sources.dataset import read_messages
 from sondeline.sources.folders import Folder
 from sondeline.sources.tables import BatchTable
-from sondeline.sources.topic import FolderTopic, stream_line_files, write_line_files
+from sondeline.sources.timetable import TimeTable
+from sondeline.sources.topic import FolderTopic, LineArchive
 from sondeline.streaming import alerts, derived, ingest, views
 from sondeline.streaming.control import StreamSettings
 from sondeline.streaming.drills import CrashingSettings
@@ -134,28 +135,44 @@ def test_following_a_topic_stores_all_readings_and_loses_only_late_ones_from_win
 
 
 def test_line_files_are_taken_once_however_they_are_batched(spark, site):
-    lines = f"{site.folder}/lines"
-    # The second archive has a payload that spans lines and one that is made-up garbage.
-    for archive in ([payload(1)], [b'{"timestamp":\r\n"2025-05-14T02:00:02"}', b"\x9c\n\xff", payload(3)]):
-        write_line_files(messages(spark, *archive).repartition(2), lines)
-        table = site.store(derived.archived_readings(stream_line_files(spark, lines, files_per_batch=1)))
+    lines = LineArchive(spark, f"{site.folder}/lines")
+    # The second export has a payload that spans lines and one that is made-up garbage.
+    exports = {"a": [payload(1)], "b": [b'{"timestamp":\r\n"2025-05-14T02:00:02"}', b"\x9c\n\xff", payload(3)]}
+    for name, payloads in exports.items():
+        lines.add(messages(spark, *payloads).repartition(2), name)
+        table = site.store(derived.archived_readings(lines.stream(files_per_batch=1)))
     assert rows_of(table.read(), "timestamp") == [(at(1),), (at(2),), (at(3),)]
 
 
-def test_resends_are_recognized_across_restarts_and_old_readings_are_not_lost(site):
-    site.store(derived.first_copies(site.send(payload(90_000, co2_level=1))))
-    later = site.send(payload(90_000, co2_level=1.0, rssi=-70), payload(90_000, co2_level=2), payload(-2e9))
-    stored = site.store(derived.first_copies(later)).read()
-    assert rows_of(stored, "timestamp", "co2_level") == [(at(-2e9), None), (at(90_000), 1.0), (at(90_000), 2.0)]
+def test_resends_are_recognized_however_late_and_no_first_copy_is_lost(spark, site):
+    table = TimeTable(spark, f"{site.folder}/first", schemas.READING)
+    by_arrival = {
+        10_000: [payload(90_000, co2_level=1)],
+        100_000: [payload(90_000, co2_level=2)],
+        200_000: [payload(90_000, co2_level=1.0, rssi=-70)],
+        0: [payload(-2e9), payload(90_000, co2_level=2)],
+    }
+    for arrival, payloads in by_arrival.items():
+        site.topic.deliver(messages(spark, *payloads, first=arrival))
+        derived.start_first_copies(site.topic.stream(), table, site.settings).awaitTermination()
+        if arrival == 10_000:
+            table.compact()
+    assert rows_of(table.read(), "timestamp", "co2_level") == [(at(-2e9), None), (at(90_000), 1.0), (at(90_000), 2.0)]
+
+
+def test_a_flood_of_copies_is_one_reading(spark, site):
+    table = TimeTable(spark, f"{site.folder}/first", schemas.READING)
+    flood = site.send(*[payload(0, temperature=0.0), payload(0, temperature=-0.0)] * 1_500)
+    derived.start_first_copies(flood, table, site.settings).awaitTermination()
+    assert table.read().count() == 1
 
 
-def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(spark, site):
-    stream = derived.first_copies(site.send(*[payload(0, temperature=0.0), payload(0, temperature=-0.0)] * 1_500))
-    table = BatchTable(spark, f"{site.folder}/derived", stream.schema)
-    query = site.settings.start_appending(stream, table)
-    query.awaitTermination()
-    assert table.read().count() == 1
-    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+def test_a_batch_with_earlier_arrival_times_repeats_no_alert(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/alerts", alerts.STATUS_CHANGE)
+    changes = alerts.StatusChanges(spark, f"{tmp_path}/state", table)
+    changes.report(messages(spark, payload(10, status="warning"), first=50), "a")
+    changes.report(messages(spark, payload(10), payload(11, status="warning")), "b")
+    assert rows_of(table.read(), "topic_offset") == [(50,)]
 
 
 def test_the_cutoff_of_the_trailing_view_never_moves_back_even_while_the_view_is_empty(spark, tmp_path):
