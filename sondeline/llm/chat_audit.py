@@ -36,8 +36,8 @@ def read_back(formatted: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     columns = formatted.select("conv_id", "section", "piece", "is_whole", "text", "input_ids", "loss_mask")
     returns = f"conv_id long, section long, piece int, digests struct<{_DIGESTS}>, content struct<{_CONTENT}>"
-    ordered = map_rows(columns, read, returns).repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
-    return map_rows(ordered, unite, f"conv_id long, {_DIGESTS}")
+    gathered = map_rows(columns, read, returns).repartition("conv_id")
+    return map_rows(gathered.sortWithinPartitions("conv_id", "section", "piece"), unite, f"conv_id long, {_DIGESTS}")
 
 
 def _digests(contents: Iterable[Iterable]) -> tuple[int, str, int, str, int]:

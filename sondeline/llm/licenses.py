@@ -53,7 +53,7 @@ def standard_signatures() -> list[Signature]:
     table = resources.files(__package__).joinpath("license_signatures.txt").read_text(encoding="utf-8")
     rows = (map(str.strip, line.split(";")) for line in table.splitlines() if line and not line.startswith("#"))
     return [
-        Signature(label or None, tier, tuple(keywords.split()), re.sub("<[a-z]+>", lambda m: _SHORTHANDS[m[0]], pattern))
+        Signature(label or None, tier, tuple(keywords.split()), _spelled_out(pattern))
         for label, tier, keywords, pattern in rows
     ]
 
@@ -102,7 +102,9 @@ class Detector:
         found = sorted(self._matches(text, numbers), key=lambda one: (one.first, -one.end, one.precedence))
         surviving = _resolve(found)
         described = ((one, self._signatures[one.number]) for one in found)
-        return [(rule.label, rule.tier, one.priority, one.first, one.end, one not in surviving) for one, rule in described]
+        return [
+            (rule.label, rule.tier, one.priority, one.first, one.end, one not in surviving) for one, rule in described
+        ]
 
     def _matches(self, text: bytes, numbers: list[int]) -> Iterator["_Match"]:
         words = text.lower().translate(_SEPARATORS_AS_SPACES).split()
@@ -127,6 +129,10 @@ class _Match:
         return -self.priority, self.number, self.first
 
 
+def _spelled_out(pattern: str) -> str:
+    return re.sub("<[a-z]+>", lambda shorthand: _SHORTHANDS[shorthand[0]], pattern)
+
+
 def _resolve(found: list[_Match]) -> set[_Match]:
     """The matches that survive, given in the order of their starts, longer and then stronger ones first."""
     outermost, reach = [], 0

@@ -66,7 +66,7 @@ _CARD_ISSUERS = re.compile(r"4|5[1-5]|2[2-7]|3[0456789]|6[0245]")
 _IBAN_LENGTHS = {"AT": 20, "BE": 16, "CH": 21, "DE": 22, "ES": 24, "FR": 27, "GB": 22, "IE": 22, "IT": 27, "NL": 18}
 # Social security numbers that are known from samples and advertisements.
 _SAMPLE_SSNS = _set("078051120 123456789 219099999")
-_REFERENCE_CUES = _set("article doi ean id invoice isbn item model order part patent serial sku ticket tracking version")
+_REFERENCE_CUES = _set("doi ean id invoice isbn item model order part patent serial sku ticket tracking version")
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -104,6 +104,10 @@ def _has_byte_parts(address: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in address.split("."))
 
 
+def _is_card_number(value: str) -> bool:
+    return 16 <= len(digits := _digits(value)) <= 19 and checksums.luhn(digits)
+
+
 def _is_public_address(value: str) -> bool:
     try:
         return ipaddress.ip_address(value) in ipaddress.ip_network("2000::/3")
@@ -156,7 +160,7 @@ KINDS = (
     Kind(
         "card",
         gate=r"[0-9](?:[ -]?[0-9]){12}",
-        certain=_matches(r"[0-9](?:[ -]?[0-9])++", lambda v: 16 <= len(_digits(v)) <= 19 and checksums.luhn(_digits(v))),
+        certain=_matches(r"[0-9](?:[ -]?[0-9])++", _is_card_number),
         doubtful=r"[0-9](?<![\w.+].)(?:[ -]?[0-9]){12,18}(?!\w)",
         strict=r"\d{15,16}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})",
         validity=lambda value: checksums.luhn(_digits(value)),
@@ -211,7 +215,7 @@ KINDS = (
         doubtful=rf"\b(?:{_TITLE}(?: {_CAPITALIZED}){{1,2}}\b|{_CAPITALIZED} {_CAPITALIZED}\b(?! {_CAPITALIZED}))",
         validity=_plausible_name,
         gazetteer=_known_name,
-        cues=_set("author born dear frau herr madame monsieur name named patient regards señor señora signed sincerely"),
+        cues=_set("author dear frau herr madame monsieur name named patient regards señor señora signed sincerely"),
         counter_cues=_set("brand city company near river street town"),
     ),
 )

@@ -45,7 +45,7 @@ def test_the_end_marker_can_be_trained_too(tokenizer):
 def test_odd_conversations_come_back_whole(spark, tokenizer):
     conversations = {
         None: [(0, "user", "no id")],
-        1: [(-1, None, None), (3, "assistant", "a"), (3, "assistant", "a"), (3, "user", ""), (None, "assistant", " z\n")],
+        1: [(-1, None, None), *[(3, "assistant", "a")] * 2, (3, "user", ""), (None, "assistant", " z\n")],
         2: [(0, "assistant", text_of(1, 100_000)), (1, "user", "so long")],
         3: [(turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(2_500)],
     }

@@ -38,7 +38,7 @@ def test_every_signature_compiles_and_spells_out_its_keywords():
             " License, or (at your option) any later version",
             ["gpl-2.0-or-later"],
         ),
-        ("Dual: MIT License or BSD 3-Clause License. All rights reserved.", ["mit", "bsd-3-clause", "all-rights-reserved"]),
+        ("MIT License or BSD 3-Clause. All rights reserved.", ["mit", "bsd-3-clause", "all-rights-reserved"]),
         ("CC BY-NC-SA 4.0 and CC-BY", ["cc-by-nc-sa", "cc-by"]),
         ("https://creativecommons.org/licenses/by-sa/4.0/", ["cc-by-sa"]),
         ("Namensnennung - Nicht kommerziell. Tous droits réservés.", ["cc-by-nc", "all-rights-reserved"]),

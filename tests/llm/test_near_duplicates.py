@@ -73,8 +73,8 @@ def test_the_prefix_filter_loses_no_link_across_components_and_proposes_few_othe
 
 def test_one_row_of_each_group_stays_even_if_ids_are_null_or_repeated(spark):
     one, two, three = (text_of(seed, 60) for seed in (1, 2, 3))
-    rows = [(5, one), (5, one), (None, one), (9, one + " x"), (5, two), (None, three), (None, three), (1, None), (2, None)]
-    docs = documents(spark, rows)
+    rows = [(5, one), (5, one), (None, one), (9, one + " x"), (5, two), (None, three), (None, three)]
+    docs = documents(spark, [*rows, (1, None), (2, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert set(rows_of(kept, "doc_id", "text")) == {(5, one), (5, two), (None, three), (1, None), (2, None)}

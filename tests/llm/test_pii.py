@@ -49,12 +49,14 @@ def test_checksums_accept_published_examples_only():
 def test_reliabilities_are_recovered_without_labels_and_beat_the_majority():
     draw = np.random.default_rng(0)
     truth, reliabilities = np.where(draw.random(40_000) < 0.3, 1, -1), np.array([0.97, 0.8, 0.6, 0.55, 0.55])
-    votes = truth[:, None] * np.where(draw.random((40_000, 5)) < reliabilities, 1, -1) * (draw.random((40_000, 5)) < 0.8)
+    votes = truth[:, None] * np.where(draw.random((40_000, 5)) < reliabilities, 1, -1)
+    votes *= draw.random((40_000, 5)) < 0.8
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = LabelModel.fit(patterns, counts, np.zeros(len(counts), bool))
     assert model.reliabilities == pytest.approx(reliabilities, abs=0.03)
     assert model.prevalence == pytest.approx(0.3, abs=0.03)
-    assert ((model.posterior(votes) > 0.5) == (truth > 0)).mean() > ((votes.sum(axis=1) > 0) == (truth > 0)).mean() + 0.05
+    by_majority = ((votes.sum(axis=1) > 0) == (truth > 0)).mean()
+    assert ((model.posterior(votes) > 0.5) == (truth > 0)).mean() > by_majority + 0.05
 
 
 def made_up_case(seed):

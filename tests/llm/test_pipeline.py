@@ -1,5 +1,7 @@
 """The pipeline on a corpus with one planted case for each stage. Its insults and credentials are made up."""
 
+from itertools import cycle
+
 import pytest
 
 import corpus_pipeline
@@ -31,7 +33,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path)
         305: text_of(305, 30_000),
         None: text_of(306, 40),
     }
-    rows = [(i, text, None, ["a", "b", None][len(text or "") % 3], text and len(text) or None) for i, text in texts.items()]
+    sources = cycle(["a", "b", None])
+    rows = [(i, text, None, next(sources), len(text) if text else None) for i, text in texts.items()]
     labels = [(i, int(i % 5 == 0)) for i in range(250)]
     corpus = write_corpus(spark, tmp_path, documents=[*rows, rows[2]], labels=labels, benchmark=[(1, text_of(999, 30))])
     mixed = corpus_pipeline.run(spark, corpus, f"{tmp_path}/out")

@@ -59,7 +59,10 @@ def test_repeated_passages_are_those_of_every_window(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "query, kind, pattern",
-    [(queries.personal_data, "email", r"(?<![\w.])[\w.]++@\w+(\.\w+)+"), (queries.secrets, "access", r"AKIA[A-Z0-9]{14,}")],
+    [
+        (queries.personal_data, "email", r"(?<![\w.])[\w.]++@\w+(\.\w+)+"),
+        (queries.secrets, "access", r"AKIA[A-Z0-9]{14,}"),
+    ],
 )
 def test_span_reports_count_and_digest_their_base_spans(spark, large_sample_dir, query, kind, pattern):
     texts, rows = column_by_id(large_sample_dir, "documents", "text"), query(spark, large_sample_dir).collect()
@@ -76,7 +79,8 @@ def test_license_labels_keep_every_bare_mention(spark, sample_dir):
     texts, rows = column_by_id(sample_dir, "documents", "text"), queries.license_labels(spark, sample_dir).collect()
     for row in rows:
         words = words_in(texts[row.doc_id], ALPHANUMERIC)
-        places = {i: phrases[p] for i in range(len(words)) for n in (2, 4) if (p := " ".join(words[i : i + n])) in phrases}
+        sequences = ((i, " ".join(words[i : i + length])) for i in range(len(words)) for length in (2, 4))
+        places = {i: phrases[sequence] for i, sequence in sequences if sequence in phrases}
         base = (len(places), min(places, default=None), max(places, default=None), ",".join(sorted({*places.values()})))
         assert row[1:6] == (len(words), *base)
         assert {*places.values()} <= {*row.labels.split(",")} and (0 < row.score <= 1) == bool(row.labels)

@@ -1,9 +1,9 @@
 """Repeated passages against a table of every window."""
 
-import os
 import random
 from collections import Counter
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -38,7 +38,7 @@ def test_previous_factors_are_the_longest_earlier_matches(text, depth):
     order, shared = suffix_array.sorted_suffixes(data, np.arange(len(data)) < len(text), depth)
     prefixes = [data[start : start + depth] for start in order]
     assert prefixes == sorted(prefixes)
-    expected = [max([0, *(len(os.path.commonprefix([data[j:], data[i : i + depth]])) for j in range(i))]) for i in order]
+    expected = [max([0, *(len(commonprefix([data[j:], data[i : i + depth]])) for j in range(i))]) for i in order]
     assert suffix_array.longest_previous_factors(order, shared).tolist() == expected
 
 
