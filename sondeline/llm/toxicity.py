@@ -74,11 +74,13 @@ def _count(labelled: DataFrame) -> DataFrame:
     earlier = (F.slice(padded, start, F.size("word")).alias(name) for start, name in ((2, "history"), (1, "context")))
     tokens = numbered.select("toxic", F.inline(F.arrays_zip("word", *earlier)))
     bit = F.col("context") % _CONTEXT_BITS + F.col("toxic").cast("int") * _CONTEXT_BITS
-    bigrams = tokens.groupBy("word", "history").agg(
+    # Nearly every token is a row of this shuffle, and one key takes fewer bytes than two.
+    bigrams = tokens.groupBy(_bigram_key()).agg(
         F.count_if(~F.col("toxic")).alias("ordinary_uses"),
         F.count_if("toxic").alias("toxic_uses"),
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bitmap"),
     )
+    bigrams = bigrams.withColumns({"history": F.shiftright("key", 32), "word": F.col("key") % (1 << 32)})
     is_frequent = (_total_uses() >= _MIN_BIGRAM_USES) & (F.col("history") != kneser_ney.START)
     return bigrams.groupBy("word", F.when(is_frequent, F.col("history")).alias("history")).agg(
         *(F.sum(uses).alias(uses) for uses in _USES),
@@ -89,10 +91,9 @@ def _count(labelled: DataFrame) -> DataFrame:
 
 def _language_models(counts: DataFrame, max_entries: int) -> ClassModels:
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _USES + _CONTEXTS]
-    words = _most_frequent(settle(counts.groupBy(F.col("word").cast("long").alias("key")).agg(*sums)), max_entries)
-    key = F.shiftleft(F.col("history").cast("long"), 32) + F.col("word")
+    words = _most_frequent(settle(counts.groupBy(F.col("word").alias("key")).agg(*sums)), max_entries)
     contexts = (_distinct_estimate(half).alias(name) for half, name in enumerate(_CONTEXTS))
-    bigrams = counts.where(F.col("history").isNotNull()).select(key.alias("key"), *_USES, *contexts)
+    bigrams = counts.where(F.col("history").isNotNull()).select(_bigram_key(), *_USES, *contexts)
     uses, continuations = np.array(counts.agg(*sums).first()).reshape(2, 2)
     pruned = uses - words.uses.sum(axis=0), continuations - words.contexts.sum(axis=0)
     return ClassModels(words, _most_frequent(bigrams, max_entries), *pruned)
@@ -118,6 +119,10 @@ def _most_frequent(entries: DataFrame, limit: int) -> Counts:
     return Counts(table["key"].to_numpy(), uses, contexts)
 
 
+def _bigram_key() -> Column:
+    return (F.shiftleft(F.col("history").cast("long"), 32) + F.col("word")).alias("key")
+
+
 def _total_uses() -> Column:
     return F.col("ordinary_uses") + F.col("toxic_uses")
 
@@ -138,5 +143,6 @@ def _calibration(histogram: list[tuple[float, bool, int]]) -> tuple[float, float
     errors = np.cumsum(np.bincount(value_of, signs * counts))
     best = np.lexsort((values - following, errors))[0]
     cut = (values[best] + following[best]) / 2
-    slope = min(np.geomspace(1, 1 / _RATIO_STEP, 61), key=lambda s: counts @ np.logaddexp(0, s * signs * (cut - ratios)))
+    slopes = np.geomspace(1, 1 / _RATIO_STEP, 61)
+    slope = min(slopes, key=lambda tried: counts @ np.logaddexp(0, tried * signs * (cut - ratios)))
     return float(slope), float(-slope * cut)
