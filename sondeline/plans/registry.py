@@ -29,8 +29,8 @@ def all_jobs() -> dict[str, Job]:
 
 def expected_sql(job: Job) -> str | None:
     """A DuckDB query over the data folder's tables that gives the job's result with default parameters."""
-    own = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
-    if not own.is_file():
+    package = inspect.getmodule(job).__package__
+    if not package or not (own := resources.files(package) / f"{job.__name__}.sql").is_file():
         return None
     query = own.read_text(encoding="utf-8")
     shared = []
