@@ -25,9 +25,17 @@ def fixed_decimals(value: ColumnOrName, places: int) -> Column:
     """A number with exactly that many decimals; null unless finite.
 
     The exact binary value is rounded, halves to even, and a negative number keeps its sign even at zero.
+    Beyond the range of a 64-bit integer, only the first 17 digits are significant.
     """
-    pattern = f"0.{'0' * places}" if places else "0"
-    return F.when(is_finite(value), F.call_function("format_number", as_column(value), F.lit(pattern)))
+    value = as_column(value)
+
+    def formatted(number: Column) -> Column:
+        return F.call_function("format_number", number, F.lit(f"0.{'0' * places}" if places else "0"))
+
+    # The built-in gives 17 digits at most, so a large number's last few are formatted on their own.
+    last = value % 1_000
+    exact = value.try_cast("long") - last.try_cast("long") + formatted(last).try_cast(f"decimal(18, {places})")
+    return F.when(is_finite(value), F.coalesce(F.when(F.abs(value) >= 1e9, exact.cast("string")), formatted(value)))
 
 
 def local_time_text(time: ColumnOrName, zone: str = DISPLAY_ZONE) -> Column:
