@@ -26,10 +26,13 @@ from sondeline.llm.arrays import offsets, ranges
 from sondeline.llm.corpus import row_key, settle
 from sondeline.llm.tasks import in_portions, map_rows, utf8
 from sondeline.primitives.joins import spread_join
+from sondeline.session import shuffle_partitions
 
 MAX_MIN_BYTES = 100_000
 # Small buckets share a suffix array of about this size.
 _ARRAY_BYTES = 1 << 17
+# An anchor with over twice a task's share of the pieces is split too, unless it has no more than this many.
+_SMALL_BUCKET = 200
 
 
 def remove_repeats(
@@ -39,7 +42,7 @@ def remove_repeats(
 
     Earlier means in a document with a smaller id, or before it in the same one; overlaps count. Without
     ``keep_first``, any other place counts, so the first copy goes too. Matches never cross documents, and are
-    judged on the input. ``bucket_pieces`` is the size from which an anchor is split, and never changes the result.
+    judged on the input. An anchor with more than ``bucket_pieces`` pieces is split, which never changes the result.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` runs (``start``, ``end``, in UTF-8
     bytes) and the ``kept`` bytes. A cut may fall inside a character.
@@ -78,9 +81,11 @@ def _repeated_spans(texts: DataFrame, window: int, keep_first: bool, bucket_piec
         buckets = settle(variants.groupBy("anchor").count().where(F.col("count") > 1))
         contested = spread_join(variants.select("anchor", "first.*"), buckets, ["anchor"], counts=buckets)
         contested = settle(_with_bytes(contested, texts))
-        fits = F.col("count") <= bucket_pieces
+        total, largest = (figure or 0 for figure in buckets.agg(F.sum("count"), F.max("count")).first())
+        limit = min(bucket_pieces, max(_SMALL_BUCKET, 2 * total // shuffle_partitions(texts.sparkSession)))
+        fits = F.col("count") <= limit
         yield settle(_previous_factors(contested.where(fits), window, keep_first))
-        if buckets.where(~fits).isEmpty():
+        if largest <= limit:
             return
         texts = settle(contested.where(~fits).select("row", F.col("start").alias("base"), "data"))
 
