@@ -30,8 +30,10 @@ _STEM_BYTES, _STEM_BITS, _WORD_BITS = 4, 16, 15
 # This number stands for the start of a text.
 START = 0
 DISCOUNT = 0.75
-# Before any evidence, one expression in this many is taken to tell the classes apart.
+# Before any evidence, one word in this many is taken to tell the classes apart. A bigram that tells more than
+# its two words do is far rarer.
 _TELLING_ONE_IN = 200
+_TELLING_BIGRAM_ONE_IN = _TELLING_ONE_IN**2
 # Topics and languages are never quite balanced. Odds within this factor of the expected ones are no evidence.
 _TOLERATED_ODDS = 3.0
 
@@ -74,8 +76,8 @@ class ClassModels:
         self._backoff = continuations / continuations.sum(axis=0)
 
         pooled = bigrams.uses.sum(axis=1) - DISCOUNT
-        expected = _normalized(word_shares[history] * word_shares[word] / overall)
-        discounted = pooled[:, None] * _shares(bigrams, expected)
+        expected = _normalized(word_shares[history] * self._backoff[word])
+        discounted = pooled[:, None] * _shares(bigrams, expected, _TELLING_BIGRAM_ONE_IN)
         rows = len(word_shares)
         spare = (np.append(words.uses.sum(axis=1), 1) - np.bincount(history, pooled, rows))[:, None] * word_shares
         totals = spare + _summed(history, discounted, rows)
@@ -111,19 +113,24 @@ def _stem_shares(words: Counts, overall: np.ndarray) -> np.ndarray:
     return _shares(Counts(keys, forms, forms), overall)[stem_of]
 
 
-def _shares(counts: Counts, expected: np.ndarray) -> np.ndarray:
+def _shares(counts: Counts, expected: np.ndarray, one_in: int = _TELLING_ONE_IN) -> np.ndarray:
     """Which part of each expression's shared count either class gets: its own as far as that is trusted.
 
-    Trust is the posterior probability, by the Bayesian information criterion, that the expression's contexts
-    do not fall to the classes as expected.
+    Trust is the posterior probability that the expression does not fall to the classes as expected. Both its
+    contexts and its uses must show that, since copies skew the uses, and frequent expressions run out of contexts.
     """
-    contexts = counts.contexts.sum(axis=1)
-    observed = _normalized(counts.contexts + 1e-9)
+    trials = counts.contexts.sum(axis=1)
+    evidence = np.minimum(*(_evidence(split, expected, trials) for split in (counts.contexts, counts.uses)))
+    trust = (1 / (1 + one_in * np.exp(-evidence)))[:, None]
+    return trust * _normalized(counts.uses + expected) + (1 - trust) * expected
+
+
+def _evidence(split: np.ndarray, expected: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """The log Bayes factor, by the Bayesian information criterion, of that split of the trials against the expected."""
+    observed = _normalized(split + 1e-9)
     tilt = np.clip(_odds(observed) / _odds(expected), 1 / _TOLERATED_ODDS, _TOLERATED_ODDS)
     tolerated = _normalized(expected * np.stack([np.ones_like(tilt), tilt], axis=-1))
-    evidence = (counts.contexts * np.log(observed / tolerated)).sum(axis=1) - np.log1p(contexts) / 2
-    trust = (1 / (1 + _TELLING_ONE_IN * np.exp(-evidence)))[:, None]
-    return trust * _normalized(counts.uses + expected) + (1 - trust) * expected
+    return trials * (observed * np.log(observed / tolerated)).sum(axis=1) - np.log1p(trials) / 2
 
 
 def _summed(groups: np.ndarray, pairs: np.ndarray, count: int) -> np.ndarray:

@@ -61,7 +61,7 @@ def test_repeated_passages_are_those_of_every_window(spark, sample_dir):
     "query, kind, pattern",
     [
         (queries.personal_data, "email", r"(?<![\w.])[\w.]++@\w+(\.\w+)+"),
-        (queries.secrets, "access", r"AKIA[A-Z0-9]{14,}"),
+        (queries.secrets, "hex", r"[0-9a-f]{16,}"),
     ],
 )
 def test_span_reports_count_and_digest_their_base_spans(spark, large_sample_dir, query, kind, pattern):
