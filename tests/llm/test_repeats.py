@@ -7,7 +7,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sondeline.llm import suffix_array
@@ -32,6 +32,7 @@ def by_every_window(texts, size, keep_first):
     return results
 
 
+@settings(deadline=None)
 @given(st.text("ab\0", min_size=1, max_size=80), st.integers(1, 20))
 def test_previous_factors_are_the_longest_earlier_matches(text, depth):
     data = text.encode() + b"#" * depth

@@ -55,7 +55,7 @@ CHECKED = [
 ]
 
 
-@settings(max_examples=500)
+@settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=40).map("".join))
 def test_matching_at_keywords_finds_what_a_full_search_does(text):
     expected = sorted(

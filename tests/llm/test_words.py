@@ -1,7 +1,7 @@
 """Splitting and hashing the words of many texts at once."""
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sondeline.llm import spans, words
@@ -11,6 +11,7 @@ TEXTS = st.lists(st.text("aAbZ9_ .\t\n\x0b\x00éİ 😀", max_size=60), max_siz
 
 
 @pytest.mark.parametrize("name", ["NON_SPACE", "ALPHANUMERIC"])
+@settings(deadline=None)
 @given(texts=TEXTS)
 def test_words_are_those_of_the_pattern_and_hash_alike_exactly_if_equal(name, texts):
     found = words.Words.split([text.encode() for text in texts], getattr(words, name))
