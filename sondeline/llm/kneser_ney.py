@@ -1,41 +1,87 @@
-"""A pair of interpolated Kneser-Ney bigram models, one per class, that share the counts of rare expressions.
+"""A pair of interpolated Kneser-Ney bigram models, one per class, as Spark tables that grow with the corpus.
 
 For each class c, with discount D (Chen and Goodman, 1998):
 
-    P_c(w | h) = (n_c(h, w) - D_c(h, w) + spare_c(h) * B_c(w)) / total_c(h)
+    P_c(w | h) = (n_c(h, w) - D_c(h, w) + spare_c(h) * backoff_c(w)) / total_c(h)
+               = weight_c(h) * backoff_c(w) * lift_c(h, w)
 
-The backoff distribution B_c follows the continuation counts: after how many different words w was seen. The
-spare mass of a history is what discounting and pruning took from its bigrams.
+The backoff distribution follows the continuation counts: after how many different words w was seen. The spare
+mass of a history is what discounting took from its bigrams, and all of those seen only once or twice.
 
-Two models fitted apart would disagree by chance on every rare word, and that noise would drown the few words
-that matter. So a class keeps its own count of an expression only as far as different contexts show that the
-classes use it differently. Otherwise it gets its expected part of the count that both share: a bigram is split
-like its words, a word like its stem, and a stem like the whole corpus. Copies of one text add no contexts, and so
-no evidence.
-
-Arrays with a last axis of two hold the ordinary class first and the marked class second.
+The classes share the counts of rare expressions (:mod:`sondeline.llm.shared_counts`): a bigram is divided like
+its words, a word like its stem, and a stem like the whole corpus. The lift of such a bigram is the same in both
+classes, so the log-likelihood ratio of a text is a sum over its words and over few of its bigrams.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from sondeline.llm.corpus import settle
+from sondeline.llm.shared_counts import shares_at, trusted_odds
+from sondeline.llm.tasks import map_texts
+from sondeline.llm.term_weights import TermWeights
 from sondeline.llm.words import ALPHANUMERIC, Words
+from sondeline.primitives.joins import spread_join
+
+CLASSES = ("ordinary", "marked")
+# This number stands for either end of a text.
+EDGE = 0
+DISCOUNT = 0.75
 
 # A word's number is a hash of its stem, which is its first few bytes, followed by a hash of the whole word.
 _STEM_BYTES, _STEM_BITS, _WORD_BITS = 4, 16, 15
-# This number stands for the start of a text.
-START = 0
-DISCOUNT = 0.75
+# A bigram's different contexts are estimated from a bitmap of their hashes, with this many bits per class.
+_CONTEXT_BITS = 32
+_MIN_BIGRAM_USES = 3
 # Before any evidence, one word in this many is taken to tell the classes apart. A bigram that tells more than
 # its two words do is far rarer.
 _TELLING_ONE_IN = 200
 _TELLING_BIGRAM_ONE_IN = _TELLING_ONE_IN**2
-# Topics and languages are never quite balanced. Odds within this factor of the expected ones are no evidence.
-_TOLERATED_ODDS = 3.0
+
+_USES, _CONTEXTS, _BACKOFFS, _SPARES, _DISCOUNTED, _WEIGHTS, _LIFTS = (
+    [f"{name}_{figure}" for name in CLASSES]
+    for figure in ("uses", "contexts", "backoff", "spare", "discounted", "weight", "lift")
+)
+
+
+@dataclass(frozen=True)
+class ClassModels:
+    """Both models: per class, the backoff and weight of all ``words`` and the lift of the ``bigrams``.
+
+    All unknown words together count as one, whose backoffs are ``unknown``. Any other missing factor is 1.
+    """
+
+    words: DataFrame
+    bigrams: DataFrame
+    unknown: tuple[float, float]
+    ratio_terms: TermWeights
+
+    def log_ratios(self, docs: DataFrame, tag: Column) -> DataFrame:
+        """Each row's ``tag`` and ``ratio``: the marked less the ordinary log-likelihood per word; null if wordless."""
+        ordinary, marked = self.unknown
+        ratio = F.try_divide("total", F.col("terms") / 2) + math.log(marked / ordinary)
+        return self.ratio_terms.sums(docs, tag, _terms_of).select("tag", ratio.alias("ratio"))
+
+
+def fit_class_models(labelled: DataFrame, broadcast_terms: int) -> ClassModels:
+    """Count every word of every ``text``, in the class that the boolean ``marked`` gives."""
+    counts = settle(_count(labelled))
+    pooled = (_both(_USES) - DISCOUNT).alias("pooled")
+    contexts = _named(_CONTEXTS, map(_distinct_estimate, range(2)))
+    seen = counts.where(F.col("history").isNotNull()).select("history", "word", *_USES, *contexts, pooled)
+    words, unknown = _backed_off(counts, seen)
+    bigrams = settle(_lifted(seen, words))
+    kept = bigrams.groupBy(F.col("history").alias("word")).agg(*_named(_DISCOUNTED, map(F.sum, _DISCOUNTED)))
+    weights = (F.col(spare) / (F.col(spare) + F.zeroifnull(own)) for spare, own in zip(_SPARES, _DISCOUNTED))
+    words = words.join(kept.hint("merge"), "word", "left")
+    words = words.select("word", "uses", *_BACKOFFS, *_named(_WEIGHTS, weights))
+    return ClassModels(words, bigrams, unknown, TermWeights(_ratio_terms(words, bigrams, unknown), broadcast_terms))
 
 
 def word_numbers(texts: Sequence[bytes]) -> list[np.ndarray]:
@@ -45,60 +91,106 @@ def word_numbers(texts: Sequence[bytes]) -> list[np.ndarray]:
     return [numbers[first:end] for first, end in pairwise(words.bounds.tolist())]
 
 
-@dataclass(frozen=True)
-class Counts:
-    """Words or bigrams with their ``uses`` and their different left ``contexts`` in each class.
+def _count(labelled: DataFrame) -> DataFrame:
+    """Per ``word`` and ``history``: uses and bigram types per class, and the ``bitmap`` of contexts.
 
-    A word's key is its number; a bigram's has the history's number in its upper half.
+    A word's rare bigrams are summed under a null history.
     """
-
-    keys: np.ndarray
-    uses: np.ndarray
-    contexts: np.ndarray
+    numbered = labelled.select("marked", map_texts("text", word_numbers, "array<int>").alias("word"))
+    padded = F.concat(F.lit([EDGE] * 2), "word")
+    earlier = (F.slice(padded, start, F.size("word")).alias(name) for start, name in ((2, "history"), (1, "context")))
+    tokens = numbered.select("marked", F.inline(F.arrays_zip("word", *earlier)))
+    bit = F.col("context") % _CONTEXT_BITS + F.col("marked").cast("int") * _CONTEXT_BITS
+    # Nearly every token is a row of this shuffle, and one key takes fewer bytes than two.
+    bigrams = tokens.groupBy(_key(F.col("history"), F.col("word"))).agg(
+        *_named(_USES, (F.count_if(~F.col("marked")), F.count_if("marked"))),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bitmap"),
+    )
+    bigrams = bigrams.withColumns({"history": F.shiftright("key", 32), "word": F.col("key") % (1 << 32)})
+    is_frequent = (_both(_USES) >= _MIN_BIGRAM_USES) & (F.col("history") != EDGE)
+    return bigrams.groupBy("word", F.when(is_frequent, F.col("history")).alias("history")).agg(
+        *_named(_USES, map(F.sum, _USES)),
+        *_named(_CONTEXTS, (F.count_if(F.col(uses) > 0) for uses in _USES)),
+        F.bit_or("bitmap").alias("bitmap"),
+    )
+
+
+def _backed_off(counts: DataFrame, seen: DataFrame) -> tuple[DataFrame, tuple[float, float]]:
+    """Each word with its backoffs, its spare masses and how many bigrams it starts and ends; and unknown's backoffs."""
+    as_word = counts.groupBy("word").agg(
+        *_named(_USES + _CONTEXTS, map(F.sum, _USES + _CONTEXTS)), F.count("history").alias("ends")
+    )
+    as_history = seen.groupBy(F.col("history").alias("word")).agg(
+        F.sum("pooled").alias("pooled"), F.count("*").alias("starts")
+    )
+    words = settle(as_word.join(as_history.hint("merge"), "word", "left"))
+    ordinary, marked, size = words.agg(*(F.zeroifnull(F.sum(uses)) for uses in _USES), F.count("*")).first()
+    overall = F.lit((marked + 1) / (ordinary + 1))
+    words = settle(
+        _with_odds(words, overall).select(
+            "word",
+            "odds",
+            "starts",
+            "ends",
+            _both(_USES).alias("uses"),
+            (_both(_USES) - F.zeroifnull("pooled")).alias("spare"),
+            (_both(_CONTEXTS) - DISCOUNT).alias("continuations"),
+        )
+    )
+    shares = shares_at(F.col("odds"))
+    known = [F.col("continuations") * share for share in shares]
+    unknown = [(DISCOUNT * size + 1) * share for share in shares_at(overall)]
+    masses = words.agg(*unknown, *(F.zeroifnull(F.sum(own)) + rest for own, rest in zip(known, unknown))).first()
+    backoffs = (own / total for own, total in zip(known, masses[2:]))
+    spares = (F.col("spare") * share for share in shares)
+    words = words.select("*", *_named(_BACKOFFS, backoffs), *_named(_SPARES, spares))
+    return words, (masses[0] / masses[2], masses[1] / masses[3])
+
+
+def _with_odds(words: DataFrame, overall: Column) -> DataFrame:
+    """The words with their ``odds``. A stem counts once for each different word that continues it."""
+    words = words.withColumn("stem", F.shiftright("word", _WORD_BITS))
+    forms = words.groupBy("stem").agg(*_named(CLASSES, (F.sum(F.col(own) / _both(_CONTEXTS)) for own in _CONTEXTS)))
+    stems = forms.select("stem", trusted_odds(CLASSES, CLASSES, overall, _TELLING_ONE_IN).alias("expected"))
+    odds = trusted_odds(_USES, _CONTEXTS, F.col("expected"), _TELLING_ONE_IN)
+    # Stems have sixteen bits, which bounds this broadcast.
+    return words.join(F.broadcast(stems), "stem").withColumn("odds", odds)
+
+
+def _lifted(seen: DataFrame, words: DataFrame) -> DataFrame:
+    """Each bigram with its discounted count and its lift in both classes. Words of many bigrams are salted."""
+    for end, figures, degree in (("history", _SPARES, "starts"), ("word", _BACKOFFS, "ends")):
+        of_end = words.withColumnsRenamed({"word": end, degree: "count"})
+        seen = spread_join(seen, of_end.select(end, *figures), [end], counts=of_end)
+    backed_off = [F.col(spare) * F.col(backoff) for spare, backoff in zip(_SPARES, _BACKOFFS)]
+    odds = trusted_odds(_USES, _CONTEXTS, backed_off[1] / backed_off[0], _TELLING_BIGRAM_ONE_IN)
+    discounted = [F.col("pooled") * share for share in shares_at(F.col("odds"))]
+    lifts = (1 + own / rest for own, rest in zip(discounted, backed_off))
+    return seen.withColumn("odds", odds).select(
+        "history", "word", _both(_USES).alias("uses"), *_named(_DISCOUNTED, discounted), *_named(_LIFTS, lifts)
+    )
+
+
+def _ratio_terms(words: DataFrame, bigrams: DataFrame, unknown: tuple[float, float]) -> DataFrame:
+    """What each term of :func:`_terms_of` adds to the log-likelihood ratio, beyond that of unknown words.
+
+    A word counts both as a word and as the history of the next. The end of the text takes the latter back.
+    """
+    word, as_history = F.col("word"), _log_ratio(_WEIGHTS)
+    as_word = _log_ratio(_BACKOFFS) - math.log(unknown[1] / unknown[0])
+    anywhere = F.struct(_key(F.lit(EDGE), word), (as_word + as_history).alias("weight"), "uses")
+    at_end = F.struct(_key(word, F.lit(EDGE)), (-as_history).alias("weight"), F.lit(1).cast("long").alias("uses"))
+    of_bigrams = bigrams.select(_key(F.col("history"), word), _log_ratio(_LIFTS).alias("weight"), "uses")
+    return words.select(F.inline(F.array(anywhere, at_end))).union(of_bigrams)
 
 
-class ClassModels:
-    """Both models. ``rare_uses`` and ``rare_contexts`` are the totals per class of the words that were pruned."""
-
-    def __init__(self, words: Counts, bigrams: Counts, rare_uses: np.ndarray, rare_contexts: np.ndarray):
-        self.vocabulary = pd.Index(words.keys)
-        history, word = (self.vocabulary.get_indexer(half) for half in (bigrams.keys >> 32, bigrams.keys & 0xFFFFFFFF))
-        known = (history >= 0) & (word >= 0)
-        history, word = history[known], word[known]
-        bigrams = Counts(bigrams.keys[known], bigrams.uses[known], bigrams.contexts[known])
-        self._bigrams = pd.Index(bigrams.keys)
-
-        # Every table has a last row for what is unknown, which the position -1 selects.
-        overall = _normalized(words.uses.sum(axis=0) + rare_uses + 1.0)
-        word_shares = np.vstack([_shares(words, _stem_shares(words, overall)), overall])
-        unknown = rare_contexts.sum() + DISCOUNT * len(words.keys) + 1
-        continuations = np.append(words.contexts.sum(axis=1) - DISCOUNT, unknown)[:, None] * word_shares
-        self._backoff = continuations / continuations.sum(axis=0)
-
-        pooled = bigrams.uses.sum(axis=1) - DISCOUNT
-        expected = _normalized(word_shares[history] * self._backoff[word])
-        discounted = pooled[:, None] * _shares(bigrams, expected, _TELLING_BIGRAM_ONE_IN)
-        rows = len(word_shares)
-        spare = (np.append(words.uses.sum(axis=1), 1) - np.bincount(history, pooled, rows))[:, None] * word_shares
-        totals = spare + _summed(history, discounted, rows)
-        self._direct = np.vstack([discounted / totals[history], np.zeros(2)])
-        self._backoff_weights = spare / totals
-
-    def probabilities(self, histories: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """P(word | history) under both models, for word numbers. All unknown words together count as one."""
-        history, word = self.vocabulary.get_indexer(histories), self.vocabulary.get_indexer(words)
-        bigram = self._bigrams.get_indexer(histories << 32 | words)
-        return self._direct.take(bigram, 0) + self._backoff_weights.take(history, 0) * self._backoff.take(word, 0)
-
-    def log_ratios(self, texts: Sequence[bytes]) -> list[float | None]:
-        """Each text's log-likelihood per word in the marked class less that in the ordinary one; None if wordless."""
-        words = Words.split(texts, ALPHANUMERIC)
-        numbers = _numbers(words)
-        histories = np.roll(numbers, 1)
-        histories[words.bounds[:-1][words.counts > 0]] = START
-        ordinary, marked = self.probabilities(histories, numbers).T
-        totals = np.bincount(np.repeat(np.arange(len(texts)), words.counts), np.log(marked / ordinary), len(texts))
-        return [total / count if count else None for total, count in zip(totals.tolist(), words.counts.tolist())]
+def _terms_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Two keys for each word: its own, and that of the bigram with what follows it."""
+    words = Words.split(texts, ALPHANUMERIC)
+    numbers = _numbers(words)
+    following = np.roll(numbers, -1)
+    following[words.bounds[1:][words.counts > 0] - 1] = EDGE
+    return np.stack([numbers, numbers << 32 | following], axis=1).ravel(), 2 * words.bounds
 
 
 def _numbers(words: Words) -> np.ndarray:
@@ -106,40 +198,23 @@ def _numbers(words: Words) -> np.ndarray:
     return np.maximum(stems << _WORD_BITS | wholes, 1).view(np.int64)
 
 
-def _stem_shares(words: Counts, overall: np.ndarray) -> np.ndarray:
-    """For each word, the shares of its stem. A stem counts once for each different word that continues it."""
-    keys, stem_of = np.unique(words.keys >> _WORD_BITS, return_inverse=True)
-    forms = _summed(stem_of, _normalized(words.contexts), len(keys))
-    return _shares(Counts(keys, forms, forms), overall)[stem_of]
-
-
-def _shares(counts: Counts, expected: np.ndarray, one_in: int = _TELLING_ONE_IN) -> np.ndarray:
-    """Which part of each expression's shared count either class gets: its own as far as that is trusted.
-
-    Trust is the posterior probability that the expression does not fall to the classes as expected. Both its
-    contexts and its uses must show that, since copies skew the uses, and frequent expressions run out of contexts.
-    """
-    trials = counts.contexts.sum(axis=1)
-    evidence = np.minimum(*(_evidence(split, expected, trials) for split in (counts.contexts, counts.uses)))
-    trust = (1 / (1 + one_in * np.exp(-evidence)))[:, None]
-    return trust * _normalized(counts.uses + expected) + (1 - trust) * expected
+def _distinct_estimate(half: int) -> Column:
+    """Linear counting: how many different hashes set that many bits in one half of the bitmap."""
+    bits = F.shiftrightunsigned("bitmap", half * _CONTEXT_BITS).bitwiseAND((1 << _CONTEXT_BITS) - 1)
+    return -(_CONTEXT_BITS + 1) * F.log1p(-F.bit_count(bits) / (_CONTEXT_BITS + 1))
 
 
-def _evidence(split: np.ndarray, expected: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """The log Bayes factor, by the Bayesian information criterion, of that split of the trials against the expected."""
-    observed = _normalized(split + 1e-9)
-    tilt = np.clip(_odds(observed) / _odds(expected), 1 / _TOLERATED_ODDS, _TOLERATED_ODDS)
-    tolerated = _normalized(expected * np.stack([np.ones_like(tilt), tilt], axis=-1))
-    return trials * (observed * np.log(observed / tolerated)).sum(axis=1) - np.log1p(trials) / 2
+def _key(history: Column, word: Column) -> Column:
+    return (F.shiftleft(history.cast("long"), 32) + word).alias("key")
 
 
-def _summed(groups: np.ndarray, pairs: np.ndarray, count: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, of_class, count) for of_class in pairs.T], axis=1)
+def _named(names: Iterable[str], values: Iterable[Column]) -> list[Column]:
+    return [value.alias(name) for name, value in zip(names, values)]
 
 
-def _normalized(pairs: np.ndarray) -> np.ndarray:
-    return pairs / pairs.sum(axis=-1, keepdims=True)
+def _both(pair: Sequence[str]) -> Column:
+    return F.col(pair[0]) + F.col(pair[1])
 
 
-def _odds(pairs: np.ndarray) -> np.ndarray:
-    return pairs[..., 1] / pairs[..., 0]
+def _log_ratio(pair: Sequence[str]) -> Column:
+    return F.log(F.col(pair[1]) / F.col(pair[0]))

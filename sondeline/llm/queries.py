@@ -63,9 +63,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity ``score`` and verdict, and whether its label was ``held_out`` from training."""
-    score = toxicity_model(spark, data_dir).score("text").alias("score")
-    scored = read_table(spark, data_dir, "documents").select("doc_id", _is_held_out().alias("held_out"), score)
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

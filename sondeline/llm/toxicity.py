@@ -1,27 +1,19 @@
 """Scoring texts for toxicity with class-conditional Kneser-Ney models.
 
-Spark counts the bigrams of all labelled texts, and the most frequent make up the two models of
-:mod:`sondeline.llm.kneser_ney`. A text's score rises with how much likelier per word the toxic model finds it.
+All labelled texts make up the two models of :mod:`sondeline.llm.kneser_ney`. A text's score rises with how much
+likelier per word the toxic model finds it.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sondeline.llm import kneser_ney
-from sondeline.llm.corpus import settle
-from sondeline.llm.kneser_ney import ClassModels, Counts
-from sondeline.llm.tasks import map_texts
+from sondeline.llm.corpus import row_key, settle
+from sondeline.llm.kneser_ney import ClassModels, fit_class_models
 from sondeline.primitives.joins import Lookup
 
-_CLASSES = ("ordinary", "toxic")
-_USES = [f"{name}_uses" for name in _CLASSES]
-_CONTEXTS = [f"{name}_contexts" for name in _CLASSES]
-# A bigram's different contexts are estimated from a bitmap of their hashes, with this many bits per class.
-_CONTEXT_BITS = 32
-_MIN_BIGRAM_USES = 3
 # For calibration, ratios are counted in steps of this size.
 _RATIO_STEP = 0.001
 
@@ -34,97 +26,41 @@ class ToxicityModel:
     slope: float
     intercept: float
 
-    def score(self, text: Column | str) -> Column:
-        """How likely the whole text is toxic, from 0 to 1. A null or wordless text scores 0."""
-        log_odds = map_texts(text, self.models.log_ratios, "double") * self.slope + self.intercept
-        return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+    def score(self, docs: DataFrame) -> DataFrame:
+        """How likely each whole text is toxic, from 0 to 1. A null or wordless text scores 0.
 
+        Returns one row per input row, even if ids are null or repeated: ``doc_id``, ``score``, and the key
+        ``row`` of :func:`~sondeline.llm.corpus.row_key`. Only the text has a say in the score.
+        """
+        log_odds = F.col("ratio") * self.slope + self.intercept
+        score = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)).alias("score")
+        return self.models.log_ratios(docs, row_key()).select("tag.doc_id", score, F.col("tag").alias("row"))
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 250_000) -> ToxicityModel:
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, broadcast_terms: int = 250_000) -> ToxicityModel:
     """Learn from all documents that have ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    The models go to the executors, so they keep at most ``max_entries`` words and as many bigrams: the most
-    frequent. The counts of the rest stay in the backoff mass.
+    The models are tables without a size limit. At most ``broadcast_terms`` of their words and bigrams are sent
+    to the tasks and the others are joined, which gives the same scores.
 
     Null labels and null ids teach nothing, and an id with both labels is toxic. Without worded examples of both
     classes nothing can be told apart, and every text scores 0.
     """
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
-    verdicts = settle(known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
+    verdicts = settle(known.agg(F.max(F.col("toxic").cast("boolean")).alias("marked")))
     labelled = Lookup(verdicts, ["doc_id"]).join(docs.select("doc_id", "text"))
-    models = _language_models(settle(_count(labelled)), max_entries)
-    ratio = F.round(map_texts("text", models.log_ratios, "double") / _RATIO_STEP) * _RATIO_STEP
+    models = fit_class_models(labelled, broadcast_terms)
+    ratio = (F.round(F.col("ratio") / _RATIO_STEP) * _RATIO_STEP).alias("ratio")
     # A ratio is bounded by the logarithm of the counts, so this histogram is too.
-    histogram = labelled.select(ratio.alias("ratio"), "toxic").groupBy("ratio", "toxic").count().collect()
+    histogram = models.log_ratios(labelled, F.col("marked")).groupBy(ratio, "tag").count().collect()
     return ToxicityModel(models, *_calibration(sorted(row for row in histogram if row.ratio is not None)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below the threshold, unchanged and with all of their columns."""
-    return docs.where(model.score("text") < threshold)
-
-
-def _count(labelled: DataFrame) -> DataFrame:
-    """Per ``word`` and ``history``: uses and bigram types per class, and the ``bitmap`` of contexts.
-
-    A word's rare bigrams are summed under a null history.
-    """
-    numbered = labelled.select("toxic", map_texts("text", kneser_ney.word_numbers, "array<int>").alias("word"))
-    padded = F.concat(F.lit([kneser_ney.START] * 2), "word")
-    earlier = (F.slice(padded, start, F.size("word")).alias(name) for start, name in ((2, "history"), (1, "context")))
-    tokens = numbered.select("toxic", F.inline(F.arrays_zip("word", *earlier)))
-    bit = F.col("context") % _CONTEXT_BITS + F.col("toxic").cast("int") * _CONTEXT_BITS
-    # Nearly every token is a row of this shuffle, and one key takes fewer bytes than two.
-    bigrams = tokens.groupBy(_bigram_key()).agg(
-        F.count_if(~F.col("toxic")).alias("ordinary_uses"),
-        F.count_if("toxic").alias("toxic_uses"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bitmap"),
-    )
-    bigrams = bigrams.withColumns({"history": F.shiftright("key", 32), "word": F.col("key") % (1 << 32)})
-    is_frequent = (_total_uses() >= _MIN_BIGRAM_USES) & (F.col("history") != kneser_ney.START)
-    return bigrams.groupBy("word", F.when(is_frequent, F.col("history")).alias("history")).agg(
-        *(F.sum(uses).alias(uses) for uses in _USES),
-        *(F.count_if(F.col(uses) > 0).alias(contexts) for uses, contexts in zip(_USES, _CONTEXTS)),
-        F.bit_or("bitmap").alias("bitmap"),
-    )
-
-
-def _language_models(counts: DataFrame, max_entries: int) -> ClassModels:
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _USES + _CONTEXTS]
-    words = _most_frequent(settle(counts.groupBy(F.col("word").alias("key")).agg(*sums)), max_entries)
-    contexts = (_distinct_estimate(half).alias(name) for half, name in enumerate(_CONTEXTS))
-    bigrams = counts.where(F.col("history").isNotNull()).select(_bigram_key(), *_USES, *contexts)
-    uses, continuations = np.array(counts.agg(*sums).first()).reshape(2, 2)
-    pruned = uses - words.uses.sum(axis=0), continuations - words.contexts.sum(axis=0)
-    return ClassModels(words, _most_frequent(bigrams, max_entries), *pruned)
-
-
-def _distinct_estimate(half: int) -> Column:
-    """Linear counting: how many different hashes set that many bits in one half of the bitmap."""
-    bits = F.shiftrightunsigned("bitmap", half * _CONTEXT_BITS).bitwiseAND((1 << _CONTEXT_BITS) - 1)
-    return -(_CONTEXT_BITS + 1) * F.log1p(-F.bit_count(bits) / (_CONTEXT_BITS + 1))
-
-
-def _most_frequent(entries: DataFrame, limit: int) -> Counts:
-    """The entries above the lowest frequency that leaves at most ``limit``; it comes from a log-scale histogram."""
-    level = F.floor(F.log2(_total_uses()) * 8)
-    total, cutoff = 0, -1
-    for value, count in sorted(entries.groupBy(level).count().collect(), reverse=True):
-        total += count
-        if total > limit:
-            cutoff = value
-            break
-    table = entries.where(level > cutoff).toArrow().sort_by("key")
-    uses, contexts = (np.stack([table[name].to_numpy() for name in names], axis=1) for names in (_USES, _CONTEXTS))
-    return Counts(table["key"].to_numpy(), uses, contexts)
-
-
-def _bigram_key() -> Column:
-    return (F.shiftleft(F.col("history").cast("long"), 32) + F.col("word")).alias("key")
-
-
-def _total_uses() -> Column:
-    return F.col("ordinary_uses") + F.col("toxic_uses")
+    toxic = settle(model.score(docs).where(F.col("score") >= threshold).select("row").distinct())
+    packed = docs.select(row_key(), F.struct("*").alias("doc"))
+    return Lookup(toxic, ["row"]).join(packed, "left_anti").select("doc.*")
 
 
 def _calibration(histogram: list[tuple[float, bool, int]]) -> tuple[float, float]:

@@ -1,9 +1,12 @@
 """The Kneser-Ney classifier on made-up texts, in which a few invented words stand for insults."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sondeline.llm import kneser_ney
 from sondeline.llm.toxicity import drop_toxic, fit_toxicity
@@ -24,6 +27,27 @@ def labels_of(spark, rows):
     return with_clashes(table(spark, "doc_id long, toxic int", rows))
 
 
+def ratios_of(spark, models, texts):
+    ratios = models.log_ratios(documents(spark, enumerate(texts)), F.col("doc_id"))
+    return [ratio for _, ratio in sorted(ratios.collect())]
+
+
+def probabilities_of(models):
+    """P(word | history) in both classes, read off the models' tables; and their vocabulary."""
+
+    def pairs(rows, figure, key):
+        return {key(row): np.array([row[f"{name}_{figure}"] for name in kneser_ney.CLASSES]) for row in rows}
+
+    words = models.words.collect()
+    backoffs, weights = (pairs(words, figure, lambda row: row.word) for figure in ("backoff", "weight"))
+    lifts = pairs(models.bigrams.collect(), "lift", lambda row: (row.history, row.word))
+
+    def probabilities(history, word):
+        return weights.get(history, 1) * backoffs.get(word, np.array(models.unknown)) * lifts.get((history, word), 1)
+
+    return probabilities, list(backoffs)
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     texts = [(insulting if i % 8 == 0 else text_of)(i, 40 + i % 200) for i in range(600)]
@@ -44,37 +68,70 @@ def test_unseen_texts_are_told_apart(spark, model):
     rows += [(2_002, None), (2_004, ""), (2_004, ""), (2_006, "?!"), (2_008, "entirely unknown vocabulary")]
     docs = documents(spark, rows)
     kept = drop_toxic(docs, model)
-    assert kept.columns == docs.columns and plan_of(kept).count("ArrowEvalPython") == 1
+    assert kept.columns == docs.columns and not re.search("Python|hashpartitioning", plan_of(kept))
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id, _ in rows if doc_id % 2 == 0]
 
 
-def test_scores_are_normalized_by_length(model):
-    once, tenfold = model.models.log_ratios([f"{insulting(9, 200)} ".encode() * times for times in (1, 10)])
+def test_rows_are_judged_by_their_own_text_even_if_ids_are_null_or_repeated(spark, model):
+    rows = [(doc_id, text) for doc_id in (None, 5) for text in (insulting(1, 90), text_of(2, 90))] * 2
+    docs = documents(spark, rows)
+    assert model.score(docs).count() == len(rows)
+    assert Counter(rows_of(drop_toxic(docs, model), "doc_id", "text")) == Counter(rows[1::2])
+
+
+def test_scores_are_normalized_by_length(spark, model):
+    once, tenfold = ratios_of(spark, model.models, [f"{insulting(9, 200)} " * times for times in (1, 10)])
     assert once == pytest.approx(tenfold, abs=1e-3)
 
 
-@pytest.mark.parametrize("max_entries", [250_000, 60])
-def test_both_models_are_distributions_after_any_history_even_if_pruned(training, max_entries):
-    models = fit_toxicity(*training, max_entries).models
-    assert 0 < len(models.vocabulary) <= max_entries
+def test_both_models_know_every_word_and_are_distributions_after_any_history(training, model):
+    probabilities, vocabulary = probabilities_of(model.models)
+    texts = [text.encode() for doc_id, text in rows_of(training[0], "doc_id", "text") if text and doc_id is not None]
+    assert set(vocabulary) == set(np.concatenate(kneser_ney.word_numbers(texts)))
     unknown = kneser_ney.word_numbers([b"unheard"])[0][0]
-    words = np.append(models.vocabulary, unknown)
-    for history in (kneser_ney.START, unknown, *kneser_ney.word_numbers([b"ka grubnax kalo"])[0]):
-        assert models.probabilities(np.full_like(words, history), words).sum(axis=0) == pytest.approx([1, 1])
+    for history in (kneser_ney.EDGE, unknown, *kneser_ney.word_numbers([b"ka grubnax kalo"])[0]):
+        assert sum(probabilities(history, word) for word in [*vocabulary, unknown]) == pytest.approx([1, 1])
+
+
+@pytest.mark.parametrize("broadcast_terms", [0, 60])
+def test_ratios_are_those_of_the_whole_models_however_few_terms_are_broadcast(spark, training, model, broadcast_terms):
+    texts = [insulting(0, 40), insulting(7, 500), text_of(3, 2_000), "grubnax", "ka unheard", "unheard ka"]
+    probabilities, _ = probabilities_of(model.models)
+    expected = []
+    for words in kneser_ney.word_numbers([text.encode() for text in texts]):
+        ordinary, toxic = np.log([probabilities(*bigram) for bigram in zip([kneser_ney.EDGE, *words], words)]).T
+        expected.append(np.mean(toxic - ordinary))
+    joined = fit_toxicity(*training, broadcast_terms).models
+    assert joined.ratio_terms.broadcast_count <= broadcast_terms < model.models.ratio_terms.broadcast_count
+    for models in (joined, model.models):
+        assert ratios_of(spark, models, [*texts, None, ""]) == pytest.approx([*expected, None, None], abs=1e-6)
+
+
+def test_a_phrase_of_harmless_words_is_learned(spark):
+    def text(seed):
+        words, draw = prose(seed, 40), random.Random(seed)
+        for part in ["go rot"] * 3 if seed % 4 == 0 else ["go ka", "lo rot"] * 3:
+            words.insert(draw.randrange(len(words)), part)
+        return " ".join(words)
+
+    labels = labels_of(spark, [(i, int(i % 4 == 0)) for i in range(400)])
+    docs = documents(spark, [(i, text(i)) for i in range(500)])
+    kept = drop_toxic(docs.where("doc_id >= 400"), fit_toxicity(docs, labels, broadcast_terms=0))
+    assert rows_of(kept, "doc_id") == [(i,) for i in range(400, 500) if i % 4]
 
 
 def test_probabilities_without_class_evidence_are_those_of_plain_kneser_ney(spark):
     docs = documents(spark, enumerate(["a b a b a b a c"] * 2))
-    models = fit_toxicity(docs, labels_of(spark, [(0, 0), (1, 1)])).models
+    probabilities, _ = probabilities_of(fit_toxicity(docs, labels_of(spark, [(0, 0), (1, 1)])).models)
     a, b, c = kneser_ney.word_numbers([b"a b c"])[0].tolist()
     # "a" has 8 uses: 6 precede "b", and the 2 before "c" are pruned. Each class has 4 bigram types, of which
     # "b" and "c" end one each. Unknown words count as one more type.
     backoff = (8 - 5.25) / 8 * (2 - 0.75) / 9
     expected = [[(6 - 0.75) / 8 + backoff] * 2, [backoff] * 2]
-    assert models.probabilities(np.array([a, a]), np.array([b, c])) == pytest.approx(np.array(expected))
+    assert np.array([probabilities(a, b), probabilities(a, c)]) == pytest.approx(np.array(expected))
 
 
 @pytest.mark.parametrize("rows, labels", [([], []), ([(1, "grubnax")], []), ([(1, "grubnax")], [(1, 1)])])
 def test_without_both_classes_everything_scores_zero(spark, rows, labels):
     model = fit_toxicity(documents(spark, rows), labels_of(spark, labels))
-    assert rows_of(documents(spark, [(1, "grubnax"), (2, None)]).select(model.score("text"))) == [(0.0,), (0.0,)]
+    assert rows_of(model.score(documents(spark, [(1, "grubnax"), (2, None)])), "score") == [(0.0,), (0.0,)]
