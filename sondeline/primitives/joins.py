@@ -1,10 +1,10 @@
 """Joins of a large table, in which one key may dominate, to a table of unknown size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from sondeline.session import materialize, shuffle_partitions
 
@@ -66,12 +66,31 @@ def spread_join(
     )
     salts = F.coalesce("_salts", F.lit(1))
     # Unlike a random salt, this one is the same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *_hashable_parts(F.struct("*"), rows.schema)), salts)
     salted = rows.join(frequent, on, "left").withColumn("_salt", salt).drop("_salts")
     copied = entries.join(frequent, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _hashable_parts(value: Column, kind: DataType) -> Iterator[Column]:
+    """The value, or as many of its fields as Spark can hash."""
+    if _is_hashable(kind):
+        yield value
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _hashable_parts(value[field.name], field.dataType)
+
+
+def _is_hashable(kind: DataType) -> bool:
+    match kind:
+        case StructType():
+            return all(_is_hashable(field.dataType) for field in kind)
+        case ArrayType():
+            return _is_hashable(kind.elementType)
+        case _:
+            return not isinstance(kind, MapType | VariantType)
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """About what the value takes in a row: a slot, and its content if that has no fixed size."""
     slot = F.lit(_SLOT_BYTES).cast("long")

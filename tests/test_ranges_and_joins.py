@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sondeline.functions.totals import count_of, min_of, sum_of
-from sondeline.primitives.joins import BROADCAST_BYTES_SETTING, attach
+from sondeline.primitives.joins import BROADCAST_BYTES_SETTING, attach, spread_join
 from sondeline.primitives.ranges import range_totals, totals_so_far, trailing_totals
 from tests.support import assert_same_rows, at, plan_of, rows_of, table
 
@@ -89,6 +89,16 @@ def test_a_few_wide_entries_are_not_broadcast(spark, content):
     assert "SortMergeJoin" in plan_of(attach(keys, keys.withColumn("entry", F.expr(content)), ["key"]))
 
 
+@pytest.mark.parametrize("content", ["map(1, id)", "array(map(1, id))", "parse_json(string(id))"])
+def test_rows_with_values_that_cannot_be_hashed_are_still_spread(spark, content):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(6_000, numPartitions=1).selectExpr("0L AS key", f"struct(id, {content} AS odd) AS packed")
+    joined = spread_join(rows, session.range(2).toDF("key"), ["key"])
+    sizes = [size for _, size in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    assert sum(sizes) == 6_000 and max(sizes) < 6_000 / 3
+
+
 def test_a_dominant_key_is_spread_over_the_tasks_beyond_the_limit(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES_SETTING, 0)
