@@ -1,7 +1,6 @@
 """Checksums that public identifier and credential formats carry, which tell real values from look-alikes."""
 
 import base64
-import binascii
 import hashlib
 import string
 import zlib
@@ -64,7 +63,7 @@ def armor_crc24(block: str) -> bool | None:
         return None
     try:
         return crc24(base64.b64decode("".join(body[1:]))).to_bytes(3) == base64.b64decode(check[1:])
-    except binascii.Error:
+    except ValueError:
         return False
 
 

@@ -120,8 +120,9 @@ def _is_issued_ssn(value: str) -> bool:
 
 
 def _known_mailbox(value: str) -> bool:
-    first, *_, last = words_of(value)
-    return first not in _ROLE_MAILBOXES and last in _DOMAIN_ENDINGS
+    """Whether the address is no role's and has a known ending. Any of its parts may be without letters."""
+    words = words_of(value)
+    return bool(words) and words[0] not in _ROLE_MAILBOXES and words[-1] in _DOMAIN_ENDINGS
 
 
 def _known_iban(value: str) -> bool | None:
