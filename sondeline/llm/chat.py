@@ -8,19 +8,19 @@ across the edge of a text. Inside roles and texts, ``<|`` is written with a back
 added where there already are some. So no text can forge a marker, and the original can always be restored.
 """
 
-import os
 import re
 from collections.abc import Collection, Iterable, Iterator
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sondeline.llm.arrays import ranges
 from sondeline.llm.tasks import in_portions, map_rows
+from sondeline.llm.tokens import Tokenizer, read_tokenizer
 from sondeline.primitives.joins import attach
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -79,19 +79,10 @@ def format_conversations(
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
-    """A ``tokenizers`` file with the markers added; by default the byte-level one in the folder ``TOKENIZER_DIR``.
-
-    It is sent to the executors, which need not see the file.
-    """
-    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    tokenizer.add_special_tokens([START, SEPARATOR, END])
-    special = (token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special)
-    if unescaped := [content for content in special if escape(content) == content]:
+    """The tokenizer that :func:`~sondeline.llm.tokens.read_tokenizer` finds at the path, with the markers added."""
+    tokenizer = read_tokenizer(path, [START, SEPARATOR, END])
+    if unescaped := [content for content in tokenizer.special if escape(content) == content]:
         raise ValueError(f"texts could forge the special tokens {unescaped}")
-    # Post-processing would add tokens of its own and trim the spaces off the offsets.
-    tokenizer.post_processor = None
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     return tokenizer
 
 
@@ -110,13 +101,12 @@ def render(turns: Iterable[Turn], trained_roles: Collection[str], train_on_end:
 
 def encode(tokenizer: Tokenizer, text: str, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of the text, and which of the tokens overlap one of the trained spans."""
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    starts, ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2).T
+    ids, starts, ends = tokenizer.encode(text)
     first = np.searchsorted(ends, trained[:, 0], side="right")
     beyond = np.searchsorted(starts, trained[:, 1], side="left")
     mask = np.zeros(len(starts), bool)
     mask[ranges(first, beyond - first)] = True
-    return np.array(encoding.ids, np.int32), mask
+    return ids, mask
 
 
 def parse(text: str) -> list[Turn]:
@@ -125,10 +115,11 @@ def parse(text: str) -> list[Turn]:
     return [(unescape(role), unescape(said)) for role, said in halves]
 
 
-def trained_texts(tokenizer: Tokenizer, input_ids: list[int], loss_mask: list[bool]) -> list[str]:
+def trained_texts(tokenizer: Tokenizer, input_ids: ArrayLike, loss_mask: ArrayLike) -> list[str]:
     """What each run of masked tokens says, decoded and unescaped."""
     edges = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).reshape(-1, 2)
-    return [unescape(tokenizer.decode(input_ids[first:end], skip_special_tokens=False)) for first, end in edges]
+    ids = np.asarray(input_ids)
+    return [unescape(tokenizer.decode(ids[first:end].tolist())) for first, end in edges]
 
 
 def escape(text: str) -> str:

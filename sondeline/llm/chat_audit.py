@@ -6,10 +6,10 @@ from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from sondeline.llm.chat import parse, trained_texts
 from sondeline.llm.tasks import map_rows
+from sondeline.llm.tokens import Tokenizer
 
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _CONTENT = "n_turns long, turns string, loss string, formatted_chars long"

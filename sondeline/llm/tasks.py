@@ -46,7 +46,10 @@ def map_texts(text: Column | str, compute: Callable[[list[bytes]], Sequence | pa
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str) -> DataFrame:
-    """Stream each partition's rows, as tuples and in order, through ``transform``. No partition is held whole."""
+    """Stream each partition's rows, as tuples and in order, through ``transform``. No partition is held whole.
+
+    Arrays of numbers or booleans arrive as NumPy arrays, and all else as plain Python values.
+    """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -80,7 +83,12 @@ def _portions(texts: pa.Array) -> Iterator[list[bytes]]:
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            yield from zip(*(column.to_pylist() for column in batch.slice(first, _ROWS_AT_ONCE).columns))
+            yield from zip(*map(_values, batch.slice(first, _ROWS_AT_ONCE).columns))
+
+
+def _values(column: pa.Array) -> Iterable:
+    is_numeric_list = pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)
+    return column.to_numpy(zero_copy_only=False) if is_numeric_list else column.to_pylist()
 
 
 def _record_size(record: tuple) -> int:

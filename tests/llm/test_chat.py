@@ -1,6 +1,7 @@
 """Chat formatting as an exact round trip. All turns here are made up for the test."""
 
 import hashlib
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -16,9 +17,9 @@ TEXTS = st.lists(st.sampled_from(PARTS), max_size=10).map("".join)
 TURNS = st.lists(st.tuples(st.sampled_from(["assistant", "user"]) | TEXTS, TEXTS), min_size=1, max_size=6)
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    return chat.load_tokenizer()
+@pytest.fixture(scope="module", params=[None, "byte_bpe_50k.json"], ids=["ranks", "json"])
+def tokenizer(request):
+    return chat.load_tokenizer(request.param and os.path.join(os.environ["TOKENIZER_DIR"], request.param))
 
 
 def turns_of(spark, rows):
@@ -30,8 +31,8 @@ def turns_of(spark, rows):
 def test_no_text_can_forge_a_turn_or_blur_the_mask(tokenizer, turns):
     text, trained = chat.render(turns, ["assistant"])
     ids, mask = (values.tolist() for values in chat.encode(tokenizer, text, trained))
-    assert chat.parse(text) == turns and tokenizer.decode(ids, skip_special_tokens=False) == text
-    assert sum(token in tokenizer.get_added_tokens_decoder() for token in ids) == 3 * len(turns)
+    assert chat.parse(text) == turns and tokenizer.decode(ids) == text
+    assert sum(token in tokenizer.special.values() for token in ids) == 3 * len(turns)
     assert chat.trained_texts(tokenizer, ids, mask) == [said for role, said in turns if role == "assistant" and said]
 
 
@@ -39,7 +40,7 @@ def test_the_end_marker_can_be_trained_too(tokenizer):
     text, trained = chat.render([("user", "hi"), ("assistant", "hello")], ["assistant"], train_on_end=True)
     assert text == "<|im_start|>user<|im_sep|>hi<|im_end|><|im_start|>assistant<|im_sep|>hello<|im_end|>"
     ids, mask = chat.encode(tokenizer, text, trained)
-    assert [tokenizer.id_to_token(token) for token in ids[mask]] == ["hello", chat.END]
+    assert [tokenizer.decode([token]) for token in ids[mask].tolist()] == ["hello", chat.END]
 
 
 def test_odd_conversations_come_back_whole(spark, tokenizer):

@@ -89,5 +89,6 @@ def test_license_labels_keep_every_bare_mention(spark, sample_dir):
 
 def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
     tasks = (secret_scan.Scanner(), licenses.Detector(licenses.standard_signatures()), pii.candidates, chat.encode)
+    tasks += (chat.load_tokenizer(),)
     load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
     subprocess.run(load, input=cloudpickle.dumps(tasks), cwd=tmp_path, check=True)
