@@ -21,7 +21,7 @@ from sondeline.llm.minmax_hash import band_keys, bands_needed, shingle_sets
 from sondeline.llm.prefix_filter import candidate_pairs, parity_bitmap, suffices
 from sondeline.llm.tasks import map_texts
 from sondeline.primitives.components import connected_components
-from sondeline.primitives.joins import spread_join
+from sondeline.primitives.joins import attach, spread_join
 
 
 def near_duplicate_groups(
@@ -85,42 +85,61 @@ def _components(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_
     # The original of many edited copies is in the fullest bucket of every band.
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
     members = settle(spread_join(members, buckets, ["bucket"], counts=buckets).select("bucket", "node", centrality))
-    sets = settle(_full_sets(docs, nodes.join(members, "node", "left_semi"), shingle_words))
+    roles = settle(_roles(members, buckets).join(nodes.select("node", "row"), "node"))
+    sets = settle(_full_sets(docs, roles, shingle_words))
 
-    centers = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("center"))
-    spokes = spread_join(members, centers, ["bucket"], counts=buckets).where(F.col("node") != F.col("center"))
-    links = _confirmed(spokes.select("node", "center").toDF("a", "b").distinct(), sets, threshold)
+    # A set already knows its centers, so it is shuffled only on the way to them.
+    center = F.explode("centers").alias("b")
+    spokes = sets.select(F.col("node").alias("a"), center, "shingles")
+    links = _confirmed(spokes, roles.select(center).groupBy("b").count(), sets.where("is_center"), threshold)
     components = settle(connected_components(links))
 
     placed = _with_component(members.select("bucket", "node"), components)
     is_split = (F.min("component") < F.max("component")).alias("is_split")
     split = placed.groupBy("bucket").agg(is_split).where("is_split")
     unsettled = spread_join(placed, split, ["bucket"], "left_semi", buckets).select("node", "component").distinct()
-    pairs = candidate_pairs(settle(sets.join(unsettled, "node")), threshold)
-    further = _confirmed(pairs, sets, threshold)
+    further = _links_across(settle(attach(sets.select("node", "shingles", "parity"), unsettled, ["node"])), threshold)
     return components if further.isEmpty() else connected_components(links.union(further))
 
 
+def _roles(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Whether each ``node`` ``is_center`` of a bucket, and the ``centers`` of its others: one per band at most."""
+    centers = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("center"))
+    is_own = F.col("node") == F.col("center")
+    return (
+        spread_join(members, centers, ["bucket"], counts=buckets)
+        .groupBy("node")
+        .agg(F.max(is_own).alias("is_center"), F.collect_set(F.when(~is_own, F.col("center"))).alias("centers"))
+    )
+
+
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``shingles`` and ``parity`` of these nodes. Sets are larger than texts, so only these few are stored."""
+    """These nodes with their ``shingles`` and ``parity``. Sets are larger than texts, so only these few are stored."""
 
     def compute(texts: list[bytes]) -> list[tuple]:
         sets = shingle_sets(texts, shingle_words)
         return [(one.view(np.int64), parity_bitmap(one)) for one in sets]
 
-    texts = docs.select(row_key(), "text").dropDuplicates(["row"]).join(nodes.select("row", "node"), "row")
+    texts = docs.select(row_key(), "text").dropDuplicates(["row"]).join(nodes, "row")
     full = map_texts("text", compute, "shingles array<long>, parity array<long>")
-    return texts.select("node", full.alias("set")).select("node", "set.*")
+    return texts.withColumn("set", full).select(*nodes.drop("row").columns, "set.*")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose full sets reach the threshold."""
-    compared = pairs = settle(pairs)
-    for end in ("a", "b"):
-        of_end = sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"))
-        compared = spread_join(compared, of_end, [end], counts=pairs.groupBy(end).count())
-    overlap = F.size(F.array_intersect("of_a", "of_b"))
-    is_link = suffices(overlap, F.size("of_a") + F.size("of_b"), threshold)
+def _links_across(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """All links between those of the sets that are in different components."""
+    pairs = settle(candidate_pairs(sets, threshold))
+    carrying = spread_join(pairs, sets.select(F.col("node").alias("a"), "shingles"), ["a"])
+    return _confirmed(carrying, pairs.groupBy("b").count(), sets, threshold)
+
+
+def _confirmed(pairs: DataFrame, counts: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) whose full sets reach the threshold.
+
+    A pair carries the ``shingles`` of ``a``. Those of ``b`` are among the ``sets``, and ``counts`` has its pairs.
+    """
+    compared = spread_join(pairs, sets.select("node", "shingles").toDF("b", "others"), ["b"], counts=counts)
+    overlap = F.size(F.array_intersect("shingles", "others"))
+    is_link = suffices(overlap, F.size("shingles") + F.size("others"), threshold)
     return settle(compared.where(is_link).select("a", "b"))
 
 
