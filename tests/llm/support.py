@@ -35,7 +35,8 @@ def words_in(text: str | None, pattern: str) -> list[str]:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    """The rows with further columns whose names an operator might trip over."""
+    """The rows with further columns whose names or types an operator might trip over."""
+    rows = rows.withColumn("metadata", F.create_map(F.lit("key"), F.lit("value")))
     return rows.withColumns({name: F.lit("extra") for name in [*CLASHING, "dotted.name"] if name not in rows.columns})
 
 

@@ -1,11 +1,15 @@
 """One odd text must not fail a job. These are made up for the test, from scraps of what the scanners look for."""
 
+import random
+
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from sondeline.llm import pii, secret_scan
+from sondeline.llm import pii, queries, secret_scan
 from sondeline.llm.tasks import decoded
+from tests.llm.support import with_clashes
+from tests.support import rows_of, table
 
 SCRAPS = "é İ ß ǅ ² ٣ _ 1 12 4111 . - : :: @ + ( ) [at] (dot) com DE89 ABCD Dr. Anna straße eyJ token= =".split()
 NO_UTF8 = [b"\xff", b"\xed\xa0\x80"]
@@ -35,3 +39,35 @@ def test_an_address_needs_no_letters_to_be_voted_on(address, vote):
 def test_a_garbled_key_block_is_never_verified(body, check):
     block = b"-----BEGIN PGP PRIVATE KEY BLOCK-----\n%b\n%b\n-----END PGP PRIVATE KEY BLOCK-----" % (body, check)
     assert not any(verified for *_, verified in SCANNER.scan(decoded(block)))
+
+
+@pytest.fixture(scope="module")
+def garbled_dir(spark, tmp_path_factory):
+    """Three hundred garbled documents, which are their own labels and benchmark."""
+    folder, draw = tmp_path_factory.mktemp("garbled"), random.Random(0)
+    texts = [None, b"12345@163.com", *(b"".join(draw.choices(PARTS, k=2 * length)) for length in range(148))]
+    rows = [(number, text, draw.choice(PARTS), draw.choice((0, 1, None))) for number, text in enumerate(texts * 2)]
+    docs = table(spark, "doc_id long, text binary, source binary, toxic int", rows).selectExpr(
+        "doc_id", "doc_id AS item_id", "string(text) AS text", "string(source) AS source", "toxic"
+    )
+    for name in ("documents", "labels", "benchmark"):
+        with_clashes(docs).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        queries.source_mix,
+        queries.personal_data,
+        queries.duplicate_groups,
+        queries.benchmark_overlap,
+        queries.secrets,
+        queries.toxicity_scores,
+        queries.repeated_passages,
+        queries.license_labels,
+    ],
+)
+def test_a_report_has_a_row_for_every_garbled_document(spark, garbled_dir, report):
+    rows = report(spark, garbled_dir).drop("source")
+    assert [row[0] for row in rows_of(rows)] == list(range(300))
