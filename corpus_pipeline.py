@@ -5,14 +5,20 @@ It works on all that the stage before kept, and passes on every column. Only the
 
 Null and empty texts pass the first four stages, and add nothing to the mix. A null id or source is a value like
 any other. Rows that repeat both id and text stay once. An empty table gives an empty table.
+
+Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondeline.llm import decontamination, mixing, near_duplicates, queries, secret_scan, toxicity
 from sondeline.llm.corpus import read_table
-from sondeline.session import run_folder
+from sondeline.session import cluster_session, run_folder
+from sondeline.sources.folders import Folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,22 +56,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the mix.
 
-    Each stage's result is written as Parquet to a new folder of its name below ``output``, and read back for the
-    next. By default, ``output`` is a new folder under ``spark.checkpoint.dir``.
+    Each stage's result is written as Parquet to a folder of its name below ``output``, which appears only once it
+    is complete, and is read back for the next. By default, ``output`` is a new folder under ``spark.checkpoint.dir``.
+
+    With ``resume``, an interrupted run on the same corpus goes on after its last complete stage. Without it,
+    results of an earlier run are an error, so that they are neither replaced nor taken for new ones.
     """
-    output = output or run_folder(spark)
+    results = Folder(spark, output or run_folder(spark))
+    complete = [name for name, _ in STAGES if results.has(name)]
+    if complete and not resume:
+        raise FileExistsError(f"{results.path} already holds {', '.join(complete)}; resume, or choose a new folder")
+    if complete != [name for name, _ in STAGES[: len(complete)]]:
+        raise FileExistsError(f"{results / complete[-1]} would not follow from the missing stages before it")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        if name not in complete:
+            results.add(name, stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(results / name)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the stages' results")
+    parser.add_argument("--resume", action="store_true", help="go on after the last complete stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or cluster_session()
+    run(spark, options.corpus, options.output, options.resume)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count(), sep="\t")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """With ``n_chars``, if the table has it, counted from the texts as they now are."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
