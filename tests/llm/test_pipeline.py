@@ -5,6 +5,7 @@ from itertools import cycle
 import pytest
 
 import corpus_pipeline
+from sondeline.primitives.joins import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES
 from tests.llm.support import text_of, with_clashes
 from tests.llm.test_toxicity import insulting
 from tests.support import rows_of, table
@@ -22,7 +23,10 @@ def write_corpus(spark, folder, **tables):
     return str(folder)
 
 
-def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path):
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_BYTES, 0], ids=["lookups_broadcast", "lookups_shuffled"])
+def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path, limit):
+    spark = spark.newSession()
+    spark.conf.set(BROADCAST_BYTES_SETTING, limit)
     texts = {i: (insulting if i % 5 == 0 else text_of)(i, 120) for i in range(300)}
     texts |= {
         300: texts[1] + " and a few more words",
@@ -57,3 +61,26 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path)
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()
+
+
+def test_an_interrupted_run_goes_on_after_its_last_complete_stage_if_asked(spark, tmp_path, monkeypatch, capsys):
+    def set_stages(**conditions):
+        stages = [(name, lambda spark, docs, sf_dir, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    failing = "isnull(raise_error('lost'))"
+    corpus = write_corpus(spark, tmp_path, documents=[{"doc_id": number} for number in range(10)])
+    arguments = [corpus, f"{tmp_path}/out"]
+    set_stages(first="doc_id < 8", second=failing)
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.main(arguments)
+
+    set_stages(first=failing, second="doc_id > 2")
+    with pytest.raises(FileExistsError, match="already holds first;"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main([*arguments, "--resume"])
+    assert capsys.readouterr().out == "first\t8\nsecond\t5\n"
+
+    set_stages(first="true", inserted="true", second="true")
+    with pytest.raises(FileExistsError, match="missing stages"):
+        corpus_pipeline.main([*arguments, "--resume"])
