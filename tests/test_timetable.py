@@ -1,5 +1,6 @@
 """The table behind the streams: what compaction, trailing ranges and resets do to rows and to files."""
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -58,6 +59,28 @@ def test_a_long_stream_leaves_few_folders_and_its_batches_stay_known(spark, tmp_
     assert rows_of(reopen().read(), "timestamp") == [(at(second),) for second in range(9)]
 
 
+def test_after_ten_thousand_batches_a_new_process_opens_only_the_hours_in_range(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 8)
+    table = TimeTable(session, str(tmp_path), schemas.STORED_READING)
+    names = [f"stream-{number:010d}" for number in range(10_000)]
+    for hour in range(4):
+        table.append(timed(session, hour * HOUR), names[hour])
+    # Copying stored batches is much quicker than a Spark job for each.
+    stored = sorted(tmp_path.glob("recent-*/batch=*"))
+    for number, name in enumerate(names[4:]):
+        original = stored[number % 4]
+        shutil.copytree(original, original.with_name(f"batch={name}"), ignore=shutil.ignore_patterns("[._]*"))
+    table.compact()
+
+    reopened = TimeTable(spark, str(tmp_path), schemas.STORED_READING)
+    for name in (names[0], names[5_000], names[-1]):
+        reopened.append(timed(spark, 3 * HOUR), name)
+    recent = reopened.read_since(at(3 * HOUR))
+    assert (recent.count(), len(recent.inputFiles())) == (2_500, 1) and reopened.read().count() == 10_000
+    assert all(manifest.stat().st_size < 1_000 for manifest in tmp_path.glob("manifest-*"))
+
+
 def test_files_of_earlier_runs_leave_the_table_but_stay_on_disk(spark, tmp_path, reopen):
     reopen().append(timed(spark, 0), "one")
     written = set(tmp_path.rglob("*.parquet"))
