@@ -19,9 +19,11 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sondeline.llm.bloom import BloomFilter
 from sondeline.llm.corpus import settle
 from sondeline.llm.shared_counts import shares_at, trusted_odds
 from sondeline.llm.tasks import map_texts
@@ -36,8 +38,6 @@ DISCOUNT = 0.75
 
 # A word's number is a hash of its stem, which is its first few bytes, followed by a hash of the whole word.
 _STEM_BYTES, _STEM_BITS, _WORD_BITS = 4, 16, 15
-# A bigram's different contexts are estimated from a bitmap of their hashes, with this many bits per class.
-_CONTEXT_BITS = 32
 _MIN_BIGRAM_USES = 3
 # Before any evidence, one word in this many is taken to tell the classes apart. A bigram that tells more than
 # its two words do is far rarer.
@@ -73,8 +73,8 @@ def fit_class_models(labelled: DataFrame, broadcast_terms: int) -> ClassModels:
     """Count every word of every ``text``, in the class that the boolean ``marked`` gives."""
     counts = settle(_count(labelled))
     pooled = (_both(_USES) - DISCOUNT).alias("pooled")
-    contexts = _named(_CONTEXTS, map(_distinct_estimate, range(2)))
-    seen = counts.where(F.col("history").isNotNull()).select("history", "word", *_USES, *contexts, pooled)
+    seen = counts.where(F.col("history").isNotNull()).select("history", "word", *_USES, pooled)
+    seen = settle(_with_contexts(seen, labelled))
     words, unknown = _backed_off(counts, seen)
     bigrams = settle(_lifted(seen, words))
     kept = bigrams.groupBy(F.col("history").alias("word")).agg(*_named(_DISCOUNTED, map(F.sum, _DISCOUNTED)))
@@ -92,29 +92,46 @@ def word_numbers(texts: Sequence[bytes]) -> list[np.ndarray]:
 
 
 def _count(labelled: DataFrame) -> DataFrame:
-    """Per ``word`` and ``history``: uses and bigram types per class, and the ``bitmap`` of contexts.
+    """Per ``word`` and ``history``: uses and bigram types per class.
 
     A word's rare bigrams are summed under a null history.
     """
     numbered = labelled.select("marked", map_texts("text", word_numbers, "array<int>").alias("word"))
-    padded = F.concat(F.lit([EDGE] * 2), "word")
-    earlier = (F.slice(padded, start, F.size("word")).alias(name) for start, name in ((2, "history"), (1, "context")))
-    tokens = numbered.select("marked", F.inline(F.arrays_zip("word", *earlier)))
-    bit = F.col("context") % _CONTEXT_BITS + F.col("marked").cast("int") * _CONTEXT_BITS
+    history = F.slice(F.concat(F.lit([EDGE]), "word"), 1, F.size("word")).alias("history")
+    tokens = numbered.select("marked", F.inline(F.arrays_zip("word", history)))
     # Nearly every token is a row of this shuffle, and one key takes fewer bytes than two.
-    bigrams = tokens.groupBy(_key(F.col("history"), F.col("word"))).agg(
-        *_named(_USES, (F.count_if(~F.col("marked")), F.count_if("marked"))),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bitmap"),
-    )
+    bigrams = tokens.groupBy(_key(F.col("history"), F.col("word"))).agg(*_rows_per_class(_USES))
     bigrams = bigrams.withColumns({"history": F.shiftright("key", 32), "word": F.col("key") % (1 << 32)})
     is_frequent = (_both(_USES) >= _MIN_BIGRAM_USES) & (F.col("history") != EDGE)
     return bigrams.groupBy("word", F.when(is_frequent, F.col("history")).alias("history")).agg(
         *_named(_USES, map(F.sum, _USES)),
         *_named(_CONTEXTS, (F.count_if(F.col(uses) > 0) for uses in _USES)),
-        F.bit_or("bitmap").alias("bitmap"),
     )
 
 
+def _with_contexts(seen: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The bigrams with their exact contexts: after how many different words, or the edge, each class uses them.
+
+    This is a second pass over the texts. A Bloom filter spares its shuffle most uses of other bigrams, and the
+    join drops the rest of those.
+    """
+    seen = seen.select("*", _key(F.col("history"), F.col("word")))
+    wanted = BloomFilter.of(seen, seen.count())
+
+    def uses_in(texts: Sequence[bytes]) -> pa.Array:
+        words = Words.split(texts, ALPHANUMERIC)
+        numbers = _numbers(words)
+        histories = _preceding(numbers, words)
+        keys, contexts = histories << 32 | numbers, _preceding(histories, words)
+        kept = np.flatnonzero(wanted.may_hold(keys))
+        uses = pa.StructArray.from_arrays([keys[kept], contexts[kept].astype(np.int32)], ["key", "context"])
+        return pa.ListArray.from_arrays(np.searchsorted(kept, words.bounds).astype(np.int32), uses)
+
+    uses = labelled.select("marked", F.inline(map_texts("text", uses_in, "array<struct<key: long, context: int>>")))
+    contexts = uses.distinct().groupBy("key").agg(*_rows_per_class(_CONTEXTS))
+    return seen.join(contexts.hint("merge"), "key").drop("key")
+
+
 def _backed_off(counts: DataFrame, seen: DataFrame) -> tuple[DataFrame, tuple[float, float]]:
     """Each word with its backoffs, its spare masses and how many bigrams it starts and ends; and unknown's backoffs."""
     as_word = counts.groupBy("word").agg(
@@ -198,10 +215,15 @@ def _numbers(words: Words) -> np.ndarray:
     return np.maximum(stems << _WORD_BITS | wholes, 1).view(np.int64)
 
 
-def _distinct_estimate(half: int) -> Column:
-    """Linear counting: how many different hashes set that many bits in one half of the bitmap."""
-    bits = F.shiftrightunsigned("bitmap", half * _CONTEXT_BITS).bitwiseAND((1 << _CONTEXT_BITS) - 1)
-    return -(_CONTEXT_BITS + 1) * F.log1p(-F.bit_count(bits) / (_CONTEXT_BITS + 1))
+def _preceding(numbers: np.ndarray, words: Words) -> np.ndarray:
+    """For each word, the number one place earlier in its text; the edge for the first."""
+    earlier = np.roll(numbers, 1)
+    earlier[words.bounds[:-1][words.counts > 0]] = EDGE
+    return earlier
+
+
+def _rows_per_class(names: Sequence[str]) -> list[Column]:
+    return _named(names, (F.count_if(~F.col("marked")), F.count_if("marked")))
 
 
 def _key(history: Column, word: Column) -> Column:

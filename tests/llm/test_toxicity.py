@@ -48,6 +48,11 @@ def probabilities_of(models):
     return probabilities, list(backoffs)
 
 
+def fitted(spark, ordinary, toxic):
+    labels = [(i, int(i >= len(ordinary))) for i in range(len(ordinary) + len(toxic))]
+    return fit_toxicity(documents(spark, enumerate(ordinary + toxic)), labels_of(spark, labels))
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     texts = [(insulting if i % 8 == 0 else text_of)(i, 40 + i % 200) for i in range(600)]
@@ -120,6 +125,37 @@ def test_a_phrase_of_harmless_words_is_learned(spark):
     assert rows_of(kept, "doc_id") == [(i,) for i in range(400, 500) if i % 4]
 
 
+def test_a_phrase_is_learned_even_with_hundreds_of_contexts_in_both_classes(spark):
+    # Made-up texts. Both classes use each word equally often, but the phrase follows 300 and 3,000 different words.
+    ordinary = [f"w{i} go rot" if i < 300 else f"go w{i} rot" for i in range(3_000)]
+    model = fitted(spark, ordinary, [f"w{i} go rot" for i in range(3_000)])
+    docs = documents(spark, enumerate(["unheard go rot", "go unheard rot"]))
+    assert rows_of(drop_toxic(docs, model), "text") == [("go unheard rot",)]
+
+
+def test_copies_do_not_blame_a_phrase_with_hundreds_of_contexts_in_both_classes(spark):
+    # Made-up texts. The phrase's 6,000 and 301 contexts are split like the corpus; only copies skew its uses.
+    texts = [f"w{i} go on{' ka' * 100}" for i in range(6_000)]
+    model = fitted(spark, texts, texts[:300] + ["go on grubnax"] * 3_000)
+    go, on = kneser_ney.word_numbers([b"go on"])[0].tolist()
+    phrase = model.models.bigrams.where((F.col("history") == go) & (F.col("word") == on)).first()
+    assert phrase.marked_lift == pytest.approx(phrase.ordinary_lift)
+
+
+def test_contexts_are_counted_exactly_and_never_across_texts(spark):
+    texts = [f"w{i % 701} go rot {text_of(i, i % 9)}" for i in range(900)] + ["", "go rot", "?!", "go", "rot ka"] * 3
+    rows = [(text, i % 3 == 0) for i, text in enumerate(texts)]
+    contexts = {}
+    for (_, marked), words in zip(rows, kneser_ney.word_numbers([text.encode() for text in texts])):
+        padded = [kneser_ney.EDGE, *words.tolist()]
+        for context, history, word in zip(padded, padded[1:], padded[2:]):
+            contexts.setdefault((history, word), (set(), set()))[marked].add(context)
+    expected = [(*bigram, len(ordinary), len(toxic)) for bigram, (ordinary, toxic) in contexts.items() if toxic]
+    seen = table(spark, "history long, word long", [row[:2] for row in expected])
+    counted = kneser_ney._with_contexts(seen, table(spark, "text string, marked boolean", [*rows, (None, True)]))
+    assert sorted(map(tuple, counted.collect())) == sorted(expected)
+
+
 def test_probabilities_without_class_evidence_are_those_of_plain_kneser_ney(spark):
     docs = documents(spark, enumerate(["a b a b a b a c"] * 2))
     probabilities, _ = probabilities_of(fit_toxicity(docs, labels_of(spark, [(0, 0), (1, 1)])).models)
