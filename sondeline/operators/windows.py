@@ -48,17 +48,24 @@ def sliding_windows(readings: DataFrame, width: timedelta, slide: timedelta) ->
 
     Readings are first reduced to totals per slide, and only those are repeated for each window that covers them.
     """
-    totals = {
-        "readings": count_of(),
-        **mean_parts("avg_temp", finite("temperature")),
-        **mean_parts("avg_co2", finite("co2_level")),
-        "max_co2": max_of(finite("co2_level")),
-        "min_battery": min_of(finite("battery_level")),
-        "warning_count": count_of(has_status(WARNING)),
-    }
-    pane = math.gcd(micros(width), micros(slide)) * MICROSECOND
-    panes = readings.groupBy(F.window("timestamp", interval_text(pane)), "sensor_id").agg(*summaries(totals))
-    windows = _per_window(panes, F.window("window", interval_text(width), interval_text(slide)), *merges(totals))
+    return slide_over(pane_totals(readings, width, slide), width, slide)
+
+
+def pane_totals(readings: DataFrame, width: timedelta, slide: timedelta) -> DataFrame:
+    """Totals per sensor and ``pane``: the start of the longest stretch that no edge of a sliding window divides."""
+    pane = floor_time("timestamp", math.gcd(micros(width), micros(slide)) * MICROSECOND).alias("pane")
+    return having(readings, "timestamp").groupBy(pane, "sensor_id").agg(*summaries(_sliding_totals()))
+
+
+def merge_panes(panes: DataFrame) -> DataFrame:
+    """Any number of :func:`pane_totals` as one row per pane and sensor."""
+    return panes.groupBy("pane", "sensor_id").agg(*merges(_sliding_totals()))
+
+
+def slide_over(panes: DataFrame, width: timedelta, slide: timedelta) -> DataFrame:
+    """The figures of all sliding windows that cover any of these :func:`pane_totals`."""
+    window = F.window("pane", interval_text(width), interval_text(slide))
+    windows = _per_window(panes, window, *merges(_sliding_totals()))
     figures = ("readings", *map(mean_from_parts, ("avg_temp", "avg_co2")), "max_co2", "min_battery", "warning_count")
     return windows.select("window_start", "window_end", "sensor_id", *figures)
 
@@ -92,3 +99,15 @@ def _window_totals() -> Totals:
     for name, measure in schemas.WINDOW_MEANS.items():
         totals |= mean_parts(name, finite(measure))
     return totals
+
+
+def _sliding_totals() -> Totals:
+    return {
+        "readings": count_of(),
+        **mean_parts("avg_temp", finite("temperature")),
+        **mean_parts("avg_co2", finite("co2_level")),
+        "max_co2": max_of(finite("co2_level")),
+        "min_battery": min_of(finite("battery_level")),
+        "warning_count": count_of(has_status(WARNING)),
+        "last_at": max_of("timestamp"),
+    }

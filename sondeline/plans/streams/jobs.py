@@ -107,7 +107,10 @@ def stream_sliding_means(spark: SparkSession, data_dir: str, output: str | None
 
     Overlapping windows give smoother lines than the one-minute windows do, at the same rate.
     """
-    return _append_all(derived.trailing_figures(stream_messages(spark, data_dir)), "window_end", output)
+    output = output or run_folder(spark)
+    figures = derived.TrailingFigures(spark, output)
+    figures.follow(stream_messages(spark, data_dir), StreamSettings(f"{output}/checkpoint")).awaitTermination()
+    return figures.read()
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

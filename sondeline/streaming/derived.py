@@ -2,15 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sondeline.functions.times import MINUTE
+from sondeline import schemas
+from sondeline.functions.times import MINUTE, micros, shift
 from sondeline.operators import codec
 from sondeline.operators.health import SILENCE
 from sondeline.operators.selection import having, identified
-from sondeline.operators.windows import activity_sessions, sliding_windows
+from sondeline.operators.windows import activity_sessions, merge_panes, pane_totals, slide_over
 from sondeline.session import cached
+from sondeline.sources.folders import no_rows
+from sondeline.sources.tables import RECENT_VERSIONS, SnapshotTable
 from sondeline.sources.timetable import TimeTable
 from sondeline.streaming.control import StreamSettings
 from sondeline.streaming.ingest import LATENESS, with_lateness
@@ -35,19 +39,56 @@ def start_first_copies(messages: DataFrame, table: TimeTable, settings: StreamSe
     return settings.start(identified(codec.decode(messages)).select(*codec.FIELDS), store)
 
 
-def trailing_figures(
-    messages: DataFrame,
-    width: timedelta = 10 * MINUTE,
-    slide: timedelta = MINUTE,
-    lateness: timedelta = LATENESS,
-) -> DataFrame:
-    """Each sensor's figures over the last ``width``, for every ``slide``, as the windows close.
+class TrailingFigures:
+    """Each sensor's figures over the last ``width``, for every ``slide``, stored as the windows close.
 
-    A reading that comes more than ``lateness`` after the end of its slide counts in none of its windows.
+    A window closes once the newest reading of any sensor is ``lateness`` past its end. Totals per pane are kept
+    until the last window over them has closed, so a late reading counts in all of its windows that are still open.
     """
-    fields = ["timestamp", "sensor_id", "temperature", "co2_level", "battery_level", "status"]
-    readings = identified(codec.decode(messages, fields))
-    return with_lateness(readings, lateness, lambda timed: sliding_windows(timed, width, slide), slide)
+
+    _FIELDS = ("timestamp", "sensor_id", "temperature", "co2_level", "battery_level", "status")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        width: timedelta = 10 * MINUTE,
+        slide: timedelta = MINUTE,
+        lateness: timedelta = LATENESS,
+    ):
+        self._width, self._slide, self._lateness = width, slide, lateness
+        panes = self._summarize(no_rows(spark, schemas.MESSAGE))
+        self._panes = SnapshotTable(spark, f"{path}/panes", panes.schema, RECENT_VERSIONS)
+        self._windows = TimeTable(spark, f"{path}/rows", slide_over(panes, width, slide).schema, "window_end")
+
+    def follow(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Store the windows that each batch of a stream closes."""
+        self._windows.create()
+        return settings.start(messages, self.advance)
+
+    def advance(self, messages: DataFrame, batch: str) -> None:
+        """Take in one batch, unless one of that name has been taken in."""
+        if batch in self._panes.labels():
+            return
+        stored = self._panes.read()
+        with cached(merge_panes(stored.unionByName(self._summarize(messages)))) as panes:
+            before, now, end = self._closed_until(stored), self._closed_until(panes), F.col("window_end")
+            is_closing = (before.isNull() | (end > before)) & (end <= now)
+            # The windows go first, so that a replay after a crash in between starts from the same panes.
+            self._windows.append(slide_over(panes, self._width, self._slide).where(is_closing), batch)
+            self._panes.publish(panes.where(shift("pane", self._width) > now), batch)
+
+    def read(self) -> DataFrame:
+        """The windows that have closed."""
+        return self._windows.read()
+
+    def _summarize(self, messages: DataFrame) -> DataFrame:
+        return pane_totals(identified(codec.decode(messages, self._FIELDS)), self._width, self._slide)
+
+    def _closed_until(self, panes: DataFrame) -> Column:
+        """The watermark as a constant; null without readings. The newest pane is always kept, so it never falls."""
+        newest = panes.agg(F.max(F.unix_micros("last_at"))).first()[0]
+        return F.timestamp_micros(F.lit(newest).cast("long") - micros(self._lateness))
 
 
 def ended_sessions(

@@ -183,6 +183,22 @@ def test_the_cutoff_of_the_trailing_view_never_moves_back_even_while_the_view_is
     assert rows_of(view.read(), "cutoff", "readings") == [(at(400), 1)]
 
 
+def test_a_late_reading_counts_in_its_sliding_windows_that_are_still_open(site, monkeypatch):
+    monkeypatch.setattr(jobs, "stream_messages", lambda *_: site.topic.stream())
+    for values in ([payload(0, temperature=10), payload(420, 2)], [payload(30, temperature=20), payload(720, 2)]):
+        site.send(*values)
+        windows = jobs.stream_sliding_means(site.spark, site.folder, site.folder).where("sensor_id = 1")
+    expected = [(at(60 * end), *((1, 10.0) if end <= 5 else (2, 15.0))) for end in range(1, 11)]
+    assert rows_of(windows, "window_end", "readings", "avg_temp") == expected
+
+
+def test_sliding_windows_count_a_replayed_batch_once(spark, tmp_path):
+    for batch, second in (("a", 0), ("a", 0), ("b", 720)):
+        figures = derived.TrailingFigures(spark, str(tmp_path))
+        figures.advance(messages(spark, payload(second)), batch)
+    assert rows_of(figures.read(), "window_end", "readings") == [(at(60 * end), 1) for end in range(1, 11)]
+
+
 def test_a_silent_sensor_is_reported_once_the_others_have_moved_on(site):
     assert site.store(derived.ended_sessions(site.send(payload(0), payload(100, 2)))).read().count() == 0
     ended = site.store(derived.ended_sessions(site.send(payload(120), payload(220.001, 2), payload(360, 3)))).read()
