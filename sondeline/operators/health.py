@@ -61,7 +61,7 @@ def episodes(readings: DataFrame) -> DataFrame:
     rows = identified(readings).select("sensor_id", *READING_ORDER, "status")
     slices = Slices(rows, _SENSOR, READING_ORDER)
     alarming = F.col("value.status").isin(WARNING, MALFUNCTION)
-    runs = find_runs(slices.assign(rows), slices, [F.struct("status")], wanted=alarming)
+    runs = find_runs(slices.distribute(slices.assign(rows)), slices, [F.struct("status")], wanted=alarming)
     return with_running(materialize(runs), slices, episode=row_number()).select(
         "sensor_id",
         "episode",

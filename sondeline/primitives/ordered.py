@@ -48,7 +48,7 @@ def sliced_with_previous(slices: Slices, columns: Sequence[str]) -> DataFrame:
     """:func:`with_previous` for the rows of the slices. They keep ``SLICE``, so further windows need no shuffle."""
     in_slice = Window.partitionBy(*slices.by, SLICE).orderBy(*slices.order)
     previous = {f"previous_{name}": F.lag(name).over(in_slice) for name in columns}
-    return slices.overlapping().withColumns(previous).where(~F.col(IS_COPY)).drop(IS_COPY)
+    return slices.distribute(slices.overlapping()).withColumns(previous).where(~F.col(IS_COPY)).drop(IS_COPY)
 
 
 def with_running(rows: DataFrame, slices: Slices, **outputs: Running) -> DataFrame:
@@ -59,7 +59,7 @@ def with_running(rows: DataFrame, slices: Slices, **outputs: Running) -> DataFra
     key = [*slices.by, SLICE]
     sliced = slices.assign(rows)
     # With the shuffle spelled out, the arguments of the window functions are computed after it.
-    own = sliced.repartition(*key).withColumns({name: out.over(key, slices.order) for name, out in outputs.items()})
+    own = slices.distribute(sliced).withColumns({name: out.over(key, slices.order) for name, out in outputs.items()})
     if not slices.has_cuts:
         return own.drop(SLICE)
     # A group with n cuts has n + 1 slices, so at most 2 * MAX_CUTS rows are broadcast.

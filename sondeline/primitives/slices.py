@@ -10,6 +10,7 @@ passes over a table would agree on them only through a stored copy of all its ro
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -21,6 +22,8 @@ from sondeline.session import shuffle_partitions
 
 SLICE, IS_COPY = "_slice", "_is_copy"
 
+# A task holds all of its rows once for every sort, so a larger table gets more tasks instead of larger ones.
+ROWS_PER_TASK = 200_000
 SLICES_PER_TASK = 16
 MAX_CUTS = 16_384
 # Drawing several keys for each cut evens out the sizes of the slices.
@@ -37,8 +40,9 @@ class Slices:
     The columns ``by`` and ``order`` hold integers, booleans or timestamps. Together they should tell
     rows apart, since equal rows are neither ordered nor separated.
 
-    Creating the object runs one aggregation over those columns of ``rows``, which yields at most
-    ``MAX_CUTS`` cuts whatever the size of the table. It then serves any table with the same columns.
+    Creating the object runs one aggregation over those columns of ``rows``, and a second if they need more
+    tasks than the session has shuffle partitions. That yields at most ``MAX_CUTS`` cuts whatever the size
+    of the table. It then serves any table with the same columns.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
@@ -46,7 +50,12 @@ class Slices:
         self.order = list(order)
         key = [_as_integer(rows, name).alias(f"k{i}") for i, name in enumerate(self.by + self.order)]
         group = F.xxhash64(F.lit(0), *key[: len(self.by)])
-        cuts = _choose_cuts(rows.select(group.alias("group"), *key))
+        keys = rows.select(group.alias("group"), *key)
+        partitions = shuffle_partitions(rows.sparkSession)
+        cuts, row_count = _choose_cuts(keys, partitions)
+        self._tasks = math.ceil(row_count / ROWS_PER_TASK)
+        if self._tasks > partitions:
+            cuts, _ = _choose_cuts(keys, self._tasks)
         self.has_cuts = bool(cuts)
         self.in_cut_group = group.isin(sorted(cuts))
         self._rows = rows
@@ -71,6 +80,16 @@ class Slices:
             .drop("_key")
         )
 
+    def distribute(self, sliced: DataFrame) -> DataFrame:
+        """Rows that have their ``SLICE``, in tasks of whole slices and on average at most ``ROWS_PER_TASK`` rows."""
+        spark = sliced.sparkSession
+        # Without cuts the slice is a constant. Windows leave that out of their key, and would shuffle again.
+        key = self.by if self.by and not self.has_cuts else [*self.by, SLICE]
+        if self._tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+            return sliced.repartition(*key)
+        # Without a number, Spark never adds partitions, and merges them by their compressed size.
+        return sliced.repartition(self._tasks, *key)
+
     def _searched(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumns({"_key": self._key, SLICE: F.lit(0)})
         for step in self._search:
@@ -83,24 +102,27 @@ def _as_integer(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if is_time else F.col(name).cast("long")
 
 
-def _choose_cuts(keys: DataFrame) -> dict[int, list[Key]]:
-    """The cuts of each group that is larger than a slice, from a fixed number of evenly drawn keys."""
-    draws = _DRAWS_PER_CUT * min(SLICES_PER_TASK * shuffle_partitions(keys.sparkSession), MAX_CUTS)
+def _choose_cuts(keys: DataFrame, tasks: int) -> tuple[dict[int, list[Key]], int]:
+    """The cuts of each group that is larger than a slice, and the estimated number of rows, from evenly drawn keys."""
+    draws = _DRAWS_PER_CUT * min(SLICES_PER_TASK * tasks, MAX_CUTS)
     one_per_hash_class = (
         keys.withColumn("lot", F.xxhash64(*keys.columns))
         .withColumn("hash_class", F.pmod("lot", F.lit(draws * _KEYS_PER_DRAW)))
         .where(F.col("hash_class") < draws)
         .groupBy("hash_class")
-        .agg(*(F.min_by(name, "lot") for name in keys.columns))
+        .agg(F.count("*"), *(F.min_by(name, "lot") for name in keys.columns))
     )
     drawn = defaultdict(list)
-    for _, group, *key in one_per_hash_class.collect():
+    row_count = 0
+    for _, in_class, group, *key in one_per_hash_class.collect():
         drawn[group].append(tuple(key))
-    return {
+        row_count += in_class * _KEYS_PER_DRAW
+    cuts = {
         group: _ascending(of_group)[_DRAWS_PER_CUT::_DRAWS_PER_CUT]
         for group, of_group in drawn.items()
         if len(of_group) > _DRAWS_PER_CUT
     }
+    return cuts, row_count
 
 
 def _ascending(keys: list[Key]) -> list[Key]:

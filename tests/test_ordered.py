@@ -91,6 +91,31 @@ def test_slices_follow_the_order_at_the_width_of_a_large_cluster(spark):
     assert all(earlier[2] + 1 == later[1] for earlier, later in pairwise(spans))
 
 
+@pytest.mark.parametrize("groups", [1, 5_000])
+@pytest.mark.parametrize("running", [True, False])
+def test_a_large_table_gets_more_tasks_than_the_session_has_partitions(spark, groups, running):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    crowd = session.range(2_000_000).withColumn("key", F.col("id") % groups)
+    if running:
+        followed = along(crowd, ["key"], ["id"], previous_id=Running(max_of("id"), inclusive=False))
+    else:
+        followed = with_previous(crowd, ["key"], ["id"], ["id"])
+    is_right = F.col("previous_id").eqNullSafe(F.when(F.col("id") >= groups, F.col("id") - groups))
+    tasks = rows_of(followed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(is_right)))
+    _, sizes, right = zip(*tasks)
+    assert sum(right) == sum(sizes) == 2_000_000
+    assert max(sizes) < 500_000
+
+
+def test_a_long_series_gets_more_slices_instead_of_longer_ones(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    crowd = session.range(5_000_000)
+    sizes = Slices(crowd, [], ["id"]).assign(crowd).groupBy(SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 100_000
+
+
 @pytest.mark.parametrize("min_length", [1, 2, 4])
 def test_runs_are_whole_however_many_slices_they_span(rows, series, min_length):
     tracks = [F.col("value"), F.coalesce("value", F.lit(0))]
